@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwake.functions.names import name_part, owner_part
 from starwake.functions.strict_json import JsonField, with_json_fields
 from starwake.functions.time import parse_instant
+from starwake.sources.scratch import materialize
 from starwake.sources.services import LookupService
 
 
@@ -46,7 +47,7 @@ def look_up(names: DataFrame, service: LookupService) -> DataFrame:
     A name without a slash is ``invalid`` and is never sent.
     """
     parts = {"owner": owner_part("repo_name"), "name": name_part("repo_name")}
-    distinct = names.select("repo_name").distinct()
+    distinct = materialize(names.select("repo_name").distinct())
     is_valid = F.col("repo_name").contains("/")
     answered = parse_replies(service.ask(distinct.where(is_valid).withColumns(parts)))
     invalid = distinct.where(~is_valid).withColumn("lookup_status", F.lit("invalid"))
@@ -64,6 +65,13 @@ def enrich(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, "created_at", "current_star_count")
 
 
+def enrich_leaders(leaders: DataFrame, metadata: DataFrame) -> DataFrame:
+    """:func:`enrich` for a top-N list, which filters the metadata instead of shuffling all of it."""
+    # Both broadcasts have at most as many rows as the list.
+    matching = metadata.join(F.broadcast(leaders.select("repo_name")), "repo_name", "semi")
+    return enrich(leaders, F.broadcast(matching))
+
+
 def without_metadata(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """The rows whose name has no creation time in the metadata."""
     return rows.join(metadata.where("created_at IS NOT NULL"), "repo_name", "anti")

@@ -119,6 +119,16 @@ def write_digest(
     return snapshots.read([day]).drop("snapshot_date")
 
 
+def digest_markdown(digest: DataFrame, as_of: Instant) -> str:
+    """The digest's few dozen rows as Markdown, ready to post to a chat or a page."""
+    entries = digest.orderBy("rank").collect()
+    lines = [f"# Star trends for {utc(as_of).date()}"]
+    for board in BOARD_SCHEMAS:
+        listed = [f"{e.rank}. `{e.repo_name}`: {e.score:.6g}" for e in entries if e.board == board]
+        lines += ["", f"## {board.replace('_', ' ').capitalize()}", "", *(listed or ["No entries."])]
+    return "\n".join(lines)
+
+
 def run_from_archive(
     spark: SparkSession,
     as_of: Instant,

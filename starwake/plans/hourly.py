@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,11 @@ def hot_list_snapshots(spark: SparkSession, output_dir: str, annotated: bool = F
     return Snapshots(spark, f"{output_dir}/hot_list", schema)
 
 
+def publish_hot_list(spark: SparkSession, output_dir: str) -> date | None:
+    """Copy the newest dated hot list to ``<output_dir>/site/latest``, and return its date."""
+    return hot_list_snapshots(spark, output_dir).publish_latest(f"{output_dir}/site")
+
+
 def run_hourly(
     spark: SparkSession,
     as_of: Instant,
@@ -68,5 +74,5 @@ def run_hourly(
     else:
         snapshots = hot_list_snapshots(spark, output_dir, annotated=models is not None)
         snapshots.write(hot_list, utc(as_of).date())
-        snapshots.publish_latest(f"{output_dir}/site")
+        publish_hot_list(spark, output_dir)
     return hot_list

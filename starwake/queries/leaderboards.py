@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.clock import Instant, Period
 from starwake.operators import leaderboards, tenure, totals
-from starwake.operators.metadata import enrich
+from starwake.operators.metadata import enrich_leaders
 from starwake.queries.common import (
     AS_OF,
     DAILY_STARS_SQL,
@@ -88,7 +88,7 @@ TRAILING_TOP_SQL = ranked_sql(TRAILING_TOTALS_SQL, "star_count", 1000)
 def newest_first(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
     """The last 24 hours' leaders with their saved metadata, the newest repository first."""
     leaders = trailing_top(spark, data_dir, as_of)
-    return leaderboards.newest_first(enrich(leaders, saved_metadata(spark, data_dir)))
+    return leaderboards.newest_first(enrich_leaders(leaders, saved_metadata(spark, data_dir)))
 
 
 NEWEST_FIRST_SQL = f"""

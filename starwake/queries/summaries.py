@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.clock import Instant
 from starwake.operators import summaries
-from starwake.operators.metadata import enrich
+from starwake.operators.metadata import enrich_leaders
 from starwake.operators.summaries import PROMPT_TEMPLATE
 from starwake.queries.common import AS_OF, logged_models, saved_metadata
 from starwake.queries.leaderboards import TRAILING_TOP_SQL, trailing_top
@@ -19,7 +19,7 @@ _PROMPT_SQL = """
 
 
 def _leaders(spark: SparkSession, data_dir: str, as_of: Instant) -> DataFrame:
-    return enrich(trailing_top(spark, data_dir, as_of), saved_metadata(spark, data_dir))
+    return enrich_leaders(trailing_top(spark, data_dir, as_of), saved_metadata(spark, data_dir))
 
 
 def annotation_eligible(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:

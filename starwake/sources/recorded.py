@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from starwake.sources.services import LookupService, ModelChain, Request
 
 _NOT_FOUND_BODY = '{"data":{"repository":null}}'
+_MAX_BROADCAST_NAMES = 100_000
 
 
 def recorded_lookups(lookup_replies: DataFrame) -> LookupService:
     """A service that repeats each name's latest reply; a name without one is not found."""
 
     def attach_reply(requests: DataFrame) -> DataFrame:
-        latest = lookup_replies.groupBy("repo_name").agg(
+        latest = _relevant(lookup_replies, requests).groupBy("repo_name").agg(
             F.expr("max_by(struct(http_status, body), struct(fetched_at, reply_id)) AS reply")
         )
         return requests.join(latest, "repo_name", "left")
@@ -40,13 +41,20 @@ def recorded_models(model_replies: DataFrame, order: Sequence[str]) -> ModelChai
             )
             for name in order
         ]
-        replies = model_replies.groupBy("repo_name").agg(F.array(*last_calls).alias("replies"))
-        return requests.join(replies, "repo_name", "left")
+        by_name = _relevant(model_replies, requests).groupBy("repo_name")
+        return requests.join(by_name.agg(F.array(*last_calls).alias("replies")), "repo_name", "left")
 
     models = {name: partial(_repeat_model, position) for position, name in enumerate(order)}
     return ModelChain(models, _cores(model_replies), attach_replies)
 
 
+def _relevant(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The log, cut down to the requested names if those are few enough to broadcast."""
+    if requests.limit(_MAX_BROADCAST_NAMES + 1).count() > _MAX_BROADCAST_NAMES:
+        return log
+    return log.join(F.broadcast(requests.select("repo_name")), "repo_name", "semi")
+
+
 def _repeat_lookup(request: Request) -> tuple[int, str | None]:
     reply = request["reply"]
     if reply is None:

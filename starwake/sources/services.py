@@ -35,7 +35,7 @@ class LookupService:
     ``prepare`` may join further columns to the requests for the client to use.
     """
 
-    client: Callable[[Request], tuple[int, str | None]]
+    client: Callable[[Request], tuple[int, str | bytes | None]]
     max_concurrency: int = MAX_REQUESTS
     prepare: Callable[[DataFrame], DataFrame] | None = None
 

@@ -47,7 +47,7 @@ class Snapshots:
         No rows still give a header. A board too large for one task becomes several part files,
         whose names continue the order.
         """
-        self._write_csv(rows, self.folder / f"{_DATED}{parse_day(day)}")
+        _write_csv(rows.select(self._columns), self._location(day))
 
     def write_history(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Write a top-N board for each ``snapshot_date`` in the rows; other dates stay alone."""
@@ -71,7 +71,7 @@ class Snapshots:
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """All snapshots, or those of the given dates, as one table with ``snapshot_date``."""
         schema = f"snapshot_date date, {self.schema}"
-        paths = [self.folder / f"{_DATED}{day}" for day in (self.dates() if days is None else days)]
+        paths = [self._location(day) for day in (self.dates() if days is None else days)]
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).options(basePath=self.folder.uri, **_CSV_READ)
@@ -85,8 +85,11 @@ class Snapshots:
         newest = max(self.dates(), default=None)
         if newest is not None:
             target = Folder(self.spark, site)
-            rows = self.read([newest]).withColumn("_line", F.monotonically_increasing_id())
-            self._write_csv(rows.orderBy("_metadata.file_name", "_line"), target / _PUBLISHED)
+            # Every field stays text, so the copy has whatever columns that date's run wrote.
+            fields = self.spark.read.options(**_CSV_READ).csv(self._location(newest))
+            numbered = fields.withColumn("_line", F.monotonically_increasing_id())
+            in_order = numbered.orderBy("_metadata.file_name", "_line").drop("_line")
+            _write_csv(in_order, target / _PUBLISHED)
             target.write_text(_DATE_FILE, newest.isoformat())
         return newest
 
@@ -99,5 +102,9 @@ class Snapshots:
         rows = self.spark.read.schema(self.schema).options(**_CSV_READ).csv(target / _PUBLISHED)
         return rows.select(F.lit(day).alias("snapshot_date"), *self._columns)
 
-    def _write_csv(self, rows: DataFrame, location: str) -> None:
-        rows.select(self._columns).write.options(**_CSV).csv(location, mode="overwrite")
+    def _location(self, day: date | str) -> str:
+        return self.folder / f"{_DATED}{parse_day(day)}"
+
+
+def _write_csv(rows: DataFrame, location: str) -> None:
+    rows.write.options(**_CSV).csv(location, mode="overwrite")

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwake.clock import utc
 from starwake.sources.tables import SCHEMAS
+from starwake.sources.versioned import VersionedTable
 
 
 def data_dir(name: str) -> str:
@@ -64,3 +68,11 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> int:
     extra, missing = got_rows - expected_rows, expected_rows - got_rows
     assert not extra and not missing, f"extra: {list(extra)[:3]}, missing: {list(missing)[:3]}"
     return got.num_rows
+
+
+@contextmanager
+def stopped_before_commit(target: VersionedTable) -> Iterator[None]:
+    """Expect the block to die after it has written its files to the table but not its manifest."""
+    with mock.patch.object(target, "commit", side_effect=OSError("stopped")):
+        with pytest.raises(Exception, match="stopped"):
+            yield
