@@ -18,7 +18,7 @@ from starwake.sources.archive import open_archive
 from starwake.sources.clients import JsonEndpoint, chat_model, graphql_lookup
 from starwake.sources.flat_cache import read_cache_folder
 from starwake.sources.services import LookupService, ModelChain
-from starwake.sources.sql_view import StoreView
+from starwake.sources.sql_view import CountsView
 from starwake.sources.store import HourlyStore
 from starwake.sources.tables import SCHEMAS
 
@@ -99,7 +99,7 @@ def _retired(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the view hourly_counts(hour, repo_name, count)."""
-    StoreView(HourlyStore(spark, args.store)).sql(args.statement).show(args.rows, truncate=False)
+    CountsView(HourlyStore(spark, args.store)).sql(args.statement).show(args.rows, truncate=False)
 
 
 def _lookup_service(args: Namespace) -> LookupService:

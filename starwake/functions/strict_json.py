@@ -1,14 +1,11 @@
 """Strict, typed field extraction from JSON text, on top of ``from_json``.
 
 On its own ``from_json`` is too forgiving for counting: it ignores whatever follows the first
-value, and turns numbers and objects into strings. Two measures close those gaps in one parse:
+value, and turns numbers and objects into strings. To catch the former, a *seal* holding the text's
+hash is placed at its very end, where the parser finds it only if nothing was left unread.
 
-* The text is parsed as the first item of an array whose second item holds the text's hash. That
-  item is reached in second place only if the text was exactly one value.
-* Leaves are read as variants, which remember their JSON type.
-
-Text whose shape does not fit the schema, such as a number where an object is expected, is rare
-and gets a second look.
+Nearly every text is settled by one quick parse. Only those that fail it, or yield a string that
+might have been another JSON type, are read again with care.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', '_misfit')"
 )
+_LIKE_ANOTHER_TYPE = r"r'\A(?:[\[{]|(?:true|false|-?Infinity|-?\d[\d.eE+-]*+)\z)'"
 
 
 class JsonField(NamedTuple):
@@ -34,6 +32,11 @@ class JsonField(NamedTuple):
     path: str
     sql_type: str = "STRING"
 
+    def within(self, parsed: str) -> str:
+        """SQL for this field of a parsed struct."""
+        value = parsed + "".join(f".`{key}`" for key in self.path.split("."))
+        return f"if({value} IS NULL, NULL, true)" if self.sql_type == "OBJECT" else value
+
 
 def with_json_fields(rows: DataFrame, source: str, **fields: JsonField) -> DataFrame:
     """Add ``is_object`` and one column per field, read from the text column ``source``.
@@ -42,48 +45,74 @@ def with_json_fields(rows: DataFrame, source: str, **fields: JsonField) -> DataF
     unless it is, and holds a value of the field's type there. Of repeated keys the last counts.
     """
     text = f"`{source}`"
-    shape = _struct_fields(field.path.split(".") for field in fields.values())
-    # A generator ends filter pushdown, which would otherwise repeat the parse in each predicate.
-    parsed = rows.selectExpr("*", f"inline(array({_parse_sealed(text, shape + ', ')}))")
-    is_object = f"""coalesce(
-        size(_items) = 2
-        AND get(_items, 0) IS NOT NULL
-        AND get(_items, 1)._seal = string(xxhash64({text}))
-        AND (_misfit IS NULL OR {_parse_sealed(text, "")}._misfit IS NULL), false)"""
-    return parsed.selectExpr("*", f"{is_object} AS is_object").selectExpr(
-        "* EXCEPT (_items, _misfit)",
-        *(f"{_typed_value(text, field)} AS `{name}`" for name, field in fields.items()),
-    )
 
+    def outcome(is_object: bool, values: Iterable[str]) -> str:
+        named = "".join(f", '{name}', {value}" for name, value in zip(fields, values))
+        return f"named_struct('is_object', {is_object}{named})"
 
-def _struct_fields(paths: Iterable[list[str]]) -> str:
-    """Field list of the struct that has a variant at the end of each path."""
-    children: dict[str, list[list[str]]] = {}
-    for key, *rest in filter(None, paths):
-        children.setdefault(key, []).append(rest)
-    return ", ".join(
-        f"`{key}`: " + (f"struct<{_struct_fields(rests)}>" if any(rests) else "variant")
-        for key, rests in children.items()
+    is_settled = f"_quick._misfit IS NULL AND _quick._seal = crc32({text})" + "".join(
+        f" AND ({field.within('_quick')} RLIKE {_LIKE_ANOTHER_TYPE}) IS NOT TRUE"
+        for field in fields.values()
+        if field.sql_type == "STRING"
+    )
+    quick = outcome(True, (field.within("_quick") for field in fields.values()))
+    careful = outcome(True, (_careful_value(text, field) for field in fields.values()))
+    nothing = outcome(False, ("NULL" for _ in fields))
+    return (
+        rows.selectExpr("*", f"{_quick_parse(text, fields.values())} AS _quick")
+        .selectExpr(
+            "* EXCEPT (_quick)",
+            f"if({is_settled}, {quick}, if({_is_one_object(text)}, {careful}, {nothing})) AS _json",
+        )
+        # A generator ends filter pushdown, which would repeat the parse in each predicate.
+        .selectExpr("* EXCEPT (_json)", "inline(array(_json))")
     )
 
 
-def _parse_sealed(text: str, struct_fields: str) -> str:
-    sealed = f"""concat('{{"_items":[', {text}, ',{{"_seal":"', xxhash64({text}), '"}}]}}')"""
-    schema = f"_items array<struct<{struct_fields}_seal: string>>, _misfit string"
-    return f"from_json({sealed}, '{schema}', {_STRICT})"
+def _quick_parse(text: str, fields: Iterable[JsonField]) -> str:
+    """Parse the text with the seal added as the last member of its object."""
+    opened = f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
+    sealed = f"""concat({opened}, ',"_seal":', crc32({text}), '}}')"""
+    schema = f"{_schema(fields)}, _seal: bigint, _misfit: string"
+    return f"from_json(if(endswith({text}, '}}'), {sealed}, NULL), 'struct<{schema}>', {_STRICT})"
 
 
-def _typed_value(text: str, field: JsonField) -> str:
-    keys = field.path.split(".")
-    value = "get(_items, 0)" + "".join(f".`{key}`" for key in keys)
-    # When the last of two equal keys does not fit, Spark keeps the first one's value. Following
-    # the path as plain text always takes the last, and so exposes such a stale value.
-    last = text
-    for key in keys:
-        last = f"from_json({last}, '`{key}` string', {_STRICT}).`{key}`"
+def _is_one_object(text: str) -> str:
+    """Parse the text as the first item of an array, whose second item must be the seal."""
+    sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":', crc32({text}), '}}]}}')"""
+    return f"""exists(
+        array(from_json({sealed}, 'items array<struct<_seal: string>>, _misfit string', {_STRICT})),
+        parsed -> parsed._misfit IS NULL
+            AND size(parsed.items) = 2
+            AND get(parsed.items, 0) IS NOT NULL
+            AND get(parsed.items, 1)._seal = string(crc32({text})))"""
+
+
+def _careful_value(text: str, field: JsonField) -> str:
+    """Read one field of a valid object both with its JSON type and as plain text.
+
+    When the last of two equal keys does not fit a schema, Spark keeps the first one's value. Plain
+    text always fits, so a typed value counts only if the text agrees with it.
+    """
+    plain = text
+    for key in field.path.split("."):
+        plain = f"from_json({plain}, '`{key}` string', {_STRICT}).`{key}`"
+    leaf = JsonField(f"{field.path}._" if field.sql_type == "OBJECT" else field.path, "VARIANT")
+    typed = field.within(f"from_json({text}, 'struct<{_schema([leaf])}>', {_STRICT})")
     if field.sql_type == "OBJECT":
-        fits, is_last, result = f"{value} IS NOT NULL", f"startswith({last}, '{{')", "true"
-    else:
-        fits = f"schema_of_variant({value}) = '{field.sql_type}'"
-        is_last, result = f"{last} = string({value})", f"cast({value} AS {field.sql_type})"
-    return f"if(is_object AND {fits} AND (_misfit IS NULL OR {is_last}), {result}, NULL)"
+        return f"if(startswith({plain}, '{{'), {typed}, NULL)"
+    is_right = f"schema_of_variant({typed}) = '{field.sql_type}' AND string({typed}) = {plain}"
+    return f"if({is_right}, cast({typed} AS {field.sql_type}), NULL)"
+
+
+def _schema(fields: Iterable[JsonField]) -> str:
+    """The member list of the nested struct that holds the fields."""
+    leaves, inner = {}, {}
+    for field in fields:
+        key, _, rest = field.path.partition(".")
+        if rest:
+            inner.setdefault(key, []).append(field._replace(path=rest))
+        else:
+            leaves[key] = field.sql_type
+    types = leaves | {key: f"struct<{_schema(members)}>" for key, members in inner.items()}
+    return ", ".join(f"`{key}`: {sql_type}" for key, sql_type in types.items())

@@ -20,7 +20,7 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 _BUCKET_SECONDS = {"hour": HOUR_SECONDS, "day": DAY_SECONDS, "week": 7 * DAY_SECONDS}
 _FIRST_MONDAY = 4 * DAY_SECONDS
 
-# ISO 8601 date and time with a zone. Groups: year, month, day, hour, minute, second, fraction, zone.
+# ISO 8601 date and time with a zone. Groups: year, month, day, hour, minute, second, fraction.
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
 _ISO_USUAL = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
 _ISO_ANY = (
@@ -76,7 +76,7 @@ def within(instant: Column | str, period: Period) -> Column:
 def among_hours(hour: Column | str, hours: Iterable[datetime]) -> Column:
     """Whether a whole hour is one of ``hours``. Their range reaches a Parquet scan.
 
-    The set travels as one byte per hour of that range, since thousands of literals are slow to plan.
+    The set travels as one byte per hour of that range, as thousands of literals are slow to plan.
     """
     wanted = set(hours)
     if not wanted:

@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
     for seed in count():
         leaders = materialize(_choose_leaders(remaining, seed))
         passes.append(leaders)
-        remaining = materialize(_contract(remaining, leaders))
+        remaining = materialize(_between_leaders(remaining, leaders))
         if (size := remaining.count()) <= max_edges_in_task:
             break
     if size:
@@ -59,7 +59,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         edges.join(leaders.toDF("a", "leader_a"), "a")
         .join(leaders.toDF("b", "leader_b"), "b")

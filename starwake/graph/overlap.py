@@ -69,7 +69,9 @@ def find_overlaps(
     )
     # ``a`` has the lower cutoff, so the only shared accounts not yet counted are set aside by it.
     more_shared = (
-        candidates.join(entries.where("reach > cutoff").selectExpr("repo_name AS a", "actor_id"), "a")
+        entries.where("reach > cutoff")
+        .selectExpr("repo_name AS a", "actor_id")
+        .join(candidates, "a")
         .join(entries.selectExpr("repo_name AS b", "actor_id"), ["b", "actor_id"], "semi")
         .withColumn("shared", F.lit(1))
     )
@@ -163,7 +165,8 @@ def _profiles(shared_links: DataFrame, needed: Column) -> DataFrame:
 
 def _prefix_matches(prefixes: DataFrame, tile_size: int) -> DataFrame:
     """The pairs that have an account in both prefixes, with the number of such accounts."""
-    tiled = prefixes.withColumn("tiles", F.least(F.ceil(F.col("reach") / tile_size), F.lit(_MAX_TILES)))
+    tiles = F.least(F.ceil(F.col("reach") / tile_size), F.lit(_MAX_TILES))
+    tiled = prefixes.withColumn("tiles", tiles)
     own_tile, every_tile = "pmod(xxhash64(repo_name), tiles)", "explode(sequence(0, tiles - 1))"
     left = tiled.selectExpr(
         "actor_id",

@@ -11,7 +11,7 @@ from starwake.session import shuffle_width
 from starwake.sources.scratch import cached, materialize
 
 # A repository or account with more links than this is spread over several tasks.
-LINKS_PER_SHARD = 1_000_000
+LINKS_PER_SHARD = 250_000
 _ITERATIONS_PER_SAVE = 5
 
 
@@ -28,62 +28,82 @@ def audience_rank(
     iteration shuffles only the scores.
     """
     links = materialize(_weighted_links(star_links(events)))
-    starrers = materialize(links.select("repo_name", "starrers").distinct())
-    repos = max(starrers.count(), 1)
-
-    to_actors = _routes(links, "repo_name", "actor_id", "weight / starrers", links_per_shard)
-    to_repos = _routes(links, "actor_id", "repo_name", "1 / starred", links_per_shard)
-    scores = starrers.select(
-        F.col("repo_name").alias("node"),
-        F.ceil(F.col("starrers") / links_per_shard).alias("shards"),
-        F.lit(1 / repos).alias("score"),
+    repos = materialize(
+        links.groupBy("repo_name")
+        .agg(
+            F.sum("weight").alias("starrers"),
+            F.count("*").alias("repo_links"),
+            F.max("actor_links").alias("most_actor_links"),
+        )
+        .withColumn("repo", F.monotonically_increasing_id())
     )
-    with cached(to_actors), cached(to_repos):
+    size, most_repo_links, most_actor_links = repos.agg(
+        F.count("*"), F.max("repo_links"), F.max("most_actor_links")
+    ).first()
+    if size == 0:
+        return repos.select("repo_name", "starrers", F.lit(0.0).alias("score"))
+
+    numbered = links.join(repos, "repo_name").withColumnRenamed("actor_id", "actor")
+    routes = partial(_Routes, numbered, per_shard=links_per_shard)
+    to_actors = routes("repo", "actor", share="weight / starrers", most=most_repo_links)
+    to_repos = routes("actor", "repo", share="1 / actor_links", most=most_actor_links)
+    scores = repos.select("repo", "repo_links", F.lit(1 / size)).toDF("node", "links", "score")
+    with cached(to_actors.table), cached(to_repos.table):
         for done in range(1, iterations + 1):
-            received = _send(_send(scores, to_actors), to_repos)
-            scores = received.withColumn("score", F.col("score") * damping + (1 - damping) / repos)
+            received = to_repos.send(to_actors.send(scores))
+            scores = received.withColumn("score", F.col("score") * damping + (1 - damping) / size)
             if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
                 scores = materialize(scores)
-    return starrers.join(scores.selectExpr("node AS repo_name", "score"), "repo_name")
+    scored = repos.join(scores.withColumnRenamed("node", "repo"), "repo")
+    return scored.select("repo_name", "starrers", "score")
 
 
 def _weighted_links(links: DataFrame) -> DataFrame:
-    """Links with both ends' degrees.
+    """``(repo_name, actor_id, actor_links, weight)``.
 
     Most accounts star a single repository and hand its share straight back, so all of those are
     folded into one link per repository, whose ``weight`` is their number.
     """
-    by_actor = with_group_stats(links, ["actor_id"], "repo_name", starred=GroupStat(F.count("*")))
-    folded = (
-        by_actor.groupBy("repo_name", "starred", F.expr("if(starred > 1, actor_id, NULL)"))
+    degree = GroupStat(F.count("*"))
+    counted = with_group_stats(links, ["actor_id"], "repo_name", actor_links=degree)
+    return (
+        counted.groupBy("repo_name", "actor_links", F.expr("if(actor_links > 1, actor_id, NULL)"))
         .agg(F.min("actor_id").alias("actor_id"), F.count("*").alias("weight"))
-        .select("repo_name", "actor_id", "starred", "weight")
+        .select("repo_name", "actor_id", "actor_links", "weight")
     )
-    return with_group_stats(folded, ["repo_name"], "actor_id", starrers=GroupStat(F.sum("weight")))
 
 
-def _routes(
-    links: DataFrame, sender: str, receiver: str, share: str, links_per_shard: int
-) -> DataFrame:
-    """One direction of the links, partitioned and sorted for the join with the senders' scores."""
-    degree = {"repo_name": "starrers", "actor_id": "starred"}
-    routes = links.selectExpr(
-        f"{sender} AS node",
-        f"pmod(xxhash64({receiver}), ceil({degree[sender]} / {links_per_shard})) AS shard",
-        f"{receiver} AS receiver",
-        f"ceil({degree[receiver]} / {links_per_shard}) AS shards",
-        f"{share} AS share",
-    )
-    spread = routes.repartition(shuffle_width(links.sparkSession), "node", "shard")
-    return spread.sortWithinPartitions("node", "shard")
+class _Routes:
+    """One direction of the links, partitioned and sorted for the join with the senders' scores.
 
+    Where any sender has too many links for one task, links are cut into shards and each shard gets
+    a copy of its sender's score. That costs a shuffle, so it is done only then.
+    """
 
-def _send(scores: DataFrame, routes: DataFrame) -> DataFrame:
-    """What each receiver gets when every node divides its score along its routes."""
-    return (
-        scores.selectExpr("node", "score", "explode(sequence(0, shards - 1)) AS shard")
-        .join(routes, ["node", "shard"])
-        .groupBy("receiver", "shards")
-        .agg(F.expr("sum(score * share)"))
-        .toDF("node", "shards", "score")
-    )
+    def __init__(
+        self, links: DataFrame, sender: str, receiver: str, share: str, most: int, per_shard: int
+    ):
+        self.per_shard = per_shard
+        self.keys = ["node", "shard"] if most > per_shard else ["node"]
+        routes = links.selectExpr(
+            f"{sender} AS node",
+            f"pmod(xxhash64({receiver}), ceil({sender}_links / {per_shard})) AS shard",
+            f"{receiver} AS receiver",
+            f"{receiver}_links AS links",
+            f"{share} AS share",
+        ).select(*self.keys, "receiver", "links", "share")
+        spread = routes.repartition(shuffle_width(links.sparkSession), *self.keys)
+        self.table = spread.sortWithinPartitions(*self.keys)
+
+    def send(self, scores: DataFrame) -> DataFrame:
+        """What each receiver gets when every node divides its score along its routes."""
+        if "shard" in self.keys:
+            every_shard = F.expr(f"explode(sequence(0, ceil(links / {self.per_shard}) - 1))")
+            scores = scores.withColumn("shard", every_shard)
+        return (
+            scores.drop("links")
+            .join(self.table, self.keys)
+            .groupBy("receiver")
+            .agg(F.max("links"), F.expr("sum(score * share)"))
+            .toDF("node", "links", "score")
+        )

@@ -6,62 +6,85 @@ many accounts in one slot, or one account in many; only a crew does both at once
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.functions.time import time_bucket
-from starwake.graph.components import connected_components
+from starwake.functions.time import from_hour_number, hour_number
+from starwake.graph.components import MAX_EDGES_IN_TASK, connected_components
 from starwake.operators.events import star_events
-from starwake.operators.skew import GroupStat, with_group_stats
 from starwake.sources.scratch import materialize
 
 _SLOT = ["repo_name", "hour"]
 
 
-def dense_core(visits: DataFrame, min_actors: int, min_repos: int) -> DataFrame:
-    """The largest set of visits whose slots have enough actors and whose actors enough names.
-
-    Thin slots and casual actors are peeled off in turn until nothing changes. The first pass
-    removes nearly everything, so later ones work on a small remainder.
-    """
-    size = None
-    while True:
-        crowded = with_group_stats(visits, _SLOT, "actor_id", actors=GroupStat(F.count("*")))
-        regular = with_group_stats(
-            crowded.where(F.col("actors") >= min_actors).drop("actors"),
-            ["actor_id"],
-            "repo_name",
-            repos=GroupStat(F.count_distinct("repo_name")),
-        )
-        visits = materialize(regular.where(F.col("repos") >= min_repos).drop("repos"))
-        earlier_size, size = size, visits.count()
-        if size in (0, earlier_size):
-            return visits
-
-
-def lockstep_rings(events: DataFrame, min_actors: int = 8, min_repos: int = 4) -> DataFrame:
+def lockstep_rings(
+    events: DataFrame,
+    min_actors: int = 8,
+    min_repos: int = 4,
+    max_edges_in_task: int = MAX_EDGES_IN_TASK,
+) -> DataFrame:
     """Each slot of the dense core with its ring: the slots connected to it by shared actors."""
     visits = (
         star_events(events)
         .where("actor_id IS NOT NULL")
-        .select("repo_name", time_bucket("created_at", "hour").alias("hour"), "actor_id")
+        .select("repo_name", hour_number("created_at").alias("hour"), "actor_id")
         .distinct()
     )
-    core = dense_core(visits, min_actors, min_repos)
+    core = dense_core(visits, min_actors, min_repos, max_edges_in_task)
     slots = materialize(
         core.groupBy(_SLOT).agg(F.count("*").alias("actors"), F.min("actor_id").alias("node"))
     )
     # Tying a slot's actors to its least actor connects the same accounts as all pairs would.
-    actors = connected_components(core.join(slots, _SLOT).select("actor_id", "node").distinct())
-    members = actors.unionByName(slots.join(actors, "node"), allowMissingColumns=True)
-    rings = with_group_stats(
-        members.withColumn("member", F.xxhash64("node", *_SLOT)),
-        ["component"],
-        "member",
-        ring_id=GroupStat(F.min("node"), F.min),
-        ring_actors=GroupStat(F.count_if(F.isnull("hour"))),
-        ring_slots=GroupStat(F.count("hour")),
+    ties = core.join(slots, _SLOT).select("actor_id", "node")
+    actors = materialize(connected_components(ties, max_edges_in_task))
+    placed = slots.join(actors, "node")
+    rings = materialize(
+        actors.groupBy("component")
+        .agg(F.min("node").alias("ring_id"), F.count("*").alias("ring_actors"))
+        .join(placed.groupBy("component").agg(F.count("*").alias("ring_slots")), "component")
     )
-    return rings.where("hour IS NOT NULL").select(
-        *_SLOT, "actors", "ring_id", "ring_actors", "ring_slots"
+    return (
+        placed.join(rings, "component")
+        .withColumn("hour", from_hour_number("hour"))
+        .select(*_SLOT, "actors", "ring_id", "ring_actors", "ring_slots")
     )
+
+
+def dense_core(
+    visits: DataFrame, min_actors: int, min_repos: int, max_edges_in_task: int = MAX_EDGES_IN_TASK
+) -> DataFrame:
+    """The largest set of visits whose slots have enough actors and whose actors enough names.
+
+    Thin slots and casual actors are peeled off in turn until nothing changes. The survivors' keys
+    are saved before each join, so Spark broadcasts them if few and splits hot keys otherwise.
+    """
+    size = None
+    for passes in count(1):
+        crowded = visits.groupBy(_SLOT).count().where(F.col("count") >= min_actors)
+        visits = materialize(visits.join(materialize(crowded), _SLOT, "semi"))
+        regulars = visits.groupBy("actor_id").agg(F.count_distinct("repo_name").alias("repos"))
+        regulars = materialize(regulars.where(F.col("repos") >= min_repos))
+        visits = visits.join(regulars, "actor_id", "semi")
+        earlier_size, size = size, visits.count()
+        if size in (0, earlier_size):
+            return visits
+        if passes > 1 and size <= max_edges_in_task:
+            # A chain that unravels link by link would otherwise cost a pass per link.
+            finish = partial(_peel_remainder, min_actors, min_repos)
+            return materialize(visits.repartition(1).mapInPandas(finish, visits.schema))
+
+
+def _peel_remainder(
+    min_actors: int, min_repos: int, frames: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    visits, size = pd.concat(frames, ignore_index=True), None
+    while len(visits) != size:
+        size = len(visits)
+        visits = visits[visits.groupby(_SLOT)["actor_id"].transform("size") >= min_actors]
+        visits = visits[visits.groupby("actor_id")["repo_name"].transform("nunique") >= min_repos]
+    yield visits

@@ -42,9 +42,9 @@ def breakout_probabilities(
     hot_stars: int = HOT_DAY_STARS,
     horizon_days: int = 3,
 ) -> DataFrame:
-    """For each name and day still below ``hot_stars``: the chance of a hot day within the horizon."""
+    """For each name and day below ``hot_stars``: the chance of a hot day within the horizon."""
     broke_out = F.coalesce(F.max("stars").over(_days(1, horizon_days)), F.lit(0)) >= hot_stars
-    history = _with_history(counts).withColumn("broke_out", broke_out)
+    history = _with_history(counts, min_stars).withColumn("broke_out", broke_out)
     training, scored = _split(
         history.where(F.col("stars").between(min_stars, hot_stars - 1)),
         parse_day(train_through),
@@ -64,7 +64,7 @@ def next_day_forecast(
     min_stars: int = MIN_TODAY_STARS,
 ) -> DataFrame:
     """For each name and day with at least ``min_stars``: a forecast of the next day's stars."""
-    history = _with_history(counts).withColumn("next_stars", _stars_over(1, 1))
+    history = _with_history(counts, min_stars).withColumn("next_stars", _stars_over(1, 1))
     training, scored = _split(
         history.where(F.col("stars") >= min_stars),
         parse_day(train_through),
@@ -86,9 +86,11 @@ def _stars_over(first: int, last: int) -> Column:
     return F.coalesce(F.sum("stars").over(_days(first, last)), F.lit(0))
 
 
-def _with_history(counts: DataFrame) -> DataFrame:
-    numbered = daily_totals(counts).withColumn("day_number", F.unix_date("day"))
-    return numbered.withColumns(
+def _with_history(counts: DataFrame, min_stars: int) -> DataFrame:
+    """The days of each name that ever has ``min_stars`` on one, with what came before them."""
+    best_day = F.max("stars").over(Window.partitionBy("repo_name"))
+    notable = daily_totals(counts).withColumn("best", best_day).where(F.col("best") >= min_stars)
+    return notable.withColumn("day_number", F.unix_date("day")).withColumns(
         {
             "stars_1_ago": _stars_over(-1, -1),
             "stars_2_ago": _stars_over(-2, -2),

@@ -52,7 +52,7 @@ _CREW_BURSTS = 3
 def inflation_scores(
     events: DataFrame, metadata: DataFrame, min_starrers: int = 10, flag_at: float = 0.5
 ) -> DataFrame:
-    """Each repository with ``min_starrers``: its signs, a ``score`` from 0 to 1, and its discount."""
+    """Per repository with ``min_starrers``: its signs, a ``score`` from 0 to 1 and its discount."""
     signs = materialize(_signs(events, metadata, min_starrers))
     usual = signs.agg(*(F.avg(sign) for sign in SIGN_WEIGHTS)).first()
     doubts = [
@@ -85,13 +85,13 @@ def _signs(events: DataFrame, metadata: DataFrame, min_starrers: int) -> DataFra
             F.bool_or(~is_star).alias("did_more"),
         )
     )
-    nearby = Window.partitionBy("repo_name").orderBy("hour")
-    around = F.sum("starrers").over(nearby.rangeBetween(-_BURST_REACH_HOURS, _BURST_REACH_HOURS))
+    nearby, starrers = Window.partitionBy("repo_name").orderBy("hour"), F.col("starrers")
+    around = F.sum(starrers).over(nearby.rangeBetween(-_BURST_REACH_HOURS, _BURST_REACH_HOURS))
     hours = materialize(
         ties.where("stars > 0")
         .groupBy("repo_name", "hour")
         .agg(F.count("*").alias("starrers"))
-        .withColumn("is_burst", F.col("starrers") > F.greatest(around / 2, F.lit(_BURST_ACCOUNTS - 1)))
+        .withColumn("is_burst", (starrers >= _BURST_ACCOUNTS) & (starrers > around - starrers))
     )
     with_histories = with_group_stats(
         ties.join(hours.where("is_burst").drop("starrers"), ["repo_name", "hour"], "left"),

@@ -103,7 +103,7 @@ def _label_days(curves: DataFrame, as_of: Instant, rules: PhaseRules) -> DataFra
 
     # The unfinished day can show a rise but not yet a fall.
     yesterday = F.when(F.col("day") == utc(as_of).date(), F.lag("stars").over(by_day))
-    raised_around = F.lag("is_raised", 1, False).over(by_day) & F.lead("is_raised", 1, False).over(by_day)
+    before, after = (step("is_raised", 1, False).over(by_day) for step in (F.lag, F.lead))
     near_best = F.when(level >= F.col("best") * rules.peak_share, F.col("day"))
     is_surge = F.col("is_up") & (F.col("best") >= usual * rules.surge_factor + rules.surge_stars)
     phase = (
@@ -115,7 +115,7 @@ def _label_days(curves: DataFrame, as_of: Instant, rules: PhaseRules) -> DataFra
     return (
         curves.withColumn("level", F.greatest("stars", yesterday))
         .withColumn("is_raised", level >= usual * rules.raised_factor + rules.raised_stars)
-        .withColumn("is_up", F.col("is_raised") | ((F.col("length") == 1) & raised_around))
+        .withColumn("is_up", F.col("is_raised") | ((F.col("length") == 1) & before & after))
         .withColumn("stretch", F.count_if(~F.col("is_up")).over(by_day))
         .withColumn("best", F.max("level").over(stretch))
         .withColumn("phase", phase)

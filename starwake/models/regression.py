@@ -22,7 +22,9 @@ def with_products(features: Sequence[str]) -> list[str]:
     return [*features, *(f"({a}) * ({b})" for a, b in combinations_with_replacement(features, 2))]
 
 
-def fit_value(training: DataFrame, features: Sequence[str], label: Column, untrained: Column) -> Column:
+def fit_value(
+    training: DataFrame, features: Sequence[str], label: Column, untrained: Column
+) -> Column:
     """Fit least squares, and return the prediction as a native expression of the features."""
     return _fit(training, features, label, "gaussian", untrained)
 
@@ -36,7 +38,8 @@ def _fit(
     training: DataFrame, features: Sequence[str], label: Column, family: str, untrained: Column
 ) -> Column:
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({x})' for x in features)})"))
-    with cached(training.select(vector.alias("features"), label.cast("double").alias("label"))) as rows:
+    rows = training.select(vector.alias("features"), label.cast("double").alias("label"))
+    with cached(rows):
         size, least, greatest = rows.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if size == 0:
             return untrained

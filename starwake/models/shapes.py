@@ -44,7 +44,8 @@ def curve_shape_clusters(
     if shapes.isEmpty():
         return shapes.drop("shape").withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    model = KMeans(k=clusters, seed=1, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct shapes than clusters.
+    model = KMeans(k=clusters, seed=1, tol=0.01, solver="row").fit(points)
     breadths = [center.sum() for center in model.clusterCenters()]
     numbers = F.lit([sorted(breadths).index(breadth) for breadth in breadths])
     return model.transform(points).select(

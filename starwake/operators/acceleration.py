@@ -60,7 +60,8 @@ def same_hours_acceleration(
     today = in_period(clocked, Period.days_from(floor_day(as_of).date(), 1))
     # At most 24 rows.
     stored_today = F.broadcast(today.select("clock_hour").distinct())
-    board = acceleration_board(clocked.join(stored_today, "clock_hour", "semi"), as_of, min_today, n)
+    comparable = clocked.join(stored_today, "clock_hour", "semi")
+    board = acceleration_board(comparable, as_of, min_today, n)
     return board.withColumnRenamed("avg7", "usual_stars")
 
 
@@ -101,6 +102,6 @@ def acceleration_backtest(
             F.expr("avg(wait) FILTER (WHERE wait > 0) AS mean_lead_days"),
         )
         .selectExpr(
-            "day", "entries", "early", "hits", "try_divide(hits, early) AS hit_rate", "mean_lead_days"
+            "* EXCEPT (mean_lead_days)", "try_divide(hits, early) AS hit_rate", "mean_lead_days"
         )
     )

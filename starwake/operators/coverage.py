@@ -60,7 +60,7 @@ def low_volume_hours(
     number = hour_number("hour")
     earlier = Window.partitionBy(F.pmod(number, F.lit(24))).orderBy(number)
     peers = F.collect_list("repos").over(earlier.rangeBetween(-24 * peer_days, -1))
-    median = F.expr("(get(peers, int((size(peers) - 1) / 2)) + get(peers, int(size(peers) / 2))) / 2")
+    median = F.expr("(peers[int((size(peers) - 1) / 2)] + peers[int(size(peers) / 2)]) / 2")
     is_low = F.col("repos") < F.col("usual_repos") * low_share
     return (
         hour_volumes(counts)

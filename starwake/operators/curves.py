@@ -58,26 +58,32 @@ def dense_daily_curves(
     by_day = Window.partitionBy("repo_name").orderBy("day")
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shown = F.col("day") >= first_day
+    shown_stars = F.when(shown, F.col("stars"))
     next_day = F.coalesce(F.lead("day").over(by_day), F.lit(tomorrow.date()))
     notable = daily.withColumns(
         {
-            "total": F.sum(F.when(shown, F.col("stars"))).over(all_days),
+            "total": F.sum(shown_stars).over(all_days),
             "curve_start": F.min(F.when(shown, F.col("day"))).over(all_days),
             "span": F.datediff(next_day, "day"),
         }
     ).where(F.col("total") >= min_stars)
 
     filled = notable.selectExpr("*", "explode(sequence(0, span - 1)) AS ahead").selectExpr(
-        "repo_name", "date_add(day, ahead) AS day", "if(ahead = 0, stars, 0) AS stars", "curve_start"
+        "repo_name",
+        "date_add(day, ahead) AS day",
+        "if(ahead = 0, stars, 0) AS stars",
+        "curve_start",
     )
     baseline = F.sum("stars").over(by_day.rowsBetween(-BASELINE_DAYS, -1))
     curves = filled.withColumns(
-        {"cum_stars": F.sum(F.when(shown, F.col("stars"))).over(by_day), "avg7": daily_mean(baseline)}
+        {"cum_stars": F.sum(shown_stars).over(by_day), "avg7": daily_mean(baseline)}
     )
     return curves.where("day >= curve_start").drop("curve_start")
 
 
-def star_milestones(counts: DataFrame, milestones: Sequence[int] = (100, 1000, 10_000)) -> DataFrame:
+def star_milestones(
+    counts: DataFrame, milestones: Sequence[int] = (100, 1000, 10_000)
+) -> DataFrame:
     """The hour in which each name's stored stars reached each milestone, and how long that took."""
     so_far = Window.partitionBy("repo_name").orderBy("hour")
     progress = counts.withColumns(

@@ -96,6 +96,11 @@ def final_lag_profile(events: DataFrame, lags: Sequence[int] = (1, 2, 3, 6, 12,
         .agg(F.sum("stars").alias("stars"), F.array(*losses).alias("losses"))
         .select("day", "stars", F.inline("losses"))
         .selectExpr(
-            "day", "lag_hours", "stars", "missed", "missed / stars AS missed_share", "repos_affected"
+            "day",
+            "lag_hours",
+            "stars",
+            "missed",
+            "missed / stars AS missed_share",
+            "repos_affected",
         )
     )

@@ -1,4 +1,4 @@
-"""Ghosts: repositories that gained stars but cannot be looked up, so probably deleted or private."""
+"""Ghosts: repositories that gained stars but cannot be looked up, so likely deleted or private."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def candidates(
     lookback_days: int = GHOST_LOOKBACK_DAYS,
     min_stars: int = GHOST_MIN_STARS,
 ) -> DataFrame:
-    """``(repo_name, stars)`` of the names worth checking. The lookback ends exactly at ``as_of``."""
+    """``(repo_name, stars)`` of the names worth checking. The lookback ends right at ``as_of``."""
     totals = range_totals(counts, Period.ending(as_of, lookback_days * DAY))
     return totals.where(F.col("stars") >= min_stars)
 
@@ -90,7 +90,7 @@ def ghost_history(
 
 
 def renamed_ghosts(ghosts: DataFrame, events: DataFrame) -> DataFrame:
-    """Follow each ghost's last repository id to its last name: ``renamed``, ``gone`` or ``unseen``."""
+    """Follow each ghost's last id to that id's last name: ``renamed``, ``gone`` or ``unseen``."""
     sightings = (
         events.where("repo_id IS NOT NULL AND created_at IS NOT NULL AND repo_name != ''")
         .groupBy("repo_id", "repo_name")

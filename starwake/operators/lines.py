@@ -27,7 +27,7 @@ _CLASS_COUNTS = {
 
 
 def star_lines(lines: DataFrame, event_type: str = STAR_EVENT) -> DataFrame:
-    """``(hour, repo_name)`` of each line that records an event of the type on a named repository."""
+    """``(hour, repo_name)`` of each line with an event of the type on a named repository."""
     if event_type.isalnum():
         # Most lines are of other types and need no parse. JSON can spell letters and digits only
         # as themselves or as \u escapes, so this test loses nothing.

@@ -66,7 +66,7 @@ def enrich(rows: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def enrich_leaders(leaders: DataFrame, metadata: DataFrame) -> DataFrame:
-    """:func:`enrich` for a top-N list, which filters the metadata instead of shuffling all of it."""
+    """:func:`enrich` for a top-N list, which filters the metadata instead of shuffling it all."""
     # Both broadcasts have at most as many rows as the list.
     matching = metadata.join(F.broadcast(leaders.select("repo_name")), "repo_name", "semi")
     return enrich(leaders, F.broadcast(matching))

@@ -79,7 +79,8 @@ def star_total_drift(replies: DataFrame, counts: DataFrame) -> DataFrame:
         counts.select("repo_name", hour_number("hour").alias("block"), "count"),
         allowMissingColumns=True,
     )
-    in_scope = Window.partitionBy("repo_name", "scope").orderBy("block", F.asc_nulls_last("earlier"))
+    in_order = ("block", F.asc_nulls_last("earlier"))
+    in_scope = Window.partitionBy("repo_name", "scope").orderBy(*in_order)
     stars_until_next = F.lead("stars_before").over(in_scope) - F.col("stars_before")
     pairs = (
         timeline.withColumn("stars_before", F.sum("count").over(in_scope))

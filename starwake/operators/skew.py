@@ -34,5 +34,6 @@ def with_group_stats(
         *(stat.per_slice.alias(name) for name, stat in stats.items())
     )
     group = Window.partitionBy(*keys)
-    totals = slices.withColumns({name: stat.merge(name).over(group) for name, stat in stats.items()})
+    merged = {name: stat.merge(name).over(group) for name, stat in stats.items()}
+    totals = slices.withColumns(merged)
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")

@@ -10,29 +10,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwake.clock import Instant, floor_hour, to_epoch
+from starwake.clock import Instant, floor_hour, utc
 from starwake.defaults import HOT_LIST_SIZE, WINDOW_HOURS
-from starwake.functions.time import HOUR_SECONDS, from_hour_number, hour_number
+from starwake.functions.time import from_hour_number, hour_number
 from starwake.operators.ranking import most, top_n_per_group
 
 
 def trailing_top_history(
-    counts: DataFrame, as_of: Instant, hours: int = WINDOW_HOURS, n: int = HOT_LIST_SIZE
+    counts: DataFrame,
+    as_of: Instant,
+    hours: int = WINDOW_HOURS,
+    n: int = HOT_LIST_SIZE,
+    after: Instant | None = None,
 ) -> DataFrame:
-    """``(window_end, rank, repo_name, star_count)`` for every whole hour up to ``as_of``."""
-    last_end = to_epoch(floor_hour(as_of)) // HOUR_SECONDS
-    numbered = counts.where(F.col("hour") < floor_hour(as_of)).withColumn("hour", hour_number("hour"))
-    block_hours = max(hours // 2, 1)
+    """``(window_end, rank, repo_name, star_count)`` for the whole hours in ``(after, as_of]``."""
+    earlier = counts.where(F.col("hour") < floor_hour(as_of))
+    numbered = earlier.withColumn("hour", hour_number("hour"))
+    steps = _steps(numbered, hours).withColumns(
+        {
+            "first_end": F.greatest("first_end", hour_number(F.lit(after and utc(after))) + 1),
+            "last_end": F.least("last_end", hour_number(F.lit(utc(as_of)))),
+        }
+    )
 
-    steps = _steps(numbered, hours, last_end)
-    pieces = steps.selectExpr(
+    block_hours = max(hours // 2, 1)
+    pieces = steps.where("first_end <= last_end").selectExpr(
         "*",
         f"explode(sequence(floor(first_end / {block_hours}), floor(last_end / {block_hours})))"
         " AS block",
     )
     # One bar per half window of the calendar, whatever the number of repositories.
     contenders = pieces.join(F.broadcast(_bars(numbered, block_hours, n)), "block", "left").where(
-        "bar IS NULL OR star_count >= bar"
+        "bar IS NULL OR star_count > bar OR (star_count = bar AND repo_name <= bar_name)"
     )
     totals = contenders.selectExpr(
         f"""explode(sequence(greatest(first_end, block * {block_hours}),
@@ -64,29 +73,28 @@ def hot_list_tenure(
     )
 
 
-def _steps(numbered: DataFrame, hours: int, last_end: int) -> DataFrame:
+def _steps(numbered: DataFrame, hours: int) -> DataFrame:
     """Each name's ``star_count`` for the windows that end from ``first_end`` to ``last_end``."""
     changes = numbered.selectExpr(
         "repo_name", f"stack(2, hour + 1, count, hour + 1 + {hours}, -count) AS (first_end, change)"
     )
     timeline = Window.partitionBy("repo_name").orderBy("first_end")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = changes.select(
+    return changes.select(
         "repo_name",
         "first_end",
-        F.least(F.lead("first_end").over(timeline) - 1, F.lit(last_end)).alias("last_end"),
+        (F.lead("first_end").over(timeline) - 1).alias("last_end"),
         F.sum("change").over(so_far).alias("star_count"),
-    )
-    return steps.where("star_count > 0 AND first_end <= last_end")
+    ).where("star_count > 0")
 
 
 def _bars(numbered: DataFrame, block_hours: int, n: int) -> DataFrame:
-    """A total below which no name is listed, for the windows that end within each ``block``.
+    """The entry that a name must match to be listed, for the windows that end in each ``block``.
 
-    Such a window contains the whole block before, so ``n`` names have at least the ``n``-th best
-    total of that block.
+    Such a window contains the whole block before, so ``n`` names rank at least as well in it as
+    that block's ``n``-th entry.
     """
     next_block = (F.floor(F.col("hour") / block_hours) + 1).alias("block")
     totals = numbered.groupBy(next_block, "repo_name").agg(F.sum("count").alias("bar"))
-    leaders = top_n_per_group(totals, ["block"], most("bar"), n)
-    return leaders.groupBy("block").agg(F.when(F.count("*") == n, F.min("bar")).alias("bar"))
+    last_listed = top_n_per_group(totals, ["block"], most("bar"), n).where(F.col("rank") == n)
+    return last_listed.selectExpr("block", "bar", "repo_name AS bar_name")

@@ -45,7 +45,7 @@ def add_daily_stars(daily: DataFrame, more: DataFrame) -> DataFrame:
 
 def daily_totals(counts: DataFrame) -> DataFrame:
     """Daily stars with the number of active hours and the busiest hour, the earliest on ties."""
-    # Count and hour are packed into one number, because a struct would force a sort-based aggregate.
+    # Count and hour are packed into one number, as a struct would force a sort-based aggregate.
     peak = F.max(F.col("count") * 24 + (23 - hour_of_day("hour")))
     daily = counts.groupBy(utc_date("hour").alias("day"), "repo_name").agg(
         F.sum("count").alias("stars"), F.count("*").alias("active_hours"), peak.alias("peak")
@@ -56,7 +56,7 @@ def daily_totals(counts: DataFrame) -> DataFrame:
 
 
 def lookback_totals(daily: DataFrame, days: int, min_stars: int) -> DataFrame:
-    """``(window_end, repo_name, stars)`` wherever the ``days`` days before a date have enough stars.
+    """``(window_end, repo_name, stars)`` wherever the ``days`` before a date have enough stars.
 
     One shuffle by name serves everything: names that never reach ``min_stars`` are set aside first,
     and the others' days are copied into their windows and summed where they lie.

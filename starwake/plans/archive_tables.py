@@ -24,7 +24,8 @@ QUARANTINE_SCHEMA = "file_name string, line_id bigint, reason string, line strin
 
 def event_table(spark: SparkSession, root: str) -> VersionedTable:
     """The typed events, one part per day: ``read(["2025-03-11"])`` opens only that day."""
-    return VersionedTable(spark, root, EVENT_SCHEMA, part_key=utc_date("hour"))
+    # Lines are read file by file, so they reach their days without a shuffle.
+    return VersionedTable(spark, root, EVENT_SCHEMA, part_key=utc_date("hour"), regroup=False)
 
 
 def build_event_table(lines: DataFrame, root: str) -> DataFrame:
@@ -64,4 +65,5 @@ def inspect_hours(spark: SparkSession, archive: Archive, hours: Sequence[datetim
     counted = classify_lines(lines).groupBy("hour").agg(
         F.count("*").alias("lines"), F.expr("count_if(line_class = 'bad_line') AS bad_lines")
     )
-    return listed.withColumn("is_intact", F.isnull("problem")).join(counted, "hour", "left").fillna(0)
+    inspected = listed.withColumn("is_intact", F.isnull("problem"))
+    return inspected.join(counted, "hour", "left").fillna(0)

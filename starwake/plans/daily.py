@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,9 +104,14 @@ def run_daily(
     entries = board_entries(counts, metadata, as_of)
     ranked = rank_all(entries, "board", [*most("score"), "streak_start"])
     named = ranked.withColumns({"today_stars": F.col("stars"), "streak_stars": F.col("stars")})
-    for board in BOARD_SCHEMAS:
+
+    @inheritable_thread_target(counts.sparkSession)
+    def write_board(board: str) -> None:
         rows = named.where(F.col("board") == board).orderBy("rank")
         board_snapshots(counts.sparkSession, output_dir, board).write(rows, utc(as_of).date())
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write_board, BOARD_SCHEMAS))
     return ranked
 
 
@@ -125,7 +132,8 @@ def digest_markdown(digest: DataFrame, as_of: Instant) -> str:
     lines = [f"# Star trends for {utc(as_of).date()}"]
     for board in BOARD_SCHEMAS:
         listed = [f"{e.rank}. `{e.repo_name}`: {e.score:.6g}" for e in entries if e.board == board]
-        lines += ["", f"## {board.replace('_', ' ').capitalize()}", "", *(listed or ["No entries."])]
+        title = board.replace("_", " ").capitalize()
+        lines += ["", f"## {title}", "", *(listed or ["No entries."])]
     return "\n".join(lines)
 
 

@@ -57,7 +57,7 @@ def compact_old_weeks(store: HourlyStore, as_of: Instant, min_age_days: int = 7)
 
 
 def import_flat_cache(store: HourlyStore, cache_rows: DataFrame, as_of: Instant) -> DataFrame:
-    """Add the cache's hours that the store lacks, and return the store with each row's ``source``."""
+    """Add the cache's hours that the store lacks; return the store with each row's ``source``."""
     counts = scan_cache(cache_rows).counts
     imported = store.add(counts.where(~among_hours("hour", store.hours())), as_of, unit="day")
     log.info("imported %d hours", len(imported))

@@ -49,7 +49,7 @@ class CorrectedCounts:
 
     def merge_late(self, late_counts: DataFrame, batch_name: str) -> None:
         """Add hourly counts of late stars, unless a batch of that name was merged before."""
-        changes = late_counts.select("hour", "repo_name", "count", F.col("count").alias("late_count"))
+        changes = late_counts.selectExpr("hour", "repo_name", "count", "count AS late_count")
         self.table.merge(changes, _add_up, Batch(batch_name))
 
     def merge_late_by_week(self, events: DataFrame) -> None:

@@ -40,7 +40,8 @@ def acceleration_scores(spark: SparkSession, data_dir: str, as_of: Instant = AS_
     return acceleration.with_acceleration(today_with_baseline(spark, data_dir, as_of), min_today=1)
 
 
-ACCELERATION_SCORES_SQL = f"SELECT * EXCLUDE (day) FROM ({DAILY_ACCELERATION_SQL}) WHERE day = '2025-03-12'"
+ACCELERATION_SCORES_SQL = f"""
+    SELECT * EXCLUDE (day) FROM ({DAILY_ACCELERATION_SQL}) WHERE day = '2025-03-12'"""
 
 
 def acceleration_board(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
@@ -48,7 +49,9 @@ def acceleration_board(spark: SparkSession, data_dir: str, as_of: Instant = AS_O
     return acceleration.acceleration_board(stored_counts(spark, data_dir), as_of)
 
 
-ACCELERATION_BOARD_SQL = ranked_sql(f"{ACCELERATION_SCORES_SQL} AND today_stars >= 20", "accel", 100)
+ACCELERATION_BOARD_SQL = ranked_sql(
+    f"{ACCELERATION_SCORES_SQL} AND today_stars >= 20", "accel", 100
+)
 
 
 def same_hours_acceleration(
@@ -76,7 +79,9 @@ def acceleration_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return acceleration.acceleration_history(stored_counts(spark, data_dir))
 
 
-ACCELERATION_HISTORY_SQL = ranked_sql(f"{DAILY_ACCELERATION_SQL} WHERE today_stars >= 20", "accel", 50, "day")
+ACCELERATION_HISTORY_SQL = ranked_sql(
+    f"{DAILY_ACCELERATION_SQL} WHERE today_stars >= 20", "accel", 50, "day"
+)
 
 
 def acceleration_backtest(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:

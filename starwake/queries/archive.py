@@ -24,7 +24,7 @@ from starwake.sources.store import distinct_hours
 
 
 def archive_hours(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
-    """The last 24 whole hours with their file names, and the lines that the archive has for each."""
+    """The last 24 whole hours with their file names, and how many lines the archive has of each."""
     sizes = recorded_archive(spark, data_dir).lines.groupBy("file_name").count()
     listed = coverage.archive_hours(spark, as_of).join(sizes, "file_name", "left")
     return listed.selectExpr("hour", "file_name", "coalesce(count, 0) AS lines")
@@ -34,7 +34,7 @@ def hours_sql(first: str, last: str) -> str:
     """SQL for the hours from the first through the last, with their file names."""
     return f"""
         SELECT hour, strftime(hour, '%Y-%m-%d-%-H.json.gz') AS file_name
-        FROM generate_series(TIMESTAMPTZ '{first}', TIMESTAMPTZ '{last}', INTERVAL 1 HOUR) t(hour)"""
+        FROM generate_series(TIMESTAMPTZ '{first}', TIMESTAMPTZ '{last}', to_hours(1)) t(hour)"""
 
 
 ARCHIVE_HOURS_SQL = f"""
@@ -114,4 +114,5 @@ STORE_RECONCILE_SQL = f"""
             ELSE 'changed' END AS kind
     FROM hourly_stars s FULL JOIN ({ARCHIVE_COUNTS_SQL}) a USING (hour, repo_name)
     WHERE s.count IS DISTINCT FROM a.count
-        AND hour IN (SELECT hour FROM hourly_stars INTERSECT SELECT hour FROM ({SOUND_HOURS_SQL}))"""
+        AND hour IN (SELECT hour FROM hourly_stars)
+        AND hour IN (SELECT hour FROM ({SOUND_HOURS_SQL}))"""

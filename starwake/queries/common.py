@@ -54,7 +54,8 @@ def recorded_archive(
     spark: SparkSession, data_dir: str, as_of: Instant | None = None
 ) -> RecordedArchive:
     """The archive as it stood at ``as_of``, or with all its files."""
-    lines, files = (read_table(spark, data_dir, name) for name in ("archive_lines", "archive_files"))
+    lines = read_table(spark, data_dir, "archive_lines")
+    files = read_table(spark, data_dir, "archive_files")
     return RecordedArchive(lines, files, as_of)
 
 
@@ -64,7 +65,7 @@ def empty_store(spark: SparkSession) -> HourlyStore:
 
 
 def working_copy(counts: DataFrame) -> HourlyStore:
-    """A scratch store loaded with the counts, in monthly units to spare thousands of small files."""
+    """A scratch store loaded with the counts, by month to spare thousands of small files."""
     store = empty_store(counts.sparkSession)
     store.add(counts, unit="month")
     return store
@@ -105,7 +106,8 @@ def ranked_sql(rows: str, score: str, n: int, per: str = "") -> str:
 
 # All SQL is written for a session in UTC.
 DAILY_STARS_SQL = """
-    SELECT hour::DATE AS day, repo_name, sum(count)::BIGINT AS stars FROM hourly_stars GROUP BY ALL"""
+    SELECT hour::DATE AS day, repo_name, sum(count)::BIGINT AS stars
+    FROM hourly_stars GROUP BY ALL"""
 
 OWNER_AND_NAME_SQL = """
     if(contains(repo_name, '/'), split_part(repo_name, '/', 1), NULL) AS owner,

@@ -67,7 +67,8 @@ def hourly_ingest_resume(
         window = Period.hours_before(as_of, WINDOW_HOURS)
         archive = recorded_archive(spark, data_dir, as_of)
         ingest_hours(HourlyStore(spark, root), archive, window.hours(), as_of)
-    return HourlyStore(spark, root).read_detailed().select("hour", "repo_name", "count", "stored_at")
+    stored = HourlyStore(spark, root).read_detailed()
+    return stored.select("hour", "repo_name", "count", "stored_at")
 
 
 HOURLY_INGEST_RESUME_SQL = f"""

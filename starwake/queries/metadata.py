@@ -48,10 +48,12 @@ TYPED_REPLIES_SQL = f"""
         if(json_type(doc, '$.data.repository.stargazerCount') LIKE '%BIGINT',
             try_cast(doc ->> '$.data.repository.stargazerCount' AS BIGINT), NULL)
             AS current_star_count
-    FROM (SELECT *, if(http_status = 200, try_cast(body AS JSON), NULL) AS doc FROM lookup_replies)"""
+    FROM (
+        SELECT *, if(http_status = 200, try_cast(body AS JSON), NULL) AS doc FROM lookup_replies)"""
 
 DECISIVE_REPLIES_SQL = f"FROM ({TYPED_REPLIES_SQL}) WHERE lookup_status <> 'error'"
-IS_LATEST_SQL = "row_number() OVER (PARTITION BY repo_name ORDER BY fetched_at DESC, reply_id DESC) = 1"
+IS_LATEST_SQL = """
+    row_number() OVER (PARTITION BY repo_name ORDER BY fetched_at DESC, reply_id DESC) = 1"""
 _IS_LAST_LOGGED_SQL = "reply_id = max(reply_id) OVER (PARTITION BY repo_name, fetched_at)"
 
 
@@ -101,7 +103,8 @@ def missing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 IS_GHOST_SQL = "repo_name NOT IN (SELECT repo_name FROM repo_metadata WHERE created_at IS NOT NULL)"
 
 MISSING_METADATA_SQL = f"""
-    SELECT repo_name, sum(count)::BIGINT AS stars FROM hourly_stars WHERE {IS_GHOST_SQL} GROUP BY ALL"""
+    SELECT repo_name, sum(count)::BIGINT AS stars FROM hourly_stars
+    WHERE {IS_GHOST_SQL} GROUP BY ALL"""
 
 
 def metadata_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from starwake.queries.common import feed_events, saved_metadata, stored_counts
 from starwake.queries.events import STAR_EVENTS_SQL
 from starwake.queries.metadata import IS_GHOST_SQL
 
-_LINKS_SQL = f"SELECT DISTINCT repo_name, actor_id FROM ({STAR_EVENTS_SQL}) WHERE actor_id IS NOT NULL"
+_LINKS_SQL = f"""
+    SELECT DISTINCT repo_name, actor_id FROM ({STAR_EVENTS_SQL}) WHERE actor_id IS NOT NULL"""
 
 
 def rename_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ GHOST_NETWORKS_SQL = f"""
         UNION
         SELECT r.repo_name, l.other FROM reached r JOIN linked l ON l.repo_name = r.other)
     SELECT repo_name, links, min(other) AS network, count(*) AS network_size
-    FROM reached JOIN (SELECT repo_name, count(*) AS links FROM linked GROUP BY ALL) USING (repo_name)
+    FROM reached
+    JOIN (SELECT repo_name, count(*) AS links FROM linked GROUP BY ALL) USING (repo_name)
     GROUP BY ALL"""
 
 

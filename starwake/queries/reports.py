@@ -50,7 +50,8 @@ def hot_list(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> Data
 
 
 _WINDOW_TOTALS_SQL = f"""
-    SELECT repo_name, sum(count)::BIGINT AS star_count FROM ({INCREMENTAL_INGEST_SQL}) GROUP BY ALL"""
+    SELECT repo_name, sum(count)::BIGINT AS star_count
+    FROM ({INCREMENTAL_INGEST_SQL}) GROUP BY ALL"""
 
 _POSITIONS_SQL = f"""
     SELECT (row_number() OVER (ORDER BY created_at DESC NULLS LAST, repo_name))::INT AS position,
@@ -110,7 +111,8 @@ def cold_start_report(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF
     """The daily boards of a new deployment, from the archive's last 24 hours alone."""
     home = scratch_folder(spark, "deployment")
     archive, metadata = recorded_archive(spark, data_dir, as_of), saved_metadata(spark, data_dir)
-    ranked = daily.run_from_archive(spark, as_of, archive, metadata, home / "store", home / "output")
+    store_dir, output_dir = home / "store", home / "output"
+    ranked = daily.run_from_archive(spark, as_of, archive, metadata, store_dir, output_dir)
     return ranked.select("board", "rank", "repo_name", "score")
 
 

@@ -16,7 +16,7 @@ from starwake.queries.archive import hours_sql
 from starwake.queries.common import AS_OF, empty_store, file_hour_sql, stored_counts, working_copy
 from starwake.queries.events import HOURLY_COUNTS_SQL, hourly_counts
 from starwake.sources.flat_cache import report_skipped, scan_cache, with_file_hour
-from starwake.sources.sql_view import StoreView
+from starwake.sources.sql_view import CountsView
 from starwake.sources.tables import read_table
 
 
@@ -115,7 +115,7 @@ def rollup_sql_view(
     """A SQL statement's rows over the store's view, before and after the last day's hours land."""
     counts = stored_counts(spark, data_dir)
     is_new = F.col("hour") >= Period.hours_before(as_of, WINDOW_HOURS).since
-    view = StoreView(working_copy(counts.where(~is_new)))
+    view = CountsView(working_copy(counts.where(~is_new)))
     before = view.sql(statement, phase="before")
     view.store.add(counts.where(is_new), as_of)
     view.refresh()

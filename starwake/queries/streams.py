@@ -21,17 +21,19 @@ from starwake.queries.metadata import DECISIVE_REPLIES_SQL, IS_GHOST_SQL, IS_LAT
 from starwake.queries.streaks import run_days_sql
 from starwake.sources.scratch import scratch_folder
 from starwake.streaming.alerts import AccelerationAlerts
-from starwake.streaming.counts import FinalHourlyCounts, LiveHourlyCounts, TrailingTop
+from starwake.streaming.counts import FinalHourlyCounts, LiveHourlyCounts
 from starwake.streaming.feeds import replay
 from starwake.streaming.first_stars import FirstStars
 from starwake.streaming.ghost_watch import GhostWatch
 from starwake.streaming.metadata import LiveMetadata
 from starwake.streaming.streaks import StreakTracker
+from starwake.streaming.trailing_top import TrailingTop
 
 _ON_TIME_SQL = f"""
     SELECT *, date_trunc('hour', created_at) AS hour, max(created_at) OVER () AS newest
     FROM ({STAR_EVENTS_SQL})
-    WHERE created_at <= received_at AND received_at < date_trunc('hour', created_at) + INTERVAL 2 HOUR"""
+    WHERE created_at <= received_at
+        AND received_at < date_trunc('hour', created_at) + INTERVAL 2 HOUR"""
 
 
 def _job_folder(spark: SparkSession) -> str:

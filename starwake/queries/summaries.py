@@ -69,7 +69,8 @@ ANNOTATE_FALLBACK_SQL = r"""
         FROM model_replies
         QUALIFY call_id = max(call_id) OVER (PARTITION BY repo_name, model_name)
             AND http_status = 200 AND content IS NOT NULL AND place > 0)
-    SELECT repo_name, regexp_replace(content, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS summary,
+    SELECT repo_name,
+        regexp_replace(content, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS summary,
         model_name AS used_model, coalesce(place, 5) AS attempts
     FROM (SELECT DISTINCT repo_name FROM model_replies)
     LEFT JOIN (FROM answers QUALIFY place = min(place) OVER (PARTITION BY repo_name))

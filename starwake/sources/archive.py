@@ -27,8 +27,8 @@ from starwake.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-# One task has to inflate a gzip file, but lines beyond this much text are parsed by several.
-TEXT_BYTES_PER_TASK = 1 << 30
+# Least and most text that one task should parse, in bytes.
+TEXT_PER_TASK = (16 << 20, 1 << 30)
 DOWNLOAD_TIMEOUT_SECONDS = 120
 
 
@@ -151,11 +151,14 @@ def _report(problems: dict[str, str]) -> dict[datetime, str]:
 
 
 def _deliver(spark: SparkSession, checks: Sequence[FileCheck]) -> Delivery:
+    """One task has to inflate a gzip file, but the lines of an outsized one are parsed by many."""
     intact = [file for file in checks if not file.problem]
-    lines = _read_lines(spark, [file for file in intact if file.text_bytes <= TEXT_BYTES_PER_TASK])
-    if large := [file for file in intact if file.text_bytes > TEXT_BYTES_PER_TASK]:
-        tasks = math.ceil(sum(file.text_bytes for file in large) / TEXT_BYTES_PER_TASK)
-        lines = lines.unionByName(_read_lines(spark, large).repartition(tasks))
+    fair_share = sum(file.text_bytes for file in intact) / spark.sparkContext.defaultParallelism
+    per_task = min(max(fair_share, TEXT_PER_TASK[0]), TEXT_PER_TASK[1])
+    lines = _read_lines(spark, [file for file in intact if file.text_bytes <= 2 * per_task])
+    if outsized := [file for file in intact if file.text_bytes > 2 * per_task]:
+        tasks = math.ceil(2 * sum(file.text_bytes for file in outsized) / per_task)
+        lines = lines.unionByName(_read_lines(spark, outsized).repartition(tasks))
     return Delivery(lines, _report({file.name: file.problem for file in checks if file.problem}))
 
 

@@ -55,7 +55,7 @@ def graphql_lookup(endpoint: JsonEndpoint) -> Callable[[Request], tuple[int, byt
 
 
 def chat_model(endpoint: JsonEndpoint, model: str, **settings: Any) -> Callable[[Request], str]:
-    """A model behind a chat-completions endpoint; ``settings`` such as temperature are passed on."""
+    """A model behind a chat-completions endpoint, sent ``settings`` such as the temperature."""
 
     def answer(request: Request) -> str:
         messages = [{"role": "user", "content": request["prompt"]}]

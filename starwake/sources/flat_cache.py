@@ -45,16 +45,17 @@ def read_cache_folder(spark: SparkSession, location: str) -> DataFrame:
 def with_file_hour(cache_rows: DataFrame) -> DataFrame:
     """Add the ``hour`` that each row's file name gives, or null. Folder names never matter."""
     hour = hour_of_file_name(base_name("file_path"), CACHE_SUFFIX, allow_padding=True)
-    return cache_rows.withColumn("hour", hour)
+    # The generator keeps later filters from each parsing the name again.
+    return cache_rows.withColumn("hour", F.explode(F.array(hour)))
 
 
 def scan_cache(cache_rows: DataFrame) -> CacheScan:
     """Read cache rows as hourly counts. Files for hour ``5`` and ``05`` add up."""
-    dated = with_file_hour(cache_rows)
-    usable, unusable = dated.where("hour IS NOT NULL"), dated.where("hour IS NULL")
+    usable = with_file_hour(cache_rows).where("hour IS NOT NULL")
+    files = with_file_hour(cache_rows.groupBy("file_path").agg(F.count("*").alias("rows")))
     return CacheScan(
         counts=usable.groupBy("hour", "repo_name").agg(F.sum("count").alias("count")),
-        skipped=unusable.groupBy("file_path").agg(F.count("*").alias("rows")),
+        skipped=files.where("hour IS NULL").drop("hour"),
     )
 
 
@@ -64,4 +65,4 @@ def report_skipped(skipped: DataFrame, examples: int = 20) -> None:
         files, rows = skipped.agg(F.count("*"), F.sum("rows")).first()
         if files:
             paths = [file.file_path for file in skipped.orderBy("file_path").head(examples)]
-            log.warning("skipped %d rows in %d files whose names give no hour: %s", rows, files, paths)
+            log.warning("skipped %d rows in %d files that name no hour: %s", rows, files, paths)

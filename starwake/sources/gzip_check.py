@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 1 << 20
 _RESULT = pa.schema(
-    [("name", pa.string()), ("path", pa.string()), ("text_bytes", pa.int64()), ("problem", pa.string())]
+    {"name": pa.string(), "path": pa.string(), "text_bytes": pa.int64(), "problem": pa.string()}
 )
 
 

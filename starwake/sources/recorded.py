@@ -42,7 +42,8 @@ def recorded_models(model_replies: DataFrame, order: Sequence[str]) -> ModelChai
             for name in order
         ]
         by_name = _relevant(model_replies, requests).groupBy("repo_name")
-        return requests.join(by_name.agg(F.array(*last_calls).alias("replies")), "repo_name", "left")
+        replies = by_name.agg(F.array(*last_calls).alias("replies"))
+        return requests.join(replies, "repo_name", "left")
 
     models = {name: partial(_repeat_model, position) for position, name in enumerate(order)}
     return ModelChain(models, _cores(model_replies), attach_replies)

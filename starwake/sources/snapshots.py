@@ -8,11 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starwake.clock import parse_day
 from starwake.sources.files import Folder
-from starwake.sources.tables import empty_table
+from starwake.sources.tables import columns_of, empty_table
 
 # Plain RFC 4180 CSV in which quotes, line breaks and outer white space survive.
 _CSV = {
@@ -39,7 +38,7 @@ class Snapshots:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, root)
-        self._columns = StructType.fromDDL(schema).fieldNames()
+        self._columns = [name for name, _ in columns_of(schema)]
 
     def write(self, rows: DataFrame, day: date | str) -> None:
         """Write one date's snapshot in the rows' order, in place of that date's earlier one.
@@ -52,7 +51,7 @@ class Snapshots:
     def write_history(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Write a top-N board for each ``snapshot_date`` in the rows; other dates stay alone."""
         (
-            rows.repartition("snapshot_date")
+            rows.repartition(self.spark.sparkContext.defaultParallelism, "snapshot_date")
             .sortWithinPartitions("snapshot_date", *order)
             .select(*self._columns, "snapshot_date")
             .write.partitionBy("snapshot_date")

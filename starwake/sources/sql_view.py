@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starwake.sources.store import HourlyStore
 
 
-class StoreView:
+class CountsView:
     """The store as the temporary view ``hourly_counts(hour, repo_name, count)``.
 
     The view shows the store as it was when last refreshed, so a series of statements sees one

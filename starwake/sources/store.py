@@ -125,7 +125,9 @@ class HourlyStore:
 
     def _stage(self, rows: DataFrame, kind: str, hours: set[int] | None = None) -> dict[str, Unit]:
         """Write new units. Their ``hours`` are read back from the files unless they are known."""
-        staged = self.table.stage(rows, F.unix_seconds(_unit_start(kind)), ("hour", "repo_name"))
+        # Months are so few that a bulk load can write them straight from its scan.
+        key, regroup = F.unix_seconds(_unit_start(kind)), kind != "month"
+        staged = self.table.stage(rows, key, regroup, order=("hour", "repo_name"))
         starts = sorted((int(start), part) for part, start in staged.items())
         if kind == "hour":
             hours = {start for start, _ in starts}

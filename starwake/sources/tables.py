@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COUNTS_SCHEMA = "hour timestamp, repo_name string, count bigint"
@@ -35,7 +36,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+@cache
+def columns_of(schema: str) -> tuple[tuple[str, str], ...]:
+    """The name and SQL type of each column in a schema."""
+    fields = StructType.fromDDL(schema)
+    return tuple((field.name, field.dataType.simpleString()) for field in fields)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(nulls).limit(0)
+    nulls = (f"cast(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns_of(schema))
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -21,11 +21,10 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starwake.sources.files import Folder
 from starwake.sources.scratch import cached
-from starwake.sources.tables import empty_table
+from starwake.sources.tables import columns_of, empty_table
 
 _PART_FOLDER = re.compile(r"data/[0-9a-f]{32}/part=[\w-]+")
 
@@ -54,14 +53,23 @@ class VersionedTable:
     """A zstd Parquet table in parts, which are added and replaced atomically.
 
     ``part_key`` says which part a row belongs to. Its values pass through the application, so
-    their number must not grow with the data: use a date or a fixed set of words.
+    their number must not grow with the data: use a date or a fixed set of words. Writes first
+    ``regroup`` the rows by part, which is not worth its shuffle if each task holds only a few.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, part_key: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        part_key: Column | None = None,
+        regroup: bool = True,
+    ):
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, root)
-        self._part_key = part_key
+        self._part_key = F.lit("all") if part_key is None else part_key
+        self._regroup = regroup and part_key is not None
         self._manifests = Folder(spark, self.folder / "manifests")
         self._written_here: set[str] = set()
 
@@ -97,7 +105,7 @@ class VersionedTable:
         base = self.manifest()
         if not base.includes(batch):
             kept = {part: key for part, key in base.parts.items() if key not in keys}
-            self.commit(base, kept | self.stage(rows, self._part_key), batch)
+            self.commit(base, kept | self.stage(rows, self._part_key, self._regroup), batch)
 
     def merge(
         self,
@@ -124,14 +132,14 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def stage(
-        self, rows: DataFrame, part_key: Column | None, order: Sequence[str] = ()
+        self, rows: DataFrame, part_key: Column, regroup: bool, order: Sequence[str] = ()
     ) -> dict[str, str]:
         """Write the rows where no reader looks yet, and return the key of each new folder."""
-        keyed = rows.select(
-            *(F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)),
-            (F.lit("all") if part_key is None else part_key).alias("part"),
+        typed = rows.selectExpr(
+            *(f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in columns_of(self.schema))
         )
-        if part_key is not None:
+        keyed = typed.withColumn("part", part_key)
+        if regroup:
             # Rebalancing gives a small part one file and spreads a large one over many tasks.
             keyed = keyed.hint("rebalance", "part").sortWithinPartitions("part", *order)
         write = f"data/{uuid4().hex}"

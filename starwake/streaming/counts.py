@@ -1,4 +1,4 @@
-"""Hourly star counts and the trailing leaderboard, from the live event feed.
+"""Hourly star counts from the live event feed.
 
 The feed must come in arrival order. Whether a star is on time is decided from its own two times,
 not by the watermark, so the outcome does not depend on where batches are cut. The watermark only
@@ -10,25 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwake.defaults import FINAL_LAG_HOURS, HOT_LIST_SIZE, WINDOW_HOURS
+from starwake.defaults import FINAL_LAG_HOURS
 from starwake.functions.time import utc_date
 from starwake.operators.events import is_on_time, star_events
-from starwake.operators.ranking import most, top_n_per_group
 from starwake.sources.tables import COUNTS_SCHEMA
 from starwake.sources.versioned import Batch
 from starwake.streaming.job import StreamJob
 
+# Finality is counted from an hour's start; this is how long the hour stays open after its end.
+GRACE_HOURS = FINAL_LAG_HOURS - 1
 
-def windowed_counts(events: DataFrame) -> DataFrame:
-    """``(window, repo_name, count)`` of the on-time stars per hour."""
-    # An event dated after its arrival has a wrong clock, and would close hours too early.
-    stars = star_events(events).where("created_at <= received_at").where(is_on_time())
-    # Finality is counted from an hour's start, a watermark's delay from its end.
-    return (
-        stars.withWatermark("created_at", f"{FINAL_LAG_HOURS - 1} hours")
-        .groupBy(F.window("created_at", "1 hour"), "repo_name")
-        .count()
-    )
+
+def on_time_stars(events: DataFrame) -> DataFrame:
+    """The stars that count. One dated after its arrival has a wrong clock and is left out."""
+    return star_events(events).where("created_at <= received_at").where(is_on_time())
 
 
 class FinalHourlyCounts(StreamJob):
@@ -37,7 +32,13 @@ class FinalHourlyCounts(StreamJob):
     schema = COUNTS_SCHEMA
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return windowed_counts(stream).selectExpr("window.start AS hour", "repo_name", "count")
+        return (
+            on_time_stars(stream)
+            .withWatermark("created_at", f"{GRACE_HOURS} hours")
+            .groupBy(F.window("created_at", "1 hour"), "repo_name")
+            .count()
+            .selectExpr("window.start AS hour", "repo_name", "count")
+        )
 
 
 class LiveHourlyCounts(FinalHourlyCounts):
@@ -52,33 +53,5 @@ class LiveHourlyCounts(FinalHourlyCounts):
         self.table.merge(rows, _revise, batch)
 
 
-class TrailingTop(StreamJob):
-    """Appends the leaderboard of each trailing window once, when its last hour closes.
-
-    The sliding windows are fed with closed hourly counts rather than with events, so a hot
-    repository costs one row per hour.
-    """
-
-    schema = "window_end timestamp, rank int, repo_name string, star_count bigint"
-
-    def __init__(
-        self, spark: SparkSession, root: str, hours: int = WINDOW_HOURS, n: int = HOT_LIST_SIZE
-    ):
-        super().__init__(spark, root)
-        self.hours = hours
-        self.n = n
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            windowed_counts(stream)
-            .groupBy(F.window("window", f"{self.hours} hours", "1 hour"), "repo_name")
-            .agg(F.sum("count").alias("star_count"))
-            .selectExpr("window.end AS window_end", "repo_name", "star_count")
-        )
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(top_n_per_group(rows, ["window_end"], most("star_count"), self.n), batch)
-
-
 def _revise(current: DataFrame, revised: DataFrame) -> DataFrame:
     return current.join(revised, ["hour", "repo_name"], "anti").unionByName(revised)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starwake.session import configured
@@ -16,7 +17,12 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# A query copies the session's settings as it starts, so jobs that share a session start in turn.
+_STARTING = Lock()
 
 
 class StreamJob:
@@ -29,10 +35,10 @@ class StreamJob:
     schema: str
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str, part_key: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, **layout: Any):
         self.spark = spark
         self.root = root
-        self.table = VersionedTable(spark, f"{root}/result", self.schema, part_key)
+        self.table = VersionedTable(spark, f"{root}/result", self.schema, **layout)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, including any operators that keep state."""
@@ -67,7 +73,10 @@ class StreamJob:
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.process_batch)
         )
-        with configured(self.spark, _STATE_SETTINGS):
+        # A batch without input can only emit closed windows, which update mode has shown already.
+        idle_batches = str(self.output_mode == "append").lower()
+        settings = _STATE_SETTINGS | {_IDLE_BATCHES: idle_batches}
+        with _STARTING, configured(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -28,7 +28,7 @@ class LiveMetadata(StreamJob):
     def __init__(
         self, spark: SparkSession, root: str, fold_share: float = 0.25, max_unsettled: int = 100
     ):
-        super().__init__(spark, root, part_key=F.col("layer"))
+        super().__init__(spark, root, part_key=F.col("layer"), regroup=False)
         self.fold_share = fold_share
         self.max_unsettled = max_unsettled
 

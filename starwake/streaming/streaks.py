@@ -40,7 +40,7 @@ class StreakTracker(StreamJob):
         streak_days: int = STREAK_DAYS,
         daily_threshold: int = HOT_DAY_STARS,
     ):
-        super().__init__(spark, root, part_key=F.col("state"))
+        super().__init__(spark, root, part_key=F.col("state"), regroup=False)
         self.today = date.max if today is None else parse_day(today)
         self.streak_days = streak_days
         self.daily_threshold = daily_threshold
@@ -61,7 +61,9 @@ class StreakTracker(StreamJob):
         runs = self.table.read(["open", "ended"]).where(F.col("streak_len") >= self.streak_days)
         return runs.selectExpr("* EXCEPT (state)", "state = 'open' AS is_open")
 
-    def _advance(self, daily: DataFrame, first_incomplete: date, batch: Batch | None = None) -> None:
+    def _advance(
+        self, daily: DataFrame, first_incomplete: date, batch: Batch | None = None
+    ) -> None:
         pending = self.table.read(["pending"]).selectExpr(
             "streak_end AS day", "repo_name", "streak_stars AS stars"
         )

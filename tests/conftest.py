@@ -11,7 +11,7 @@ def spark():
     session = build_session(
         "starwake-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

@@ -99,7 +99,7 @@ def test_stray_files_are_not_hours(spark, folder):
 
 
 def test_a_large_file_is_parsed_by_several_tasks(spark, folder, monkeypatch):
-    monkeypatch.setattr(archive_module, "TEXT_BYTES_PER_TASK", 200)
+    monkeypatch.setattr(archive_module, "TEXT_PER_TASK", (100, 200))
     lines = FolderArchive(spark, str(folder)).fetch(HOURS[:1]).lines
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
     assert sorted(line for _, line in rows_of(lines)) == sorted(MIXED_LINES)
@@ -158,7 +158,8 @@ def test_inspection_counts_the_lines_of_intact_hours(spark, folder):
 
 
 def test_the_audit_sets_unusable_lines_aside(spark, tmp_path):
-    lines = table(spark, "archive_lines", [(n, "stray", line) for n, line in enumerate(MIXED_LINES)])
+    numbered = [(number, "stray", line) for number, line in enumerate(MIXED_LINES)]
+    lines = table(spark, "archive_lines", numbered)
     files = table(spark, "archive_files", [("2024-01-01-5.json.gz", None, 200, "ok")])
     assert sorted(rows_of(audit_lines(lines, files, str(tmp_path)))) == [
         ("2024-01-01-5.json.gz", HOURS[0], True, 0, 0, 0, 0, 0),
@@ -176,7 +177,8 @@ def test_typed_events_can_be_read_by_day(spark, tmp_path):
         '"created_at":"2020-01-01T02:00:00+02:00"}'
     )
     rows = [(1, "2024-01-01T23:00", fork), (2, "2024-01-02", '{"type":7}'), (3, "2024-01-02", "[]")]
-    build_event_table(table(spark, "line_id bigint, hour timestamp, line string", rows), str(tmp_path))
+    lines = table(spark, "line_id bigint, hour timestamp, line string", rows)
+    build_event_table(lines, str(tmp_path))
     events = event_table(spark, str(tmp_path))
     assert rows_of(events.read(["2024-01-01"])) == [
         (1, utc("2024-01-01T23:00"), "ForkEvent", "", "/x/y", "", "x/y", utc("2020-01-01"))

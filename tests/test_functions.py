@@ -22,7 +22,7 @@ INSTANTS = [
 
 
 def evaluate(spark, sql_type, values, *expressions):
-    rows = rows_of(table(spark, f"x {sql_type}", [(value,) for value in values]).select(*expressions))
+    rows = rows_of(table(spark, f"x {sql_type}", zip(values)).select(*expressions))
     return [row[0] for row in rows] if len(expressions) == 1 else rows
 
 

@@ -68,7 +68,8 @@ def test_drift_between_successive_totals(spark, replies, log, stars):
     expected = []
     for name in set(NAMES):
         totals = [row for row in log if row[3] == "found" and row[4] is not None]
-        for (_, _, since, _, old), (_, _, until, _, new) in pairwise(last_per_instant(totals, name)):
+        kept = last_per_instant(totals, name)
+        for (_, _, since, _, old), (_, _, until, _, new) in pairwise(kept):
             stored = sum(n for hour, other, n in stars if other == name and since <= hour < until)
             expected.append((name, since, until, new - old, stored, stored - (new - old)))
     drift = star_total_drift(replies, table(spark, "hourly_stars", stars))
@@ -81,7 +82,8 @@ def test_past_ghosts_use_only_replies_known_by_then(spark, replies, log, stars):
         kept = last_per_instant([row for row in log if row[3] != "error"], name)
         for midnight in (START + days * DAY for days in range(-1, 9)):
             known = [row for row in kept if row[2] < midnight]
-            week = [n for hour, other, n in stars if other == name and midnight - 7 * DAY <= hour < midnight]
+            period = Period.days_before(midnight, 7)
+            week = [n for hour, other, n in stars if other == name and hour in period]
             if known and known[-1][3] == "not_found" and sum(week) >= 30:
                 expected.append((midnight.date(), name, sum(week), known[-1][2]))
     history = ghost_history(table(spark, "hourly_stars", stars), replies, START + 8 * DAY + HOUR)

@@ -124,7 +124,7 @@ def test_failing_models_fall_back_and_never_fail_the_job(spark):
 def test_a_leader_without_metadata_uses_up_its_place(spark):
     leaders = table(
         spark,
-        "rank int, repo_name string, star_count long, created_at timestamp, current_star_count long",
+        "rank int, repo_name string, star_count int, created_at timestamp, current_star_count int",
         [(1, "a/a", 9, CREATED, None), (2, "b/b", 8, CREATED, 80), (3, "c/c", 7, CREATED, 70)],
     )
     echo = ModelChain({"echo": lambda request: request["prompt"]})

@@ -5,7 +5,7 @@ import pytest
 from starwake.clock import Period, utc
 from starwake.plans import maintenance
 from starwake.sources.flat_cache import read_cache_folder, report_skipped, scan_cache
-from starwake.sources.sql_view import StoreView
+from starwake.sources.sql_view import CountsView
 from starwake.sources.store import HourlyStore
 from tests.support import rows_of, stopped_before_commit, table
 
@@ -107,7 +107,7 @@ def test_a_backfilled_hour_joins_its_week_at_the_next_compaction(spark, store):
 
 
 def test_the_view_changes_only_when_refreshed(spark, store):
-    view = StoreView(store)
+    view = CountsView(store)
     statement = "SELECT sum(count) FROM hourly_counts WHERE repo_name = :name"
     earlier = view.sql(statement, name="b/b")
     store.add(table(spark, "hourly_stars", [("2024-02-01", "b/b", 10)]))

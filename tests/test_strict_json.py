@@ -47,6 +47,12 @@ ODD_LINES = [
     '{"repo":{"id":9223372036854775807}}',
     '{"repo":{"id":9223372036854775808}}',
     '{"repo":{"id":-3,"name":""}}',
+    '{"type":"true","repo":{"name":"-12.5e3"}}',
+    '{"type":"[1]","repo":{"name":"{}"}}',
+    '{"type":1e999,"repo":{"name":-0.5}}',
+    '{"type":"é","repo":{"name":"星"}}',
+    '{"type":"A"},"x":{"y":1}',
+    '{"type":"A","repo":{"name":"x"}',
     '{"type":"A","repo":null}',
     '{"repo":"","type":"A"}',
     '{"repo":[{"name":"x"}],"type":"A"}',
@@ -78,7 +84,8 @@ def expected_fields(line):
     repo = only(event.get("repo"), dict)
     name, number = only((repo or {}).get("name"), str), only((repo or {}).get("id"), int)
     fits = number is not None and -(2**63) <= number < 2**63
-    return (True, only(event.get("type"), str), repo is not None or None, name, number if fits else None)
+    kind, has_repo = only(event.get("type"), str), repo is not None or None
+    return (True, kind, has_repo, name, number if fits else None)
 
 
 def assert_agrees_with_python(spark, lines):

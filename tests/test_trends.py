@@ -107,7 +107,8 @@ def test_a_day_without_rows_breaks_only_calendar_streaks(counts):
 
 
 def test_streaks_leave_out_the_unfinished_day(counts):
-    assert streaks.fast_growing(counts.where("repo_name = 'a/steady'"), "2024-01-12T23:00").isEmpty()
+    steady = counts.where("repo_name = 'a/steady'")
+    assert streaks.fast_growing(steady, "2024-01-12T23:00").isEmpty()
 
 
 def test_the_sweep_lists_settings_that_find_nothing(counts):

@@ -39,7 +39,7 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, target):
 
 def test_a_repeated_batch_has_no_effect(spark, target):
     rows = table(spark, SCHEMA, [("c", 3)])
-    for batch in (Batch("one", 0), Batch("one", 1), Batch("one", 0), Batch("two", 0), Batch("two", 0)):
+    for batch in (Batch("one", 0), Batch("one", 1), Batch("one", 0), Batch("two"), Batch("two")):
         target.append(rows, batch)
     assert target.read(["c"]).count() == 3
 
