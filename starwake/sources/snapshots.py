@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ _CSV = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 # With a null marker that no text uses, a bare empty field is null and a quoted one stays empty.
-_CSV_READ = {**_CSV, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"}
+_CSV_READ = {**_CSV, "multiLine": "true", "nullValue": uuid4().hex, "mode": "FAILFAST"}
 
 _DATED = "snapshot_date="
 _PUBLISHED = "latest"

@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 
 import pytest
 
-from starwake.clock import DAY, HOUR, utc
+from starwake.clock import DAY, HOUR, Period, utc
 from starwake.operators.ghosts import ghost_history
 from starwake.operators.reply_history import availability_history, star_total_drift
 from tests.samples import NOT_FOUND_BODY, found_body
