@@ -89,6 +89,7 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
         print(hour.isoformat())
     if args.apply:
         store.drop(expired)
+        store.purge()
 
 
 def _retired(spark: SparkSession, args: Namespace) -> None:

@@ -1,51 +1,73 @@
-"""Networks of ghost repositories that share their starring accounts."""
+"""Networks of ghost repositories that share their starring accounts.
+
+A few bots that each star a million ghosts link nearly every pair of them, and those pairs cannot
+be listed. So links are counted in two separate kinds. Ghosts that are linked by *busy* accounts
+alone fall into few classes, by which of those accounts they have, and are counted by arithmetic on
+the classes' sizes. Every other link involves an ordinary account, whose few ghosts can be paired.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.graph.components import connected_components
-from starwake.graph.overlap import TILE_SIZE, find_overlaps
+from starwake.graph.overlap import Overlaps, find_overlaps, with_reach
 from starwake.operators.events import star_links
 from starwake.operators.metadata import without_metadata
 from starwake.operators.skew import GroupStat, with_group_stats
 from starwake.sources.scratch import materialize
 
+# An account is busy if it starred more ghosts than this. The result is the same for any value.
+BUSY_ABOVE = 200
+
 
 def ghost_networks(
-    events: DataFrame, metadata: DataFrame, min_shared: int = 3, tile_size: int = TILE_SIZE
+    events: DataFrame, metadata: DataFrame, min_shared: int = 3, busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
     """Each ghost that shares at least ``min_shared`` accounts with another, and its network.
 
     ``links`` counts its direct partners; ``network`` is the least name that chains of links reach.
-    Links among twins are counted by arithmetic and never listed.
     """
     # Only the overlap matters here, so audiences of any size may be twins.
-    links = without_metadata(star_links(events), metadata).withColumn("size", F.lit(0))
-    members, matches = find_overlaps(
-        links,
-        least_needed=lambda _: F.lit(min_shared),
-        is_match=lambda shared, *_: shared >= min_shared,
-        tile_size=tile_size,
+    stars = with_reach(without_metadata(star_links(events), metadata)).withColumn("size", F.lit(0))
+    rule = {"least_needed": F.lit(min_shared), "is_match": lambda shared: shared >= min_shared}
+
+    members, matches = find_overlaps(stars, **rule, busy_above=busy_above)
+    kinds = [Overlaps(members, matches.where(F.col("shared_busy") < min_shared))]
+    busy_stars = stars.where(F.col("reach") > busy_above)
+    if busy_stars.select("actor_id").distinct().count() >= min_shared:
+        kinds.append(find_overlaps(busy_stars, **rule))
+
+    linked = materialize(reduce(DataFrame.union, map(_linked_members, kinds)))
+    edges = reduce(
+        DataFrame.union,
+        (kind.matches.select("a", "b") for kind in kinds),
+        linked.select("repo_name", "representative"),
+    )
+    networks = with_group_stats(
+        connected_components(edges).toDF("repo_name", "component"),
+        ["component"],
+        "repo_name",
+        network=GroupStat(F.min("repo_name"), F.min),
+        network_size=GroupStat(F.count("*")),
     )
+    links = linked.groupBy("repo_name").agg(F.sum("links").alias("links"))
+    return links.join(networks.drop("component"), "repo_name")
+
+
+def _linked_members(overlaps: Overlaps) -> DataFrame:
+    """``(repo_name, representative, links)`` for the members of each class that has a match."""
+    members, matches = overlaps
     class_sizes = members.where("repo_name = representative").select("representative", "twins")
-    partners = (
+    class_links = (
         matches.selectExpr("explode(array_distinct(array(a, b))) AS representative", "a", "b")
         .selectExpr("representative", "if(representative = a, b, a) AS other")
         .join(class_sizes.toDF("other", "twins"), "other")
         .groupBy("representative")
         .agg(F.expr("sum(twins - int(other = representative)) AS links"))
     )
-    components = connected_components(matches.select("a", "b")).toDF("representative", "component")
-    networks = with_group_stats(
-        components.join(class_sizes, "representative"),
-        ["component"],
-        "representative",
-        network=GroupStat(F.min("representative"), F.min),
-        network_size=GroupStat(F.sum("twins")),
-    )
-    classes = materialize(networks.join(partners, "representative"))
-    return members.join(classes, "representative").select(
-        "repo_name", "links", "network", "network_size"
-    )
+    linked = members.join(materialize(class_links), "representative")
+    return linked.select("repo_name", "representative", "links")

@@ -6,12 +6,13 @@ Three reductions keep the work near the size of the answer:
   a campaign of many identical copies costs as much as one.
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006; Xiao et al., 2008): a repository that needs
   ``k`` shared accounts sets its ``k - 1`` busiest ones aside, since any match must also share one
-  of the rest. Bots that star everything therefore propose no candidates.
+  of the rest. A bot that stars everything therefore proposes no candidates.
 * An account that still proposes many candidates is cut into tiles, which different tasks match.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.operators.events import star_links
-from starwake.operators.skew import GroupStat, with_group_stats
+from starwake.operators.skew import GroupStat, with_group_size, with_group_stats
+from starwake.session import fixed_width
 from starwake.sources.scratch import materialize
 
 # An account's repositories are matched in tiles of about this many, in a grid of bounded width.
@@ -31,142 +33,138 @@ class Overlaps(NamedTuple):
     """Matches between classes of twins.
 
     ``members`` is ``(repo_name, size, representative, twins)``, the representative being the least
-    name. ``matches`` is ``(a, b, shared)`` once per pair of representatives, with ``a = b`` where
-    the twins of a class match each other.
+    name. ``matches`` is ``(a, b, shared, shared_busy)`` once per pair of representatives, with
+    ``a = b`` where the twins of a class match each other.
     """
 
     members: DataFrame
     matches: DataFrame
 
 
+def shared_audiences(
+    events: DataFrame, min_similarity: float = 0.5, min_audience: int = 10
+) -> DataFrame:
+    """Every pair of repositories whose starring accounts have at least that Jaccard similarity."""
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    audiences = with_group_size(star_links(events), "repo_name", "size", at_least=min_audience)
+    members, matches = find_overlaps(
+        with_reach(audiences),
+        # The nudge keeps a product such as 0.1 * 30 from landing just above a whole number.
+        least_needed=F.ceil(F.col("size") * (min_similarity * (1 - 1e-12))),
+        is_match=lambda shared: _jaccard(shared) >= min_similarity,
+    )
+    pairs = (
+        matches.join(members.drop("twins").toDF("name_a", "size_a", "a"), "a")
+        # Spreading the first expansion keeps a large class's pairs from being listed by one task.
+        .repartition(fixed_width(events.sparkSession))
+        .join(members.drop("twins").toDF("name_b", "size_b", "b"), "b")
+        .where("a != b OR name_a < name_b")
+    )
+    return pairs.select(
+        F.least("name_a", "name_b").alias("repo_a"),
+        F.greatest("name_a", "name_b").alias("repo_b"),
+        "shared",
+        _jaccard(F.col("shared")).alias("similarity"),
+    )
+
+
+def with_reach(links: DataFrame) -> DataFrame:
+    """The links of the accounts that have several, with their number as ``reach``."""
+    return with_group_size(links, "actor_id", "reach", at_least=2)
+
+
 def find_overlaps(
     links: DataFrame,
-    least_needed: Callable[[Column], Column],
-    is_match: Callable[[Column, Column, Column], Column],
-    tile_size: int = TILE_SIZE,
+    least_needed: Column,
+    is_match: Callable[[Column], Column],
+    busy_above: int = sys.maxsize,
 ) -> Overlaps:
-    """Match the audiences in distinct ``(repo_name, actor_id, size)`` rows.
+    """Match the audiences in distinct ``(repo_name, actor_id, size, reach)`` rows.
+
+    ``is_match`` judges a number of shared accounts, and may look at ``size_a`` and ``size_b``. It
+    must stay true as that number grows, and be false below either side's ``least_needed``.
 
-    ``is_match(shared, size_a, size_b)`` must stay true as ``shared`` grows, and must imply
-    ``shared >= least_needed(size) >= 1`` for both sizes.
+    Accounts whose reach is over ``busy_above`` count towards a match, also as ``shared_busy``, but
+    never propose one. The caller then has to find the pairs that share busy accounts only.
     """
-    shared_links = materialize(
-        with_group_stats(links, ["actor_id"], "repo_name", reach=GroupStat(F.count("*"))).where(
-            "reach > 1"
-        )
-    )
-    profiles = materialize(_profiles(shared_links, least_needed(F.col("size"))))
+    is_busy = F.col("reach") > busy_above
+    profiles = materialize(_profiles(links, least_needed, is_busy))
     representatives = profiles.where("repo_name = representative")
     entries = materialize(
-        shared_links.join(representatives.select("repo_name", "cutoff", "set_aside"), "repo_name")
+        links.join(representatives.select("repo_name", "cutoff", "set_aside"), "repo_name")
     )
+    in_prefixes = _prefix_matches(entries.where("reach <= cutoff"))
+    candidates = materialize(in_prefixes.where(is_match(F.expr("shared + set_aside"))))
 
-    sizes = F.col("size_a"), F.col("size_b")
-    candidates = materialize(
-        _prefix_matches(entries.where("reach <= cutoff"), tile_size).where(
-            is_match(F.col("shared") + F.col("set_aside"), *sizes)
-        )
-    )
     # ``a`` has the lower cutoff, so the only shared accounts not yet counted are set aside by it.
-    more_shared = (
+    pair = ["a", "b", "size_a", "size_b"]
+    set_aside = (
         entries.where("reach > cutoff")
-        .selectExpr("repo_name AS a", "actor_id")
+        .selectExpr("repo_name AS a", "actor_id", "reach")
         .join(candidates, "a")
         .join(entries.selectExpr("repo_name AS b", "actor_id"), ["b", "actor_id"], "semi")
-        .withColumn("shared", F.lit(1))
+        .select(*pair, F.lit(1).alias("shared"), is_busy.cast("int").alias("shared_busy"))
     )
-    among_twins = representatives.where("twins > 1").selectExpr(
-        "repo_name AS a", "repo_name AS b", "size AS size_a", "size AS size_b", "common AS shared"
+    among_twins = representatives.where("twins > 1").select(
+        "repo_name", "repo_name", "size", "size", "accounts", "busy_accounts"
     )
     matches = (
-        candidates.select(among_twins.columns)
-        .unionByName(more_shared.select(among_twins.columns))
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.sum("shared").alias("shared"))
-        .unionByName(among_twins)
-        .where(is_match(F.col("shared"), *sizes))
+        candidates.selectExpr(*pair, "shared", "0 AS shared_busy")
+        .unionByName(set_aside)
+        .groupBy(pair)
+        .agg(F.sum("shared").alias("shared"), F.sum("shared_busy").alias("shared_busy"))
+        .unionByName(among_twins.toDF(*pair, "shared", "shared_busy"))
+        .where(is_match(F.col("shared")))
     )
     return Overlaps(
         profiles.select("repo_name", "size", "representative", "twins"),
-        materialize(matches.select("a", "b", "shared")),
-    )
-
-
-def shared_audiences(
-    events: DataFrame,
-    min_similarity: float = 0.5,
-    min_audience: int = 10,
-    tile_size: int = TILE_SIZE,
-) -> DataFrame:
-    """Every pair of repositories whose starring accounts have at least that Jaccard similarity."""
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    audiences = with_group_stats(
-        star_links(events), ["repo_name"], "actor_id", size=GroupStat(F.count("*"))
-    )
-    members, matches = find_overlaps(
-        materialize(audiences.where(F.col("size") >= min_audience)),
-        # The nudge keeps a product such as 0.1 * 30 from landing just above a whole number.
-        least_needed=lambda size: F.ceil(size * (min_similarity * (1 - 1e-12))),
-        is_match=lambda *counts: _jaccard(*counts) >= min_similarity,
-        tile_size=tile_size,
-    )
-    pairs = (
-        matches.join(members.drop("twins").toDF("name_a", "size_a", "a"), "a")
-        # Spreading the first expansion keeps a large class's pairs from being listed by one task.
-        .hint("rebalance")
-        .join(members.drop("twins").toDF("name_b", "size_b", "b"), "b")
-        .where("a != b OR name_a < name_b")
-    )
-    return pairs.select(
-        F.least("name_a", "name_b").alias("repo_a"),
-        F.greatest("name_a", "name_b").alias("repo_b"),
-        "shared",
-        _jaccard(F.col("shared"), F.col("size_a"), F.col("size_b")).alias("similarity"),
+        materialize(matches.drop("size_a", "size_b")),
     )
 
 
-def _jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return shared / (size_a + size_b - shared)
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size_a") + F.col("size_b") - shared)
 
 
-def _profiles(shared_links: DataFrame, needed: Column) -> DataFrame:
+def _profiles(links: DataFrame, needed: Column, is_busy: Column) -> DataFrame:
     """Per repository that could match at all: its prefix and its class of twins.
 
     The prefix is its accounts with a ``reach`` of at most ``cutoff``. It is read off a histogram
-    of reaches, which is tiny even for the largest audience, so no audience is ever sorted.
+    of reaches, which is tiny even for the largest audience, so no audience is ever sorted. Twins
+    are recognized by a 128-bit fingerprint of their accounts.
     """
-    histogram = shared_links.groupBy("repo_name", "size", "reach").agg(
+    histogram = links.groupBy("repo_name", "size", "reach").agg(
         F.count("*").alias("accounts"),
         F.expr("bit_xor(xxhash64(0, actor_id)) AS print_a"),
         F.expr("bit_xor(xxhash64(1, actor_id)) AS print_b"),
     )
-    busiest_first = Window.partitionBy("repo_name").orderBy(F.desc("reach"))
+    as_busy = F.sum("accounts").over(Window.partitionBy("repo_name").orderBy(F.desc("reach")))
     profiles = (
-        histogram.withColumn("in_prefix", F.sum("accounts").over(busiest_first) >= needed)
+        histogram.withColumns({"in_prefix": (as_busy >= needed) & ~is_busy, "is_busy": is_busy})
         .groupBy("repo_name", "size")
         .agg(
-            F.sum("accounts").alias("common"),
-            F.expr("max(reach) FILTER (WHERE in_prefix) AS cutoff"),
+            F.sum("accounts").alias("accounts"),
+            F.expr("sum(if(is_busy, accounts, 0)) AS busy_accounts"),
+            F.expr("max(if(in_prefix, reach, 0)) AS cutoff"),
             F.expr("sum(if(in_prefix, 0, accounts)) AS set_aside"),
             F.bit_xor("print_a").alias("print_a"),
             F.bit_xor("print_b").alias("print_b"),
         )
-        .where("cutoff IS NOT NULL")
+        .where(F.col("accounts") >= needed)
     )
     return with_group_stats(
         profiles,
-        ["size", "common", "print_a", "print_b"],
+        ["size", "accounts", "print_a", "print_b"],
         "repo_name",
         representative=GroupStat(F.min("repo_name"), F.min),
         twins=GroupStat(F.count("*")),
     ).drop("print_a", "print_b")
 
 
-def _prefix_matches(prefixes: DataFrame, tile_size: int) -> DataFrame:
+def _prefix_matches(prefixes: DataFrame) -> DataFrame:
     """The pairs that have an account in both prefixes, with the number of such accounts."""
-    tiles = F.least(F.ceil(F.col("reach") / tile_size), F.lit(_MAX_TILES))
-    tiled = prefixes.withColumn("tiles", tiles)
+    tiled = prefixes.selectExpr("*", f"least(ceil(reach / {TILE_SIZE}), {_MAX_TILES}) AS tiles")
     own_tile, every_tile = "pmod(xxhash64(repo_name), tiles)", "explode(sequence(0, tiles - 1))"
     left = tiled.selectExpr(
         "actor_id",
@@ -185,8 +183,11 @@ def _prefix_matches(prefixes: DataFrame, tile_size: int) -> DataFrame:
         "size AS size_b",
         "cutoff AS cutoff_b",
     )
+    # The width is fixed because Spark would size tasks by this join's input, not by its output.
+    tile = ["actor_id", "tile_a", "tile_b"]
     return (
-        left.join(right, ["actor_id", "tile_a", "tile_b"])
+        left.repartition(fixed_width(prefixes.sparkSession), *tile)
+        .join(right, tile)
         .where("cutoff_a < cutoff_b OR (cutoff_a = cutoff_b AND a < b)")
         .groupBy("a", "b", "size_a", "size_b", "set_aside")
         .agg(F.count("*").alias("shared"))

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,15 +77,20 @@ def dense_core(
         if passes > 1 and size <= max_edges_in_task:
             # A chain that unravels link by link would otherwise cost a pass per link.
             finish = partial(_peel_remainder, min_actors, min_repos)
-            return materialize(visits.repartition(1).mapInPandas(finish, visits.schema))
+            return materialize(visits.repartition(1).mapInArrow(finish, visits.schema))
 
 
 def _peel_remainder(
-    min_actors: int, min_repos: int, frames: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    visits, size = pd.concat(frames, ignore_index=True), None
+    min_actors: int, min_repos: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def keep(visits: pa.Table, keys: list[str], counted: str, at_least: int) -> pa.Table:
+        sizes = visits.group_by(keys).aggregate([(counted, "count_distinct")])
+        enough = sizes.filter(pc.field(f"{counted}_count_distinct") >= at_least)
+        return visits.join(enough, keys, join_type="left semi")
+
+    visits, size = pa.Table.from_batches(batches), None
     while len(visits) != size:
         size = len(visits)
-        visits = visits[visits.groupby(_SLOT)["actor_id"].transform("size") >= min_actors]
-        visits = visits[visits.groupby("actor_id")["repo_name"].transform("nunique") >= min_repos]
-    yield visits
+        visits = keep(visits, _SLOT, "actor_id", min_actors)
+        visits = keep(visits, ["actor_id"], "repo_name", min_repos)
+    yield from visits.to_batches()

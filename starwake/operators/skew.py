@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.session import shuffle_width
+from starwake.sources.scratch import materialize
 
 
 class GroupStat(NamedTuple):
@@ -37,3 +38,14 @@ def with_group_stats(
     merged = {name: stat.merge(name).over(group) for name, stat in stats.items()}
     totals = slices.withColumns(merged)
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
+
+
+def with_group_size(rows: DataFrame, key: str, name: str, at_least: int) -> DataFrame:
+    """The rows of the groups of at least that size, with the size in the column ``name``.
+
+    For when most groups are too small. Rows and sizes are saved first, so the join is between two
+    plain tables: Spark broadcasts the sizes if they are few, and otherwise splits hot keys.
+    """
+    saved = materialize(rows)
+    sizes = saved.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)
+    return saved.join(materialize(sizes), key)

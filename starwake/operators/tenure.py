@@ -25,7 +25,8 @@ def trailing_top_history(
 ) -> DataFrame:
     """``(window_end, rank, repo_name, star_count)`` for the whole hours in ``(after, as_of]``."""
     earlier = counts.where(F.col("hour") < floor_hour(as_of))
-    numbered = earlier.withColumn("hour", hour_number("hour"))
+    # The steps and the bars share this one shuffle.
+    numbered = earlier.withColumn("hour", hour_number("hour")).repartition("repo_name")
     steps = _steps(numbered, hours).withColumns(
         {
             "first_end": F.greatest("first_end", hour_number(F.lit(after and utc(after))) + 1),

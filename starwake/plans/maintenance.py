@@ -16,6 +16,7 @@ from starwake.operators.coverage import count_differences, hour_volumes
 from starwake.operators.lines import count_star_lines
 from starwake.sources.archive import Archive
 from starwake.sources.flat_cache import scan_cache
+from starwake.sources.scratch import materialize
 from starwake.sources.store import HourlyStore, distinct_hours
 
 log = logging.getLogger(__name__)
@@ -27,9 +28,14 @@ def expired_hours(store: HourlyStore, as_of: Instant, keep_days: int = KEEP_DAYS
 
 
 def remove_hours(store: HourlyStore, hours: Sequence[datetime]) -> DataFrame:
-    """Drop the hours, and return for each hour stored beforehand what it held and now holds."""
-    before = hour_volumes(store.read()).toDF("hour", "rows_before", "stars_before")
+    """Remove the hours, and return for each hour stored beforehand what it held and now holds.
+
+    Afterwards their rows are only in retired folders, and not even there if this run wrote them.
+    """
+    before = materialize(hour_volumes(store.read())).toDF("hour", "rows_before", "stars_before")
     store.drop(hours)
+    store.purge()
+    store.table.sweep()
     log.info("removed %d hours", len(hours))
     after = hour_volumes(store.read())
     return before.join(after, "hour", "left").select(
@@ -44,6 +50,7 @@ def remove_hours(store: HourlyStore, hours: Sequence[datetime]) -> DataFrame:
 def compact_old_weeks(store: HourlyStore, as_of: Instant, min_age_days: int = 7) -> DataFrame:
     """Make one unit of each week that ended at least that long ago, and describe all units."""
     weeks = store.compact(before=utc(as_of) - min_age_days * DAY)
+    store.table.sweep()
     log.info("compacted %d weeks", len(weeks))
     return (
         store.read_detailed()

@@ -85,9 +85,12 @@ RETENTION_SQL = """
 
 
 def weekly_compaction(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
-    """The units of a copy of the store after its old weeks are compacted."""
+    """The units of a copy of the store after its old weeks are compacted.
+
+    The copy is laid out like a store in service: bulk-loaded history, then one unit per hour.
+    """
     counts = stored_counts(spark, data_dir)
-    is_recent = F.col("hour") >= floor_week(utc(as_of) - WEEK)
+    is_recent = F.col("hour") >= floor_week(utc(as_of) - 2 * WEEK)
     store = working_copy(counts.where(~is_recent))
     store.add(counts.where(is_recent), unit="hour")
     return maintenance.compact_old_weeks(store, as_of)

@@ -32,6 +32,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_width(spark: SparkSession) -> int:
+    """Partitions for a layout that Spark cannot shrink later: on one machine, one per core."""
+    width = shuffle_width(spark)
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

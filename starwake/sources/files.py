@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +12,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         path = self._new_path(str(location))
         self.fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self.fs.makeQualified(path).toString().removesuffix("/")
@@ -20,7 +21,7 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
-    def path(self, name: str = ""):
+    def path(self, name: str = "") -> JavaObject:
         """The Hadoop path of an entry, or of the folder itself."""
         return self._new_path(self / name)
 
@@ -38,8 +39,8 @@ class Folder:
         if not statuses:
             return []
         # One string, "{path,path,...}", crosses to Python far faster than thousands of objects.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{self.uri}/")[1:])
 
     def read_text(self, name: str) -> str:
@@ -60,13 +61,24 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all; raise FileExistsError if it is taken."""
-        draft = f"_draft-{uuid4().hex}"
+        draft = f"{name}.draft-{uuid4().hex}"
         self.write_text(draft, text)
         self.rename(draft, name)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken."""
-        if self.exists(new_name):
+    def rename(self, name: str, new_name: str, overwrite: bool = False) -> None:
+        """Give an entry a name that is not taken, or with ``overwrite`` that of another file."""
+        old, new = self.path(name), self.path(new_name)
+        if not self.fs.exists(new):
+            if not self.fs.rename(old, new):
+                raise OSError(f"could not rename {self / name} to {new_name}")
+        elif overwrite:
+            rename_option = self._java("org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(rename_option, 1)
+            options[0] = rename_option.OVERWRITE
+            contexts = self._java("org.apache.hadoop.fs.FileContext")
+            contexts.getFileContext(self.fs.getUri(), self.fs.getConf()).rename(old, new, options)
+        else:
             raise FileExistsError(self / new_name)
-        if not self.fs.rename(self.path(name), self.path(new_name)):
-            raise OSError(f"could not rename {self / name} to {new_name}")
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, class_name)

@@ -1,13 +1,19 @@
-"""Dated CSV snapshots of a board, and the published copy of the newest one."""
+"""Dated CSV snapshots of a board, and the published copy of the newest one.
+
+A snapshot is written aside and then moved over the earlier one under fixed file names. So a run
+that fails leaves the earlier snapshot in place, links stay valid, and other files are not touched.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from itertools import groupby
+from posixpath import dirname
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.clock import parse_day
@@ -30,10 +36,14 @@ _CSV_READ = {**_CSV, "multiLine": "true", "nullValue": uuid4().hex, "mode": "FAI
 _DATED = "snapshot_date="
 _PUBLISHED = "latest"
 _DATE_FILE = f"{_PUBLISHED}/_SNAPSHOT_DATE"
+_PARTS = "part-?????.csv"
 
 
 class Snapshots:
-    """One board's snapshots, each in ``<root>/snapshot_date=YYYY-MM-DD``."""
+    """One board's snapshots, each in ``<root>/snapshot_date=YYYY-MM-DD/part-00000.csv``.
+
+    A board too large for one task continues in further parts, each with a header.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
@@ -42,40 +52,34 @@ class Snapshots:
         self._columns = [name for name, _ in columns_of(schema)]
 
     def write(self, rows: DataFrame, day: date | str) -> None:
-        """Write one date's snapshot in the rows' order, in place of that date's earlier one.
-
-        No rows still give a header. A board too large for one task becomes several part files,
-        whose names continue the order.
-        """
-        _write_csv(rows.select(self._columns), self._location(day))
+        """Write one date's snapshot in the rows' order. No rows still give a header."""
+        _write_in_place(rows.select(self._columns).write, self.folder, _dated(day))
 
     def write_history(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Write a top-N board for each ``snapshot_date`` in the rows; other dates stay alone."""
-        (
+        boards = (
             rows.repartition(self.spark.sparkContext.defaultParallelism, "snapshot_date")
             .sortWithinPartitions("snapshot_date", *order)
             .select(*self._columns, "snapshot_date")
-            .write.partitionBy("snapshot_date")
-            .options(partitionOverwriteMode="dynamic", **_CSV)
-            .csv(self.folder.uri, mode="overwrite")
         )
+        _write_in_place(boards.write.partitionBy("snapshot_date"), self.folder)
 
     def dates(self) -> list[date]:
         """The dates that have a snapshot, in order, from the folder alone."""
         found = set()
-        for path in self.folder.glob(f"{_DATED}????-??-??/*.csv"):
+        for path in self.folder.glob(f"{_DATED}????-??-??/{_PARTS}"):
             with suppress(ValueError):
-                found.add(parse_day(path.partition("/")[0].removeprefix(_DATED)))
+                found.add(parse_day(dirname(path).removeprefix(_DATED)))
         return sorted(found)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """All snapshots, or those of the given dates, as one table with ``snapshot_date``."""
         schema = f"snapshot_date date, {self.schema}"
-        paths = [self._location(day) for day in (self.dates() if days is None else days)]
+        paths = [self.folder / _dated(day) for day in (self.dates() if days is None else days)]
         if not paths:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(basePath=self.folder.uri, **_CSV_READ)
-        return reader.csv(paths).select("snapshot_date", *self._columns)
+        rows = self._reader().option("basePath", self.folder.uri).csv(paths, schema)
+        return rows.select("snapshot_date", *self._columns)
 
     def publish_latest(self, site: str) -> date | None:
         """Copy the snapshot with the greatest date to ``<site>/latest``, and return that date.
@@ -86,10 +90,10 @@ class Snapshots:
         if newest is not None:
             target = Folder(self.spark, site)
             # Every field stays text, so the copy has whatever columns that date's run wrote.
-            fields = self.spark.read.options(**_CSV_READ).csv(self._location(newest))
+            fields = self._reader().csv(self.folder / _dated(newest))
             numbered = fields.withColumn("_line", F.monotonically_increasing_id())
             in_order = numbered.orderBy("_metadata.file_name", "_line").drop("_line")
-            _write_csv(in_order, target / _PUBLISHED)
+            _write_in_place(in_order.write, target, _PUBLISHED)
             target.write_text(_DATE_FILE, newest.isoformat())
         return newest
 
@@ -99,12 +103,35 @@ class Snapshots:
         if not target.exists(_DATE_FILE):
             return self.read([])
         day = parse_day(target.read_text(_DATE_FILE))
-        rows = self.spark.read.schema(self.schema).options(**_CSV_READ).csv(target / _PUBLISHED)
+        rows = self._reader().csv(target / _PUBLISHED, self.schema)
         return rows.select(F.lit(day).alias("snapshot_date"), *self._columns)
 
-    def _location(self, day: date | str) -> str:
-        return self.folder / f"{_DATED}{parse_day(day)}"
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(pathGlobFilter=_PARTS, **_CSV_READ)
+
+
+def _dated(day: date | str) -> str:
+    return f"{_DATED}{parse_day(day)}"
+
+
+def _write_in_place(writer: DataFrameWriter, root: Folder, subfolder: str = "") -> None:
+    """Write CSV to a subfolder of the root, or to one per partition if the writer has any."""
+    staging = f"_staging-{uuid4().hex}"
+    try:
+        writer.options(**_CSV).csv(root / f"{staging}/{subfolder}")
+        for staged, files in groupby(root.glob(f"{staging}/*/*.csv"), dirname):
+            _move_parts(root, list(files), staged, staged.removeprefix(f"{staging}/"))
+    finally:
+        root.fs.delete(root.path(staging), True)
 
 
-def _write_csv(rows: DataFrame, location: str) -> None:
-    rows.write.options(**_CSV).csv(location, mode="overwrite")
+def _move_parts(root: Folder, files: Sequence[str], staged: str, target: str) -> None:
+    is_new = not root.exists(target)
+    parts = [f"{staged if is_new else target}/part-{n:05d}.csv" for n in range(len(files))]
+    for file, part in zip(files, parts):
+        root.rename(file, part, overwrite=True)
+    if is_new:
+        root.rename(staged, target)
+        return
+    for surplus in set(root.glob(f"{target}/{_PARTS}")) - set(parts):
+        root.write_text(surplus, "")

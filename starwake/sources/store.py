@@ -81,12 +81,23 @@ class HourlyStore:
         self.table.commit(base, _without(_units(base), _hours_of(written)) | written)
 
     def drop(self, hours: Iterable[datetime]) -> None:
-        """Remove whole hours. Units left without any hour are retired."""
+        """Remove whole hours without rewriting any file. Units left empty are retired."""
         base = self.table.manifest()
         remaining = _without(_units(base), set(map(to_epoch, hours)))
         if remaining != _units(base):
             self.table.commit(base, remaining)
 
+    def purge(self) -> None:
+        """Rewrite the units that still hold dropped hours, so that no live file contains them."""
+        base = self.table.manifest()
+        units = _units(base)
+        clean = {part: unit for part, unit in units.items() if not unit.dropped}
+        for kind in {unit.kind for unit in units.values() if unit.dropped}:
+            stale = {part: u for part, u in units.items() if u.dropped and u.kind == kind}
+            clean |= self._stage(self._scan(stale), kind, _hours_of(stale))
+        if clean != units:
+            self.table.commit(base, clean)
+
     def compact(self, before: Instant) -> list[datetime]:
         """Rewrite each week that ended by ``before`` as one unit, and return those Mondays.
 

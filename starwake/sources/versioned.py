@@ -15,8 +15,9 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,13 +71,17 @@ class VersionedTable:
         self.folder = Folder(spark, root)
         self._part_key = F.lit("all") if part_key is None else part_key
         self._regroup = regroup and part_key is not None
-        self._manifests = Folder(spark, self.folder / "manifests")
-        self._written_here: set[str] = set()
+        self._newest_seen = Manifest()
+        # For each folder that this object wrote, the last version that could read it.
+        self._own_parts: dict[str, int] = {}
 
     def manifest(self) -> Manifest:
         """The current version; a table that was never written is empty."""
-        names = self._manifests.glob("[0-9]" * 12 + ".json")
-        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else Manifest()
+        seen = self._newest_seen.version
+        if not seen or self.folder.exists(_manifest_name(seen + 1)):
+            for name in self.folder.glob(f"manifests/{'[0-9]' * 12}.json")[-1:]:
+                self._newest_seen = Manifest(**json.loads(self.folder.read_text(name)))
+        return self._newest_seen
 
     def keys(self) -> set[str]:
         """The keys that have rows."""
@@ -145,27 +150,35 @@ class VersionedTable:
         write = f"data/{uuid4().hex}"
         keyed.write.partitionBy("part").parquet(self.folder / write, compression="zstd")
         parts = self.folder.glob(f"{write}/part=*")
-        self._written_here.update(parts)
-        return {part: part.rpartition("=")[2] for part in parts}
+        self._own_parts |= dict.fromkeys(parts, 0)
+        return {part: unquote(part.rpartition("=")[2]) for part in parts}
 
     def commit(self, base: Manifest, parts: dict[str, Any], batch: Batch | None = None) -> None:
         """Publish the version after ``base``, made of exactly these parts."""
         batches = base.batches | ({batch.source: batch.number} if batch else {})
         manifest = Manifest(base.version + 1, parts, batches)
-        self._manifests.create_text(f"{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+        self.folder.create_text(_manifest_name(manifest.version), json.dumps(vars(manifest)))
+        self._newest_seen = manifest
+        self._own_parts |= dict.fromkeys(self._own_parts.keys() & parts, manifest.version)
 
-    def sweep(self) -> None:
-        """Delete the folders that this object wrote and that are no longer part of the table.
+    def sweep(self, keep_versions: int = 0) -> None:
+        """Delete the retired folders that this object wrote itself.
 
-        Earlier versions become unreadable. Folders written by any other run are never deleted;
-        :meth:`retired` lists them.
+        Its last ``keep_versions`` earlier versions stay readable, for queries that are still
+        running. What any other run wrote is never deleted; :meth:`retired` lists it.
         """
-        for part in self._written_here - set(self.manifest().parts):
-            self.folder.fs.delete(self.folder.path(part), True)
-            self._written_here.remove(part)
+        current = self.manifest()
+        for part, last_version in list(self._own_parts.items()):
+            if part not in current.parts and last_version < current.version - keep_versions:
+                self.folder.fs.delete(self.folder.path(part), True)
+                del self._own_parts[part]
 
     def retired(self) -> list[str]:
         """Folders that are not part of the table; safe to clean up while no job is using it."""
         current = self.manifest().parts
         found = filter(_PART_FOLDER.fullmatch, self.folder.glob("data/*/part=*"))
         return [self.folder / part for part in found if part not in current]
+
+
+def _manifest_name(version: int) -> str:
+    return f"manifests/{version:012d}.json"

@@ -13,7 +13,7 @@ from starwake.functions.time import utc_date
 from starwake.operators.acceleration import preceding_mean
 from starwake.operators.totals import add_daily_stars
 from starwake.sources.tables import DAILY_SCHEMA
-from starwake.sources.versioned import Batch, VersionedTable
+from starwake.sources.versioned import Batch
 from starwake.streaming.job import StreamJob
 
 
@@ -37,7 +37,7 @@ class AccelerationAlerts(StreamJob):
         min_accel: float = 3.0,
     ):
         super().__init__(spark, root)
-        self.daily = VersionedTable(spark, f"{root}/daily", DAILY_SCHEMA, F.col("day"))
+        self.daily = self.open_table("daily", DAILY_SCHEMA, part_key=F.col("day"))
         self.min_today = max(min_today, 1)
         self.min_accel = min_accel
 
@@ -46,14 +46,11 @@ class AccelerationAlerts(StreamJob):
             utc_date("hour").alias("day"), "repo_name", F.col("count").alias("stars"), "hour"
         )
 
-    def has_finished(self, batch: Batch) -> bool:
-        # Alerts are judged against the totals before the batch, so the totals are written last.
-        return self.daily.manifest().includes(batch)
-
     def write(self, rows: DataFrame, batch: Batch) -> None:
         days = [day for (day,) in rows.select("day").distinct().collect()]
         if not days:
             return
+        # Alerts are judged against the totals before the batch, so the totals are written last.
         self.table.append(self._alerts(rows, self.daily.read()), batch)
 
         oldest_needed = max(days) - timedelta(days=BASELINE_DAYS)

@@ -14,7 +14,7 @@ from starwake.operators.events import star_events
 from starwake.operators.metadata import without_metadata
 from starwake.operators.totals import add_daily_stars, lookback_totals
 from starwake.sources.tables import DAILY_SCHEMA
-from starwake.sources.versioned import Batch, VersionedTable
+from starwake.sources.versioned import Batch
 from starwake.streaming.job import StreamJob
 
 
@@ -37,7 +37,7 @@ class GhostWatch(StreamJob):
         min_stars: int = GHOST_MIN_STARS,
     ):
         super().__init__(spark, root, part_key=F.col("window_end"))
-        self.daily = VersionedTable(spark, f"{root}/daily", DAILY_SCHEMA, F.col("day"))
+        self.daily = self.open_table("daily", DAILY_SCHEMA, part_key=F.col("day"))
         self.metadata = metadata
         self.lookback_days = lookback_days
         self.min_stars = min_stars

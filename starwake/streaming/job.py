@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a checkpoint, a result table and exactly-once batches."""
+"""What the streaming jobs share: a checkpoint, their tables and exactly-once batches."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starwake.session import configured
+from starwake.session import configured, fixed_width
 from starwake.sources.versioned import Batch, VersionedTable
 
 # State lives on disk rather than on the heap, and each batch uploads only what it changed.
@@ -19,7 +19,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# A running job deletes the files that it has replaced once they are this many versions old.
+KEEP_VERSIONS = 100
 
 # A query copies the session's settings as it starts, so jobs that share a session start in turn.
 _STARTING = Lock()
@@ -38,7 +40,13 @@ class StreamJob:
     def __init__(self, spark: SparkSession, root: str, **layout: Any):
         self.spark = spark
         self.root = root
-        self.table = VersionedTable(spark, f"{root}/result", self.schema, **layout)
+        self._tables: list[VersionedTable] = []
+        self.table = self.open_table("result", self.schema, **layout)
+
+    def open_table(self, name: str, schema: str, **layout: Any) -> VersionedTable:
+        """One of the job's tables; ``layout`` is passed on to :class:`VersionedTable`."""
+        self._tables.append(VersionedTable(self.spark, f"{self.root}/{name}", schema, **layout))
+        return self._tables[-1]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, including any operators that keep state."""
@@ -48,10 +56,6 @@ class StreamJob:
         """Take one batch of the transformed stream into the tables."""
         self.table.append(rows, batch)
 
-    def has_finished(self, batch: Batch) -> bool:
-        """Whether the table that :meth:`write` changes last has taken the batch."""
-        return self.table.manifest().includes(batch)
-
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
         return self.table.read()
@@ -59,11 +63,13 @@ class StreamJob:
     def process_batch(self, rows: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function."""
         batch = Batch("stream", batch_id)
-        if self.has_finished(batch):
+        if all(table.manifest().includes(batch) for table in self._tables):
             # Spark still needs the batch to run, to bring its own state up to date.
             rows.write.format("noop").mode("append").save()
-        else:
-            self.write(rows, batch)
+            return
+        self.write(rows, batch)
+        for table in self._tables:
+            table.sweep(KEEP_VERSIONS)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the query. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
@@ -73,9 +79,11 @@ class StreamJob:
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.process_batch)
         )
-        # A batch without input can only emit closed windows, which update mode has shown already.
-        idle_batches = str(self.output_mode == "append").lower()
-        settings = _STATE_SETTINGS | {_IDLE_BATCHES: idle_batches}
+        settings = _STATE_SETTINGS | {
+            "spark.sql.shuffle.partitions": str(fixed_width(self.spark)),
+            # A batch without input only closes windows, which update mode has shown already.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.output_mode == "append"),
+        }
         with _STARTING, configured(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwake.clock import HOUR, from_epoch
+from starwake.clock import HOUR, from_epoch, to_epoch
 from starwake.defaults import HOT_LIST_SIZE, WINDOW_HOURS
 from starwake.functions.time import time_bucket
 from starwake.operators.leaderboards import trailing_top
@@ -15,7 +15,7 @@ from starwake.operators.tenure import trailing_top_history
 from starwake.sources.scratch import cached
 from starwake.sources.store import distinct_hours
 from starwake.sources.tables import COUNTS_SCHEMA
-from starwake.sources.versioned import Batch, VersionedTable
+from starwake.sources.versioned import Batch
 from starwake.streaming.counts import GRACE_HOURS, on_time_stars
 from starwake.streaming.job import StreamJob
 
@@ -34,7 +34,7 @@ class TrailingTop(StreamJob):
         self, spark: SparkSession, root: str, hours: int = WINDOW_HOURS, n: int = HOT_LIST_SIZE
     ):
         super().__init__(spark, root)
-        self.recent = VersionedTable(spark, f"{root}/recent", COUNTS_SCHEMA, F.unix_seconds("hour"))
+        self.recent = self.open_table("recent", COUNTS_SCHEMA, part_key=F.unix_seconds("hour"))
         self.hours = hours
         self.n = n
 
@@ -42,36 +42,36 @@ class TrailingTop(StreamJob):
         hour = time_bucket("created_at", "hour").alias("hour")
         return on_time_stars(stream).select(hour, "repo_name")
 
-    def has_finished(self, batch: Batch) -> bool:
-        # The recent hours tell which windows are published, so they are written last.
-        return self.recent.manifest().includes(batch)
-
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows.groupBy("hour", "repo_name").count()) as arrived:
-            touched = set(distinct_hours(arrived))
+            touched = distinct_hours(arrived)
             if not touched:
                 return
-            carried = {from_epoch(int(key)): key for key in self.recent.keys()}
+            # The carried hours tell which windows are published, so they are written last.
+            carried = [from_epoch(int(key)) for key in self.recent.keys()]
             published = max(carried) - GRACE_HOURS * HOUR if carried else min(touched)
-            closed = max([*touched, *carried]) - GRACE_HOURS * HOUR
+            closed = max(touched + carried) - GRACE_HOURS * HOUR
             if closed > published:
                 counts = self.recent.read().unionByName(arrived)
                 self.table.append(self._boards(counts, published, closed), batch)
-
-            oldest_needed = closed - (self.hours - 1) * HOUR
-            revised = [key for hour, key in carried.items() if hour in touched]
-            outdated = [key for hour, key in carried.items() if hour < oldest_needed]
-            totals = (
-                self.recent.read(revised)
-                .unionByName(arrived)
-                .where(F.col("hour") >= oldest_needed)
-                .groupBy("hour", "repo_name")
-                .agg(F.sum("count").alias("count"))
-            )
-            self.recent.replace(totals, revised + outdated, batch)
+            self._carry(arrived, touched, closed - (self.hours - 1) * HOUR, batch)
 
     def _boards(self, counts: DataFrame, published: datetime, closed: datetime) -> DataFrame:
         if closed - published > HOUR:
             return trailing_top_history(counts, closed, self.hours, self.n, after=published)
         board = trailing_top(counts, closed, self.hours, self.n)
         return board.withColumn("window_end", F.lit(closed))
+
+    def _carry(
+        self, arrived: DataFrame, touched: list[datetime], oldest_needed: datetime, batch: Batch
+    ) -> None:
+        revised = {str(to_epoch(hour)) for hour in touched}
+        outdated = {key for key in self.recent.keys() if int(key) < to_epoch(oldest_needed)}
+        totals = (
+            self.recent.read(revised)
+            .unionByName(arrived)
+            .where(F.col("hour") >= oldest_needed)
+            .groupBy("hour", "repo_name")
+            .agg(F.sum("count").alias("count"))
+        )
+        self.recent.replace(totals, revised | outdated, batch)

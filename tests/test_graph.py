@@ -7,10 +7,10 @@ from itertools import combinations, pairwise
 import pytest
 
 from starwake.clock import HOUR, utc
+from starwake.graph import overlap
 from starwake.graph.campaigns import ghost_networks
 from starwake.graph.components import connected_components
 from starwake.graph.families import rename_families
-from starwake.graph.overlap import shared_audiences
 from starwake.graph.page_rank import audience_rank
 from starwake.graph.rings import lockstep_rings
 from tests.samples import star
@@ -37,12 +37,12 @@ def groups_of(edges):
 
 @pytest.fixture(scope="module")
 def audiences():
-    """Crews that overlap to every degree, exact copies, and two bots that star nearly all."""
+    """Crews that overlap to every degree, exact copies, and four bots that star half of all."""
     rng, starrers = random.Random(4), {}
     for number in range(90):
         crew = range(100 * (number % 9), 100 * (number % 9) + 12)
         loners = {10_000 + 10 * number + extra for extra in range(rng.randrange(4))}
-        bots = {bot for bot in (-1, -2) if rng.random() < 0.9}
+        bots = {bot for bot in range(-4, 0) if rng.random() < 0.55}
         starrers[f"r/{number}"] = set(rng.sample(crew, rng.randint(1, 11))) | loners | bots
     for number in range(6):
         starrers[f"copy/{number}"] = set(range(5000, 5008)) | {20_000 + number}
@@ -83,16 +83,18 @@ def test_families_follow_renames_and_takeovers(spark):
 
 
 @pytest.mark.parametrize("threshold, tile_size", [(0.5, 2000), (0.3, 4)])
-def test_every_similar_pair_is_found_exactly(events, audiences, threshold, tile_size):
+def test_every_similar_pair_is_found_exactly(events, audiences, monkeypatch, threshold, tile_size):
+    monkeypatch.setattr(overlap, "TILE_SIZE", tile_size)
     large = sorted((name, actors) for name, actors in audiences.items() if len(actors) >= 5)
     pairs = [
         (a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2)
     ]
-    found = shared_audiences(events, threshold, min_audience=5, tile_size=tile_size)
+    found = overlap.shared_audiences(events, threshold, min_audience=5)
     assert sorted(rows_of(found)) == [pair for pair in pairs if pair[3] >= threshold]
 
 
-def test_ghost_networks_count_every_link(spark, events, audiences):
+@pytest.mark.parametrize("busy_above", [5, 30, 1000])
+def test_ghost_networks_count_every_link(spark, events, audiences, busy_above):
     known = [("r/2", START, 1, START), ("copy/0", START, None, START), ("r/3", None, 1, START)]
     ghosts = sorted(set(audiences) - {"r/2", "copy/0"})
     links = [(a, b) for a, b in combinations(ghosts, 2) if len(audiences[a] & audiences[b]) >= 3]
@@ -100,7 +102,7 @@ def test_ghost_networks_count_every_link(spark, events, audiences):
     expected = [
         (name, degrees[name], min(group), len(group)) for name, group in groups_of(links).items()
     ]
-    networks = ghost_networks(events, table(spark, "repo_metadata", known), tile_size=4)
+    networks = ghost_networks(events, table(spark, "repo_metadata", known), busy_above=busy_above)
     assert sorted(rows_of(networks)) == sorted(expected)
 
 

@@ -69,7 +69,7 @@ def test_the_greatest_date_is_published_not_the_last_written(spark, snapshots, t
     (tmp_path / "board" / "snapshot_date=2024-01-16" / "_temporary").mkdir(parents=True)
     impossible = tmp_path / "board" / "snapshot_date=2024-02-30"
     impossible.mkdir()
-    (impossible / "part.csv").write_text("repo_name,stars\n")
+    (impossible / "part-00000.csv").write_text("repo_name,stars\n")
     assert snapshots.publish_latest(str(tmp_path)) == DAY
     assert rows_of(snapshots.read_published(str(tmp_path))) == [(DAY, "new/est", 1)]
 
@@ -82,6 +82,31 @@ def test_a_board_in_several_files_is_published_in_order(spark, snapshots, tmp_pa
     snapshots.publish_latest(str(tmp_path))
     assert csv_lines(tmp_path / "latest")[1:] == [f"{name},{stars}" for name, stars in rows]
 
+    snapshots.write(table(spark, SCHEMA, rows[:1]), DAY)
+    snapshots.publish_latest(str(tmp_path))
+    assert rows_of(snapshots.read()) == [(DAY, *rows[0])]
+    assert rows_of(snapshots.read_published(str(tmp_path))) == [(DAY, *rows[0])]
+
+
+def test_a_failed_rerun_keeps_the_earlier_snapshot(spark, snapshots, tmp_path):
+    snapshots.write(table(spark, SCHEMA, [("a/a", 1)]), DAY)
+    failing = spark.range(1).selectExpr("string(raise_error('stopped')) repo_name", "id stars")
+    with pytest.raises(Exception, match="stopped"):
+        snapshots.write(failing, DAY)
+    assert rows_of(snapshots.read()) == [(DAY, "a/a", 1)]
+    assert [entry.name for entry in (tmp_path / "board").iterdir()] == [f"snapshot_date={DAY}"]
+
+
+def test_other_files_beside_a_snapshot_are_neither_read_nor_removed(spark, snapshots, tmp_path):
+    others = [tmp_path / "board" / f"snapshot_date={DAY}" / "a.csv", tmp_path / "latest" / "a.html"]
+    for other in others:
+        other.parent.mkdir(parents=True)
+        other.write_text("someone else's\nfile\n")
+    snapshots.write(table(spark, SCHEMA, [("a/a", 1)]), DAY)
+    snapshots.publish_latest(str(tmp_path))
+    assert rows_of(snapshots.read_published(str(tmp_path))) == [(DAY, "a/a", 1)]
+    assert all(other.exists() for other in others)
+
 
 def test_without_snapshots_nothing_is_published(snapshots, tmp_path):
     assert snapshots.publish_latest(str(tmp_path)) is None

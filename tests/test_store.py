@@ -77,6 +77,8 @@ def test_removal_takes_whole_hours_and_nothing_else(spark, tmp_path, unit):
     assert content(store) == ROWS[2:]
     assert maintenance.expired_hours(store, "2025-01-02") == []
     assert notes.exists()
+    on_disk = spark.read.parquet(*map(str, tmp_path.glob("data/*/*/*.parquet")))
+    assert on_disk.count() == len(ROWS[2:])
 
 
 def test_compaction_keeps_every_row_and_is_idempotent(store):

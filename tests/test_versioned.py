@@ -63,6 +63,8 @@ def test_a_sweep_deletes_only_what_its_own_run_wrote(spark, target, tmp_path):
     later_run = VersionedTable(spark, str(tmp_path), SCHEMA, part_key=F.col("key"))
     later_run.overwrite(table(spark, SCHEMA, [("c", 3)]))
     later_run.overwrite(table(spark, SCHEMA, [("d", 4)]))
+    later_run.sweep(keep_versions=1)
+    assert len(later_run.retired()) == 3
     later_run.sweep()
     assert sorted(part.name[5:] for part in tmp_path.glob("data/*/part=*")) == list("abdx")
     assert sorted(folder[-1] for folder in later_run.retired()) == ["a", "b"]
