@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from starwake.operators.events import star_links
 from starwake.operators.skew import GroupStat, with_group_stats
-from starwake.session import fixed_width
+from starwake.session import shuffle_width
 from starwake.sources.scratch import cached, materialize
 
 # A repository or account with more links than this is spread over several tasks.
-LINKS_PER_SHARD = 250_000
+LINKS_PER_SHARD = 50_000
 _ITERATIONS_PER_SAVE = 5
 
 
@@ -94,7 +94,7 @@ class _Routes:
             f"{receiver}_links AS links",
             f"{share} AS share",
         ).select(*self.keys, "receiver", "links", "share")
-        spread = routes.repartition(fixed_width(links.sparkSession), *self.keys)
+        spread = routes.repartition(shuffle_width(links.sparkSession), *self.keys)
         self.table = spread.sortWithinPartitions(*self.keys)
 
     def send(self, scores: DataFrame) -> DataFrame:

@@ -36,40 +36,30 @@ def trend_phases(counts: DataFrame, as_of: Instant, rules: PhaseRules = PhaseRul
 
     ``took_off_on`` is the first day of the name's first surge, or null if it never had one.
     """
+    daily = daily_stars(counts).repartition("repo_name")
+    # One row per calendar day.
+    placed = daily.join(F.broadcast(_stored_days(counts)), "day")
+    rated = placed.withColumn("best", F.max("stars").over(Window.partitionBy("repo_name")))
+    could_surge = F.col("best") >= rules.surge_stars
+
+    # The long tail is quiet throughout and skips the windows that find surges.
     by_day = Window.partitionBy("repo_name").orderBy("day")
-    by_start = Window.partitionBy("repo_name").orderBy("start_day")
     is_change = ~F.col("phase").eqNullSafe(F.lag("phase").over(by_day))
-    surge_start = F.expr("if(phase = 'quiet', NULL, start_day)")
-    phases = (
-        _label_days(_curves(counts), as_of, rules)
+    lively = (
+        _label_days(_curves(rated.where(could_surge)), as_of, rules)
         .withColumn("is_change", is_change)
         .withColumn("phase_number", F.count_if("is_change").over(by_day).cast("int"))
-        .groupBy("repo_name", "phase_number", "phase", "last_day")
-        .agg(
-            F.min("day").alias("start_day"),
-            F.sum("stars").alias("stars"),
-            F.max("stars").alias("best_day_stars"),
-        )
-    )
-    return phases.select(
-        "repo_name",
-        "phase_number",
-        "phase",
-        "start_day",
-        F.coalesce(F.date_sub(F.lead("start_day").over(by_start), 1), "last_day").alias("end_day"),
-        "stars",
-        "best_day_stars",
-        F.min(surge_start).over(Window.partitionBy("repo_name")).alias("took_off_on"),
     )
+    quiet = rated.where(~could_surge).selectExpr("*", "1 AS phase_number", "'quiet' AS phase")
+    return _summarize(lively).unionByName(_summarize(quiet))
 
 
-def _curves(counts: DataFrame) -> DataFrame:
-    """Daily stars with the name's ``usual`` level. One row of 0 stands for a whole starless gap."""
-    # One row per calendar day, so these windows and the broadcast stay small.
+def _stored_days(counts: DataFrame) -> DataFrame:
+    """The days that have any row, each with its place among them."""
     in_order = Window.orderBy("day")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stored_days = counts.select(utc_date("hour").alias("day")).distinct()
-    calendar = stored_days.select(
+    days = counts.select(utc_date("hour").alias("day")).distinct()
+    return days.select(
         "day",
         F.row_number().over(in_order).alias("place"),
         F.lead("day").over(in_order).alias("next_day"),
@@ -77,13 +67,14 @@ def _curves(counts: DataFrame) -> DataFrame:
         F.max("day").over(everything).alias("last_day"),
     )
 
+
+def _curves(placed: DataFrame) -> DataFrame:
+    """Daily stars with the name's ``usual`` level. One row of 0 stands for a whole starless gap."""
     name = Window.partitionBy("repo_name")
     is_median = F.row_number().over(name.orderBy(F.desc("stars"))) == F.expr("all_days div 2 + 1")
     next_place = F.coalesce(F.lead("place").over(name.orderBy("day")), F.col("all_days") + 1)
     return (
-        daily_stars(counts)
-        .join(F.broadcast(calendar), "day")
-        .withColumn("is_median", is_median)
+        placed.withColumn("is_median", is_median)
         .withColumn("usual", F.max(F.expr("if(is_median, stars, 0)")).over(name))
         .withColumn("gap", next_place - F.col("place") - 1)
         .selectExpr(
@@ -96,6 +87,26 @@ def _curves(counts: DataFrame) -> DataFrame:
     )
 
 
+def _summarize(labelled: DataFrame) -> DataFrame:
+    name = Window.partitionBy("repo_name")
+    next_start = F.lead("start_day").over(name.orderBy("start_day"))
+    phases = labelled.groupBy("repo_name", "phase_number", "phase", "last_day").agg(
+        F.min("day").alias("start_day"),
+        F.sum("stars").alias("stars"),
+        F.max("stars").alias("best_day_stars"),
+    )
+    return phases.select(
+        "repo_name",
+        "phase_number",
+        "phase",
+        "start_day",
+        F.coalesce(F.date_sub(next_start, 1), "last_day").alias("end_day"),
+        "stars",
+        "best_day_stars",
+        F.min(F.expr("if(phase = 'quiet', NULL, start_day)")).over(name).alias("took_off_on"),
+    )
+
+
 def _label_days(curves: DataFrame, as_of: Instant, rules: PhaseRules) -> DataFrame:
     by_day = Window.partitionBy("repo_name").orderBy("day")
     stretch = Window.partitionBy("repo_name", "stretch", "is_up")

@@ -46,7 +46,7 @@ def _fit(
         if least == greatest:
             return F.lit(least)
         # The penalty weighs as much as one row, so it steadies small fits and fades in large ones.
-        model = GeneralizedLinearRegression(family=family, regParam=1 / size, tol=1e-4).fit(rows)
+        model = GeneralizedLinearRegression(family=family, regParam=1 / size, tol=0.01).fit(rows)
     terms = [f"{float(weight)!r}D * ({x})" for weight, x in zip(model.coefficients, features)]
     linear = F.expr(" + ".join(terms)) + model.intercept
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear

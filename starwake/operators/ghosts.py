@@ -102,7 +102,10 @@ def renamed_ghosts(ghosts: DataFrame, events: DataFrame) -> DataFrame:
     last_names = sightings.groupBy("repo_id").agg(
         F.expr("max_by(repo_name, struct(seen, repo_name)) AS current_name")
     )
-    return ghosts.join(last_ids.join(last_names, "repo_id"), "repo_name", "left").selectExpr(
+    # Many ghosts may share an id or lack one. Spark splits such a join only if neither side comes
+    # straight from an aggregate, hence the rebalance.
+    identified = ghosts.join(last_ids, "repo_name", "left")
+    return identified.join(last_names.hint("rebalance"), "repo_id", "left").selectExpr(
         "repo_name",
         "stars",
         "repo_id",

@@ -40,10 +40,15 @@ def _job_folder(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream").uri
 
 
+def _replay_feed(job: StreamJob, data_dir: str, *extra_columns: str) -> DataFrame:
+    """Replay, in arrival order, those columns of the event feed that the job reads."""
+    columns = ("event_type", "repo_name", "created_at", "received_at", *extra_columns)
+    return replay(job, feed_events(job.spark, data_dir).select(*columns), "received_at")
+
+
 def stream_hourly_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of the feed's on-time stars, each emitted once when its hour closes."""
-    job = FinalHourlyCounts(spark, _job_folder(spark))
-    return replay(job, feed_events(spark, data_dir), "received_at")
+    return _replay_feed(FinalHourlyCounts(spark, _job_folder(spark)), data_dir)
 
 
 STREAM_HOURLY_FINAL_SQL = f"""
@@ -55,8 +60,7 @@ def stream_hourly_provisional(
     spark: SparkSession, data_dir: str, as_of: Instant = AS_OF
 ) -> DataFrame:
     """A live table of hourly counts in which open hours appear at once and are revised."""
-    job = LiveHourlyCounts(spark, _job_folder(spark))
-    counts = replay(job, feed_events(spark, data_dir), "received_at")
+    counts = _replay_feed(LiveHourlyCounts(spark, _job_folder(spark)), data_dir)
     return counts.withColumn("is_final", is_final("hour", as_of))
 
 
@@ -67,8 +71,7 @@ STREAM_HOURLY_PROVISIONAL_SQL = f"""
 
 def stream_trailing_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's 24-hour top 1000, published for every hour as it closes."""
-    job = TrailingTop(spark, _job_folder(spark))
-    return replay(job, feed_events(spark, data_dir), "received_at")
+    return _replay_feed(TrailingTop(spark, _job_folder(spark)), data_dir)
 
 
 _CLOSED_WINDOWS_SQL = f"""
@@ -81,8 +84,7 @@ STREAM_TRAILING_TOP_SQL = ranked_sql(_CLOSED_WINDOWS_SQL, "star_count", 1000, "w
 
 def stream_distinct_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed reduced to each account's first star on each repository."""
-    job = FirstStars(spark, _job_folder(spark))
-    return replay(job, feed_events(spark, data_dir), "received_at")
+    return _replay_feed(FirstStars(spark, _job_folder(spark)), data_dir, "actor_id")
 
 
 STREAM_DISTINCT_STARS_SQL = f"""
@@ -93,7 +95,7 @@ STREAM_DISTINCT_STARS_SQL = f"""
 def stream_ghost_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each date, the feed's repositories without metadata that had 30 stars the week before."""
     job = GhostWatch(spark, _job_folder(spark), saved_metadata(spark, data_dir))
-    return replay(job, feed_events(spark, data_dir), "received_at")
+    return _replay_feed(job, data_dir)
 
 
 STREAM_GHOST_WATCH_SQL = f"""
