@@ -74,13 +74,14 @@ def _quick_parse(text: str, fields: Iterable[JsonField]) -> str:
     opened = f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
     sealed = f"""concat({opened}, ',"_seal":', crc32({text}), '}}')"""
     schema = f"{_schema(fields)}, _seal: bigint, _misfit: string"
-    return f"from_json(if(endswith({text}, '}}'), {sealed}, NULL), 'struct<{schema}>', {_STRICT})"
+    is_plausible = f"endswith({text}, '}}') AND is_valid_utf8({text})"
+    return f"from_json(if({is_plausible}, {sealed}, NULL), 'struct<{schema}>', {_STRICT})"
 
 
 def _is_one_object(text: str) -> str:
     """Parse the text as the first item of an array, whose second item must be the seal."""
     sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":', crc32({text}), '}}]}}')"""
-    return f"""exists(
+    return f"""is_valid_utf8({text}) AND exists(
         array(from_json({sealed}, 'items array<struct<_seal: string>>, _misfit string', {_STRICT})),
         parsed -> parsed._misfit IS NULL
             AND size(parsed.items) = 2

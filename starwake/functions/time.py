@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starwake.clock import HOUR, Instant, Period, newest_final_hour, to_epoch
+from starwake.clock import Instant, Period, newest_final_hour, utc
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
@@ -73,18 +73,11 @@ def within(instant: Column | str, period: Period) -> Column:
     return (instant >= F.lit(period.since)) & (instant < F.lit(period.until))
 
 
-def among_hours(hour: Column | str, hours: Iterable[datetime]) -> Column:
-    """Whether a whole hour is one of ``hours``. Their range reaches a Parquet scan.
-
-    The set travels as one byte per hour of that range, as thousands of literals are slow to plan.
-    """
-    wanted = set(hours)
-    if not wanted:
-        return F.lit(False)
-    span = Period(min(wanted), max(wanted) + HOUR)
-    flags = bytes(start in wanted for start in span.hours())
-    place = hour_number(hour) - (to_epoch(span.since) // HOUR_SECONDS - 1)
-    return within(hour, span) & (F.substring(F.lit(flags), place, 1) == F.lit(b"\x01"))
+def among_hours(name: str, hours: Iterable[datetime]) -> Column:
+    """Whether the named column is one of the hours. The test reaches a Parquet scan."""
+    # One SQL string is far quicker to build than thousands of literal columns.
+    listed = ", ".join(f"TIMESTAMP_LTZ '{utc(hour).isoformat()}'" for hour in hours)
+    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
 
 
 def is_final(hour: Column | str, as_of: Instant) -> Column:

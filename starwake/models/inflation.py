@@ -20,9 +20,6 @@ the scored repositories by more than chance would:
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import mul
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,45 +51,29 @@ def inflation_scores(
 ) -> DataFrame:
     """Per repository with ``min_starrers``: its signs, a ``score`` from 0 to 1 and its discount."""
     signs = materialize(_signs(events, metadata, min_starrers))
-    usual = signs.agg(*(F.avg(sign) for sign in SIGN_WEIGHTS)).first()
-    doubts = [
-        weight * _excess(F.col(sign), level or 0.0)
-        for (sign, weight), level in zip(SIGN_WEIGHTS.items(), usual)
-    ] + [F.col("is_ghost").cast("double") * GHOST_WEIGHT]
+    # Bought repositories can be numerous, so those made mostly of bursts do not set the norm.
+    norms = signs.where("burst_share < 0.5").agg(
+        *(F.percentile_approx(sign, [0.5, 0.9]).alias(sign) for sign in SIGN_WEIGHTS)
+    )
+    trust = F.when(F.col("is_ghost"), 1 - GHOST_WEIGHT).otherwise(1.0)
+    for sign, levels in norms.first().asDict().items():
+        trust *= 1 - SIGN_WEIGHTS[sign] * _excess(F.col(sign), *(levels or (0.0, 0.0)))
     score = F.col("score")
-    return signs.withColumn("score", 1 - reduce(mul, (1 - doubt for doubt in doubts))).withColumns(
+    return signs.withColumn("score", 1 - trust).withColumns(
         {"flagged": score >= flag_at, "discounted_stars": F.col("starrers") * (1 - score)}
     )
 
 
-def _excess(share: Column, usual: float) -> Column:
-    """From 0 at two standard errors above the usual share, to 1 where it is the whole audience."""
-    bar = usual + 2 * F.sqrt(usual * (1 - usual) / F.col("starrers"))
+def _excess(share: Column, median: float, ninth_decile: float) -> Column:
+    """From 0, for a share that is common or within two standard errors of the median, to 1."""
+    by_chance = median + 2 * F.sqrt(median * (1 - median) / F.col("starrers"))
+    bar = F.greatest(by_chance, F.lit(ninth_decile))
     return F.when(share > bar, (share - bar) / (1 - bar)).otherwise(0.0)
 
 
 def _signs(events: DataFrame, metadata: DataFrame, min_starrers: int) -> DataFrame:
-    is_star = F.col("event_type") == STAR_EVENT
-    star_id = F.when(is_star, F.col("event_id"))
-    ties = materialize(
-        usable_events(events)
-        .where("actor_id IS NOT NULL")
-        .groupBy("repo_name", "actor_id")
-        .agg(
-            F.count_if(is_star).alias("stars"),
-            F.min(F.when(is_star, hour_number("created_at"))).alias("hour"),
-            (F.min(star_id) != F.max(star_id)).alias("starred_again"),
-            F.bool_or(~is_star).alias("did_more"),
-        )
-    )
-    nearby, starrers = Window.partitionBy("repo_name").orderBy("hour"), F.col("starrers")
-    around = F.sum(starrers).over(nearby.rangeBetween(-_BURST_REACH_HOURS, _BURST_REACH_HOURS))
-    hours = materialize(
-        ties.where("stars > 0")
-        .groupBy("repo_name", "hour")
-        .agg(F.count("*").alias("starrers"))
-        .withColumn("is_burst", (starrers >= _BURST_ACCOUNTS) & (starrers > around - starrers))
-    )
+    ties = materialize(_ties(events))
+    hours = materialize(_starring_hours(ties))
     with_histories = with_group_stats(
         ties.join(hours.where("is_burst").drop("starrers"), ["repo_name", "hour"], "left"),
         ["actor_id"],
@@ -115,19 +96,47 @@ def _signs(events: DataFrame, metadata: DataFrame, min_starrers: int) -> DataFra
         ),
         F.expr("greatest(1 - try_divide(count_if(did_more), count(hour)), 0) AS idle_share"),
     )
-    return audiences.where(F.col("starrers") >= min_starrers).join(
-        _against_metadata(hours, metadata), "repo_name"
+    trending = audiences.where(F.col("starrers") >= min_starrers)
+    return trending.join(_against_metadata(hours, metadata), "repo_name")
+
+
+def _ties(events: DataFrame) -> DataFrame:
+    """What each account did on each repository; ``hour`` is that of its first star, if any."""
+    is_star = F.col("event_type") == STAR_EVENT
+    star_id = F.when(is_star, F.col("event_id"))
+    return (
+        usable_events(events)
+        .where("actor_id IS NOT NULL")
+        .groupBy("repo_name", "actor_id")
+        .agg(
+            F.count_if(is_star).alias("stars"),
+            F.min(F.when(is_star, hour_number("created_at"))).alias("hour"),
+            (F.min(star_id) != F.max(star_id)).alias("starred_again"),
+            F.bool_or(~is_star).alias("did_more"),
+        )
+    )
+
+
+def _starring_hours(ties: DataFrame) -> DataFrame:
+    """Each repository's new starrers per hour, and whether the hour is a burst."""
+    by_hour, starrers = Window.partitionBy("repo_name").orderBy("hour"), F.col("starrers")
+    nearby = F.sum(starrers).over(by_hour.rangeBetween(-_BURST_REACH_HOURS, _BURST_REACH_HOURS))
+    return (
+        ties.where("stars > 0")
+        .groupBy("repo_name", "hour")
+        .agg(F.count("*").alias("starrers"))
+        .withColumn("is_burst", (starrers >= _BURST_ACCOUNTS) & (starrers > nearby - starrers))
     )
 
 
 def _against_metadata(hours: DataFrame, metadata: DataFrame) -> DataFrame:
     seen_by_then = F.sum(F.when(F.col("hour") < hour_number("fetched_at"), F.col("starrers")))
+    missing = 1 - F.max("current_star_count") / seen_by_then
     return (
         hours.join(metadata, "repo_name", "left")
         .groupBy("repo_name")
         .agg(
-            F.greatest(1 - F.max("current_star_count") / seen_by_then, F.lit(0.0)).alias("removed"),
+            F.least(F.greatest(missing, F.lit(0.0)), F.lit(1.0)).alias("removed_share"),
             F.isnull(F.max("created_at")).alias("is_ghost"),
         )
-        .selectExpr("repo_name", "least(removed, 1D) AS removed_share", "is_ghost")
     )

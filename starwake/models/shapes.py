@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -46,8 +47,8 @@ def curve_shape_clusters(
     points = shapes.withColumn("features", array_to_vector("shape"))
     # The block solver fails when there are fewer distinct shapes than clusters.
     model = KMeans(k=clusters, seed=1, tol=0.01, solver="row").fit(points)
-    breadths = [center.sum() for center in model.clusterCenters()]
-    numbers = F.lit([sorted(breadths).index(breadth) for breadth in breadths])
+    breadths = np.sum(model.clusterCenters(), axis=1)
+    numbers = F.lit(breadths.argsort().argsort().tolist())
     return model.transform(points).select(
         "repo_name", "peak_day", "peak_stars", F.get(numbers, "prediction").alias("cluster")
     )

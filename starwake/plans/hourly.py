@@ -64,12 +64,15 @@ def run_hourly(
     leaders = materialize(trailing_top(counts, as_of, window_hours, size))
     store.drop(expired_hours(store, as_of, keep_days))
 
-    enriched = enrich(leaders, look_up(leaders, service))
+    lookups = look_up(leaders, service)
+    outcomes = dict(lookups.groupBy("lookup_status").count().collect())
+    log.log(logging.WARNING if "error" in outcomes else logging.INFO, "lookups: %s", outcomes)
+    enriched = enrich(leaders, lookups)
     if models is not None:
         enriched = annotate_top(enriched, models, template, summaries)
     hot_list = newest_first(enriched, size)
 
-    if leaders.isEmpty():
+    if not outcomes:
         log.warning("no stars in the window; nothing is published")
     else:
         snapshots = hot_list_snapshots(spark, output_dir, annotated=models is not None)

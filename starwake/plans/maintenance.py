@@ -65,8 +65,9 @@ def compact_old_weeks(store: HourlyStore, as_of: Instant, min_age_days: int = 7)
 
 def import_flat_cache(store: HourlyStore, cache_rows: DataFrame, as_of: Instant) -> DataFrame:
     """Add the cache's hours that the store lacks; return the store with each row's ``source``."""
-    counts = scan_cache(cache_rows).counts
-    imported = store.add(counts.where(~among_hours("hour", store.hours())), as_of, unit="day")
+    counts, files = scan_cache(cache_rows)
+    lacking = set(distinct_hours(files.where("hour IS NOT NULL"))) - set(store.hours())
+    imported = store.add(counts.where(among_hours("hour", lacking)), as_of, unit="day")
     log.info("imported %d hours", len(imported))
     source = F.when(among_hours("hour", imported), "imported").otherwise("stored")
     return store.read().withColumn("source", source)

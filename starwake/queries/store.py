@@ -15,7 +15,7 @@ from starwake.plans import maintenance
 from starwake.queries.archive import hours_sql
 from starwake.queries.common import AS_OF, empty_store, file_hour_sql, stored_counts, working_copy
 from starwake.queries.events import HOURLY_COUNTS_SQL, hourly_counts
-from starwake.sources.flat_cache import report_skipped, scan_cache, with_file_hour
+from starwake.sources.flat_cache import scan_cache, with_file_hour
 from starwake.sources.sql_view import CountsView
 from starwake.sources.tables import read_table
 
@@ -148,7 +148,7 @@ CACHE_FILE_HOURS_SQL = f"""
 def rollup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat cache as one table of hourly counts; the files that it skips are reported."""
     scan = scan_cache(read_table(spark, data_dir, "cache_rows"))
-    report_skipped(scan.skipped)
+    scan.report_skipped()
     return scan.counts
 
 

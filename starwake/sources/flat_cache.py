@@ -12,17 +12,28 @@ from starwake.clock import hour_of_file
 from starwake.defaults import CACHE_SUFFIX
 from starwake.functions.names import base_name, hour_of_file_name
 from starwake.sources.files import Folder
-from starwake.sources.scratch import cached
 from starwake.sources.tables import SCHEMAS, empty_table
 
 log = logging.getLogger(__name__)
 
 
 class CacheScan(NamedTuple):
-    """A cache's ``(hour, repo_name, count)``, and ``(file_path, rows)`` of the skipped files."""
+    """A cache's ``(hour, repo_name, count)``, and ``(file_path, rows, hour)`` of its files."""
 
     counts: DataFrame
-    skipped: DataFrame
+    files: DataFrame
+
+    @property
+    def skipped(self) -> DataFrame:
+        """``(file_path, rows)`` of the files whose names give no hour."""
+        return self.files.where("hour IS NULL").drop("hour")
+
+    def report_skipped(self, examples: int = 20) -> None:
+        """Log how many files were skipped, and the first few; :attr:`skipped` lists them all."""
+        paths = [file.file_path for file in self.skipped.orderBy("file_path").head(examples)]
+        if paths:
+            total = len(paths) if len(paths) < examples else self.skipped.count()
+            log.warning("skipped %d files that name no hour: %s", total, ", ".join(paths))
 
 
 def read_cache_folder(spark: SparkSession, location: str) -> DataFrame:
@@ -52,17 +63,7 @@ def with_file_hour(cache_rows: DataFrame) -> DataFrame:
 def scan_cache(cache_rows: DataFrame) -> CacheScan:
     """Read cache rows as hourly counts. Files for hour ``5`` and ``05`` add up."""
     usable = with_file_hour(cache_rows).where("hour IS NOT NULL")
-    files = with_file_hour(cache_rows.groupBy("file_path").agg(F.count("*").alias("rows")))
     return CacheScan(
         counts=usable.groupBy("hour", "repo_name").agg(F.sum("count").alias("count")),
-        skipped=files.where("hour IS NULL").drop("hour"),
+        files=with_file_hour(cache_rows.groupBy("file_path").agg(F.count("*").alias("rows"))),
     )
-
-
-def report_skipped(skipped: DataFrame, examples: int = 20) -> None:
-    """Log how much a scan skipped, and the first few of the files; ``skipped`` lists them all."""
-    with cached(skipped):
-        files, rows = skipped.agg(F.count("*"), F.sum("rows")).first()
-        if files:
-            paths = [file.file_path for file in skipped.orderBy("file_path").head(examples)]
-            log.warning("skipped %d rows in %d files that name no hour: %s", rows, files, paths)

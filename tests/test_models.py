@@ -14,7 +14,7 @@ from starwake.models.growth import breakout_probabilities, next_day_forecast
 from starwake.models.inflation import inflation_scores
 from starwake.models.phases import trend_phases
 from starwake.models.shapes import curve_shape_clusters, peak_shapes
-from starwake.queries import scores
+from starwake.queries import networks, scores
 from starwake.queries.common import AS_OF, DAILY_STARS_SQL, saved_metadata, stored_counts
 from starwake.queries.ghosts import LOOKUP_CANDIDATES_SQL
 from starwake.queries.metadata import IS_GHOST_SQL
@@ -180,3 +180,12 @@ def test_crews_are_flagged_and_a_busy_launch_is_not(spark):
     assert len(rows) == 45
     assert {row.repo_name for row in rows if row.flagged} == {f"bought/{n}" for n in range(4)}
     assert all(0 <= row.discounted_stars <= row.starrers and row.repeat_share == 0 for row in rows)
+
+
+def test_inflation_flags_agree_with_the_lockstep_rings(spark, folder):
+    in_ring = {name for name, *_ in rows_of(networks.lockstep_rings(spark, folder))}
+    rows = scores.inflated_star_scores(spark, folder).collect()
+    others = [row for row in rows if row.repo_name not in in_ring]
+    assert np.mean([row.flagged for row in rows if row.repo_name in in_ring]) >= 0.95
+    assert np.mean([row.flagged for row in others]) <= 0.05
+    assert max(others, key=lambda row: row.stars).score <= 0.1

@@ -11,6 +11,7 @@ from tests.support import rows_of, table
 SCHEMA = "repo_name string, stars bigint"
 DAY = date(2024, 1, 15)
 
+# Made-up names that CSV writers and readers tend to mangle.
 ODD_TEXTS = [
     'a/notes, "draft"',
     " lead/and trail ",

@@ -4,7 +4,7 @@ import pytest
 
 from starwake.clock import Period, utc
 from starwake.plans import maintenance
-from starwake.sources.flat_cache import read_cache_folder, report_skipped, scan_cache
+from starwake.sources.flat_cache import read_cache_folder, scan_cache
 from starwake.sources.sql_view import CountsView
 from starwake.sources.store import HourlyStore
 from tests.support import rows_of, stopped_before_commit, table
@@ -140,5 +140,5 @@ def test_skipped_cache_files_are_reported(spark, caplog):
     scan = scan_cache(table(spark, "cache_rows", [(path, "a/a", 1) for path in paths]))
     assert rows_of(scan.counts) == [ROWS[0]]
     assert sorted(rows_of(scan.skipped)) == [(path, 1) for path in paths[1:]]
-    report_skipped(scan.skipped)
+    scan.report_skipped()
     assert "2 files" in caplog.text and paths[2] in caplog.text

@@ -114,3 +114,8 @@ def test_randomly_damaged_lines(spark):
 def test_a_null_text_is_no_object(spark):
     parsed = with_json_fields(table(spark, "line string", [(None,)]), "line", **FIELDS)
     assert rows_of(parsed) == [(None, False, None, None, None, None)]
+
+
+def test_bytes_that_are_not_utf8_are_no_object(spark):
+    lines = table(spark, "raw binary", [(b'{"type":"\xff"}',)]).selectExpr("string(raw) AS line")
+    assert rows_of(with_json_fields(lines, "line", **FIELDS).select("is_object")) == [(False,)]
