@@ -16,6 +16,7 @@ from starwake.plans import daily, hourly, ingest, maintenance
 from starwake.session import build_session
 from starwake.sources.archive import open_archive
 from starwake.sources.clients import JsonEndpoint, chat_model, graphql_lookup
+from starwake.sources.files import Folder
 from starwake.sources.flat_cache import read_cache_folder
 from starwake.sources.services import LookupService, ModelChain
 from starwake.sources.sql_view import CountsView
@@ -48,14 +49,16 @@ def _hourly(spark: SparkSession, args: Namespace) -> None:
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
-    """Write the four daily boards and their digest."""
+    """Write the four daily boards and their digest, the latter also as a Markdown report."""
     if args.metadata:
         metadata = spark.read.schema(SCHEMAS["repo_metadata"]).parquet(args.metadata)
     else:
         metadata = _lookup_service(args)
     counts = HourlyStore(spark, args.store).read(daily.report_period(args.as_of))
     entries = daily.run_daily(counts, metadata, args.as_of, args.output)
-    print(daily.digest_markdown(daily.write_digest(entries, args.as_of, args.output), args.as_of))
+    report = daily.digest_markdown(daily.write_digest(entries, args.as_of, args.output), args.as_of)
+    Folder(spark, args.output).write_text(f"report/{args.as_of.date()}.md", f"{report}\n")
+    print(report)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:

@@ -39,9 +39,31 @@ def star_curve(
     since: Instant | None = None,
 ) -> DataFrame:
     """``(bucket, stars, cum_stars)`` of one repository, by default over the last 90 days."""
+    return star_curve_by_freq(counts, repo_name, until, [freq], since).drop("freq")
+
+
+def star_curve_by_freq(
+    counts: DataFrame,
+    repo_name: str,
+    until: Instant,
+    freqs: Sequence[str],
+    since: Instant | None = None,
+) -> DataFrame:
+    """:func:`star_curve` at several bucket sizes from one scan, told apart by ``freq``."""
     period = Period.between(since or utc(until) - CURVE_DAYS * DAY, until)
-    own = in_period(counts, period).where(F.col("repo_name") == repo_name)
-    return star_curves(own, freq).drop("repo_name").orderBy("bucket")
+    buckets = [
+        F.struct(F.lit(freq).alias("freq"), time_bucket("hour", freq).alias("bucket"))
+        for freq in dict.fromkeys(freqs)
+    ]
+    return (
+        in_period(counts, period)
+        .where(F.col("repo_name") == repo_name)
+        .select(F.inline(F.array(*buckets)), "count")
+        .groupBy("freq", "bucket")
+        .agg(F.sum("count").alias("stars"))
+        .withColumn("cum_stars", F.sum("stars").over(Window.partitionBy("freq").orderBy("bucket")))
+        .orderBy("freq", "bucket")
+    )
 
 
 def dense_daily_curves(

@@ -64,11 +64,16 @@ def unique_starrer_board(events: DataFrame, period: Period, n: int = LEADERBOARD
     stars = star_events(events).where(within("created_at", period))
     # Distinct counts shuffle by name and value, so a hot repository is spread over all tasks.
     totals = stars.groupBy("repo_name").agg(
-        F.count_distinct("actor_id").alias("starrers"),
-        F.count_distinct("event_id").alias("events"),
-        F.count("*").alias("stars"),
+        F.count_distinct("actor_id").alias("starrers"), F.count("*").alias("stars")
+    )
+    board = top_n(totals, most("starrers"), n)
+    # Events do not decide the ranking, so they are counted for the board's n names only.
+    return (
+        stars.join(F.broadcast(board), "repo_name")
+        .groupBy(board.columns)
+        .agg(F.count_distinct("event_id").alias("events"))
+        .select("rank", "repo_name", "starrers", "events", "stars")
     )
-    return top_n(totals, most("starrers"), n)
 
 
 def final_lag_profile(events: DataFrame, lags: Sequence[int] = (1, 2, 3, 6, 12, 24)) -> DataFrame:

@@ -11,6 +11,7 @@ from starwake.functions.time import utc_date
 from starwake.operators.metadata import decisive_replies, look_up, without_metadata
 from starwake.operators.ranking import most
 from starwake.operators.totals import daily_stars, lookback_totals, range_totals
+from starwake.sources.scratch import materialize
 from starwake.sources.services import LookupService
 
 
@@ -50,7 +51,7 @@ def looked_up_ghosts(
     Only ``not_found`` is ``confirmed``. Without ``include_errors`` failed lookups are left out, so
     that an outage of the service does not turn every candidate into a ghost.
     """
-    starred = candidates(counts, as_of, lookback_days, min_stars)
+    starred = materialize(candidates(counts, as_of, lookback_days, min_stars))
     undated = look_up(starred, service).where("created_at IS NULL")
     if not include_errors:
         undated = undated.where("lookup_status != 'error'")
@@ -69,13 +70,15 @@ def ghost_history(
     """The confirmed ghosts of every date through today, by the replies known when it began."""
     today = floor_day(as_of)
     # One verdict per name and day, so a name with countless replies still has a short history.
-    verdicts = (
+    verdicts = materialize(
         decisive_replies(replies.where(F.col("fetched_at") < today))
         .groupBy("repo_name", F.date_add(utc_date("fetched_at"), 1).alias("report_date"))
         .agg(F.max(F.struct("fetched_at", "reply_id", "lookup_status")).alias("verdict"))
     )
+    ever_missing = verdicts.where("verdict.lookup_status = 'not_found'")
+    daily = daily_stars(counts.where(F.col("hour") < today)).join(ever_missing, "repo_name", "semi")
     starred = (
-        lookback_totals(daily_stars(counts.where(F.col("hour") < today)), lookback_days, min_stars)
+        lookback_totals(daily, lookback_days, min_stars)
         .withColumnRenamed("window_end", "report_date")
         .where(F.col("report_date") <= today.date())
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwake.clock import from_epoch
 from starwake.functions.time import hour_number
 from starwake.operators.metadata import decisive_replies
 
@@ -76,7 +77,7 @@ def star_total_drift(replies: DataFrame, counts: DataFrame) -> DataFrame:
     timeline = readings.selectExpr(
         "*", "if(is_first OR later IS NULL, NULL, block) AS scope", "0L AS count"
     ).unionByName(
-        counts.select("repo_name", hour_number("hour").alias("block"), "count"),
+        _during(counts, replies).select("repo_name", hour_number("hour").alias("block"), "count"),
         allowMissingColumns=True,
     )
     in_order = ("block", F.asc_nulls_last("earlier"))
@@ -102,6 +103,13 @@ def star_total_drift(replies: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def _during(counts: DataFrame, replies: DataFrame) -> DataFrame:
+    """The counts within the log's time span, which is usually a small part of the store's."""
+    seconds = F.unix_seconds("fetched_at")
+    first, last = replies.agg(F.min(seconds), F.max(seconds)).first()
+    return counts.where(F.col("hour").between(from_epoch(first or 0), from_epoch(last or 0)))
+
+
 def _one_per_instant(replies: DataFrame, value: str) -> DataFrame:
     """The last logged ``value`` per name and instant, with its ``block``: the next whole hour."""
     just_before = F.timestamp_micros(F.unix_micros("fetched_at") - 1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +25,7 @@ def star_curve(
 ) -> DataFrame:
     """One repository's stars and running total by hour, day and week."""
     counts = stored_counts(spark, data_dir)
-    per_freq = (
-        curves.star_curve(counts, repo_name, until, freq, since).select(
-            F.lit(freq).alias("freq"), "*"
-        )
-        for freq in freqs
-    )
-    return reduce(DataFrame.unionByName, per_freq)
+    return curves.star_curve_by_freq(counts, repo_name, until, freqs, since)
 
 
 STAR_CURVE_SQL = f"""

@@ -30,6 +30,7 @@ def test_hourly_then_daily(spark, run, tmp_path):
     digest = run("daily", "store output metadata")
     assert "## Ghosts\n\n1. `x/ghost`: 30" in digest
     assert "## Fast growing\n\nNo entries." in digest
+    assert (tmp_path / "output" / "report" / "2024-01-15.md").read_text() == digest
 
 
 def test_upkeep_commands(run, tmp_path):
