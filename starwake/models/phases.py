@@ -56,6 +56,7 @@ def trend_phases(counts: DataFrame, as_of: Instant, rules: PhaseRules = PhaseRul
 
 def _stored_days(counts: DataFrame) -> DataFrame:
     """The days that have any row, each with its place among them."""
+    # These windows hold one row per calendar day, however large the store is.
     in_order = Window.orderBy("day")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = counts.select(utc_date("hour").alias("day")).distinct()

@@ -47,23 +47,28 @@ class CorrectedCounts:
         counts = hourly_counts(events.where(is_on_time()))
         self.table.append(counts.withColumn("late_count", F.lit(0)), Batch("on-time"))
 
-    def merge_late(self, late_counts: DataFrame, batch_name: str) -> None:
-        """Add hourly counts of late stars, unless a batch of that name was merged before."""
-        changes = late_counts.selectExpr("hour", "repo_name", "count", "count AS late_count")
-        self.table.merge(changes, _add_up, Batch(batch_name))
+    def merge_late(self, events: DataFrame) -> None:
+        """Merge the feed's late stars in one batch per week of arrival, from one scan.
 
-    def merge_late_by_week(self, events: DataFrame) -> None:
-        """Merge the late stars in one batch per week of arrival, from one scan of the events.
-
-        A week is merged once, so it should be complete in ``events`` or be the last of its feed.
+        Each batch records the last arrival that it covers. So after a stop, or once the feed has
+        grown, another call merges exactly the stars that are still missing.
         """
+        arrival = F.unix_micros("received_at")
+        late = star_events(events).where(~is_on_time())
+        if (merged_through := self.table.manifest().batches.get("late")) is not None:
+            late = late.where(F.col("received_at") > F.timestamp_micros(F.lit(merged_through)))
+
         week = F.trunc(utc_date("received_at"), "week").alias("week")
         hour = time_bucket("created_at", "hour").alias("hour")
-        late = materialize(
-            star_events(events).where(~is_on_time()).groupBy(week, hour, "repo_name").count()
+        counts = materialize(
+            late.groupBy(week, hour, "repo_name").agg(
+                F.count("*").alias("count"), F.max(arrival).alias("arrival")
+            )
         )
-        for (monday,) in sorted(late.select("week").distinct().collect()):
-            self.merge_late(late.where(F.col("week") == monday), f"late-{monday}")
+        for monday, last_arrival in sorted(counts.groupBy("week").max("arrival").collect()):
+            batch = counts.where(F.col("week") == monday)
+            changes = batch.selectExpr("hour", "repo_name", "count", "count AS late_count")
+            self.table.merge(changes, _add_up, Batch("late", last_arrival))
 
     def read(self) -> DataFrame:
         """``(hour, repo_name, count, late_count)``; ``count`` includes the late stars."""

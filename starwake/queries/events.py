@@ -79,7 +79,7 @@ def late_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = feed_events(spark, data_dir)
     table = CorrectedCounts(spark, scratch_folder(spark, "counts").uri)
     table.load_on_time(feed)
-    table.merge_late_by_week(feed)
+    table.merge_late(feed)
     return table.read()
 
 

@@ -16,6 +16,7 @@ import json
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
+from math import inf
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -47,7 +48,7 @@ class Manifest:
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied already."""
-        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
+        return batch is not None and self.batches.get(batch.source, -inf) >= batch.number
 
 
 class VersionedTable:

@@ -209,14 +209,17 @@ def test_late_stars_are_counted_once_however_often_they_are_merged(spark, tmp_pa
         star("a/a", 1, "2024-01-15T09:30", "2024-01-15T10:59:59"),
         star("a/a", 1, "2024-01-15T09:30", "2024-01-15T11:00:00"),
         star("a/a", 1, "2024-01-15T09:30", "2024-01-23"),
-        star("b/b", 1, "2024-01-15T10:30", "2024-01-23"),
+        star("b/b", 1, "2024-01-15T10:30", "2024-01-24"),
     ]
-    events = table(spark, "repo_events", feed)
-    for _ in range(2):
+
+    def run(events):
         counts = CorrectedCounts(spark, str(tmp_path))
-        counts.load_on_time(events)
-        counts.merge_late_by_week(events)
-        assert sorted(rows_of(counts.read())) == [(at(9), "a/a", 3, 2), (at(10), "b/b", 1, 1)]
+        counts.load_on_time(table(spark, "repo_events", events))
+        counts.merge_late(table(spark, "repo_events", events))
+        return sorted(rows_of(counts.read()))
+
+    assert run(feed[:3]) == [(at(9), "a/a", 3, 2)]
+    assert run(feed) == run(feed) == [(at(9), "a/a", 3, 2), (at(10), "b/b", 1, 1)]
 
 
 def test_updating_a_day_of_sketches_keeps_the_other_days(spark, tmp_path):
