@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.graph.components import connected_components
-from starwake.graph.overlap import Overlaps, find_overlaps, with_reach
+from starwake.graph.overlap import MatchRule, Overlaps, find_overlaps, with_reach
 from starwake.operators.events import star_links
 from starwake.operators.metadata import without_metadata
 from starwake.operators.skew import GroupStat, with_group_stats
@@ -33,13 +33,13 @@ def ghost_networks(
     """
     # Only the overlap matters here, so audiences of any size may be twins.
     stars = with_reach(without_metadata(star_links(events), metadata)).withColumn("size", F.lit(0))
-    rule = {"least_needed": F.lit(min_shared), "is_match": lambda shared: shared >= min_shared}
+    rule = MatchRule.sharing(min_shared)
 
-    members, matches = find_overlaps(stars, **rule, busy_above=busy_above)
+    members, matches = find_overlaps(stars, rule, busy_above)
     kinds = [Overlaps(members, matches.where(F.col("shared_busy") < min_shared))]
     busy_stars = stars.where(F.col("reach") > busy_above)
     if busy_stars.select("actor_id").distinct().count() >= min_shared:
-        kinds.append(find_overlaps(busy_stars, **rule))
+        kinds.append(find_overlaps(busy_stars, rule))
 
     linked = materialize(reduce(DataFrame.union, map(_linked_members, kinds)))
     edges = reduce(

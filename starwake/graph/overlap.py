@@ -41,19 +41,44 @@ class Overlaps(NamedTuple):
     matches: DataFrame
 
 
+class MatchRule(NamedTuple):
+    """When two audiences match.
+
+    ``is_met`` judges a number of shared accounts, may look at ``size_a`` and ``size_b``, and stays
+    true as that number grows. The other two give the least number that an audience of ``size`` can
+    match with: against any other audience, and against one that is at least as large.
+    """
+
+    is_met: Callable[[Column], Column]
+    needed: Column
+    needed_if_smaller: Column
+
+    @classmethod
+    def sharing(cls, accounts: int) -> MatchRule:
+        """They have at least that many accounts in common."""
+        return cls(lambda shared: shared >= accounts, F.lit(accounts), F.lit(accounts))
+
+    @classmethod
+    def jaccard(cls, threshold: float) -> MatchRule:
+        """Their common accounts are at least that share of all their accounts."""
+        if not 0 < threshold <= 1:
+            raise ValueError("the similarity must be above 0 and at most 1")
+        # The nudge keeps a product such as 0.1 * 30 from landing just above a whole number.
+        size = F.col("size") * (1 - 1e-12)
+        return cls(
+            lambda shared: _jaccard(shared) >= threshold,
+            needed=F.ceil(size * threshold),
+            needed_if_smaller=F.ceil(size * (2 * threshold / (1 + threshold))),
+        )
+
+
 def shared_audiences(
     events: DataFrame, min_similarity: float = 0.5, min_audience: int = 10
 ) -> DataFrame:
     """Every pair of repositories whose starring accounts have at least that Jaccard similarity."""
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
+    rule = MatchRule.jaccard(min_similarity)
     audiences = with_group_size(star_links(events), "repo_name", "size", at_least=min_audience)
-    members, matches = find_overlaps(
-        with_reach(audiences),
-        # The nudge keeps a product such as 0.1 * 30 from landing just above a whole number.
-        least_needed=F.ceil(F.col("size") * (min_similarity * (1 - 1e-12))),
-        is_match=lambda shared: _jaccard(shared) >= min_similarity,
-    )
+    members, matches = find_overlaps(with_reach(audiences), rule)
     pairs = (
         matches.join(members.drop("twins").toDF("name_a", "size_a", "a"), "a")
         # Spreading the first expansion keeps a large class's pairs from being listed by one task.
@@ -74,36 +99,26 @@ def with_reach(links: DataFrame) -> DataFrame:
     return with_group_size(links, "actor_id", "reach", at_least=2)
 
 
-def find_overlaps(
-    links: DataFrame,
-    least_needed: Column,
-    is_match: Callable[[Column], Column],
-    busy_above: int = sys.maxsize,
-) -> Overlaps:
+def find_overlaps(links: DataFrame, rule: MatchRule, busy_above: int = sys.maxsize) -> Overlaps:
     """Match the audiences in distinct ``(repo_name, actor_id, size, reach)`` rows.
 
-    ``is_match`` judges a number of shared accounts, and may look at ``size_a`` and ``size_b``. It
-    must stay true as that number grows, and be false below either side's ``least_needed``.
-
     Accounts whose reach is over ``busy_above`` count towards a match, also as ``shared_busy``, but
     never propose one. The caller then has to find the pairs that share busy accounts only.
     """
     is_busy = F.col("reach") > busy_above
-    profiles = materialize(_profiles(links, least_needed, is_busy))
+    profiles = materialize(_profiles(links, rule, is_busy))
     representatives = profiles.where("repo_name = representative")
-    entries = materialize(
-        links.join(representatives.select("repo_name", "cutoff", "set_aside"), "repo_name")
-    )
-    in_prefixes = _prefix_matches(entries.where("reach <= cutoff"))
-    candidates = materialize(in_prefixes.where(is_match(F.expr("shared + set_aside"))))
+    prefixes = representatives.select("repo_name", "long_prefix", "short_prefix")
+    entries = materialize(links.join(prefixes, "repo_name"))
+    candidates = materialize(_candidates(entries).where(rule.is_met(F.expr("shared + set_aside"))))
 
-    # ``a`` has the lower cutoff, so the only shared accounts not yet counted are set aside by it.
     pair = ["a", "b", "size_a", "size_b"]
-    set_aside = (
-        entries.where("reach > cutoff")
-        .selectExpr("repo_name AS a", "actor_id", "reach")
-        .join(candidates, "a")
-        .join(entries.selectExpr("repo_name AS b", "actor_id"), ["b", "actor_id"], "semi")
+    found_aside = (
+        entries.selectExpr("repo_name AS limiting", "actor_id", "reach")
+        .join(candidates, "limiting")
+        .where("reach > cutoff")
+        .withColumn("repo_name", F.expr("if(limiting = a, b, a)"))
+        .join(entries, ["repo_name", "actor_id"], "semi")
         .select(*pair, F.lit(1).alias("shared"), is_busy.cast("int").alias("shared_busy"))
     )
     among_twins = representatives.where("twins > 1").select(
@@ -111,11 +126,11 @@ def find_overlaps(
     )
     matches = (
         candidates.selectExpr(*pair, "shared", "0 AS shared_busy")
-        .unionByName(set_aside)
+        .unionByName(found_aside)
         .groupBy(pair)
         .agg(F.sum("shared").alias("shared"), F.sum("shared_busy").alias("shared_busy"))
         .unionByName(among_twins.toDF(*pair, "shared", "shared_busy"))
-        .where(is_match(F.col("shared")))
+        .where(rule.is_met(F.col("shared")))
     )
     return Overlaps(
         profiles.select("repo_name", "size", "representative", "twins"),
@@ -127,31 +142,39 @@ def _jaccard(shared: Column) -> Column:
     return shared / (F.col("size_a") + F.col("size_b") - shared)
 
 
-def _profiles(links: DataFrame, needed: Column, is_busy: Column) -> DataFrame:
-    """Per repository that could match at all: its prefix and its class of twins.
+def _profiles(links: DataFrame, rule: MatchRule, is_busy: Column) -> DataFrame:
+    """Per repository that could match at all: its two prefixes and its class of twins.
 
-    The prefix is its accounts with a ``reach`` of at most ``cutoff``. It is read off a histogram
+    A prefix is the accounts with a ``reach`` of at most its ``cutoff``. It is read off a histogram
     of reaches, which is tiny even for the largest audience, so no audience is ever sorted. Twins
     are recognized by a 128-bit fingerprint of their accounts.
     """
+
+    def prefix(needed: Column) -> Column:
+        is_inside = (F.col("as_busy") >= needed) & ~is_busy
+        return F.struct(
+            F.max(F.when(is_inside, F.col("reach"))).alias("cutoff"),
+            F.sum(F.when(is_inside, 0).otherwise(F.col("count"))).alias("set_aside"),
+        )
+
     histogram = links.groupBy("repo_name", "size", "reach").agg(
-        F.count("*").alias("accounts"),
+        F.count("*").alias("count"),
         F.expr("bit_xor(xxhash64(0, actor_id)) AS print_a"),
         F.expr("bit_xor(xxhash64(1, actor_id)) AS print_b"),
     )
-    as_busy = F.sum("accounts").over(Window.partitionBy("repo_name").orderBy(F.desc("reach")))
+    busiest_first = Window.partitionBy("repo_name").orderBy(F.desc("reach"))
     profiles = (
-        histogram.withColumns({"in_prefix": (as_busy >= needed) & ~is_busy, "is_busy": is_busy})
+        histogram.withColumn("as_busy", F.sum("count").over(busiest_first))
         .groupBy("repo_name", "size")
         .agg(
-            F.sum("accounts").alias("accounts"),
-            F.expr("sum(if(is_busy, accounts, 0)) AS busy_accounts"),
-            F.expr("max(if(in_prefix, reach, 0)) AS cutoff"),
-            F.expr("sum(if(in_prefix, 0, accounts)) AS set_aside"),
+            F.sum("count").alias("accounts"),
+            F.sum(F.when(is_busy, F.col("count")).otherwise(0)).alias("busy_accounts"),
+            prefix(rule.needed).alias("long_prefix"),
+            prefix(rule.needed_if_smaller).alias("short_prefix"),
             F.bit_xor("print_a").alias("print_a"),
             F.bit_xor("print_b").alias("print_b"),
         )
-        .where(F.col("accounts") >= needed)
+        .where(F.col("accounts") >= rule.needed)
     )
     return with_group_stats(
         profiles,
@@ -162,33 +185,32 @@ def _profiles(links: DataFrame, needed: Column, is_busy: Column) -> DataFrame:
     ).drop("print_a", "print_b")
 
 
-def _prefix_matches(prefixes: DataFrame) -> DataFrame:
-    """The pairs that have an account in both prefixes, with the number of such accounts."""
-    tiled = prefixes.selectExpr("*", f"least(ceil(reach / {TILE_SIZE}), {_MAX_TILES}) AS tiles")
-    own_tile, every_tile = "pmod(xxhash64(repo_name), tiles)", "explode(sequence(0, tiles - 1))"
-    left = tiled.selectExpr(
-        "actor_id",
-        f"{own_tile} AS tile_a",
-        f"{every_tile} AS tile_b",
-        "repo_name AS a",
-        "size AS size_a",
-        "cutoff AS cutoff_a",
-        "set_aside",
-    )
-    right = tiled.selectExpr(
-        "actor_id",
-        f"{every_tile} AS tile_a",
-        f"{own_tile} AS tile_b",
-        "repo_name AS b",
-        "size AS size_b",
-        "cutoff AS cutoff_b",
-    )
+def _candidates(entries: DataFrame) -> DataFrame:
+    """Pairs where the smaller side's short prefix has ``shared`` accounts of the other's long one.
+
+    That counts every common account up to the lower of the two cutoffs. Any further one is among
+    those that the ``limiting`` side, whose ``cutoff`` it is, has ``set_aside``.
+    """
+    tiles = f"least(ceil(reach / {TILE_SIZE}), {_MAX_TILES})"
+
+    def side(own: str, other: str, prefix: str) -> DataFrame:
+        return entries.where(f"reach <= {prefix}.cutoff").selectExpr(
+            "actor_id",
+            f"pmod(xxhash64(repo_name), {tiles}) AS tile_{own}",
+            f"explode(sequence(0, {tiles} - 1)) AS tile_{other}",
+            f"repo_name AS {own}",
+            f"size AS size_{own}",
+            f"struct({prefix}.*, repo_name AS limiting) AS prefix_{own}",
+        )
+
     # The width is fixed because Spark would size tasks by this join's input, not by its output.
     tile = ["actor_id", "tile_a", "tile_b"]
     return (
-        left.repartition(fixed_width(prefixes.sparkSession), *tile)
-        .join(right, tile)
-        .where("cutoff_a < cutoff_b OR (cutoff_a = cutoff_b AND a < b)")
-        .groupBy("a", "b", "size_a", "size_b", "set_aside")
+        side("a", "b", "short_prefix")
+        .repartition(fixed_width(entries.sparkSession), *tile)
+        .join(side("b", "a", "long_prefix"), tile)
+        .where("size_a < size_b OR (size_a = size_b AND a < b)")
+        .groupBy("a", "b", "size_a", "size_b", F.least("prefix_a", "prefix_b").alias("lower"))
         .agg(F.count("*").alias("shared"))
+        .selectExpr("* EXCEPT (lower)", "lower.*")
     )

@@ -6,12 +6,12 @@ many accounts in one slot, or one account in many; only a crew does both at once
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,14 +83,29 @@ def dense_core(
 def _peel_remainder(
     min_actors: int, min_repos: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def keep(visits: pa.Table, keys: list[str], counted: str, at_least: int) -> pa.Table:
-        sizes = visits.group_by(keys).aggregate([(counted, "count_distinct")])
-        enough = sizes.filter(pc.field(f"{counted}_count_distinct") >= at_least)
-        return visits.join(enough, keys, join_type="left semi")
+    """Peel with a work list, which touches each visit a fixed number of times."""
+    table = pa.Table.from_batches(batches)
+    visits = list(zip(*table.select([*_SLOT, "actor_id"]).to_pydict().values()))
+    by_slot, by_actor, names_of = defaultdict(set), defaultdict(set), defaultdict(Counter)
+    for number, (name, hour, actor) in enumerate(visits):
+        by_slot[name, hour].add(number)
+        by_actor[actor].add(number)
+        names_of[actor][name] += 1
 
-    visits, size = pa.Table.from_batches(batches), None
-    while len(visits) != size:
-        size = len(visits)
-        visits = keep(visits, _SLOT, "actor_id", min_actors)
-        visits = keep(visits, ["actor_id"], "repo_name", min_repos)
-    yield from visits.to_batches()
+    doomed = {n for group in by_slot.values() if len(group) < min_actors for n in group}
+    doomed |= {n for n, (*_, actor) in enumerate(visits) if len(names_of[actor]) < min_repos}
+    is_kept = [True] * len(visits)
+    while doomed:
+        if not is_kept[number := doomed.pop()]:
+            continue
+        is_kept[number] = False
+        name, hour, actor = visits[number]
+        by_slot[name, hour].discard(number)
+        if len(by_slot[name, hour]) < min_actors:
+            doomed |= by_slot.pop((name, hour))
+        names_of[actor][name] -= 1
+        if not names_of[actor][name]:
+            del names_of[actor][name]
+        if len(names_of[actor]) < min_repos:
+            doomed |= by_actor.pop(actor, set())
+    yield from table.filter(is_kept).to_batches()

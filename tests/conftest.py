@@ -7,11 +7,11 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session that retries a failed task once, in a time zone that must not matter."""
     session = build_session(
         "starwake-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

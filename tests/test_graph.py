@@ -12,7 +12,7 @@ from starwake.graph.campaigns import ghost_networks
 from starwake.graph.components import connected_components
 from starwake.graph.families import rename_families
 from starwake.graph.page_rank import audience_rank
-from starwake.graph.rings import lockstep_rings
+from starwake.graph.rings import dense_core, lockstep_rings
 from tests.samples import star
 from tests.support import rows_of, table
 
@@ -128,6 +128,23 @@ def test_rings_are_what_remains_after_peeling(spark, max_edges_in_task):
     )
 
 
+def test_the_dense_core_of_random_visits_equals_plain_peeling(spark):
+    rng = random.Random(3)
+    visits = {(f"r/{rng.randrange(70)}", rng.randrange(3), rng.randrange(230)) for _ in range(790)}
+    core, passes = visits, 0
+    while True:
+        crowds = Counter(visit[:2] for visit in core)
+        names = Counter(actor for _, actor in {visit[::2] for visit in core})
+        kept = {visit for visit in core if crowds[visit[:2]] >= 3 and names[visit[2]] >= 3}
+        if kept == core:
+            break
+        core, passes = kept, passes + 1
+    assert core and passes > 3
+
+    found = dense_core(table(spark, "repo_name string, hour long, actor_id long", visits), 3, 3)
+    assert sorted(rows_of(found.select("repo_name", "hour", "actor_id"))) == sorted(core)
+
+
 @pytest.mark.parametrize("iterations, links_per_shard", [(10, 1000), (2, 5)])
 def test_audience_rank_equals_the_plain_iteration(events, audiences, iterations, links_per_shard):
     starred = Counter(actor for actors in audiences.values() for actor in actors)

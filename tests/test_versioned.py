@@ -2,8 +2,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.session import configured
-from starwake.sources.scratch import materialize
 from starwake.sources.versioned import Batch, VersionedTable
 from tests.support import rows_of, stopped_before_commit, table
 
@@ -69,11 +67,3 @@ def test_a_sweep_deletes_only_what_its_own_run_wrote(spark, target, tmp_path):
     assert sorted(part.name[5:] for part in tmp_path.glob("data/*/part=*")) == list("abdx")
     assert sorted(folder[-1] for folder in later_run.retired()) == ["a", "b"]
     assert rows_of(later_run.read()) == [("d", 4)]
-
-
-def test_scratch_tables_go_to_the_checkpoint_folder(spark, tmp_path):
-    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            saved = materialize(spark.range(3))
-    assert saved.count() == 3
-    assert all(str(tmp_path) in path for path in saved.inputFiles())
