@@ -192,3 +192,18 @@ def test_files_are_ingested_once_however_late_they_land(spark, root, tmp_path):
 def test_replaying_an_empty_table_gives_an_empty_result(spark, root):
     result = replay(FinalHourlyCounts(spark, root), table(spark, "repo_events", []), "received_at")
     assert (result.columns, result.count()) == (["hour", "repo_name", "count"], 0)
+
+
+def test_a_running_job_takes_files_as_they_land(spark, root, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    job = LiveHourlyCounts(spark, root)
+    query = job.start(read_feed(spark, str(feed), SCHEMAS["repo_events"]))
+    try:
+        for count in (1, 2):
+            arrival = table(spark, "repo_events", [star("a/a", 1, at("00:10"))])
+            arrival.coalesce(1).write.mode("append").parquet(str(feed))
+            query.processAllAvailable()
+            assert rows_of(LiveHourlyCounts(spark, root).read()) == [(at("00:00"), "a/a", count)]
+    finally:
+        query.stop()
