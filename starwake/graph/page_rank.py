@@ -29,7 +29,7 @@ def audience_rank(
     what it got among its repositories. The links are laid out once for each direction, so an
     iteration shuffles only the scores.
     """
-    links = materialize(_weighted_links(star_links(events)))
+    links = materialize(_weighted_links(materialize(star_links(events))))
     repos = materialize(
         links.groupBy("repo_name")
         .agg(

@@ -33,7 +33,10 @@ DOWNLOAD_TIMEOUT_SECONDS = 120
 
 
 class Delivery(NamedTuple):
-    """The ``(hour, line)`` rows of the hours that arrived whole, and why the others did not."""
+    """The ``(hour, line)`` rows of the hours that arrived whole, and why the others did not.
+
+    A problem starts with ``absent``, ``damaged`` or, if the file could not be read, ``failed``.
+    """
 
     lines: DataFrame
     problems: dict[datetime, str]

@@ -28,7 +28,11 @@ def start_ingest(
     archive = FolderArchive(store.spark, landing_dir)
 
     def ingest_batch(files: DataFrame, _batch_id: int) -> None:
-        ingest_hours(store, archive, distinct_hours(files), as_of=None)
+        report = ingest_hours(store, archive, distinct_hours(files), as_of=None)
+        for hour, problem in report.unavailable.items():
+            # The stream offers a file only once, so a read error must stop it before it moves on.
+            if problem.startswith("failed"):
+                raise OSError(f"reading the file of {hour} {problem}")
 
     arrivals = (
         store.spark.readStream.format("binaryFile")

@@ -45,9 +45,11 @@ class LiveMetadata(StreamJob):
 
     def read(self) -> DataFrame:
         """One row per name that has had a decisive reply."""
-        rows = self.table.read()
-        shown = [name for name in rows.columns if name not in ("reply_id", "layer")]
-        return (_latest(rows) if "upserts" in self.table.keys() else rows).select(shown)
+        settled, upserts = self.table.read(["settled"]), self.table.read(["upserts"])
+        # While the upserts are small Spark broadcasts them, and the settled rows are not shuffled.
+        revised = _latest(settled.join(upserts, "repo_name", "semi").unionByName(upserts))
+        untouched = settled.join(upserts, "repo_name", "anti").drop("layer")
+        return untouched.unionByName(revised).drop("reply_id")
 
 
 def _latest(rows: DataFrame) -> DataFrame:

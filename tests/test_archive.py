@@ -9,7 +9,7 @@ from urllib.error import HTTPError
 import pytest
 
 from starwake.clock import Period, utc
-from starwake.operators.lines import count_star_lines
+from starwake.operators.lines import count_star_lines, star_lines
 from starwake.plans.archive_tables import (
     audit_lines,
     build_event_table,
@@ -98,12 +98,16 @@ def test_stray_files_are_not_hours(spark, folder):
     assert [hour.hour for hour in FolderArchive(spark, str(folder)).hours()] == [5, 6, 7, 9, 10, 11]
 
 
-def test_a_large_file_is_parsed_by_several_tasks(spark, folder, monkeypatch):
+def test_a_large_file_is_parsed_by_several_tasks(spark, folder, monkeypatch, capsys):
     monkeypatch.setattr(archive_module, "TEXT_PER_TASK", (100, 200))
     lines = FolderArchive(spark, str(folder)).fetch(HOURS[:1]).lines
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
     assert sorted(line for _, line in rows_of(lines)) == sorted(MIXED_LINES)
 
+    star_lines(lines).explain()
+    after_spreading, _, before = capsys.readouterr().out.partition("RoundRobinPartitioning")
+    assert "from_json" in after_spreading and "from_json" not in before and "Contains" in before
+
 
 def test_downloads_are_verified_like_files(spark, folder):
     delivery = RemoteArchive(spark, folder.as_uri() + "/").fetch(HOURS)

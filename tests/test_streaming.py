@@ -4,8 +4,10 @@ import os
 import random
 from datetime import date, timedelta
 from itertools import pairwise
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starwake.clock import HOUR, Period, utc
 from starwake.operators.events import hourly_counts
@@ -183,9 +185,15 @@ def test_files_are_ingested_once_however_late_they_land(spark, root, tmp_path):
     write_hour(landing, "latest", "stray/x")
     assert catch_up() == [(at("05:00", 9), "a/a", 1)]
 
+    def unreachable(*_):
+        raise TimeoutError
+
     forget_last_commit(tmp_path)
     write_hour(landing, "2024-01-01-0", "b/b")
     os.utime(landing / "2024-01-01-0.json.gz", (1e9, 1e9))
+    with mock.patch("starwake.sources.archive.check_in_place", unreachable):
+        with pytest.raises(StreamingQueryException):
+            catch_up()
     assert catch_up() == [(at("00:00"), "b/b", 1), (at("05:00", 9), "a/a", 1)]
 
 
