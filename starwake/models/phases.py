@@ -36,22 +36,30 @@ def trend_phases(counts: DataFrame, as_of: Instant, rules: PhaseRules = PhaseRul
 
     ``took_off_on`` is the first day of the name's first surge, or null if it never had one.
     """
-    daily = daily_stars(counts).repartition("repo_name")
     # One row per calendar day.
-    placed = daily.join(F.broadcast(_stored_days(counts)), "day")
-    rated = placed.withColumn("best", F.max("stars").over(Window.partitionBy("repo_name")))
-    could_surge = F.col("best") >= rules.surge_stars
-
-    # The long tail is quiet throughout and skips the windows that find surges.
+    placed = _days_that_matter(counts, rules).join(F.broadcast(_stored_days(counts)), "day")
     by_day = Window.partitionBy("repo_name").orderBy("day")
     is_change = ~F.col("phase").eqNullSafe(F.lag("phase").over(by_day))
-    lively = (
-        _label_days(_curves(rated.where(could_surge)), as_of, rules)
+    return _summarize(
+        _label_days(_curves(placed), as_of, rules)
         .withColumn("is_change", is_change)
         .withColumn("phase_number", F.count_if("is_change").over(by_day).cast("int"))
     )
-    quiet = rated.where(~could_surge).selectExpr("*", "1 AS phase_number", "'quiet' AS phase")
-    return _summarize(lively).unionByName(_summarize(quiet))
+
+
+def _days_that_matter(counts: DataFrame, rules: PhaseRules) -> DataFrame:
+    """Daily ``stars``, also as ``level``. A name that can never surge is folded into one row."""
+    could_surge = F.max("stars").over(Window.partitionBy("repo_name")) >= rules.surge_stars
+    return (
+        daily_stars(counts)
+        .withColumn("own_day", F.when(could_surge, F.col("day")))
+        .groupBy("repo_name", "own_day")
+        .agg(
+            F.min("day").alias("day"),
+            F.sum("stars").alias("stars"),
+            F.max("stars").alias("level"),
+        )
+    )
 
 
 def _stored_days(counts: DataFrame) -> DataFrame:
@@ -72,17 +80,17 @@ def _stored_days(counts: DataFrame) -> DataFrame:
 def _curves(placed: DataFrame) -> DataFrame:
     """Daily stars with the name's ``usual`` level. One row of 0 stands for a whole starless gap."""
     name = Window.partitionBy("repo_name")
-    is_median = F.row_number().over(name.orderBy(F.desc("stars"))) == F.expr("all_days div 2 + 1")
+    is_median = F.row_number().over(name.orderBy(F.desc("level"))) == F.expr("all_days div 2 + 1")
     next_place = F.coalesce(F.lead("place").over(name.orderBy("day")), F.col("all_days") + 1)
     return (
         placed.withColumn("is_median", is_median)
-        .withColumn("usual", F.max(F.expr("if(is_median, stars, 0)")).over(name))
+        .withColumn("usual", F.max(F.expr("if(is_median, level, 0)")).over(name))
         .withColumn("gap", next_place - F.col("place") - 1)
         .selectExpr(
             "repo_name",
             "usual",
             "last_day",
-            "stack(2, day, stars, 1L, next_day, 0L, gap) AS (day, stars, length)",
+            "stack(2, day, stars, level, 1L, next_day, 0L, 0L, gap) AS (day, stars, level, length)",
         )
         .where("length > 0")
     )
@@ -94,7 +102,7 @@ def _summarize(labelled: DataFrame) -> DataFrame:
     phases = labelled.groupBy("repo_name", "phase_number", "phase", "last_day").agg(
         F.min("day").alias("start_day"),
         F.sum("stars").alias("stars"),
-        F.max("stars").alias("best_day_stars"),
+        F.max("level").alias("best_day_stars"),
     )
     return phases.select(
         "repo_name",
@@ -111,10 +119,10 @@ def _summarize(labelled: DataFrame) -> DataFrame:
 def _label_days(curves: DataFrame, as_of: Instant, rules: PhaseRules) -> DataFrame:
     by_day = Window.partitionBy("repo_name").orderBy("day")
     stretch = Window.partitionBy("repo_name", "stretch", "is_up")
-    level, usual = F.col("level"), F.col("usual")
+    level, usual = F.col("judged"), F.col("usual")
 
     # The unfinished day can show a rise but not yet a fall.
-    yesterday = F.when(F.col("day") == utc(as_of).date(), F.lag("stars").over(by_day))
+    yesterday = F.when(F.col("day") == utc(as_of).date(), F.lag("level").over(by_day))
     before, after = (step("is_raised", 1, False).over(by_day) for step in (F.lag, F.lead))
     near_best = F.when(level >= F.col("best") * rules.peak_share, F.col("day"))
     is_surge = F.col("is_up") & (F.col("best") >= usual * rules.surge_factor + rules.surge_stars)
@@ -125,10 +133,10 @@ def _label_days(curves: DataFrame, as_of: Instant, rules: PhaseRules) -> DataFra
         .otherwise("peak")
     )
     return (
-        curves.withColumn("level", F.greatest("stars", yesterday))
+        curves.withColumn("judged", F.greatest("level", yesterday))
         .withColumn("is_raised", level >= usual * rules.raised_factor + rules.raised_stars)
         .withColumn("is_up", F.col("is_raised") | ((F.col("length") == 1) & before & after))
         .withColumn("stretch", F.count_if(~F.col("is_up")).over(by_day))
-        .withColumn("best", F.max("level").over(stretch))
+        .withColumn("best", F.max(level).over(stretch))
         .withColumn("phase", phase)
     )

@@ -27,7 +27,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What became of each requested hour."""
+    """What became of each requested hour. The field names double as a backfill's outcomes.
+
+    An hour was ``kept`` if it was stored already and ``filled`` if it is now. Otherwise its file
+    was ``empty`` of stars or ``unavailable`` for the given reason, or it is still ``provisional``.
+    """
 
     kept: list[datetime]
     filled: list[datetime]

@@ -149,13 +149,19 @@ def test_phases_follow_a_surge_through_dips_outages_and_the_unfinished_day(spark
 
 def test_phases_cover_every_curve_without_gaps(spark, folder):
     phases = scores.trend_change_points(spark, folder)
-    rows = sorted(rows_of(phases.select("repo_name", "start_day", "end_day", "phase", "stars")))
+    rows = sorted(rows_of(phases.select("repo_name", "start_day", "end_day", "phase")))
     for before, after in pairwise(rows):
         if before[0] == after[0]:
             assert before[2] + DAY == after[1] and before[3] != after[3]
-    totals = "SELECT count(DISTINCT repo_name), sum(count)::BIGINT FROM hourly_stars"
-    covered = (len({row[0] for row in rows}), sum(row[4] for row in rows))
-    assert [covered] == rows_of(run_sql(folder, totals))
+    covered = phases.groupBy("repo_name").agg(
+        F.min("start_day").alias("first_day"),
+        F.sum("stars").alias("total"),
+        F.max("best_day_stars").alias("best"),
+    )
+    whole_curves = f"""
+        SELECT repo_name, min(day) AS first_day, sum(stars)::BIGINT AS total, max(stars) AS best
+        FROM ({DAILY_STARS_SQL}) GROUP BY ALL"""
+    assert_same_rows(covered, run_sql(folder, whole_curves))
 
 
 def test_crews_are_flagged_and_a_busy_launch_is_not(spark):
