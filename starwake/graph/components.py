@@ -1,28 +1,25 @@
 """Connected components by randomized contraction.
 
-In each pass every node joins whichever of itself and its neighbours has the least hash, and the
-edges are rewritten between those leaders. The graph shrinks by a constant factor on average, so
-even a long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020). A pass is an aggregate and two joins between saved tables;
-no node's neighbours are ever gathered.
+In each pass every node draws a lot, goes to the neighbour with the least lot, and takes the least
+lot there or next to it as its leader. The edges are then rewritten between the leaders. A star
+collapses at once and any graph shrinks by a constant factor on average, so even a long chain takes
+a logarithmic number of passes (after Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020). A pass is an aggregate and joins between saved tables; no node's neighbours are
+ever gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import frees_scratch, keep_only, materialize
 
-# Once no more than this many edges remain, one task finishes them faster than further passes.
-MAX_EDGES_IN_TASK = 500_000
 
-
-def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+@frees_scratch
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of a two-column edge table; a member names its component.
 
     Edges may repeat and may be loops. Nodes must not be null.
@@ -30,33 +27,38 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
     remaining = materialize(edges.toDF("a", "b"))
     passes = []
     for seed in count():
-        leaders = materialize(_choose_leaders(remaining, seed))
-        passes.append(leaders)
-        remaining = materialize(_between_leaders(remaining, leaders))
-        if (size := remaining.count()) <= max_edges_in_task:
+        passes.append(materialize(_choose_leaders(remaining, seed)))
+        remaining = materialize(_between_leaders(remaining, passes[-1]))
+        keep_only(remaining, *passes)
+        if remaining.isEmpty():
             break
-    if size:
-        passes.append(remaining.repartition(1).mapInArrow(_union_find, remaining.schema))
 
     components = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        later = materialize(components.toDF("leader", "component"))
-        components = leaders.join(later, "leader", "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
+        components = materialize(
+            leaders.join(components.toDF("leader", "component"), "leader", "left").selectExpr(
+                "node", "coalesce(component, leader) AS component"
+            )
         )
     return components
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def drawn(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("leader"))
+    def drawn(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS lot, {node} AS node)"
 
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")))
-        .toDF("node", "best")
+    choices = materialize(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         .groupBy("node")
-        .agg(F.min("best")["leader"].alias("leader"))
+        .agg(F.expr(f"min({drawn('other')}) FILTER (WHERE other != node) AS best"))
+        .selectExpr(
+            "node",
+            "coalesce(best.node, node) AS neighbour",
+            f"least(best, {drawn('node')}).node AS leader",
+        )
     )
+    offers = choices.selectExpr("node AS neighbour", "leader")
+    return choices.drop("leader").join(offers, "neighbour").select("node", "leader")
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -67,18 +69,3 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn edges into pairs of a node and its component's root."""
-    edges, parent = pa.Table.from_batches(batches), {}
-
-    def root(node):
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = parent[node]
-        return node
-
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        parent[root(a)] = root(b)
-    yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=edges.schema)

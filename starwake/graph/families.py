@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starwake.graph.components import connected_components
 from starwake.operators.skew import GroupStat, with_group_stats
 from starwake.operators.totals import repo_totals
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import frees_scratch, materialize
 
 
+@frees_scratch
 def rename_families(events: DataFrame, counts: DataFrame) -> DataFrame:
     """Each name in the feed with its ``family``, named by its least name, and the family's totals.
 

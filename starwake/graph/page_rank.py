@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from starwake.operators.events import star_links
 from starwake.operators.skew import GroupStat, with_group_stats
 from starwake.session import shuffle_width
-from starwake.sources.scratch import cached, materialize
+from starwake.sources.scratch import cached, frees_scratch, materialize
 
 # A repository or account with more links than this is spread over several tasks.
 LINKS_PER_SHARD = 50_000
 _ITERATIONS_PER_SAVE = 5
 
 
+@frees_scratch
 def audience_rank(
     events: DataFrame,
     iterations: int = 10,

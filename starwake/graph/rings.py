@@ -6,29 +6,21 @@ many accounts in one slot, or one account in many; only a crew does both at once
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import partial
-from itertools import count
+from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.time import from_hour_number, hour_number
-from starwake.graph.components import MAX_EDGES_IN_TASK, connected_components
+from starwake.graph.components import connected_components
 from starwake.operators.events import star_events
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import frees_scratch, keep_only, materialize
 
 _SLOT = ["repo_name", "hour"]
 
 
-def lockstep_rings(
-    events: DataFrame,
-    min_actors: int = 8,
-    min_repos: int = 4,
-    max_edges_in_task: int = MAX_EDGES_IN_TASK,
-) -> DataFrame:
+@frees_scratch
+def lockstep_rings(events: DataFrame, min_actors: int = 8, min_repos: int = 4) -> DataFrame:
     """Each slot of the dense core with its ring: the slots connected to it by shared actors."""
     visits = (
         star_events(events)
@@ -36,13 +28,13 @@ def lockstep_rings(
         .select("repo_name", hour_number("created_at").alias("hour"), "actor_id")
         .distinct()
     )
-    core = dense_core(visits, min_actors, min_repos, max_edges_in_task)
+    core = dense_core(visits, min_actors, min_repos)
     slots = materialize(
         core.groupBy(_SLOT).agg(F.count("*").alias("actors"), F.min("actor_id").alias("node"))
     )
     # Tying a slot's actors to its least actor connects the same accounts as all pairs would.
     ties = core.join(slots, _SLOT).select("actor_id", "node")
-    actors = materialize(connected_components(ties, max_edges_in_task))
+    actors = materialize(connected_components(ties))
     placed = slots.join(actors, "node")
     rings = materialize(
         actors.groupBy("component")
@@ -56,56 +48,26 @@ def lockstep_rings(
     )
 
 
-def dense_core(
-    visits: DataFrame, min_actors: int, min_repos: int, max_edges_in_task: int = MAX_EDGES_IN_TASK
-) -> DataFrame:
+@frees_scratch
+def dense_core(visits: DataFrame, min_actors: int, min_repos: int) -> DataFrame:
     """The largest set of visits whose slots have enough actors and whose actors enough names.
 
     Thin slots and casual actors are peeled off in turn until nothing changes. The survivors' keys
     are saved before each join, so Spark broadcasts them if few and splits hot keys otherwise.
     """
+
+    def in_crowded_slots(rest: DataFrame) -> DataFrame:
+        crowded = rest.groupBy(_SLOT).count().where(F.col("count") >= min_actors)
+        return rest.join(materialize(crowded), _SLOT, "semi")
+
+    def of_regulars(rest: DataFrame) -> DataFrame:
+        actors = rest.groupBy("actor_id").agg(F.count_distinct("repo_name").alias("repos"))
+        return rest.join(materialize(actors.where(F.col("repos") >= min_repos)), "actor_id", "semi")
+
     size = None
-    for passes in count(1):
-        crowded = visits.groupBy(_SLOT).count().where(F.col("count") >= min_actors)
-        visits = materialize(visits.join(materialize(crowded), _SLOT, "semi"))
-        regulars = visits.groupBy("actor_id").agg(F.count_distinct("repo_name").alias("repos"))
-        regulars = materialize(regulars.where(F.col("repos") >= min_repos))
-        visits = visits.join(regulars, "actor_id", "semi")
+    for peel in cycle([in_crowded_slots, of_regulars]):
+        visits = materialize(peel(visits))
+        keep_only(visits)
         earlier_size, size = size, visits.count()
         if size in (0, earlier_size):
             return visits
-        if passes > 1 and size <= max_edges_in_task:
-            # A chain that unravels link by link would otherwise cost a pass per link.
-            finish = partial(_peel_remainder, min_actors, min_repos)
-            return materialize(visits.repartition(1).mapInArrow(finish, visits.schema))
-
-
-def _peel_remainder(
-    min_actors: int, min_repos: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Peel with a work list, which touches each visit a fixed number of times."""
-    table = pa.Table.from_batches(batches)
-    visits = list(zip(*table.select([*_SLOT, "actor_id"]).to_pydict().values()))
-    by_slot, by_actor, names_of = defaultdict(set), defaultdict(set), defaultdict(Counter)
-    for number, (name, hour, actor) in enumerate(visits):
-        by_slot[name, hour].add(number)
-        by_actor[actor].add(number)
-        names_of[actor][name] += 1
-
-    doomed = {n for group in by_slot.values() if len(group) < min_actors for n in group}
-    doomed |= {n for n, (*_, actor) in enumerate(visits) if len(names_of[actor]) < min_repos}
-    is_kept = [True] * len(visits)
-    while doomed:
-        if not is_kept[number := doomed.pop()]:
-            continue
-        is_kept[number] = False
-        name, hour, actor = visits[number]
-        by_slot[name, hour].discard(number)
-        if len(by_slot[name, hour]) < min_actors:
-            doomed |= by_slot.pop((name, hour))
-        names_of[actor][name] -= 1
-        if not names_of[actor][name]:
-            del names_of[actor][name]
-        if len(names_of[actor]) < min_repos:
-            doomed |= by_actor.pop(actor, set())
-    yield from table.filter(is_kept).to_batches()

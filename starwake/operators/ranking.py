@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.session import shuffle_width
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import broadcast_if_few, materialize
 
 Order = Sequence[Column | str]
 
@@ -43,7 +43,7 @@ def top_n_per_group(rows: DataFrame, groups: Sequence[str], order: Order, n: int
 
 
 def rank_all(rows: DataFrame, group: str, order: Order) -> DataFrame:
-    """Every row with its ``rank`` in its group, for a fixed few groups of any size.
+    """Every row with its ``rank`` in its group, for groups of any size.
 
     The rows are range-sorted across the cluster and saved with their places. A row's rank is its
     place in its partition plus the number of its group's rows in the partitions before.
@@ -58,8 +58,7 @@ def rank_all(rows: DataFrame, group: str, order: Order) -> DataFrame:
     )
     rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("_partition")) - sizes.size
     offsets = sizes.select(group, "_partition", (rows_before - sizes.first_place).alias("_offset"))
-    # One offset per partition and group, whatever the number of rows.
-    return placed.join(F.broadcast(offsets), [group, "_partition"]).select(
+    return placed.join(broadcast_if_few(materialize(offsets)), [group, "_partition"]).select(
         group,
         F.expr("int(_offset + _place + 1) AS rank"),
         *(name for name in rows.columns if name != group),

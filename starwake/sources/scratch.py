@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwake.session import is_local
 from starwake.sources.files import Folder
 
+# Join sides of a few short columns are broadcast up to this many rows.
+MAX_BROADCAST_ROWS = 500_000
+
+# The tables saved so far by the innermost running function that `frees_scratch`.
+_saved_tables: ContextVar[list[Folder]] = ContextVar("saved_tables")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -39,9 +48,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts the table only when it is small and can split skewed joins against it otherwise.
     """
     spark = rows.sparkSession
-    location = scratch_folder(spark, "table").uri
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = scratch_folder(spark, "table")
+    _saved_tables.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def broadcast_if_few(saved: DataFrame) -> DataFrame:
+    """A saved table of short rows as a join side: broadcast if counted small, else shuffled."""
+    return F.broadcast(saved) if saved.count() <= MAX_BROADCAST_ROWS else saved
+
+
+def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Make a function delete the tables that it saved, except those that its result reads.
+
+    The result may be a DataFrame, a tuple of them, or None.
+    """
+
+    @wraps(job)
+    def tidy_job(*args: P.args, **kwargs: P.kwargs) -> R:
+        tables: list[Folder] = []
+        outer = _saved_tables.set(tables)
+        try:
+            result = job(*args, **kwargs)
+            keep_only(*([result] if isinstance(result, DataFrame) else result or ()))
+            return result
+        finally:
+            _saved_tables.reset(outer)
+            _saved_tables.get([]).extend(tables)
+
+    return tidy_job
+
+
+def keep_only(*needed: DataFrame) -> None:
+    """Within a function that `frees_scratch`, delete its tables that none of these rows read."""
+    tables = _saved_tables.get()
+    read = {file.split("/")[-2] for rows in needed for file in rows.inputFiles()} if tables else ()
+    for folder in [table for table in tables if table.uri.rpartition("/")[2] not in read]:
+        folder.fs.cancelDeleteOnExit(folder.path())
+        folder.fs.delete(folder.path(), True)
+        tables.remove(folder)
 
 
 @contextmanager

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from unittest import mock
 
@@ -49,11 +50,18 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     ]
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def run_sql(folder: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run DuckDB SQL over a folder of the input tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 

@@ -56,12 +56,11 @@ def events(spark, audiences):
     return table(spark, "repo_events", stars + stars[::7] + ODD_EVENTS)
 
 
-@pytest.mark.parametrize("max_edges_in_task", [0, 1000])
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark, max_edges_in_task):
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(1).sample(range(100), 100)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(501, 540)), (900, 900), (501, 500)]
     graph = table(spark, "a long, b long", edges)
-    labelled = rows_of(connected_components(graph, max_edges_in_task))
+    labelled = rows_of(connected_components(graph))
     assert len(labelled) == len(groups_of(edges))
     assert groups_of(labelled) == groups_of(edges)
     assert len({component for _, component in labelled}) == 3
@@ -106,8 +105,7 @@ def test_ghost_networks_count_every_link(spark, events, audiences, busy_above):
     assert sorted(rows_of(networks)) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_edges_in_task", [0, 1000])
-def test_rings_are_what_remains_after_peeling(spark, max_edges_in_task):
+def test_rings_are_what_remains_after_peeling(spark):
     visits = {
         (f"crew{crew}/{number % 3}", START + number * HOUR, 10 * crew + member)
         for crew in (1, 2)
@@ -120,7 +118,7 @@ def test_rings_are_what_remains_after_peeling(spark, max_edges_in_task):
     visits |= {("one/name", START + hours * HOUR, fan) for hours in (0, 1) for fan in (200, 201)}
     feed = [star(name, actor, hour + HOUR / 2) for name, hour, actor in visits] * 2 + ODD_EVENTS
 
-    rings = lockstep_rings(table(spark, "repo_events", feed), 2, 2, max_edges_in_task)
+    rings = lockstep_rings(table(spark, "repo_events", feed), 2, 2)
     assert sorted(rows_of(rings)) == sorted(
         (f"crew{crew}/{number % 3}", START + number * HOUR, 3, 10 * crew, 3, 4)
         for crew in (1, 2)

@@ -3,7 +3,10 @@ from unittest import mock
 import pytest
 
 from starwake.session import configured
-from starwake.sources.scratch import materialize, scratch_folder
+from starwake.sources import scratch
+from starwake.sources.files import Folder
+from starwake.sources.scratch import broadcast_if_few, frees_scratch, materialize, scratch_folder
+from tests.support import plan_of
 
 
 def test_scratch_tables_go_to_the_checkpoint_folder(spark, tmp_path):
@@ -20,3 +23,30 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "anything")
+
+
+def test_a_job_frees_its_own_tables_that_its_result_does_not_read(spark):
+    tables = {"given": materialize(spark.range(3))}
+
+    @frees_scratch
+    def inner():
+        tables["inner step"] = materialize(tables["given"])
+        tables["inner result"] = materialize(tables["inner step"])
+        return tables["inner result"]
+
+    @frees_scratch
+    def outer():
+        tables["result"] = materialize(inner())
+        return tables["result"].where("id > 0")
+
+    assert outer().count() == 2
+    left = [name for name, rows in tables.items() if Folder(spark, rows.inputFiles()[0]).exists()]
+    assert left == ["given", "result"]
+
+
+def test_only_a_table_counted_as_small_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 3)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for size, is_broadcast in [(3, True), (4, False)]:
+            joined = spark.range(9).join(broadcast_if_few(spark.range(size)), "id")
+            assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
