@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding by a file of merge ranks, with the ids that tiktoken gives.
 
-Merging is a Spark expression: `merge_word` folds the ranked merges over a word's bytes with
+Merging is a Spark expression: `merge_words` folds the ranked merges over each word's bytes with
 higher-order functions and a literal rank map. It runs once for each of the corpus's most frequent
 distinct words, whose ids are then broadcast, and in place for the rare rest. Only word counts are
 ever shuffled, never texts or tokens.
@@ -37,11 +37,12 @@ FREQUENT_WORDS = 500_000
 # A fold costs the square of a word's length, so longer words are merged with a heap instead.
 LONGEST_FOLD = 128
 
-# A fold keeps one number per piece: the rank of its merge with the next piece, then where it
-# starts, then its id. The least number is thus the leftmost of the best merges.
-_FIELD_BITS = 20
-_NO_MERGE = (1 << _FIELD_BITS) - 1
-_SLOT_STRIDE = 40_503
+# A fold keeps one number per piece, its *cell*: the rank of its merge with the next piece, followed
+# by its own id. The least cell is thus the best merge.
+_ID_BITS = 20
+_NO_PIECE = (1 << _ID_BITS) - 1
+_NO_MERGE = _NO_PIECE << _ID_BITS
+_SLOT_MASK = (1 << 14) - 1
 _WORDS_PER_LOOKUP = 1_000_000
 
 
@@ -61,8 +62,8 @@ class Vocabulary:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         by_rank = {int(rank): b64decode(piece) for piece, rank in filter(None, lines)}
-        if max(by_rank) >= _NO_MERGE:
-            raise ValueError(f"ranks must be below {_NO_MERGE}")
+        if max(by_rank) >= _NO_PIECE:
+            raise ValueError(f"ranks must be below {_NO_PIECE}")
         return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pattern)
 
     @cached_property
@@ -71,21 +72,20 @@ class Vocabulary:
         return {piece: rank for rank, piece in enumerate(self.pieces) if piece}
 
     @cached_property
-    def _merges(self) -> Column:
-        # Spark searches a map from end to end, so the map is cut into slots of a few entries.
-        slots = [{} for _ in self.pieces]
+    def rank_map(self) -> Column:
+        """A literal map from each pair of ids that merges to the left one's cell.
+
+        Spark searches a map from end to end, so this one is cut into slots of a few entries. It has
+        one pair per piece: whatever surrounds a piece, its own bytes merge in the same order.
+        """
+        slots = [{} for _ in range(_SLOT_MASK + 1)]
         for piece, rank in self.ranks.items():
-            for cut in range(1, len(piece)):
-                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
-                if left is not None and right is not None:
-                    slots[(left * _SLOT_STRIDE + right) % len(slots)][left] = rank
+            match _merge_by_heap(piece, self.ranks, fewest=2):
+                case left, right:
+                    slot = slots[(left ^ right) & _SLOT_MASK]
+                    slot[(left << _ID_BITS) | right] = (rank << _ID_BITS) | left
         return _literal(slots, "array<map<string, long>>").cast("array<map<long, long>>")
 
-    def merge_rank(self, left: Column, right: Column) -> Column:
-        """The rank of the piece that two pieces make together, or null."""
-        slot = (left * _SLOT_STRIDE + right) % len(self.pieces)
-        return F.get(self._merges, slot.cast("int"))[left]
-
 
 @frees_scratch
 def encode(
@@ -95,15 +95,16 @@ def encode(
     split = F.regexp_extract_all("text", F.lit(_java_pattern(vocabulary.pattern)), 0)
     worded = texts_of(docs).select("doc_id", split.alias("words"))
     frequent = _most_frequent(worded, frequent_words).repartition(fixed_width(docs.sparkSession))
-    known = frequent.select("word", merge_word(F.col("word"), vocabulary).alias("ids")).toArrow()
+    ids = merge_words(F.array("word"), vocabulary)[0]
+    known = frequent.select("word", ids.alias("ids")).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((known.combine_chunks(), vocabulary.ranks))
 
-    def with_rare_word(run: Column, word: Column) -> Column:
-        return F.when(word.isNull(), run).otherwise(F.concat(run, merge_word(word, vocabulary)))
-
-    return worded.mapInArrow(
+    looked_up = worded.mapInArrow(
         partial(_look_up, shared), "doc_id long, runs array<array<int>>, rare array<string>"
-    ).select("doc_id", F.flatten(F.zip_with("runs", "rare", with_rare_word)).alias("token_ids"))
+    )
+    rare_ids = F.array_append(merge_words(F.col("rare"), vocabulary), F.array().cast("array<int>"))
+    in_order = F.flatten(F.zip_with("runs", rare_ids, lambda run, rare: F.array(run, rare)))
+    return looked_up.select("doc_id", F.flatten(in_order).alias("token_ids"))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -119,47 +120,46 @@ def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda at: F.get(table, at)), "").cast("binary")
 
 
-def merge_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of one non-empty word: merge its best-ranked neighbours until none has a rank."""
+def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
+    """The ids of each non-empty word: its best-ranked neighbours merge until none has a rank."""
     byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<long>")
+    # Bound once, since every mention of the map would be spelled out in the text of the plan.
+    return _let(
+        vocabulary.rank_map,
+        lambda rank_map: F.transform(words, lambda word: _fold_merges(word, byte_ids, rank_map)),
+    )
 
-    def byte_id(position: Column) -> Column:
-        return F.get(byte_ids, F.ascii(F.decode(F.substring(raw, position, 1), "ISO-8859-1")))
 
-    def id_of(cell: Column) -> Column:
-        return cell.bitwiseAND(_NO_MERGE)
+def _fold_merges(word: Column, byte_ids: Column, rank_map: Column) -> Column:
+    def cell(left: Column, right: Column) -> Column:
+        slot = F.get(rank_map, left.bitwiseXOR(right).bitwiseAND(_SLOT_MASK).cast("int"))
+        pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+        return F.coalesce(slot[pair], left.bitwiseOR(_NO_MERGE))
 
-    def ranked(cell: Column, next_id: Column) -> Column:
-        rank = F.coalesce(vocabulary.merge_rank(id_of(cell), next_id), F.lit(_NO_MERGE))
-        return F.shiftleft(rank, 2 * _FIELD_BITS) + cell.bitwiseAND((1 << 2 * _FIELD_BITS) - 1)
+    def id_of(cell: Column) -> Column:
+        return cell.bitwiseAND(_NO_PIECE)
 
     def merge_at(cells: Column, at: Column) -> Column:
-        best = F.get(cells, at)
-        merged = F.shiftright(best, 2 * _FIELD_BITS)
-        joined = ranked(best - id_of(best) + merged, id_of(F.get(cells, at + 2)))
-        after = F.slice(cells, at + 3, F.size(cells))
-        return F.when(at == 0, F.concat(F.array(joined), after)).otherwise(
-            F.concat(
-                F.slice(cells, 1, at - 1),
-                F.array(ranked(F.get(cells, at - 1), merged), joined),
-                after,
-            )
-        )
+        merged = F.shiftright(cells[at], _ID_BITS)
+        renewed = F.array(cell(id_of(cells[at - 1]), merged), cell(merged, id_of(cells[at + 2])))
+        before, after = F.slice(cells, 1, at - 1), F.slice(cells, at + 3, F.size(cells))
+        return F.flatten(F.array(before, renewed, after))
 
     def step(cells: Column, _: Column) -> Column:
         best = F.array_min(cells)
         at = F.array_position(cells, best).cast("int") - 1
-        is_done = best >= _NO_MERGE << 2 * _FIELD_BITS
-        return F.when(is_done, cells).otherwise(_let(at, lambda at: merge_at(cells, at)))
+        return F.when(best >= _NO_MERGE, cells).otherwise(_let(at, lambda at: merge_at(cells, at)))
 
     def fold(ids: Column) -> Column:
-        cells = F.transform(
-            ids, lambda id_, i: ranked(id_ + i.cast("long") * (1 << _FIELD_BITS), F.get(ids, i + 1))
-        )
-        return F.transform(F.aggregate(ids, cells, step), lambda cell: id_of(cell).cast("int"))
+        cells = F.transform(ids, lambda id_, at: cell(id_, F.get(ids, at + 1)))
+        cells = F.aggregate(F.slice(ids, 4, F.size(ids)), cells, step)
+        return F.array_remove(F.transform(cells, lambda cell: id_of(cell).cast("int")), _NO_PIECE)
 
-    raw = word.cast("binary")
-    return _let(F.transform(F.sequence(F.lit(1), F.length(raw)), byte_id), fold)
+    # A piece that never merges stands at each end, so every merge has two neighbours.
+    edge = F.array(F.lit(_NO_PIECE).cast("long"))
+    single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    ids = F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)])
+    return _let(F.concat(edge, ids, edge), fold)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -226,7 +226,7 @@ def _look_up(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             )
 
 
-def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+def _merge_by_heap(word: bytes, ranks: dict[bytes, int], fewest: int = 1) -> list[int]:
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     offers = []
@@ -239,7 +239,7 @@ def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
     for middle in range(len(word)):
         offer(middle)
-    while offers:
+    while offers and len(end_of) > fewest:
         _, start, middle, end = heapq.heappop(offers)
         if end_of.get(start) == middle and end_of.get(middle) == end:
             del end_of[middle], start_of[middle]
