@@ -83,3 +83,23 @@ class MultiIndex:
             distances = differs.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(self.length))
             close[start : start + step] = distances <= self.radius
         return close
+
+    def close_pairs_of(
+        self, key: int, left: np.ndarray, right: np.ndarray, wanted: np.ndarray
+    ) -> np.ndarray:
+        """Which of a bucket's wanted pairs are close and share no earlier key.
+
+        Close signatures meet in dozens of buckets, and this leaves each pair to just one of them.
+        """
+        close = self.are_close(left, right) & wanted
+        if not close.any():
+            return close
+        rows, columns = np.nonzero(close)
+        for of_left, of_right in zip(self.keys(left).T, self.keys(right).T):
+            if of_left[0] == key or not len(rows):
+                break
+            differs = of_left[rows] != of_right[columns]
+            rows, columns = rows[differs], columns[differs]
+        close[:] = False
+        close[rows, columns] = True
+        return close

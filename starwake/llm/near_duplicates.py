@@ -196,7 +196,7 @@ def _open_tiles(
         .select("*", F.inline(seats))
         .groupBy("key", "row", "column")
         .agg(F.collect_list(member).alias("members"))
-        .select("members")
+        .select("key", "members")
     )
 
 
@@ -254,23 +254,22 @@ def _close_spokes(index: MultiIndex, batches: Iterable[pa.RecordBatch]) -> Itera
 def _book_close_pairs(
     index: MultiIndex, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Book each document once with every block that has a close partner not yet connected to it."""
+    """Book each document with every block that has a close partner not yet connected to it."""
     for tiles in batches:
         members = tiles["members"].flatten()
         signatures = _signatures(index, members.field("signature"))
         doc_ids, roots, blocks, is_stray = (
             np.asarray(members.field(name)) for name in ("doc_id", "root", "block", "is_stray")
         )
+        bounds = pairwise(offsets_of(tiles["members"].value_lengths().to_numpy()))
         booked = set()
-        for start, end in pairwise(offsets_of(tiles["members"].value_lengths().to_numpy())):
+        for key, (start, end) in zip(tiles["key"].to_numpy(), bounds):
             strays = start + np.flatnonzero(is_stray[start:end])
             others = start + np.flatnonzero(~is_stray[start:end])
-            close = index.are_close(signatures[strays], signatures[others])
-            close &= roots[strays, None] != roots[others]
-            if not close.any():
-                continue
+            apart = roots[strays, None] != roots[others]
+            close = index.close_pairs_of(key, signatures[strays], signatures[others], apart)
             for own, partners, pairs in (strays, others, close), (others, strays, close.T):
-                for block in np.unique(blocks[partners[pairs.any(axis=0)]]).tolist():
+                for block in set(blocks[partners[pairs.any(axis=0)]].tolist()):
                     guests = own[pairs[:, blocks[partners] == block].any(axis=1)]
                     ids = zip(doc_ids[guests].tolist(), blocks[guests].tolist())
                     booked.update((doc_id, own_block, block) for doc_id, own_block in ids)

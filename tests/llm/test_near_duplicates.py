@@ -75,6 +75,14 @@ def test_signatures_within_the_radius_always_share_a_key(index):
             assert shares_a_key == index.are_close(signature, other)[0, 0] == (errors <= index.radius)
 
 
+def test_a_close_pair_is_left_to_exactly_one_of_its_buckets():
+    index, words = MultiIndex(), prose(0, 100)
+    pair = index.sign(shingle_sets(pa.array([" ".join(words), " ".join(words[:85])]), 5))
+    shared, wanted = np.intersect1d(*index.keys(pair)), np.array([[True]])
+    assert len(shared) > 10
+    assert sum(index.close_pairs_of(key, pair[:1], pair[1:], wanted).sum() for key in shared) == 1
+
+
 def test_signature_distances_are_binomial():
     index, pairs = MultiIndex(), [prose(seed, 104) for seed in range(2_000)]
     whole, cut = (
