@@ -37,6 +37,7 @@ from starwake.llm.arrays import (
     run_offsets,
     text_slices,
 )
+from starwake.llm.bloom import possible_hits
 from starwake.llm.minhash import MultiIndex
 from starwake.llm.tables import identified_texts
 from starwake.llm.words import Hashes, shingle_sets
@@ -112,7 +113,7 @@ def _spanning_links(signed: DataFrame, texts: DataFrame, settings: Settings) ->
     )
     filed = filed.select(F.explode("keys").alias("key"), "doc_id")
     buckets = materialize(_groups_of(filed, "key").toDF("key", "pivot"))
-    entries = materialize(filed.join(broadcast_if_few(buckets), "key"))
+    entries = materialize(possible_hits(filed, buckets, ["key"]).join(buckets, "key"))
 
     spokes = materialize(
         entries.where("doc_id != pivot")

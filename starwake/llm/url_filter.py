@@ -8,21 +8,14 @@ reach the join with the list. All of it is DataFrame functions.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwake.llm.bloom import MAX_BLOCKS, possible_hits
 from starwake.sources.scratch import broadcast_if_few, frees_scratch, materialize
 
-# A block is four 64-bit words, and a rule sets one bit in each. At this load about one unlisted URL
-# in 250 passes. Beyond the most blocks (32 MB) more pass, and the join still removes them.
-RULES_PER_BLOCK = 16
-MAX_BLOCKS = 1_000_000
-_WORDS = [f"word_{number}" for number in range(4)]
-
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LISTED = ["rule_host", "rule_path"]
 
@@ -47,10 +40,8 @@ def judge_urls(
         .agg(F.max("verdict").alias("verdict"))
     )
     # Both lists are bounded by the length of the longest rule.
-    size, label_counts, path_lengths = listed.agg(
-        F.count("*"),
-        F.collect_set(F.size(F.split("rule_host", r"\."))),
-        F.collect_set(F.length("rule_path")),
+    label_counts, path_lengths = listed.agg(
+        F.collect_set(F.size(F.split("rule_host", r"\."))), F.collect_set(F.length("rule_path"))
     ).first()
 
     url = F.coalesce("url", F.lit(""))
@@ -69,7 +60,7 @@ def judge_urls(
     rule = F.concat(*_LISTED)
     ruling = F.struct(F.length(rule), "verdict", F.length("rule_host"), rule.alias("rule"))
     rulings = (
-        _possible_hits(forms, listed, min(size // RULES_PER_BLOCK + 1, max_blocks))
+        possible_hits(forms, listed, _LISTED, max_blocks)
         .join(broadcast_if_few(listed), _LISTED)
         .groupBy(F.struct(urls.columns).alias("page"))
         .agg(F.max(ruling).alias("ruling"))
@@ -83,21 +74,5 @@ def judge_urls(
     )
 
 
-def _possible_hits(forms: DataFrame, listed: DataFrame, blocks: int) -> DataFrame:
-    """The rows whose canonical URL passes the Bloom filter of the listed ones."""
-    hashed = F.xxhash64(*_LISTED)
-    block = F.pmod(F.shiftright(hashed, 6 * len(_WORDS)), F.lit(blocks))
-    bits = {
-        word: F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
-        for number, word in enumerate(_WORDS)
-    }
-    one = F.lit(1).cast("long")
-    bloom = listed.groupBy(block.alias("block")).agg(
-        *(F.bit_or(F.call_function("shiftleft", one, bit)).alias(w) for w, bit in bits.items())
-    )
-    all_set = reduce(and_, (F.bit_get(word, bit) == 1 for word, bit in bits.items()))
-    return forms.withColumn("block", block).join(F.broadcast(bloom), "block").where(all_set)
-
-
 def _lower_case(host: Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
