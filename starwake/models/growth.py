@@ -17,20 +17,21 @@ from starwake.models.regression import fit_probability, fit_value, with_products
 from starwake.operators.totals import daily_totals
 from starwake.sources.scratch import materialize
 
-_FEATURES = with_products(
-    [
-        "log1p(stars)",
-        "log1p(stars_1_ago)",
-        "log1p(stars_2_ago)",
-        "log1p(stars_3_ago)",
-        "log1p(rest_of_week)",
-        "log1p(rest_of_month)",
-        "log1p(recent_peak)",
-        "active_days / 7",
-        "ln(active_hours)",
-        "peak_count / stars",
-    ]
+_MEASURES = (
+    "log1p(stars)",
+    "log1p(stars_1_ago)",
+    "log1p(stars_2_ago)",
+    "log1p(stars_3_ago)",
+    "log1p(rest_of_week)",
+    "log1p(rest_of_month)",
+    "log1p(recent_peak)",
+    "active_days / 7",
+    "ln(active_hours)",
+    "peak_count / stars",
 )
+_FEATURES = with_products(_MEASURES)
+# These level off, so a growth rate fitted on them stays sane far outside the training range.
+_SATURATING_FEATURES = with_products([f"5 * tanh(({measure}) / 5)" for measure in _MEASURES])
 
 
 def breakout_probabilities(
@@ -72,9 +73,9 @@ def next_day_forecast(
         parse_day(last_day),
         horizon_days=1,
     )
-    logarithm = fit_value(training, _FEATURES, F.log1p("next_stars"), untrained=F.log1p("stars"))
-    # A quadratic can run away far outside its training range, so growth is held to a hundredfold.
-    forecast = F.least(F.greatest(F.expm1(logarithm), F.lit(0.0)), F.col("stars") * 100.0)
+    growth = F.log1p("next_stars") - F.log1p("stars")
+    expected_growth = fit_value(training, _SATURATING_FEATURES, growth, untrained=F.lit(0.0))
+    forecast = F.greatest(F.expm1(F.log1p("stars") + expected_growth), F.lit(0.0))
     return scored.select("repo_name", "day", "stars", "next_stars", forecast.alias("forecast"))
 
 

@@ -1,8 +1,8 @@
 """A score for unnatural starring, so that boards can flag or discount a repository.
 
-There are no labels for bought stars, so the score is built from signs that can be explained. Each
-is a share of the repository's audience, and counts only as far as it exceeds what is usual among
-the scored repositories by more than chance would:
+The score is built from signs that can be explained. Each is a share of the repository's audience or
+stars, and counts only as far as it exceeds what is usual among the scored repositories by more than
+chance would:
 
 ``burst_share``
     Accounts that came in a sudden hour, with little in the hours around it.
@@ -12,6 +12,8 @@ the scored repositories by more than chance would:
     Accounts that did nothing else in the feed.
 ``repeat_share``
     Accounts that starred it more than once; redeliveries of one event do not count.
+``spam_share``
+    Stars, again without redeliveries, that repeat an earlier one of the same account.
 ``idle_share``
     Stars that are not matched by any fork, issue, push or other activity.
 ``removed_share``
@@ -27,7 +29,7 @@ from starwake.defaults import STAR_EVENT
 from starwake.functions.time import hour_number
 from starwake.operators.events import usable_events
 from starwake.operators.skew import GroupStat, with_group_stats
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import frees_scratch, materialize
 
 # How far each sign can raise the score on its own. Weak signs need company to flag a repository.
 SIGN_WEIGHTS = {
@@ -35,6 +37,7 @@ SIGN_WEIGHTS = {
     "crew_share": 0.9,
     "throwaway_share": 0.5,
     "repeat_share": 0.6,
+    "spam_share": 0.95,
     "idle_share": 0.3,
     "removed_share": 0.3,
 }
@@ -46,13 +49,17 @@ _BURST_REACH_HOURS = 6
 _CREW_BURSTS = 3
 
 
+@frees_scratch
 def inflation_scores(
-    events: DataFrame, metadata: DataFrame, min_starrers: int = 10, flag_at: float = 0.5
+    events: DataFrame, metadata: DataFrame, min_stars: int = 10, flag_at: float = 0.5
 ) -> DataFrame:
-    """Per repository with ``min_starrers``: its signs, a ``score`` from 0 to 1 and its discount."""
-    signs = materialize(_signs(events, metadata, min_starrers))
-    # Bought repositories can be numerous, so those made mostly of bursts do not set the norm.
-    norms = signs.where("burst_share < 0.5").agg(
+    """Per repository with ``min_stars``: its signs, a ``score`` from 0 to 1 and its discount.
+
+    Stars are counted as the boards count them, so however few accounts gave them.
+    """
+    signs = materialize(_signs(events, metadata, min_stars))
+    # Bought repositories can be numerous, so those made mostly of bursts or spam do not set the norm.
+    norms = signs.where("starrers > 0 AND burst_share < 0.5 AND spam_share < 0.5").agg(
         *(F.percentile_approx(sign, [0.5, 0.9]).alias(sign) for sign in SIGN_WEIGHTS)
     )
     trust = F.when(F.col("is_ghost"), 1 - GHOST_WEIGHT).otherwise(1.0)
@@ -66,13 +73,15 @@ def inflation_scores(
 
 def _excess(share: Column, median: float, ninth_decile: float) -> Column:
     """From 0, for a share that is common or within two standard errors of the median, to 1."""
-    by_chance = median + 2 * F.sqrt(median * (1 - median) / F.col("starrers"))
+    by_chance = median + 2 * F.sqrt(median * (1 - median) / F.greatest("starrers", F.lit(1)))
     bar = F.greatest(by_chance, F.lit(ninth_decile))
     return F.when(share > bar, (share - bar) / (1 - bar)).otherwise(0.0)
 
 
-def _signs(events: DataFrame, metadata: DataFrame, min_starrers: int) -> DataFrame:
-    ties = materialize(_ties(events))
+def _signs(events: DataFrame, metadata: DataFrame, min_stars: int) -> DataFrame:
+    saved = materialize(_ties(events))
+    anonymous = saved.where("actor_id IS NULL").select("repo_name", "stars")
+    ties = saved.where("actor_id IS NOT NULL")
     hours = materialize(_starring_hours(ties))
     with_histories = with_group_stats(
         ties.join(hours.where("is_burst").drop("starrers"), ["repo_name", "hour"], "left"),
@@ -85,33 +94,38 @@ def _signs(events: DataFrame, metadata: DataFrame, min_starrers: int) -> DataFra
         "burst_share": "is_burst",
         "crew_share": f"actor_bursts >= {_CREW_BURSTS}",
         "throwaway_share": "actor_repos = 1 AND NOT did_more",
-        "repeat_share": "starred_again",
+        "repeat_share": "star_events > 1",
     }
-    audiences = with_histories.groupBy("repo_name").agg(
+    audiences = with_histories.unionByName(anonymous, allowMissingColumns=True).groupBy("repo_name")
+    signs = audiences.agg(
         F.sum("stars").alias("stars"),
         F.count("hour").alias("starrers"),
         *(
             F.expr(f"try_divide(count_if(stars > 0 AND {test}), count(hour)) AS {sign}")
             for sign, test in shares.items()
         ),
+        F.expr("1 - try_divide(count(hour), sum(star_events)) AS spam_share"),
         F.expr("greatest(1 - try_divide(count_if(did_more), count(hour)), 0) AS idle_share"),
     )
-    trending = audiences.where(F.col("starrers") >= min_starrers)
-    return trending.join(_against_metadata(hours, metadata), "repo_name")
+    return (
+        signs.where(F.col("stars") >= min_stars)
+        .join(_removed_shares(hours, metadata), "repo_name", "left")
+        .join(metadata.select("repo_name", "created_at"), "repo_name", "left")
+        .selectExpr("* EXCEPT (created_at)", "created_at IS NULL AS is_ghost")
+        .fillna(0.0, list(SIGN_WEIGHTS))
+    )
 
 
 def _ties(events: DataFrame) -> DataFrame:
     """What each account did on each repository; ``hour`` is that of its first star, if any."""
     is_star = F.col("event_type") == STAR_EVENT
-    star_id = F.when(is_star, F.col("event_id"))
     return (
         usable_events(events)
-        .where("actor_id IS NOT NULL")
         .groupBy("repo_name", "actor_id")
         .agg(
             F.count_if(is_star).alias("stars"),
+            F.count_distinct(F.when(is_star, F.col("event_id"))).alias("star_events"),
             F.min(F.when(is_star, hour_number("created_at"))).alias("hour"),
-            (F.min(star_id) != F.max(star_id)).alias("starred_again"),
             F.bool_or(~is_star).alias("did_more"),
         )
     )
@@ -129,14 +143,11 @@ def _starring_hours(ties: DataFrame) -> DataFrame:
     )
 
 
-def _against_metadata(hours: DataFrame, metadata: DataFrame) -> DataFrame:
+def _removed_shares(hours: DataFrame, metadata: DataFrame) -> DataFrame:
     seen_by_then = F.sum(F.when(F.col("hour") < hour_number("fetched_at"), F.col("starrers")))
     missing = 1 - F.max("current_star_count") / seen_by_then
     return (
-        hours.join(metadata, "repo_name", "left")
+        hours.join(metadata, "repo_name")
         .groupBy("repo_name")
-        .agg(
-            F.least(F.greatest(missing, F.lit(0.0)), F.lit(1.0)).alias("removed_share"),
-            F.isnull(F.max("created_at")).alias("is_ghost"),
-        )
+        .agg(F.least(F.greatest(missing, F.lit(0.0)), F.lit(1.0)).alias("removed_share"))
     )

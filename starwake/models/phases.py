@@ -1,9 +1,13 @@
 """Star curves cut into quiet, rising, peak and fading phases.
 
-Changes are found with two thresholds above a repository's own usual level, its median day, so
-that noise around one threshold cannot split a phase. A *surge* is a stretch of days above the
-lower threshold, single-day dips allowed, that somewhere reaches the higher one. Its peak runs from
-the first to the last day near its best; it is rising before and fading after. All else is quiet.
+Changes are found with two thresholds above a repository's own usual level, so that noise around one
+threshold cannot split a phase. A *surge* is a stretch of days above the lower threshold, single-day
+dips allowed, that somewhere reaches the higher one. Its peak runs from the first to the last day
+near its best; it is rising before and fading after. All else is quiet.
+
+The usual level is the median of the name's own preceding days, held fixed while a surge lasts. A new
+name starts from the level that it opens with and then keeps up, so a launch that fades is a surge
+and a flat curve is not.
 
 Days on which nothing at all was stored are outages, not zeros, and belong to the phase before.
 """
@@ -12,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.clock import Instant, utc
@@ -29,6 +33,15 @@ class PhaseRules:
     surge_factor: float = 3.0
     surge_stars: int = 15
     peak_share: float = 0.7
+    usual_days: int = 28
+
+    def is_raised(self, level: Column, usual: Column) -> Column:
+        """Whether a day is above the lower threshold."""
+        return level >= usual * self.raised_factor + self.raised_stars
+
+    def is_surge(self, level: Column, usual: Column) -> Column:
+        """Whether a day is above the higher threshold."""
+        return level >= usual * self.surge_factor + self.surge_stars
 
 
 def trend_phases(counts: DataFrame, as_of: Instant, rules: PhaseRules = PhaseRules()) -> DataFrame:
@@ -41,7 +54,7 @@ def trend_phases(counts: DataFrame, as_of: Instant, rules: PhaseRules = PhaseRul
     by_day = Window.partitionBy("repo_name").orderBy("day")
     is_change = ~F.col("phase").eqNullSafe(F.lag("phase").over(by_day))
     return _summarize(
-        _label_days(_curves(placed), as_of, rules)
+        _label_days(_with_usual(_curves(placed), rules), as_of, rules)
         .withColumn("is_change", is_change)
         .withColumn("phase_number", F.count_if("is_change").over(by_day).cast("int"))
     )
@@ -78,21 +91,51 @@ def _stored_days(counts: DataFrame) -> DataFrame:
 
 
 def _curves(placed: DataFrame) -> DataFrame:
-    """Daily stars with the name's ``usual`` level. One row of 0 stands for a whole starless gap."""
-    name = Window.partitionBy("repo_name")
-    is_median = F.row_number().over(name.orderBy(F.desc("level"))) == F.expr("all_days div 2 + 1")
-    next_place = F.coalesce(F.lead("place").over(name.orderBy("day")), F.col("all_days") + 1)
+    """Each name's ``days`` in order, at most one per calendar day. A starless gap is one of 0."""
+    by_day = Window.partitionBy("repo_name").orderBy("day")
+    next_place = F.coalesce(F.lead("place").over(by_day), F.col("all_days") + 1)
+    day = F.struct("day", "place", "stars", "level", "length")
     return (
-        placed.withColumn("is_median", is_median)
-        .withColumn("usual", F.max(F.expr("if(is_median, level, 0)")).over(name))
-        .withColumn("gap", next_place - F.col("place") - 1)
+        placed.withColumn("gap", next_place - F.col("place") - 1)
         .selectExpr(
             "repo_name",
-            "usual",
+            "place",
             "last_day",
             "stack(2, day, stars, level, 1L, next_day, 0L, 0L, gap) AS (day, stars, level, length)",
         )
         .where("length > 0")
+        .groupBy("repo_name", "last_day")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+    )
+
+
+def _with_usual(curves: DataFrame, rules: PhaseRules) -> DataFrame:
+    """One row for each of the ``days``, with the ``usual`` level that it is judged against."""
+    days, span = F.col("days"), rules.usual_days
+
+    def median(levels: Column) -> Column:
+        return F.coalesce(F.get(F.sort_array(levels, asc=False), span // 2), F.lit(0))
+
+    def state(recent: Column, usuals: Column, grace: Column) -> Column:
+        return F.struct(recent.alias("recent"), usuals.alias("usuals"), grace.alias("grace"))
+
+    def take_day(before: Column, day: Column) -> Column:
+        # A surge lasts while its grace does: until two days in a row are not raised.
+        usual = median(before.recent)
+        goes_on = (before.grace > 0) & rules.is_raised(day.level, usual)
+        surges = goes_on | rules.is_surge(day.level, usual)
+        grace = F.when(surges, 2).otherwise(before.grace - day.length.cast("int"))
+        extended = F.concat(before.recent, F.array_repeat(day.level, day.length.cast("int")))
+        recent = F.when(grace > 0, before.recent).otherwise(F.slice(extended, -span, span))
+        return state(recent, F.array_append(before.usuals, usual), grace)
+
+    kept_up = median(F.filter(days, lambda day: day.place < days[0].place + span).level)
+    opening = F.array_repeat(F.least(days[0].level, kept_up), span)
+    start = state(opening, F.array().cast("array<bigint>"), F.lit(0))
+    return (
+        curves.withColumn("usual", F.aggregate(days, start, take_day).usuals)
+        .select("repo_name", "last_day", F.inline(F.arrays_zip("days", "usual")))
+        .select("repo_name", "last_day", "days.*", "usual")
     )
 
 
@@ -125,7 +168,7 @@ def _label_days(curves: DataFrame, as_of: Instant, rules: PhaseRules) -> DataFra
     yesterday = F.when(F.col("day") == utc(as_of).date(), F.lag("level").over(by_day))
     before, after = (step("is_raised", 1, False).over(by_day) for step in (F.lag, F.lead))
     near_best = F.when(level >= F.col("best") * rules.peak_share, F.col("day"))
-    is_surge = F.col("is_up") & (F.col("best") >= usual * rules.surge_factor + rules.surge_stars)
+    is_surge = F.col("is_up") & rules.is_surge(F.col("best"), usual)
     phase = (
         F.when(~is_surge, "quiet")
         .when(F.col("day") < F.min(near_best).over(stretch), "rising")
@@ -134,7 +177,7 @@ def _label_days(curves: DataFrame, as_of: Instant, rules: PhaseRules) -> DataFra
     )
     return (
         curves.withColumn("judged", F.greatest("level", yesterday))
-        .withColumn("is_raised", level >= usual * rules.raised_factor + rules.raised_stars)
+        .withColumn("is_raised", rules.is_raised(level, usual))
         .withColumn("is_up", F.col("is_raised") | ((F.col("length") == 1) & before & after))
         .withColumn("stretch", F.count_if(~F.col("is_up")).over(by_day))
         .withColumn("best", F.max(level).over(stretch))

@@ -48,5 +48,5 @@ def trend_change_points(spark: SparkSession, data_dir: str, as_of: Instant = AS_
 
 
 def inflated_star_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A score for unnatural starring, with its signs, for every repository with ten starrers."""
+    """A score for unnatural starring, with its signs, for every repository with ten stars."""
     return inflation.inflation_scores(feed_events(spark, data_dir), saved_metadata(spark, data_dir))

@@ -84,6 +84,14 @@ def test_growth_models_fall_back_when_there_is_nothing_to_learn(spark):
     assert rows_of(chances) == [("a", date(2024, 1, 5), 30, False, 0.0)]
 
 
+def test_the_forecast_stays_sane_far_outside_its_training_range(spark, folder):
+    giant = table(spark, "hourly_stars", [(f"2025-03-0{day}", "giant", 10**15) for day in (4, 5)])
+    counts = stored_counts(spark, folder).union(giant)
+    result = next_day_forecast(counts, "2025-03-02", "2025-03-04", "2025-03-05")
+    forecasts = rows_of(result.where("repo_name = 'giant'").select("forecast"))
+    assert len(forecasts) == 2 and all(0 < forecast < 1e20 for (forecast,) in forecasts)
+
+
 def test_training_outcomes_may_not_overlap_the_scored_days(spark):
     with pytest.raises(ValueError):
         breakout_probabilities(curves(spark, a=[6]), "2024-01-03", "2024-01-05", "2024-01-09")
@@ -147,6 +155,30 @@ def test_phases_follow_a_surge_through_dips_outages_and_the_unfinished_day(spark
     ]
 
 
+def test_take_off_is_judged_against_the_names_own_earlier_days(spark):
+    counts = curves(
+        spark,
+        late_step=[0] * 200 + [10] * 110 + [300] * 55,
+        long_plateau=[1] * 100 + [500] * 265,
+        flat=[0] * 245 + [20] * 120,
+        launch=[0] * 50 + [400, 90, 20, 4, 1],
+        drift=[20 + day // 4 for day in range(365)],
+    )
+    phases = trend_phases(counts, START + 365 * DAY).orderBy("repo_name", "phase_number")
+    days = [F.datediff(name, F.lit(START.date())) for name in ("start_day", "took_off_on")]
+    assert rows_of(phases.select("repo_name", "phase", *days)) == [
+        ("drift", "quiet", 0, None),
+        ("flat", "quiet", 245, None),
+        ("late_step", "quiet", 200, 310),
+        ("late_step", "peak", 310, 310),
+        ("launch", "peak", 50, 50),
+        ("launch", "fading", 51, 50),
+        ("launch", "quiet", 54, 50),
+        ("long_plateau", "quiet", 0, 100),
+        ("long_plateau", "peak", 100, 100),
+    ]
+
+
 def test_phases_cover_every_curve_without_gaps(spark, folder):
     phases = scores.trend_change_points(spark, folder)
     rows = sorted(rows_of(phases.select("repo_name", "start_day", "end_day", "phase")))
@@ -164,7 +196,7 @@ def test_phases_cover_every_curve_without_gaps(spark, folder):
     assert_same_rows(covered, run_sql(folder, whole_curves))
 
 
-def test_crews_are_flagged_and_a_busy_launch_is_not(spark):
+def test_crews_and_spam_are_flagged_and_a_busy_launch_is_not(spark):
     rng, feed = random.Random(8), []
 
     def natural(name, starrers, hours):
@@ -179,13 +211,19 @@ def test_crews_are_flagged_and_a_busy_launch_is_not(spark):
     for number in range(4):
         feed += [star(f"bought/{number}", actor, START + number * DAY) for actor in range(-12, 0)]
     redelivered = [event for event in feed if event[3] == "natural/0"]
-    feed += [*redelivered, star("natural/1", None, START), star(None, 1, START)]
+    feed += [*redelivered * 9, star("natural/1", None, START), star(None, 1, START)]
+    feed += [star("anonymous", None, START, event_id=n) for n in range(10)]
+    natural("spam/mixed", 25, hours=300)
+    for name, accounts in ("spam/alone", 5), ("spam/mixed", 2):
+        feed += [star(name, 5000 + n % accounts, START, event_id=-n) for n in range(1000)]
 
     scored = inflation_scores(table(spark, "repo_events", feed), table(spark, "repo_metadata", []))
     rows = scored.collect()
-    assert len(rows) == 45
-    assert {row.repo_name for row in rows if row.flagged} == {f"bought/{n}" for n in range(4)}
-    assert all(0 <= row.discounted_stars <= row.starrers and row.repeat_share == 0 for row in rows)
+    spammed = {"spam/alone", "spam/mixed"}
+    assert len(rows) == 48
+    assert {r.repo_name for r in rows if r.flagged} == {f"bought/{n}" for n in range(4)} | spammed
+    assert {row.repo_name for row in rows if row.repeat_share or row.spam_share} == spammed
+    assert all(0 <= row.discounted_stars <= row.starrers for row in rows)
 
 
 def test_inflation_flags_agree_with_the_lockstep_rings(spark, folder):
