@@ -1,29 +1,34 @@
 """Networks of ghost repositories that share their starring accounts.
 
-A few bots that each star a million ghosts link nearly every pair of them, and those pairs cannot
-be listed. So links are counted in two separate kinds. Ghosts that are linked by *busy* accounts
-alone fall into few classes, by which of those accounts they have, and are counted by arithmetic on
-the classes' sizes. Every other link involves an ordinary account, whose few ghosts can be paired.
+A pool of bots that each star a million ghosts links nearly every pair of them, and those pairs
+cannot be listed. So links are counted in two separate kinds. Ghosts with *busy* accounts are
+compared tile against tile, as matrices, and a task returns just one degree and one edge per ghost.
+Every other link involves an ordinary account, whose few ghosts can be paired.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.graph.components import connected_components
-from starwake.graph.overlap import MatchRule, Overlaps, find_overlaps, with_reach
+from starwake.graph.dense import first_reachable, intersection_sizes
+from starwake.graph.overlap import MatchRule, Overlaps, find_overlaps, with_reach, with_twins
 from starwake.operators.events import star_links
 from starwake.operators.metadata import without_metadata
+from starwake.operators.ranking import rank_all
 from starwake.operators.skew import GroupStat, with_group_stats
-from starwake.sources.scratch import materialize
+from starwake.session import fixed_width
+from starwake.sources.scratch import frees_scratch, materialize
 
 # An account is busy if it starred more ghosts than this. The result is the same for any value.
 BUSY_ABOVE = 200
+GHOSTS_PER_TILE = 4_096
 
 
+@frees_scratch
 def ghost_networks(
     events: DataFrame, metadata: DataFrame, min_shared: int = 3, busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
@@ -33,20 +38,18 @@ def ghost_networks(
     """
     # Only the overlap matters here, so audiences of any size may be twins.
     stars = with_reach(without_metadata(star_links(events), metadata)).withColumn("size", F.lit(0))
-    rule = MatchRule.sharing(min_shared)
+    members, matches = find_overlaps(stars, MatchRule.sharing(min_shared), busy_above)
+    matches = matches.where(F.col("shared_busy") < min_shared)
+    linked = _linked_members(Overlaps(members, matches))
+    edges = matches.select("a", "b")
 
-    members, matches = find_overlaps(stars, rule, busy_above)
-    kinds = [Overlaps(members, matches.where(F.col("shared_busy") < min_shared))]
     busy_stars = stars.where(F.col("reach") > busy_above)
     if busy_stars.select("actor_id").distinct().count() >= min_shared:
-        kinds.append(find_overlaps(busy_stars, rule))
+        pooled, pool_edges = links_by_tiles(busy_stars, min_shared)
+        linked, edges = linked.union(pooled), edges.union(pool_edges)
 
-    linked = materialize(reduce(DataFrame.union, map(_linked_members, kinds)))
-    edges = reduce(
-        DataFrame.union,
-        (kind.matches.select("a", "b") for kind in kinds),
-        linked.select("repo_name", "representative"),
-    )
+    linked = materialize(linked)
+    edges = edges.union(linked.select("repo_name", "representative"))
     networks = with_group_stats(
         connected_components(edges).toDF("repo_name", "component"),
         ["component"],
@@ -58,6 +61,68 @@ def ghost_networks(
     return links.join(networks.drop("component"), "repo_name")
 
 
+def links_by_tiles(stars: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """Count the links among distinct ``(repo_name, actor_id, reach)`` rows without listing them.
+
+    Returns ``(repo_name, representative, links)`` and edges that connect the same representatives
+    as the links do. Tiles follow the ghosts' busiest accounts, and a star travels only to the tiles
+    in which its account occurs, so unrelated pools never meet.
+    """
+    ghosts = stars.groupBy("repo_name").agg(
+        F.count("*").alias("accounts"),
+        F.max(F.struct("reach", "actor_id")).alias("busiest"),
+        F.expr("struct(bit_xor(xxhash64(0, actor_id)), bit_xor(xxhash64(1, actor_id))) AS print"),
+    )
+    ghosts = materialize(with_twins(ghosts.where(F.col("accounts") >= min_shared), ["print"]))
+    classes = ghosts.where("repo_name = representative").withColumn("all", F.lit(0))
+    tiled = rank_all(classes, "all", ["busiest", "repo_name"]).selectExpr(
+        "repo_name", "twins", f"(rank - 1) div {GHOSTS_PER_TILE} AS tile"
+    )
+    placed = materialize(stars.select("repo_name", "actor_id").join(tiled, "repo_name"))
+    visited = materialize(placed.selectExpr("actor_id", "tile AS other").distinct())
+
+    def compare(meeting: pa.Table) -> pa.Table:
+        return _compare_tiles(meeting, min_shared)
+
+    found = materialize(
+        placed.join(visited, "actor_id")
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .repartition(fixed_width(stars.sparkSession), "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(compare, "representative string, root string, links long")
+        .groupBy("representative", "root")
+        .agg(F.sum("links").alias("links"))
+    )
+    degrees = materialize(found.groupBy("representative").agg(F.sum("links").alias("links")))
+    linked = ghosts.join(degrees, "representative").select("repo_name", "representative", "links")
+    return linked, found.drop("links")
+
+
+def _compare_tiles(meeting: pa.Table, min_shared: int) -> pa.Table:
+    """Per class of either tile: its links into the other tile, and a class that it is tied to."""
+    low, high = meeting["low"][0].as_py(), meeting["high"][0].as_py()
+    names, twins, memberships = [], [], []
+    for tile in low, high:
+        stars = meeting.filter(meeting["tile"].to_numpy() == tile)
+        coded = stars["repo_name"].combine_chunks().dictionary_encode()
+        numbers = coded.indices.to_numpy()
+        names.append(coded.dictionary)
+        twins.append(stars["twins"].to_numpy()[np.unique(numbers, return_index=True)[1]])
+        memberships.append((numbers, stars["actor_id"].to_numpy()))
+
+    linked = intersection_sizes(*memberships, (len(names[0]), len(names[1]))) >= min_shared
+    degrees = [np.einsum("ij,j->i", linked, twins[1]) - (low == high)]
+    if low != high:
+        degrees.append(np.einsum("ij,i->j", linked, twins[0]))
+    return pa.concat_tables(
+        pa.table(
+            [side.filter(links > 0), names[0].take(roots[links > 0]), links[links > 0]],
+            ["representative", "root", "links"],
+        )
+        for side, roots, links in zip(names, first_reachable(linked), degrees)
+    )
+
+
 def _linked_members(overlaps: Overlaps) -> DataFrame:
     """``(repo_name, representative, links)`` for the members of each class that has a match."""
     members, matches = overlaps

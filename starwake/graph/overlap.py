@@ -13,7 +13,7 @@ Three reductions keep the work near the size of the answer:
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from starwake.operators.events import star_links
 from starwake.operators.skew import GroupStat, with_group_size, with_group_stats
 from starwake.session import fixed_width
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import frees_scratch, materialize
 
 # An account's repositories are matched in tiles of about this many, in a grid of bounded width.
 TILE_SIZE = 2_000
 _MAX_TILES = 256
+# Accounts are ordered by reach, and those of equal reach by a hash with this many values.
+_TIE_BREAKS = 1_024
 
 
 class Overlaps(NamedTuple):
@@ -72,6 +74,7 @@ class MatchRule(NamedTuple):
         )
 
 
+@frees_scratch
 def shared_audiences(
     events: DataFrame, min_similarity: float = 0.5, min_audience: int = 10
 ) -> DataFrame:
@@ -99,6 +102,17 @@ def with_reach(links: DataFrame) -> DataFrame:
     return with_group_size(links, "actor_id", "reach", at_least=2)
 
 
+def with_twins(repos: DataFrame, fingerprint: Sequence[str]) -> DataFrame:
+    """Add the least name with the same fingerprint as ``representative``, and the ``twins`` count."""
+    return with_group_stats(
+        repos,
+        fingerprint,
+        "repo_name",
+        representative=GroupStat(F.min("repo_name"), F.min),
+        twins=GroupStat(F.count("*")),
+    )
+
+
 def find_overlaps(links: DataFrame, rule: MatchRule, busy_above: int = sys.maxsize) -> Overlaps:
     """Match the audiences in distinct ``(repo_name, actor_id, size, reach)`` rows.
 
@@ -106,6 +120,9 @@ def find_overlaps(links: DataFrame, rule: MatchRule, busy_above: int = sys.maxsi
     never propose one. The caller then has to find the pairs that share busy accounts only.
     """
     is_busy = F.col("reach") > busy_above
+    links = links.selectExpr(
+        "*", f"reach * {_TIE_BREAKS} + pmod(xxhash64(actor_id), {_TIE_BREAKS}) AS busyness"
+    )
     profiles = materialize(_profiles(links, rule, is_busy))
     representatives = profiles.where("repo_name = representative")
     prefixes = representatives.select("repo_name", "long_prefix", "short_prefix")
@@ -114,9 +131,9 @@ def find_overlaps(links: DataFrame, rule: MatchRule, busy_above: int = sys.maxsi
 
     pair = ["a", "b", "size_a", "size_b"]
     found_aside = (
-        entries.selectExpr("repo_name AS limiting", "actor_id", "reach")
+        entries.selectExpr("repo_name AS limiting", "actor_id", "reach", "busyness")
         .join(candidates, "limiting")
-        .where("reach > cutoff")
+        .where("busyness > cutoff")
         .withColumn("repo_name", F.expr("if(limiting = a, b, a)"))
         .join(entries, ["repo_name", "actor_id"], "semi")
         .select(*pair, F.lit(1).alias("shared"), is_busy.cast("int").alias("shared_busy"))
@@ -145,24 +162,24 @@ def _jaccard(shared: Column) -> Column:
 def _profiles(links: DataFrame, rule: MatchRule, is_busy: Column) -> DataFrame:
     """Per repository that could match at all: its two prefixes and its class of twins.
 
-    A prefix is the accounts with a ``reach`` of at most its ``cutoff``. It is read off a histogram
-    of reaches, which is tiny even for the largest audience, so no audience is ever sorted. Twins
+    A prefix is the accounts with a ``busyness`` of at most its ``cutoff``. It is read off a
+    histogram, which stays small even for the largest audience, so no audience is ever sorted. Twins
     are recognized by a 128-bit fingerprint of their accounts.
     """
 
     def prefix(needed: Column) -> Column:
         is_inside = (F.col("as_busy") >= needed) & ~is_busy
         return F.struct(
-            F.max(F.when(is_inside, F.col("reach"))).alias("cutoff"),
+            F.max(F.when(is_inside, F.col("busyness"))).alias("cutoff"),
             F.sum(F.when(is_inside, 0).otherwise(F.col("count"))).alias("set_aside"),
         )
 
-    histogram = links.groupBy("repo_name", "size", "reach").agg(
+    histogram = links.groupBy("repo_name", "size", "reach", "busyness").agg(
         F.count("*").alias("count"),
         F.expr("bit_xor(xxhash64(0, actor_id)) AS print_a"),
         F.expr("bit_xor(xxhash64(1, actor_id)) AS print_b"),
     )
-    busiest_first = Window.partitionBy("repo_name").orderBy(F.desc("reach"))
+    busiest_first = Window.partitionBy("repo_name").orderBy(F.desc("busyness"))
     profiles = (
         histogram.withColumn("as_busy", F.sum("count").over(busiest_first))
         .groupBy("repo_name", "size")
@@ -176,13 +193,8 @@ def _profiles(links: DataFrame, rule: MatchRule, is_busy: Column) -> DataFrame:
         )
         .where(F.col("accounts") >= rule.needed)
     )
-    return with_group_stats(
-        profiles,
-        ["size", "accounts", "print_a", "print_b"],
-        "repo_name",
-        representative=GroupStat(F.min("repo_name"), F.min),
-        twins=GroupStat(F.count("*")),
-    ).drop("print_a", "print_b")
+    fingerprint = ["size", "accounts", "print_a", "print_b"]
+    return with_twins(profiles, fingerprint).drop("print_a", "print_b")
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
@@ -194,7 +206,7 @@ def _candidates(entries: DataFrame) -> DataFrame:
     tiles = f"least(ceil(reach / {TILE_SIZE}), {_MAX_TILES})"
 
     def side(own: str, other: str, prefix: str) -> DataFrame:
-        return entries.where(f"reach <= {prefix}.cutoff").selectExpr(
+        return entries.where(f"busyness <= {prefix}.cutoff").selectExpr(
             "actor_id",
             f"pmod(xxhash64(repo_name), {tiles}) AS tile_{own}",
             f"explode(sequence(0, {tiles} - 1)) AS tile_{other}",

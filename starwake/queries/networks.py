@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwake.graph import campaigns, families, overlap, page_rank, rings
-from starwake.queries.common import feed_events, saved_metadata, stored_counts
+from starwake.clock import WEEK, Instant, utc
+from starwake.graph import campaigns, families, overlap, page_rank, rings, scouts
+from starwake.queries.common import AS_OF, feed_events, saved_metadata, stored_counts
 from starwake.queries.events import STAR_EVENTS_SQL
 from starwake.queries.metadata import IS_GHOST_SQL
+from starwake.sources.scratch import scratch_folder
 
 _LINKS_SQL = f"""
     SELECT DISTINCT repo_name, actor_id FROM ({STAR_EVENTS_SQL}) WHERE actor_id IS NOT NULL"""
@@ -79,3 +81,9 @@ def lockstep_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories scored by how well the other stars of their accounts are scored."""
     return page_rank.audience_rank(feed_events(spark, data_dir))
+
+
+def scout_watchlist(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
+    """The still quiet repositories that proven early starrers have starred in the last week."""
+    root = scratch_folder(spark, "scouts").uri
+    return scouts.scout_watchlist(feed_events(spark, data_dir), (utc(as_of) - WEEK).date(), root)

@@ -6,13 +6,14 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from starwake.clock import HOUR, utc
-from starwake.graph import overlap
+from starwake.clock import DAY, HOUR, utc
+from starwake.graph import campaigns, overlap
 from starwake.graph.campaigns import ghost_networks
 from starwake.graph.components import connected_components
 from starwake.graph.families import rename_families
 from starwake.graph.page_rank import audience_rank
 from starwake.graph.rings import dense_core, lockstep_rings
+from starwake.graph.scouts import scout_table, scout_watchlist
 from tests.samples import star
 from tests.support import rows_of, table
 
@@ -93,7 +94,8 @@ def test_every_similar_pair_is_found_exactly(events, audiences, monkeypatch, thr
 
 
 @pytest.mark.parametrize("busy_above", [5, 30, 1000])
-def test_ghost_networks_count_every_link(spark, events, audiences, busy_above):
+def test_ghost_networks_count_every_link(spark, events, audiences, monkeypatch, busy_above):
+    monkeypatch.setattr(campaigns, "GHOSTS_PER_TILE", 16)
     known = [("r/2", START, 1, START), ("copy/0", START, None, START), ("r/3", None, 1, START)]
     ghosts = sorted(set(audiences) - {"r/2", "copy/0"})
     links = [(a, b) for a, b in combinations(ghosts, 2) if len(audiences[a] & audiences[b]) >= 3]
@@ -105,6 +107,30 @@ def test_ghost_networks_count_every_link(spark, events, audiences, busy_above):
     assert sorted(rows_of(networks)) == sorted(expected)
 
 
+def test_a_bot_pool_leaves_one_edge_per_ghost_and_no_pairs(spark):
+    rng = random.Random(5)
+    bots = {f"g/{number}": set(rng.sample(range(40), 10)) for number in range(600)}
+    stars = [(name, bot, 0) for name, own in bots.items() for bot in own]
+    pool = table(spark, "repo_name string, actor_id long, reach long", stars)
+    linked, edges = campaigns.links_by_tiles(pool, min_shared=3)
+    assert edges.count() == len(bots)
+    assert dict(rows_of(linked.select("repo_name", "links"))) == {
+        name: sum(len(own & other) >= 3 for other in bots.values()) - 1 for name, own in bots.items()
+    }
+
+
+def test_scouts_earn_skill_from_hits_within_the_horizon(spark, tmp_path):
+    # "hit" turns hot on day 8. Account 1 came eight days early, 2 seven, 3 one, and 4 to 6 too late.
+    stars = [("hit", 1, 0), ("hit", 2, 1), ("hit", 3, 7), *(("hit", n, 8) for n in range(2, 7))]
+    stars += [("miss", 2, 9), ("miss", 2, 11), ("hit", 7, 12), ("unscouted", 1, 10)]
+    stars += [("next", 2, 10), ("next", 3, 12), ("next", 4, 12), ("next", 5, 9)]
+    feed = [star(name, actor, START + day * DAY) for name, actor, day in stars] * 2 + ODD_EVENTS
+    events, root = table(spark, "repo_events", feed), str(tmp_path)
+    watchlist = scout_watchlist(events, "2024-01-11", root, hot_stars=3)
+    assert rows_of(watchlist) == [("next", 3, 2, pytest.approx(1 / 3 + 1 / 2))]
+    assert sorted(rows_of(scout_table(spark, root).read())) == [(2, 2, 1, 1 / 3), (3, 1, 1, 1 / 2)]
+
+
 def test_rings_are_what_remains_after_peeling(spark):
     visits = {
         (f"crew{crew}/{number % 3}", START + number * HOUR, 10 * crew + member)
