@@ -88,10 +88,3 @@ def count_differences(stored: DataFrame, recounted: DataFrame) -> DataFrame:
                     ELSE 'changed' END AS kind""",
         )
     )
-
-
-def stored_plus_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Both tables of counts as one. A stored hour wins whole, so none is counted twice."""
-    # One row per calendar hour.
-    stored_hours = F.broadcast(stored.select("hour").distinct())
-    return stored.unionByName(fresh.join(stored_hours, "hour", "anti"))

@@ -20,7 +20,7 @@ from starwake.functions.time import among_hours
 from starwake.operators.coverage import calendar_hours, hour_volumes
 from starwake.operators.lines import count_star_lines
 from starwake.sources.archive import Archive, FolderArchive
-from starwake.sources.store import HourlyStore
+from starwake.sources.store import HourlyStore, distinct_hours
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +85,15 @@ def ingest_window(
     return final.unionByName(provisional.withColumn("source", F.lit("provisional"))), report
 
 
+def with_fresh_hours(stored: DataFrame, archive: Archive, hours: Iterable[datetime]) -> DataFrame:
+    """The stored counts, plus the archive's for those of the hours that they lack.
+
+    A stored hour wins whole, and its file is never read.
+    """
+    lines, _ = archive.fetch(set(hours) - set(distinct_hours(stored)))
+    return stored.unionByName(count_star_lines(lines))
+
+
 def backfill(store: HourlyStore, archive: Archive, period: Period, as_of: Instant) -> DataFrame:
     """Fill the period's gaps, and return each hour's ``outcome`` and what the store now holds."""
     report = ingest_hours(store, archive, period.hours(), as_of)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starwake.clock import Instant
+from starwake.clock import Instant, Period, hour_file_name
+from starwake.defaults import ARCHIVE_SUFFIX, WINDOW_HOURS
 from starwake.functions.strict_json import with_json_fields
 from starwake.operators import coverage
 from starwake.operators.lines import TYPE_AND_NAME
@@ -25,7 +27,9 @@ from starwake.sources.store import distinct_hours
 
 def archive_hours(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
     """The last 24 whole hours with their file names, and how many lines the archive has of each."""
-    sizes = recorded_archive(spark, data_dir).lines.groupBy("file_name").count()
+    window = Period.hours_before(as_of, WINDOW_HOURS)
+    wanted = F.col("file_name").isin([hour_file_name(h, ARCHIVE_SUFFIX) for h in window.hours()])
+    sizes = recorded_archive(spark, data_dir).lines.where(wanted).groupBy("file_name").count()
     listed = coverage.archive_hours(spark, as_of).join(sizes, "file_name", "left")
     return listed.selectExpr("hour", "file_name", "coalesce(count, 0) AS lines")
 

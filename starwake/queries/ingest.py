@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.clock import Instant, Period
 from starwake.defaults import WINDOW_HOURS
-from starwake.operators import coverage
-from starwake.operators.lines import count_star_lines
-from starwake.plans.ingest import backfill, ingest_hours, ingest_window
+from starwake.plans.ingest import backfill, ingest_hours, ingest_window, with_fresh_hours
 from starwake.queries.archive import ARCHIVE_COUNTS_SQL, SOUND_HOURS_SQL, hours_sql
 from starwake.queries.common import (
     AS_OF,
@@ -19,7 +17,7 @@ from starwake.queries.common import (
     stored_counts,
     working_copy,
 )
-from starwake.sources.store import HourlyStore
+from starwake.sources.store import HourlyStore, distinct_hours
 
 # Two runs an hour apart, a stop of more than a day, and two more runs.
 INTERRUPTED_SCHEDULE = (
@@ -36,8 +34,9 @@ _FRESH_COUNTS_SQL = f"""
 
 def stored_plus_fresh(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
     """The stored counts together with the archive's counts for the hours that are not stored."""
-    fresh = count_star_lines(recorded_archive(spark, data_dir, as_of).all_lines())
-    return coverage.stored_plus_fresh(stored_counts(spark, data_dir), fresh)
+    archive = recorded_archive(spark, data_dir, as_of)
+    available = distinct_hours(archive.sound_hours())
+    return with_fresh_hours(stored_counts(spark, data_dir), archive, available)
 
 
 STORED_PLUS_FRESH_SQL = f"FROM hourly_stars UNION ALL {_FRESH_COUNTS_SQL}"

@@ -10,7 +10,7 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import BinaryIO, NamedTuple, Protocol
 from urllib.request import urlopen
 
@@ -166,7 +166,14 @@ def _deliver(spark: SparkSession, checks: Sequence[FileCheck]) -> Delivery:
 
 
 def _read_lines(spark: SparkSession, files: Sequence[FileCheck]) -> DataFrame:
-    if not files:
-        return empty_table(spark, "hour timestamp, line string")
-    text = spark.read.schema("line string").text([file.path for file in files], lineSep="\n")
-    return text.select(hour_of_file_name("_metadata.file_name").alias("hour"), "line")
+    def read(paths: list[str], line: Column) -> DataFrame:
+        text = spark.read.schema("line string").text(paths, lineSep="\n")
+        return text.select(hour_of_file_name("_metadata.file_name"), line).toDF("hour", "line")
+
+    # Spark drops a mark that opens a file. Read alone, such a file is one partition, whose rows are
+    # numbered from 0 in the low 33 bits.
+    restored = F.when(F.monotonically_increasing_id() % (1 << 33) == 0, "\ufeff").otherwise("")
+    scans = [read([file.path], F.concat(restored, "line")) for file in files if file.has_bom]
+    if unmarked := [file.path for file in files if not file.has_bom]:
+        scans.append(read(unmarked, F.col("line")))
+    return reduce(DataFrame.union, scans or [empty_table(spark, "hour timestamp, line string")])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from codecs import BOM_UTF8
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from http.client import HTTPException
 from typing import BinaryIO, NamedTuple
@@ -19,11 +20,11 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _CHUNK_BYTES = 1 << 20
-_RESULT = pa.schema(
-    {"name": pa.string(), "path": pa.string(), "text_bytes": pa.int64(), "problem": pa.string()}
-)
+_RESULT = "name string, path string, text_bytes bigint, has_bom boolean, problem string"
 
 
 class FileCheck(NamedTuple):
@@ -32,28 +33,34 @@ class FileCheck(NamedTuple):
     name: str
     path: str | None = None
     text_bytes: int = 0
+    has_bom: bool = False
     problem: str | None = None
 
 
-def inflated_size(chunks: Iterable[bytes]) -> int:
-    """Bytes of text in a gzip stream of one or more members; raise zlib.error if it is damaged."""
-    member, size = zlib.decompressobj(wbits=31), 0
+def measure_text(chunks: Iterable[bytes]) -> tuple[int, bool]:
+    """The bytes of text in a gzip stream, and whether a byte order mark opens them.
+
+    The stream may have several members. Raise zlib.error if it is damaged.
+    """
+    member, size, opening = zlib.decompressobj(wbits=31), 0, b""
     for chunk in chunks:
         while chunk:
             if member.eof:
                 member = zlib.decompressobj(wbits=31)
-            size += len(member.decompress(chunk, 8 * _CHUNK_BYTES))
+            text = member.decompress(chunk, 8 * _CHUNK_BYTES)
+            size += len(text)
+            opening += text[: len(BOM_UTF8) - len(opening)]
             chunk = member.unused_data if member.eof else member.unconsumed_tail
     if not member.eof:
         raise zlib.error("the file ends early")
-    return size
+    return size, opening == BOM_UTF8
 
 
 def check_in_place(folder_uri: str, name: str) -> FileCheck:
     """Verify a file on a shared file system."""
     filesystem, folder = arrow_location(folder_uri)
     with filesystem.open_input_stream(f"{folder}/{name}", compression=None) as stream:
-        return FileCheck(name, f"{folder_uri}/{name}", inflated_size(_chunks(stream)))
+        return FileCheck(name, f"{folder_uri}/{name}", *measure_text(_chunks(stream)))
 
 
 def check_download(
@@ -66,7 +73,7 @@ def check_download(
     with open_url(f"{base_url}/{name}") as response:
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(f"{folder}/{name}", compression=None) as copy:
-            return FileCheck(name, f"{attempt_uri}/{name}", inflated_size(_chunks(response, copy)))
+            return FileCheck(name, f"{attempt_uri}/{name}", *measure_text(_chunks(response, copy)))
 
 
 def check_files(
@@ -75,17 +82,16 @@ def check_files(
     """Run ``check`` for each name on the executors. A failure becomes that file's ``problem``."""
     if not names:
         return []
+    schema = StructType.fromDDL(_RESULT)
+    arrow_schema = to_arrow_schema(schema)
 
     def check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = [_attempt(check, names[index]) for index in batch["id"].to_pylist()]
-            yield pa.RecordBatch.from_pylist([result._asdict() for result in results], _RESULT)
+            yield pa.RecordBatch.from_pylist([result._asdict() for result in results], arrow_schema)
 
     indexes = spark.range(len(names), numPartitions=min(len(names), parallelism))
-    checked = indexes.mapInArrow(
-        check_batches, "name string, path string, text_bytes bigint, problem string"
-    )
-    return [FileCheck(*row) for row in checked.collect()]
+    return [FileCheck(*row) for row in indexes.mapInArrow(check_batches, schema).collect()]
 
 
 def _attempt(check: Callable[[str], FileCheck], name: str) -> FileCheck:

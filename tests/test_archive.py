@@ -19,7 +19,7 @@ from starwake.plans.archive_tables import (
 )
 from starwake.sources import archive as archive_module
 from starwake.sources.archive import FolderArchive, RecordedArchive, RemoteArchive, open_archive
-from starwake.sources.gzip_check import inflated_size
+from starwake.sources.gzip_check import measure_text
 from tests.samples import gzipped, star_line
 from tests.support import rows_of, table
 
@@ -75,10 +75,10 @@ def test_gzip_streams_are_verified_across_any_chunks(chunk_size):
         return [data[start : start + chunk_size] for start in range(0, len(data), chunk_size)]
 
     content = gzip.compress(b"x" * 20_000_000) + gzip.compress(b"abc")
-    assert inflated_size(chunks(content)) == 20_000_003
+    assert measure_text(chunks(content)) == (20_000_003, False)
     for damaged in (b"", content[:-1], content + b"junk", content[1:]):
         with pytest.raises(zlib.error):
-            inflated_size(chunks(damaged))
+            measure_text(chunks(damaged))
 
 
 def test_a_folder_delivers_hours_whole_or_not_at_all(spark, folder):
@@ -88,6 +88,14 @@ def test_a_folder_delivers_hours_whole_or_not_at_all(spark, folder):
     assert rows_of(count_star_lines(delivery.lines)) == [(HOURS[0], "a/b", 4)]
 
 
+def test_a_byte_order_mark_stays_part_of_the_first_line(spark, tmp_path):
+    files = {5: ["\ufeffa", "b", "\ufeffc"], 6: ["plain"], 7: ["\ufeff\ufeff", ""]}
+    for hour, lines in files.items():
+        (tmp_path / f"2024-01-01-{hour}.json.gz").write_bytes(gzipped(lines))
+    fetched = rows_of(FolderArchive(spark, str(tmp_path)).fetch(HOURS).lines)
+    assert {n: [line for hour, line in fetched if hour.hour == n] for n in files} == files
+
+
 def test_other_event_types_can_be_counted(spark, folder):
     lines = FolderArchive(spark, str(folder)).fetch(HOURS).lines
     counts = sorted(rows_of(count_star_lines(lines, "PushEvent")))

@@ -70,6 +70,12 @@ def test_enriching_leaders_does_not_shuffle_the_metadata(plan_of):
     assert "SortMergeJoin" not in plan_of(summaries.summary_prompts)
 
 
+@pytest.mark.parametrize("query", [ingest.stored_plus_fresh, archive.archive_hours])
+def test_the_wanted_files_are_picked_in_the_scan(plan_of, query):
+    (wanted,) = re.findall(r"PushedFilters: .*In\(file_name, \[(.*?)\]", plan_of(query))
+    assert "2025-03-12-" in wanted and "2025-03-10-15" not in wanted
+
+
 def test_filters_do_not_repeat_the_json_parse(plan_of):
     steps = plan_of(ingest.stored_plus_fresh).splitlines()
     parsing = [line for line in steps if "from_json" in line]
