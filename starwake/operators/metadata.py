@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwake.functions.names import name_part, owner_part
 from starwake.functions.strict_json import JsonField, with_json_fields
 from starwake.functions.time import parse_instant
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import is_few, materialize
 from starwake.sources.services import LookupService
 
 
@@ -65,11 +65,17 @@ def enrich(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, "created_at", "current_star_count")
 
 
+def narrowed_to(metadata: DataFrame, saved: DataFrame) -> DataFrame:
+    """The metadata as a join side for saved rows. If they are few, it is filtered, not shuffled."""
+    if not is_few(saved):
+        return metadata
+    return F.broadcast(metadata.join(F.broadcast(saved.select("repo_name")), "repo_name", "semi"))
+
+
 def enrich_leaders(leaders: DataFrame, metadata: DataFrame) -> DataFrame:
-    """:func:`enrich` for a top-N list, which filters the metadata instead of shuffling it all."""
-    # Both broadcasts have at most as many rows as the list.
-    matching = metadata.join(F.broadcast(leaders.select("repo_name")), "repo_name", "semi")
-    return enrich(leaders, F.broadcast(matching))
+    """:func:`enrich` for a list that is costly to rank and usually short."""
+    saved = materialize(leaders)
+    return enrich(saved, narrowed_to(metadata, saved))
 
 
 def without_metadata(rows: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -51,8 +51,11 @@ def annotate_top(
     models: ModelChain,
     template: str = PROMPT_TEMPLATE,
     top: int = SUMMARY_COUNT,
+    system_message: str | None = None,
 ) -> DataFrame:
     """Add ``ai_summary``. The models are asked about eligible rows only; the others get null."""
-    requests = with_prompts(leaders, template, top).where("eligible").select("repo_name", "prompt")
+    system = F.lit(system_message).cast("string").alias("system_message")
+    eligible = with_prompts(leaders, template, top).where("eligible")
+    requests = eligible.select("repo_name", "prompt", system)
     summaries = summarize(requests, models).selectExpr("repo_name", "summary AS ai_summary")
     return leaders.join(summaries, "repo_name", "left").select(*leaders.columns, "ai_summary")

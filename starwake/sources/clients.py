@@ -59,6 +59,8 @@ def chat_model(endpoint: JsonEndpoint, model: str, **settings: Any) -> Callable[
 
     def answer(request: Request) -> str:
         messages = [{"role": "user", "content": request["prompt"]}]
+        if system_message := request.get("system_message"):
+            messages.insert(0, {"role": "system", "content": system_message})
         status, body = endpoint.post({"model": model, "messages": messages, **settings})
         if status != 200:
             raise ConnectionError(f"status {status}")

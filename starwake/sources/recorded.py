@@ -27,7 +27,7 @@ def recorded_lookups(lookup_replies: DataFrame) -> LookupService:
         )
         return requests.join(latest, "repo_name", "left")
 
-    return LookupService(_repeat_lookup, _cores(lookup_replies), attach_reply)
+    return LookupService(_repeat_lookup, max_concurrency=None, prepare=attach_reply)
 
 
 def recorded_models(model_replies: DataFrame, order: Sequence[str]) -> ModelChain:
@@ -46,7 +46,7 @@ def recorded_models(model_replies: DataFrame, order: Sequence[str]) -> ModelChai
         return requests.join(replies, "repo_name", "left")
 
     models = {name: partial(_repeat_model, position) for position, name in enumerate(order)}
-    return ModelChain(models, _cores(model_replies), attach_replies)
+    return ModelChain(models, max_concurrency=None, prepare=attach_replies)
 
 
 def _relevant(log: DataFrame, requests: DataFrame) -> DataFrame:
@@ -70,7 +70,3 @@ def _repeat_model(position: int, request: Request) -> str | None:
     if not reply or reply["http_status"] != 200:
         raise ConnectionError("the model has no successful logged call")
     return reply["content"]
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism

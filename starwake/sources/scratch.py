@@ -54,9 +54,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def is_few(saved: DataFrame) -> bool:
+    """Whether a saved table of short rows is small enough to broadcast."""
+    return saved.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(saved: DataFrame) -> DataFrame:
     """A saved table of short rows as a join side: broadcast if counted small, else shuffled."""
-    return F.broadcast(saved) if saved.count() <= MAX_BROADCAST_ROWS else saved
+    return F.broadcast(saved) if is_few(saved) else saved
 
 
 def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:

@@ -1,9 +1,9 @@
 """Calls to outside services from the executors: metadata lookups and text models.
 
 The caller supplies the clients as plain functions of one request, a dict of the request's columns.
-Each task makes one call at a time, so the number of tasks bounds the requests in flight. Replies
-are saved before they are used, so later actions do not ask again; only a retried task repeats its
-own calls. No failure of a client fails the job.
+Each task makes one call at a time, and requests go out in waves of ``max_concurrency`` short tasks,
+which bounds the requests in flight. Replies are saved before they are used, so later actions do not
+ask again; only a retried task repeats its own few calls. No failure of a client fails the job.
 """
 
 from __future__ import annotations
@@ -12,20 +12,24 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwake.defaults import MAX_REQUESTS
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 Request = dict[str, Any]
 
+REQUESTS_PER_TASK = 200
+
 
 @dataclass(frozen=True)
 class LookupService:
@@ -36,7 +40,7 @@ class LookupService:
     """
 
     client: Callable[[Request], tuple[int, str | bytes | None]]
-    max_concurrency: int = MAX_REQUESTS
+    max_concurrency: int | None = MAX_REQUESTS
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def ask(self, requests: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ class ModelChain:
     """
 
     models: Mapping[str, Callable[[Request], str | None]]
-    max_concurrency: int = MAX_REQUESTS
+    max_concurrency: int | None = MAX_REQUESTS
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def ask(self, requests: DataFrame) -> DataFrame:
@@ -107,7 +111,10 @@ def _text(value: str | bytes | None) -> str | None:
 
 
 def _call_each(
-    requests: DataFrame, call: Callable[[Request], dict], reply_columns: str, max_concurrency: int
+    requests: DataFrame,
+    call: Callable[[Request], dict],
+    reply_columns: str,
+    max_concurrency: int | None,
 ) -> DataFrame:
     schema = StructType.fromDDL(f"repo_name string, {reply_columns}")
     arrow_schema = to_arrow_schema(schema)
@@ -117,4 +124,12 @@ def _call_each(
             replies = [{"repo_name": row["repo_name"], **call(row)} for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(replies, arrow_schema)
 
-    return materialize(requests.repartition(max_concurrency).mapInArrow(call_batches, schema))
+    if max_concurrency is None:
+        return materialize(requests.mapInArrow(call_batches, schema))
+    saved, replies = materialize(requests), scratch_folder(requests.sparkSession, "replies").uri
+    waves = ceil(saved.count() / (max_concurrency * REQUESTS_PER_TASK))
+    for wave in range(waves):
+        due = saved.where(F.pmod(F.xxhash64("repo_name"), F.lit(waves)) == wave)
+        answered = due.repartition(max_concurrency).mapInArrow(call_batches, schema)
+        answered.write.mode("append").parquet(replies)
+    return requests.sparkSession.read.schema(schema).parquet(replies)

@@ -4,14 +4,16 @@ import io
 import json
 import os
 import time
+from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from starwake.clock import utc
 from starwake.operators.metadata import look_up, parse_replies
 from starwake.operators.summaries import annotate_top, summarize
-from starwake.sources import recorded
+from starwake.sources import recorded, services
 from starwake.sources.clients import JsonEndpoint, chat_model, graphql_lookup
 from starwake.sources.services import LookupService, ModelChain, fallback_order, first_answer
 from tests.samples import NOT_FOUND_BODY, found_body
@@ -83,6 +85,14 @@ def test_requests_in_flight_are_bounded(spark, tmp_path):
     assert {count for (count,) in rows_of(result.select("current_star_count"))} <= {1, 2}
 
 
+def test_a_task_makes_only_a_few_of_many_requests(spark, monkeypatch):
+    monkeypatch.setattr(services, "REQUESTS_PER_TASK", 10)
+    service = LookupService(lambda _: (TaskContext.get().taskAttemptId(), None), max_concurrency=2)
+    replies = rows_of(service.ask(names(spark, *(f"a/{number}" for number in range(100)))))
+    assert len({name for name, *_ in replies}) == len(replies) == 100
+    assert max(Counter(task for _, task, _ in replies).values()) <= 20
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_a_log_answers_with_the_latest_reply(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(recorded, "_MAX_BROADCAST_NAMES", broadcast_limit)
@@ -167,5 +177,7 @@ def test_the_chat_client_returns_the_text_or_raises():
         "messages": [{"role": "user", "content": "Sum up"}],
         "temperature": 0,
     }
+    model({"prompt": "Sum up", "system_message": "Be brief"})
+    assert json.loads(seen[1].data)["messages"][0] == {"role": "system", "content": "Be brief"}
     with pytest.raises(ConnectionError):
         chat_model(endpoint_replying(429, "", seen), "alder")({"prompt": "Sum up"})
