@@ -11,7 +11,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from starwake.clock import Period, utc
-from starwake.defaults import KEEP_DAYS, MAX_REQUESTS
+from starwake.defaults import HOT_LIST_SIZE, KEEP_DAYS, MAX_REQUESTS, SUMMARY_COUNT, WINDOW_HOURS
+from starwake.operators.summaries import PROMPT_TEMPLATE
 from starwake.plans import daily, hourly, ingest, maintenance
 from starwake.session import build_session
 from starwake.sources.archive import open_archive
@@ -36,14 +37,26 @@ _LOCATIONS = {
 
 
 def _hourly(spark: SparkSession, args: Namespace) -> None:
-    """Ingest the last 24 hours and publish the hot list."""
+    """Ingest the trailing window, purge and compact the store, and publish the hot list."""
     models = None
     if args.model:
         endpoint = JsonEndpoint(args.model_url, os.environ.get(MODEL_TOKEN_VARIABLE))
         clients = {name: chat_model(endpoint, name) for name in args.model}
         models = ModelChain(clients, args.max_requests)
     hot_list = hourly.run_hourly(
-        spark, args.as_of, args.archive, args.store, args.output, _lookup_service(args), models
+        spark,
+        args.as_of,
+        args.archive,
+        args.store,
+        args.output,
+        _lookup_service(args),
+        models,
+        window_hours=args.window_hours,
+        size=args.size,
+        keep_days=args.keep_days,
+        summaries=args.summaries,
+        template=args.template,
+        system_message=args.system_message,
     )
     hot_list.show(args.rows, truncate=60)
 
@@ -96,7 +109,7 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def _retired(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that the store no longer reads."""
+    """List the folders and manifests that the store no longer needs."""
     for folder in HourlyStore(spark, args.store).table.retired():
         print(folder)
 
@@ -132,6 +145,12 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--lookup-url", required=True, help=lookup_help)
     sub.add_argument("--model-url", help=model_help)
     sub.add_argument("--model", action="append", help="a model for summaries; repeat for fallbacks")
+    sub.add_argument("--keep-days", type=int, default=KEEP_DAYS, help="days that the store keeps")
+    sub.add_argument("--window-hours", type=int, default=WINDOW_HOURS, help="hours to rank by")
+    sub.add_argument("--size", type=int, default=HOT_LIST_SIZE, help="length of the list")
+    sub.add_argument("--summaries", type=int, default=SUMMARY_COUNT, help="leaders to sum up")
+    sub.add_argument("--template", default=PROMPT_TEMPLATE, help="the prompt, with its {fields}")
+    sub.add_argument("--system-message", help="sent to the models before each prompt")
     sub.add_argument("--max-requests", type=int, default=MAX_REQUESTS, help="requests in flight")
     sub.add_argument("--rows", type=int, default=20, help="rows to show")
 

@@ -11,6 +11,9 @@ CACHE_SUFFIX = ".parquet"
 FINAL_LAG_HOURS = 2
 KEEP_DAYS = 365
 
+# A week is compacted into one unit this many days after it ended.
+COMPACT_AFTER_DAYS = 7
+
 # The hot list: its window, its length, and how many of its leaders get a summary.
 WINDOW_HOURS = 24
 HOT_LIST_SIZE = 1000

@@ -28,7 +28,7 @@ from starwake.operators.streaks import streak_summary
 from starwake.operators.totals import daily_stars, in_period
 from starwake.plans.ingest import ingest_hours
 from starwake.sources.archive import Archive
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import frees_scratch, materialize
 from starwake.sources.services import LookupService
 from starwake.sources.snapshots import Snapshots
 from starwake.sources.store import HourlyStore
@@ -45,6 +45,7 @@ BOARD_SCHEMAS = {
 }
 DIGEST_SCHEMA = "board string, rank int, repo_name string, score double"
 
+_TOP_LISTS = ("yesterday_top", "acceleration")
 _DETAILS = ("stars", "avg7", "accel", "streak_len", "streak_start", "streak_end")
 
 
@@ -94,6 +95,7 @@ def board_entries(
     return entries.selectExpr("board", "repo_name", "coalesce(accel, stars) AS score", *_DETAILS)
 
 
+@frees_scratch
 def run_daily(
     counts: DataFrame, metadata: DataFrame | LookupService, as_of: Instant, output_dir: str
 ) -> DataFrame:
@@ -101,17 +103,21 @@ def run_daily(
 
     An empty board still writes its header, and a rerun replaces only that date.
     """
-    entries = board_entries(counts, metadata, as_of)
-    ranked = rank_all(entries, "board", [*most("score"), "streak_start"])
-    named = ranked.withColumns({"today_stars": F.col("stars"), "streak_stars": F.col("stars")})
+    entries = materialize(board_entries(counts, metadata, as_of))
+    order = [*most("score"), "streak_start"]
+    named = entries.withColumns({"today_stars": F.col("stars"), "streak_stars": F.col("stars")})
 
     @inheritable_thread_target(counts.sparkSession)
     def write_board(board: str) -> None:
-        rows = named.where(F.col("board") == board).orderBy("rank")
+        rows = named.where(F.col("board") == board).orderBy(*order)
+        # Stating the length of a top list spares its sort the sampling and the shuffle.
+        rows = rows.limit(BOARD_SIZE) if board in _TOP_LISTS else rows
         board_snapshots(counts.sparkSession, output_dir, board).write(rows, utc(as_of).date())
 
     with ThreadPoolExecutor() as pool:
-        list(pool.map(write_board, BOARD_SCHEMAS))
+        writes = pool.map(write_board, BOARD_SCHEMAS)
+        ranked = rank_all(entries, "board", order)
+        list(writes)
     return ranked
 
 

@@ -1,8 +1,9 @@
-"""The hourly job: ingest, expire, rank, look up, summarize and publish the hot list."""
+"""The hourly job: ingest, keep the store up, rank, look up, summarize and publish the hot list."""
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starwake.clock import Instant, utc
 from starwake.defaults import HOT_LIST_SIZE, KEEP_DAYS, SUMMARY_COUNT, WINDOW_HOURS
 from starwake.operators.leaderboards import newest_first, trailing_top
-from starwake.operators.metadata import enrich, look_up
+from starwake.operators.metadata import look_up
 from starwake.operators.summaries import PROMPT_TEMPLATE, annotate_top
 from starwake.plans.ingest import ingest_window
-from starwake.plans.maintenance import expired_hours
+from starwake.plans.maintenance import keep_up
 from starwake.sources.archive import Archive, open_archive
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import frees_scratch, materialize
 from starwake.sources.services import LookupService, ModelChain
 from starwake.sources.snapshots import Snapshots
 from starwake.sources.store import HourlyStore
@@ -38,6 +39,7 @@ def publish_hot_list(spark: SparkSession, output_dir: str) -> date | None:
     return hot_list_snapshots(spark, output_dir).publish_latest(f"{output_dir}/site")
 
 
+@frees_scratch
 def run_hourly(
     spark: SparkSession,
     as_of: Instant,
@@ -52,26 +54,30 @@ def run_hourly(
     keep_days: int = KEEP_DAYS,
     summaries: int = SUMMARY_COUNT,
     template: str = PROMPT_TEMPLATE,
+    system_message: str | None = None,
 ) -> DataFrame:
     """Run the job for one ``as_of`` time and return the hot list, newest repository first.
 
     The list is written under ``<output_dir>/hot_list`` and copied to ``<output_dir>/site/latest``,
-    unless it is empty. With ``models`` its leaders also get an ``ai_summary``.
+    unless it is empty. With ``models`` its leaders also get an ``ai_summary``. Every run purges
+    and compacts the store; see `maintenance.keep_up`.
     """
     store = HourlyStore(spark, store_dir)
     source = open_archive(spark, archive) if isinstance(archive, str) else archive
     counts, _ = ingest_window(store, source, as_of, window_hours)
     leaders = materialize(trailing_top(counts, as_of, window_hours, size))
-    store.drop(expired_hours(store, as_of, keep_days))
+    keep_up(store, as_of, keep_days)
 
-    lookups = look_up(leaders, service)
-    outcomes = dict(lookups.groupBy("lookup_status").count().collect())
-    log.log(logging.WARNING if "error" in outcomes else logging.INFO, "lookups: %s", outcomes)
-    enriched = enrich(leaders, lookups)
+    enriched = leaders.join(look_up(leaders, service), "repo_name").select(
+        *leaders.columns, "created_at", "current_star_count", "lookup_status"
+    )
     if models is not None:
-        enriched = annotate_top(enriched, models, template, summaries)
-    hot_list = newest_first(enriched, size)
+        enriched = annotate_top(materialize(enriched), models, template, summaries, system_message)
+    listed = materialize(newest_first(enriched, size))
+    hot_list = listed.drop("lookup_status").orderBy("position").limit(size)
 
+    outcomes = Counter(status for (status,) in listed.select("lookup_status").collect())
+    log.log(logging.WARNING if "error" in outcomes else logging.INFO, "lookups: %s", dict(outcomes))
     if not outcomes:
         log.warning("no stars in the window; nothing is published")
     else:

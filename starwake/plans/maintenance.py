@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.clock import DAY, Instant, utc
-from starwake.defaults import KEEP_DAYS
+from starwake.defaults import COMPACT_AFTER_DAYS, KEEP_DAYS
 from starwake.functions.time import among_hours
 from starwake.operators.coverage import count_differences, hour_volumes
 from starwake.operators.lines import count_star_lines
@@ -47,13 +47,35 @@ def remove_hours(store: HourlyStore, hours: Sequence[datetime]) -> DataFrame:
     )
 
 
-def compact_old_weeks(store: HourlyStore, as_of: Instant, min_age_days: int = 7) -> DataFrame:
+def keep_up(store: HourlyStore, as_of: Instant, keep_days: int = KEEP_DAYS) -> list[str]:
+    """Purge expired hours, compact old weeks, and return what the store no longer needs.
+
+    That list is also written to ``retired.txt`` in the store, for the operator's own cleanup. Each
+    step takes effect at once or not at all, so a run that stopped can be repeated.
+    """
+    store.drop(expired_hours(store, as_of, keep_days))
+    store.compact(before=utc(as_of) - COMPACT_AFTER_DAYS * DAY)
+    store.purge()
+    retired = store.table.retired()
+    store.table.folder.write_text("retired.txt", "".join(f"{entry}\n" for entry in retired))
+    log.info("%d folders and manifests are no longer needed", len(retired))
+    return retired
+
+
+def compact_old_weeks(
+    store: HourlyStore, as_of: Instant, min_age_days: int = COMPACT_AFTER_DAYS
+) -> DataFrame:
     """Make one unit of each week that ended at least that long ago, and describe all units."""
     weeks = store.compact(before=utc(as_of) - min_age_days * DAY)
     store.table.sweep()
     log.info("compacted %d weeks", len(weeks))
+    return describe_units(store)
+
+
+def describe_units(store: HourlyStore) -> DataFrame:
+    """What the live files of each unit really hold."""
     return (
-        store.read_detailed()
+        store.read_files()
         .groupBy("unit_kind", "unit_start")
         .agg(
             F.count_distinct("hour").alias("hours"),

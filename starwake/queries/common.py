@@ -64,10 +64,10 @@ def empty_store(spark: SparkSession) -> HourlyStore:
     return HourlyStore(spark, scratch_folder(spark, "store").uri)
 
 
-def working_copy(counts: DataFrame) -> HourlyStore:
-    """A scratch store loaded with the counts, by month to spare thousands of small files."""
+def working_copy(counts: DataFrame, unit: str = "week") -> HourlyStore:
+    """A scratch store loaded with the counts, by default in the weekly units of a kept-up store."""
     store = empty_store(counts.sparkSession)
-    store.add(counts, unit="month")
+    store.add(counts, unit=unit)
     return store
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starwake.clock import Instant, utc
+from starwake.clock import WEEK, Instant, floor_week, utc
 from starwake.plans import daily
 from starwake.plans.hourly import run_hourly
+from starwake.plans.maintenance import describe_units
 from starwake.queries.acceleration import ACCELERATION_BOARD_SQL
 from starwake.queries.archive import ARCHIVE_COUNTS_SQL
 from starwake.queries.common import (
@@ -26,9 +31,16 @@ from starwake.queries.leaderboards import TOP_N_ON_DAY_SQL
 from starwake.queries.metadata import looked_up_sql
 from starwake.queries.streaks import FAST_GROWING_SQL
 from starwake.queries.summaries import ANNOTATE_FALLBACK_SQL
-from starwake.sources.scratch import scratch_folder
+from starwake.sources.scratch import materialize, scratch_folder
 from starwake.sources.services import ModelChain
 
+# Runs as (time, window in hours, days to keep), of an operator who shortens the retention twice.
+UPKEEP_SCHEDULE = (
+    ("2025-03-12T11:05:00Z", 24, 730),
+    ("2025-03-12T12:05:00Z", 48, 180),
+    ("2025-03-17T00:05:00Z", 24, 90),
+)
+
 
 def _run_hourly(
     spark: SparkSession, data_dir: str, as_of: Instant, models: ModelChain | None
@@ -142,3 +154,57 @@ def daily_top_history(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF
 DAILY_TOP_HISTORY_SQL = f"""
     SELECT day + 1 AS snapshot_date, rank, repo_name, stars
     FROM ({ranked_sql(DAILY_STARS_SQL, "stars", 50, "day")}) WHERE day < '2025-03-12'"""
+
+
+def store_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    schedule: Sequence[tuple[Instant, int, int]] = UPKEEP_SCHEDULE,
+    system_message: str = "You describe code repositories in one plain sentence.",
+) -> DataFrame:
+    """What the live files of a long-lived store hold after each of a series of hourly runs.
+
+    The store starts as weekly units, followed by four weeks that were never compacted.
+    """
+    counts = stored_counts(spark, data_dir)
+    is_recent = F.col("hour") >= floor_week(schedule[0][0]) - 4 * WEEK
+    store = working_copy(counts.where(~is_recent))
+    store.add(counts.where(is_recent))
+    output_dir, states = scratch_folder(spark, "output").uri, []
+    for run_at, window_hours, keep_days in schedule:
+        run_hourly(
+            spark,
+            run_at,
+            recorded_archive(spark, data_dir, run_at),
+            store.root,
+            output_dir,
+            logged_service(spark, data_dir),
+            logged_models(spark, data_dir),
+            window_hours=window_hours,
+            keep_days=keep_days,
+            system_message=system_message,
+        )
+        units = describe_units(store).select(F.lit(utc(run_at)).alias("run_at"), "*")
+        states.append(materialize(units))
+    return reduce(DataFrame.union, states)
+
+
+_RUNS_SQL = f"""
+    SELECT time::TIMESTAMPTZ AS run_at, window_hours, keep_days
+    FROM (VALUES {", ".join(map(str, UPKEEP_SCHEDULE))}) runs(time, window_hours, keep_days)"""
+
+STORE_UPKEEP_SQL = f"""
+    WITH stored AS (
+        SELECT *, NULL AS since FROM hourly_stars UNION ALL
+        SELECT hour, repo_name, count, min(run_at)
+        FROM ({ARCHIVE_COUNTS_SQL}) ANTI JOIN hourly_stars USING (hour)
+        JOIN ({_RUNS_SQL}) ON published_at <= run_at AND hour <= run_at - INTERVAL 2 HOUR
+            AND hour >= date_trunc('hour', run_at) - to_hours(window_hours)
+        GROUP BY ALL)
+    SELECT run_at,
+        if(date_trunc('week', hour) + INTERVAL 14 DAY <= run_at, 'week', 'hour') AS unit_kind,
+        date_trunc(unit_kind, hour) AS unit_start, count(DISTINCT hour) AS hours,
+        count(*) AS row_count, sum(count)::BIGINT AS stars
+    FROM stored JOIN ({_RUNS_SQL})
+        ON coalesce(since <= run_at, true) AND hour >= run_at - to_days(keep_days)
+    GROUP BY ALL"""

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwake.clock import WEEK, Instant, Period, floor_week, utc
+from starwake.clock import Instant, Period
 from starwake.defaults import CACHE_SUFFIX, KEEP_DAYS, WINDOW_HOURS
 from starwake.functions.names import file_name_of_hour
 from starwake.functions.time import is_final
 from starwake.operators import coverage
-from starwake.plans import maintenance
+from starwake.plans import maintenance, rekey
 from starwake.queries.archive import hours_sql
-from starwake.queries.common import AS_OF, empty_store, file_hour_sql, stored_counts, working_copy
+from starwake.queries.common import (
+    AS_OF,
+    empty_store,
+    feed_events,
+    file_hour_sql,
+    stored_counts,
+    working_copy,
+)
 from starwake.queries.events import HOURLY_COUNTS_SQL, hourly_counts
 from starwake.sources.flat_cache import scan_cache, with_file_hour
+from starwake.sources.scratch import scratch_folder
 from starwake.sources.sql_view import CountsView
 from starwake.sources.tables import read_table
 
@@ -85,14 +92,8 @@ RETENTION_SQL = """
 
 
 def weekly_compaction(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
-    """The units of a copy of the store after its old weeks are compacted.
-
-    The copy is laid out like a store in service: bulk-loaded history, then one unit per hour.
-    """
-    counts = stored_counts(spark, data_dir)
-    is_recent = F.col("hour") >= floor_week(utc(as_of) - 2 * WEEK)
-    store = working_copy(counts.where(~is_recent))
-    store.add(counts.where(is_recent), unit="hour")
+    """The units of a store after compaction. It starts with one per hour, as ingest writes them."""
+    store = working_copy(stored_counts(spark, data_dir), unit="hour")
     return maintenance.compact_old_weeks(store, as_of)
 
 
@@ -148,7 +149,7 @@ CACHE_FILE_HOURS_SQL = f"""
 def rollup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat cache as one table of hourly counts; the files that it skips are reported."""
     scan = scan_cache(read_table(spark, data_dir, "cache_rows"))
-    scan.report_skipped()
+    scan.report_skipped(scratch_folder(spark, "skipped").uri)
     return scan.counts
 
 
@@ -166,3 +167,27 @@ def flat_cache_merge(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF)
 FLAT_CACHE_MERGE_SQL = f"""
     SELECT *, 'stored' AS source FROM hourly_stars UNION ALL
     SELECT *, 'imported' FROM ({ROLLUP_SCAN_SQL}) ANTI JOIN hourly_stars USING (hour)"""
+
+
+def store_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole store migrated from names to repository ids, so that curves survive renames."""
+    counts, feed = stored_counts(spark, data_dir), feed_events(spark, data_dir)
+    return rekey.migrate(counts, feed, scratch_folder(spark, "rekeyed").uri)
+
+
+STORE_REKEY_SQL = """
+    WITH sightings AS (
+        SELECT *, row_number() OVER (ORDER BY created_at, event_id, repo_id, repo_name) AS place
+        FROM repo_events WHERE repo_id IS NOT NULL AND created_at IS NOT NULL AND repo_name <> ''),
+    held AS (
+        SELECT hour, repo_name, count, arg_min(repo_id, place) AS assumed,
+            arg_max(repo_id, place) FILTER (created_at < hour + INTERVAL 1 HOUR) AS seen
+        FROM hourly_stars LEFT JOIN sightings USING (repo_name) GROUP BY ALL)
+    SELECT hour, repo_name, count, repo_id, current_name,
+        CASE WHEN seen = repo_id THEN 'seen' WHEN assumed = repo_id THEN 'assumed'
+            ELSE 'unknown' END AS basis,
+        sum(count) FILTER (repo_id IS NOT NULL) OVER (PARTITION BY repo_id ORDER BY hour)::BIGINT
+            AS cum_stars
+    FROM (SELECT *, coalesce(seen, assumed) AS repo_id FROM held)
+    LEFT JOIN (SELECT repo_id, arg_max(repo_name, place) AS current_name FROM sightings GROUP BY 1)
+        USING (repo_id)"""

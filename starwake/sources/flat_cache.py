@@ -13,6 +13,7 @@ from starwake.defaults import CACHE_SUFFIX
 from starwake.functions.names import base_name, hour_of_file_name
 from starwake.sources.files import Folder
 from starwake.sources.tables import SCHEMAS, empty_table
+from starwake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +29,13 @@ class CacheScan(NamedTuple):
         """``(file_path, rows)`` of the files whose names give no hour."""
         return self.files.where("hour IS NULL").drop("hour")
 
-    def report_skipped(self, examples: int = 20) -> None:
-        """Log how many files were skipped, and the first few; :attr:`skipped` lists them all."""
-        paths = [file.file_path for file in self.skipped.orderBy("file_path").head(examples)]
-        if paths:
-            total = len(paths) if len(paths) < examples else self.skipped.count()
-            log.warning("skipped %d files that name no hour: %s", total, ", ".join(paths))
+    def report_skipped(self, root: str) -> DataFrame:
+        """Write all skipped files as a table, log how many they are, and return that table."""
+        report = VersionedTable(self.files.sparkSession, root, "file_path string, rows bigint")
+        report.overwrite(self.skipped)
+        if total := report.read().count():
+            log.warning("skipped %d files that name no hour; they are listed in %s", total, root)
+        return report.read()
 
 
 def read_cache_folder(spark: SparkSession, location: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Hours are stored whole and once. They lie in *units*: ingest writes one unit per hour, compaction
 one per week, and a bulk load may choose days or months. The manifest lists each unit's hours, so
-planning an ingest, pruning a scan to a period and expiring hours read no data. That list grows
-with the calendar, by 8,760 entries a year, and not with the number of rows.
+planning an ingest, pruning a scan to a period and expiring hours read no data. That list follows
+the calendar and not the number of rows; for a compacted year it takes about 30 KB.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.clock import Instant, Period, floor_week, from_epoch, to_epoch, utc
-from starwake.functions.time import among_hours, at_hour, time_bucket, utc_date, within
+from starwake.functions.time import HOUR_SECONDS, among_hours, at_hour, time_bucket, utc_date, within
 from starwake.sources.tables import COUNTS_SCHEMA
 from starwake.sources.versioned import Manifest, VersionedTable
 
@@ -52,14 +52,18 @@ class HourlyStore:
         return [from_epoch(hour) for hour in sorted(_hours_of(_units(self.table.manifest())))]
 
     def read(self, period: Period | None = None) -> DataFrame:
-        """The counts as they are now, opening only the units that the period touches."""
+        """The counts as they are now.
+
+        A filter on ``hour`` opens only the units that it touches. With a period, the others are not
+        even listed.
+        """
         return self.read_detailed(period).select(*_COUNTS)
 
     def read_detailed(self, period: Period | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's ``stored_at``, ``unit_kind`` and ``unit_start``."""
         units = _units(self.table.manifest())
         if period is None:
-            return self._scan(units)
+            return self._scan(units, prunable=True)
         touched = _select(units, lambda hour: from_epoch(hour) in period)
         return self._scan(touched).where(within("hour", period))
 
@@ -71,21 +75,21 @@ class HourlyStore:
         stored = _hours_of(_units(base))
         added = _without(self._stage(_stamp(counts, stored_at), unit), stored)
         if added:
-            self.table.commit(base, base.parts | added)
+            self._commit(base, _units(base) | added)
         return [from_epoch(hour) for hour in sorted(_hours_of(added))]
 
     def replace(self, counts: DataFrame, stored_at: Instant | None = None) -> None:
         """Store the given hours in place of what they held, for deliberate repairs."""
         base = self.table.manifest()
         written = self._stage(_stamp(counts, stored_at), "hour")
-        self.table.commit(base, _without(_units(base), _hours_of(written)) | written)
+        self._commit(base, _without(_units(base), _hours_of(written)) | written)
 
     def drop(self, hours: Iterable[datetime]) -> None:
         """Remove whole hours without rewriting any file. Units left empty are retired."""
         base = self.table.manifest()
         remaining = _without(_units(base), set(map(to_epoch, hours)))
         if remaining != _units(base):
-            self.table.commit(base, remaining)
+            self._commit(base, remaining)
 
     def purge(self) -> None:
         """Rewrite the units that still hold dropped hours, so that no live file contains them."""
@@ -96,7 +100,7 @@ class HourlyStore:
             stale = {part: u for part, u in units.items() if u.dropped and u.kind == kind}
             clean |= self._stage(self._scan(stale), kind, _hours_of(stale))
         if clean != units:
-            self.table.commit(base, clean)
+            self._commit(base, clean)
 
     def compact(self, before: Instant) -> list[datetime]:
         """Rewrite each week that ended by ``before`` as one unit, and return those Mondays.
@@ -119,21 +123,51 @@ class HourlyStore:
             moved = {hour for hour in _hours_of(units) if _week_of(hour) in weeks}
             sources = _without(units, _hours_of(units) - moved)
             written = self._stage(self._scan(sources), "week", moved)
-            self.table.commit(base, _without(units, moved) | written)
+            self._commit(base, _without(units, moved) | written)
         return sorted(weeks)
 
-    def _scan(self, units: dict[str, Unit]) -> DataFrame:
-        alike: dict[tuple[str, tuple[int, ...]], list[str]] = {}
+    def read_files(self) -> DataFrame:
+        """Every row that the live files hold, dropped hours included, with its unit."""
+        units = _units(self.table.manifest())
+        return self._scan({part: unit._replace(dropped=[]) for part, unit in units.items()})
+
+    def _commit(self, base: Manifest, units: dict[str, Unit]) -> None:
+        labels = {
+            part: [kind, _as_spans(hours), _as_spans(dropped)]
+            for part, (kind, hours, dropped) in units.items()
+        }
+        self.table.commit(base, labels)
+
+    def _scan(self, units: dict[str, Unit], prunable: bool = False) -> DataFrame:
+        alike: dict[tuple[str, tuple[int, ...]], dict[str, Unit]] = {}
         for part, unit in units.items():
-            alike.setdefault((unit.kind, tuple(unit.dropped)), []).append(part)
+            alike.setdefault((unit.kind, tuple(unit.dropped)), {})[part] = unit
         scans = [
-            self.table.scan(parts)
+            (self._prunable_scan(group, kind) if prunable else self.table.scan(group))
             .where(~among_hours("hour", map(from_epoch, dropped)))
             .withColumns({"unit_kind": F.lit(kind), "unit_start": _unit_start(kind)})
-            for (kind, dropped), parts in (alike or {("hour", ()): []}).items()
+            for (kind, dropped), group in (alike or {("hour", ()): {}}).items()
         ]
         return reduce(DataFrame.unionByName, scans)
 
+    def _prunable_scan(self, units: dict[str, Unit], kind: str) -> DataFrame:
+        """Units of one kind, read so that a filter on ``hour`` becomes a partition filter.
+
+        An hourly unit's hour is its partition. Longer units are joined with the calendar of their
+        hours: Spark applies the filter to that too, and prunes the partitions that it leaves out.
+        """
+        rows = self.table.scan(units, key_type="bigint")
+        if kind == "hour":
+            return rows.withColumn("hour", F.timestamp_seconds("part")).drop("part")
+        listed = F.from_json(F.lit(str(sorted(_hours_of(units)))), "array<bigint>")
+        calendar = (
+            self.spark.range(1, numPartitions=1)
+            .select(F.explode(listed).alias("second"))
+            .select(F.timestamp_seconds("second").alias("hour"))
+            .withColumn("part", F.unix_seconds(_unit_start(kind)))
+        )
+        return rows.join(F.broadcast(calendar), ["part", "hour"], "semi").drop("part")
+
     def _stage(self, rows: DataFrame, kind: str, hours: set[int] | None = None) -> dict[str, Unit]:
         """Write new units. Their ``hours`` are read back from the files unless they are known."""
         # Months are so few that a bulk load can write them straight from its scan.
@@ -173,7 +207,23 @@ def _week_of(hour: int) -> datetime:
 
 
 def _units(manifest: Manifest) -> dict[str, Unit]:
-    return {part: Unit(*label) for part, label in manifest.parts.items()}
+    return {
+        part: Unit(kind, _from_spans(hours), _from_spans(dropped))
+        for part, (kind, hours, dropped) in manifest.parts.items()
+    }
+
+
+def _as_spans(hours: list[int]) -> list[int | list[int]]:
+    """The hours with each run of several written as its first and last."""
+    every = set(hours)
+    firsts = [hour for hour in hours if hour - HOUR_SECONDS not in every]
+    lasts = [hour for hour in hours if hour + HOUR_SECONDS not in every]
+    return [first if first == last else [first, last] for first, last in zip(firsts, lasts)]
+
+
+def _from_spans(spans: list[int | list[int]]) -> list[int]:
+    bounds = (span if isinstance(span, list) else (span, span) for span in spans)
+    return [hour for first, last in bounds for hour in range(first, last + 1, HOUR_SECONDS)]
 
 
 def _hours_of(units: dict[str, Unit]) -> set[int]:

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from math import inf
+from posixpath import dirname
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -24,11 +26,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwake.session import configured
 from starwake.sources.files import Folder
 from starwake.sources.scratch import cached
 from starwake.sources.tables import columns_of, empty_table
 
-_PART_FOLDER = re.compile(r"data/[0-9a-f]{32}/part=[\w-]+")
+_OWN_ENTRY = re.compile(
+    r"data/[0-9a-f]{32}(/part=[\w-]+)?|manifests/[0-9]{12}\.json(\.draft-[0-9a-f]{32})?"
+)
 
 
 class Batch(NamedTuple):
@@ -73,13 +78,13 @@ class VersionedTable:
         self._part_key = F.lit("all") if part_key is None else part_key
         self._regroup = regroup and part_key is not None
         self._newest_seen = Manifest()
-        # For each folder that this object wrote, the last version that could read it.
+        # For each folder and manifest that this object wrote, the last version that needs it.
         self._own_parts: dict[str, int] = {}
 
     def manifest(self) -> Manifest:
         """The current version; a table that was never written is empty."""
-        seen = self._newest_seen.version
-        if not seen or self.folder.exists(_manifest_name(seen + 1)):
+        seen, after = (_manifest_name(self._newest_seen.version + step) for step in (0, 1))
+        if not self.folder.exists(seen) or self.folder.exists(after):
             for name in self.folder.glob(f"manifests/{'[0-9]' * 12}.json")[-1:]:
                 self._newest_seen = Manifest(**json.loads(self.folder.read_text(name)))
         return self._newest_seen
@@ -130,12 +135,32 @@ class VersionedTable:
                 self.replace(combine(self.read(keys), changes), keys, batch)
         return keys
 
-    def scan(self, parts: Iterable[str]) -> DataFrame:
-        """The rows of the given part folders."""
+    def fold_parts(self, most: int) -> None:
+        """Where a key has more parts than that, rewrite the smaller half of them as one."""
+        base = self.manifest()
+        small = []
+        for key, number in Counter(base.parts.values()).items():
+            if number > most:
+                parts = [part for part, label in base.parts.items() if label == key]
+                small += sorted(parts, key=self.folder.size)[: number // 2 + 1]
+        if small:
+            kept = {part: key for part, key in base.parts.items() if part not in small}
+            self.commit(base, kept | self.stage(self.scan(small), self._part_key, regroup=True))
+
+    def scan(self, parts: Iterable[str], key_type: str | None = None) -> DataFrame:
+        """The rows of the given folders; with a type, their key as the partition column ``part``."""
+        schema = f"{self.schema}, part {key_type}" if key_type else self.schema
         paths = [self.folder / part for part in parts]
         if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        if key_type:
+            reader = reader.options(basePath=self.folder / "data", ignoreInvalidPartitionPaths=True)
+        # Spark would otherwise start a task for each folder just to list it.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with configured(self.spark, listing):
+            return reader.parquet(*paths)
 
     def stage(
         self, rows: DataFrame, part_key: Column, regroup: bool, order: Sequence[str] = ()
@@ -149,7 +174,10 @@ class VersionedTable:
             # Rebalancing gives a small part one file and spreads a large one over many tasks.
             keyed = keyed.hint("rebalance", "part").sortWithinPartitions("part", *order)
         write = f"data/{uuid4().hex}"
-        keyed.write.partitionBy("part").parquet(self.folder / write, compression="zstd")
+        # Opening a file costs more than filling a small one, so many small parts get many tasks.
+        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+        with configured(self.spark, spread if regroup else {}):
+            keyed.write.partitionBy("part").parquet(self.folder / write, compression="zstd")
         parts = self.folder.glob(f"{write}/part=*")
         self._own_parts |= dict.fromkeys(parts, 0)
         return {part: unquote(part.rpartition("=")[2]) for part in parts}
@@ -158,12 +186,15 @@ class VersionedTable:
         """Publish the version after ``base``, made of exactly these parts."""
         batches = base.batches | ({batch.source: batch.number} if batch else {})
         manifest = Manifest(base.version + 1, parts, batches)
-        self.folder.create_text(_manifest_name(manifest.version), json.dumps(vars(manifest)))
+        name = _manifest_name(manifest.version)
+        if self.manifest().version != base.version:
+            raise FileExistsError(self.folder / name)
+        self.folder.create_text(name, json.dumps(vars(manifest), separators=(",", ":")))
         self._newest_seen = manifest
-        self._own_parts |= dict.fromkeys(self._own_parts.keys() & parts, manifest.version)
+        self._own_parts |= dict.fromkeys([*self._own_parts.keys() & parts, name], manifest.version)
 
     def sweep(self, keep_versions: int = 0) -> None:
-        """Delete the retired folders that this object wrote itself.
+        """Delete the retired folders and manifests that this object wrote itself.
 
         Its last ``keep_versions`` earlier versions stay readable, for queries that are still
         running. What any other run wrote is never deleted; :meth:`retired` lists it.
@@ -175,10 +206,16 @@ class VersionedTable:
                 del self._own_parts[part]
 
     def retired(self) -> list[str]:
-        """Folders that are not part of the table; safe to clean up while no job is using it."""
-        current = self.manifest().parts
-        found = filter(_PART_FOLDER.fullmatch, self.folder.glob("data/*/part=*"))
-        return [self.folder / part for part in found if part not in current]
+        """The folders and manifests that the table is whole without.
+
+        They are safe to clean up while no job is using the table.
+        """
+        current = self.manifest()
+        writes = set(map(dirname, current.parts))
+        needed = {*current.parts, *writes, _manifest_name(current.version)}
+        parts = [part for part in self.folder.glob("data/*/part=*") if dirname(part) in writes]
+        found = filter(_OWN_ENTRY.fullmatch, self.folder.glob("{data,manifests}/*") + parts)
+        return [self.folder / entry for entry in found if entry not in needed]
 
 
 def _manifest_name(version: int) -> str:

@@ -2,8 +2,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starwake.cli import main
-from tests.samples import AS_OF, METADATA, csv_lines, write_hour
+from starwake import cli
+from tests.samples import AS_OF, METADATA, answering, csv_lines, found_body, write_hour
 from tests.support import table
 
 
@@ -13,7 +13,7 @@ def run(spark, tmp_path, capsys):
 
     def run_command(command, folders, *more):
         locations = [f"--{name}={tmp_path / name}" for name in folders.split()]
-        main([command, f"--as-of={AS_OF}", *locations, *more])
+        cli.main([command, f"--as-of={AS_OF}", *locations, *more])
         return capsys.readouterr().out
 
     return run_command
@@ -47,7 +47,27 @@ def test_upkeep_commands(run, tmp_path):
     assert "total=5" in run("sql", "store", total)
     run("expire", "store", "--apply")
     assert "total=4" in run("sql", "store", total)
-    assert len(run("retired", "store").splitlines()) == 3
+    retired = run("retired", "store")
+    assert (retired.count("/data/"), retired.count("/manifests/")) == (3, 3)
+
+
+def test_hourly_takes_the_operators_settings(run, tmp_path, monkeypatch):
+    def echo(request):
+        return f"{request['system_message']} {request['prompt']}"
+
+    known = answering(dict.fromkeys(["a/a", "b/b"], found_body()))
+    monkeypatch.setattr(cli, "graphql_lookup", lambda endpoint: known)
+    monkeypatch.setattr(cli, "chat_model", lambda endpoint, name: echo)
+    write_hour(tmp_path / "archive", "2022-06-01-0", "two/years")
+    write_hour(tmp_path / "archive", "2024-01-13-12", "a/a", "a/a", "b/b", "c/c")
+    run("backfill", "archive store", "--since=2022-06-01", "--until=2022-06-02")
+
+    settings = "lookup-url=x model-url=x model=alder keep-days=730 window-hours=48 size=2"
+    settings += " summaries=1 template={repo_name}? system-message=Briefly:"
+    run("hourly", "archive store output", *(f"--{setting}" for setting in settings.split()))
+    published = [line.split(",") for line in csv_lines(tmp_path / "output" / "site" / "latest")]
+    assert [(row[0], row[-1]) for row in published[1:]] == [("a/a", "Briefly: a/a?"), ("b/b", "")]
+    assert "two/years" in run("sql", "store", "SELECT * FROM hourly_counts")
 
 
 def test_a_model_needs_an_endpoint(run):

@@ -1,13 +1,18 @@
+from pathlib import Path
+from unittest import mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from starwake.clock import Period, utc
-from starwake.plans import maintenance
+from starwake.operators.coverage import calendar_hours
+from starwake.operators.leaderboards import top_n_on_day
+from starwake.plans import maintenance, rekey
 from starwake.sources.flat_cache import read_cache_folder, scan_cache
 from starwake.sources.sql_view import CountsView
 from starwake.sources.store import HourlyStore
-from tests.support import rows_of, stopped_before_commit, table
+from tests.support import plan_of, rows_of, stopped_before_commit, table
 
 # Two hours of one week, the first hour of the next, and one hour of the week after.
 ROWS = [
@@ -135,10 +140,68 @@ def test_a_flat_cache_folder_fills_only_missing_hours(spark, store, tmp_path):
     assert sorted(rows_of(again)) == sorted((*row, "stored") for row in ROWS + imported)
 
 
-def test_skipped_cache_files_are_reported(spark, caplog):
-    paths = [r"D:\x\2024-01-01-5.parquet", "/2024-01-01-5.parquet/junk", "2024-01-01-24.parquet"]
+def test_every_skipped_cache_file_is_reported(spark, caplog, tmp_path):
+    paths = [r"D:\x\2024-01-01-5.parquet", "/2024-01-01-5.parquet/junk"]
+    paths += [f"2024-01-01-{hour}.parquet" for hour in range(24, 73)]
     scan = scan_cache(table(spark, "cache_rows", [(path, "a/a", 1) for path in paths]))
     assert rows_of(scan.counts) == [ROWS[0]]
-    assert sorted(rows_of(scan.skipped)) == [(path, 1) for path in paths[1:]]
-    scan.report_skipped()
-    assert "2 files" in caplog.text and paths[2] in caplog.text
+    assert sorted(rows_of(scan.report_skipped(str(tmp_path)))) == [(path, 1) for path in paths[1:]]
+    assert "50 files" in caplog.text and str(tmp_path) in caplog.text
+
+
+@pytest.mark.parametrize("day, stars", [("2024-01-07", 3), ("2024-01-15", 5), ("2024-01-16", 6)])
+def test_a_query_of_one_day_opens_only_its_unit(spark, store, day, stars):
+    store.compact("2024-01-15")
+    store.add(table(spark, "hourly_stars", [("2024-01-16", "a/a", 6)]))
+    period, view = Period.days_from(day, 1), CountsView(store)
+    # Every other file is deliberately corrupted, so opening it would fail the query.
+    for path in set(store.read().inputFiles()) - set(store.read(period).inputFiles()):
+        Path.from_uri(path).write_text("not Parquet")
+
+    board = top_n_on_day(store.read(), day)
+    assert rows_of(board) == [(1, "a/a", stars)]
+    assert "PartitionFilters: []" not in plan_of(board)
+    statement = "SELECT sum(count) FROM hourly_counts WHERE hour >= :since AND hour < :until"
+    assert rows_of(view.sql(statement, **vars(period))) == [(stars,)]
+
+
+def test_upkeep_purges_inside_units_and_can_be_repeated_after_a_stop(spark, store):
+    store.compact("2024-01-08")
+    with mock.patch.object(store, "compact", side_effect=OSError), pytest.raises(OSError):
+        maintenance.keep_up(store, "2024-01-22", keep_days=20)
+    for _ in range(2):
+        retired = maintenance.keep_up(HourlyStore(spark, store.root), "2024-01-22", keep_days=20)
+        assert rows_of(maintenance.describe_units(store).orderBy("unit_start")) == [
+            ("week", utc("2024-01-01"), 1, 1, 3),
+            ("week", utc("2024-01-08"), 1, 1, 4),
+            ("hour", HOURS[3], 1, 1, 5),
+        ]
+    assert Path(store.root, "retired.txt").read_text().split() == retired
+    assert sum("manifests" in entry for entry in retired) == 3
+
+
+def test_a_compacted_year_has_a_small_manifest(spark, tmp_path):
+    year = calendar_hours(spark, Period.days_from("2024-01-01", 364))
+    store = HourlyStore(spark, str(tmp_path))
+    store.add(year.selectExpr("hour", "'a/a' AS repo_name", "1 AS count"), unit="week")
+    assert len(HourlyStore(spark, str(tmp_path)).hours()) == 364 * 24
+    assert next(tmp_path.glob("manifests/*.json")).stat().st_size < 6_000
+
+
+def test_rekeying_follows_renames_and_takeovers(spark, tmp_path):
+    def at(clock):
+        return utc(f"2024-01-01T{clock}")
+
+    seen = [(5, 1, "old", "01:30"), (6, 1, "new", "02:10"), (8, 2, "old", "03:00")]
+    seen += [(7, 3, "old", "03:00"), (9, None, "unseen", "01:00"), (9, 1, "", "09:00")]
+    events = [(n, None, repo, name, None, at(clock), at("12:00")) for n, repo, name, clock in seen]
+    counts = [(at("00:00"), "old", 1), (at("02:00"), "new", 2), (at("02:00"), "old", 4)]
+    counts += [(at("03:00"), "old", 8), (at("03:00"), "unseen", 16)]
+    stored, feed = table(spark, "hourly_stars", counts), table(spark, "repo_events", events * 2)
+    assert sorted(rows_of(rekey.migrate(stored, feed, str(tmp_path)))) == [
+        (*counts[0], 1, "assumed", "new", 1),
+        (*counts[1], 1, "seen", "new", 7),
+        (*counts[2], 1, "seen", "new", 7),
+        (*counts[3], 2, "seen", "old", 8),
+        (*counts[4], None, "unknown", None, None),
+    ]

@@ -1,3 +1,6 @@
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +65,35 @@ def test_a_sweep_deletes_only_what_its_own_run_wrote(spark, target, tmp_path):
     later_run.overwrite(table(spark, SCHEMA, [("c", 3)]))
     later_run.overwrite(table(spark, SCHEMA, [("d", 4)]))
     later_run.sweep(keep_versions=1)
-    assert len(later_run.retired()) == 3
+    assert len(list(tmp_path.glob("data/*/part=c"))) == 1
     later_run.sweep()
     assert sorted(part.name[5:] for part in tmp_path.glob("data/*/part=*")) == list("abdx")
-    assert sorted(folder[-1] for folder in later_run.retired()) == ["a", "b"]
+    assert sorted(int(path.stem) for path in tmp_path.glob("manifests/*.json")) == [1, 3]
     assert rows_of(later_run.read()) == [("d", 4)]
+
+
+def test_the_table_is_whole_without_all_that_it_lists_as_retired(spark, target, tmp_path):
+    (tmp_path / "data" / "notes").mkdir()
+    stale, later_run = target.manifest(), VersionedTable(spark, str(tmp_path), SCHEMA, F.col("key"))
+    for value in (3, 4):
+        later_run.replace(table(spark, SCHEMA, [("a", value)]), ["a"])
+    with stopped_before_commit(later_run):
+        later_run.append(table(spark, SCHEMA, [("c", 5)]))
+
+    for entry in map(Path.from_uri, later_run.retired()):
+        shutil.rmtree(entry) if entry.is_dir() else entry.unlink()
+    assert sorted(part.name for part in tmp_path.glob("data/*/part=*")) == ["part=a", "part=b"]
+    assert len(list(tmp_path.glob("manifests/*.json"))) == 1
+    assert (tmp_path / "data" / "notes").exists()
+    assert sorted(rows_of(target.read())) == [("a", 4), ("b", 2)]
+    with pytest.raises(FileExistsError):
+        target.commit(stale, {})
+
+
+def test_folding_bounds_the_parts_and_keeps_rows_and_batches(spark, target):
+    for number in range(6):
+        target.append(table(spark, SCHEMA, [("a", 10 + number)]), Batch("feed", number))
+        target.fold_parts(most=3)
+        assert len(target.part_sizes("a")) <= 3
+    assert sorted(value for _, value in rows_of(target.read())) == [1, 2, *range(10, 16)]
+    assert target.manifest().includes(Batch("feed", 5))
