@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.functions.time import time_bucket, utc_date
 from starwake.operators.events import hourly_counts, is_on_time, star_events
 from starwake.operators.metadata import merge_replies
 from starwake.sources.scratch import materialize
-from starwake.sources.tables import COUNTS_SCHEMA, SCHEMAS
+from starwake.sources.tables import SCHEMAS
 from starwake.sources.versioned import Batch, VersionedTable
 
 
@@ -35,49 +35,48 @@ class MetadataTable:
 class CorrectedCounts:
     """Final hourly counts, plus the stars that arrived after their hour had closed.
 
-    The table has one part per day, and a batch rewrites only the days that it corrects.
+    The table has one part per day, and a batch rewrites only the days that it corrects. Each row
+    keeps its late stars by week of arrival, so merging a week again replaces that week's share.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = f"{COUNTS_SCHEMA}, late_count bigint"
+        schema = "hour timestamp, repo_name string, on_time bigint, late map<date, bigint>"
         self.table = VersionedTable(spark, root, schema, part_key=utc_date("hour"))
 
     def load_on_time(self, events: DataFrame) -> None:
-        """Start the table from the stars that arrived on time. A second call changes nothing."""
-        counts = hourly_counts(events.where(is_on_time()))
-        self.table.append(counts.withColumn("late_count", F.lit(0)), Batch("on-time"))
+        """Set the on-time counts from the whole feed so far. Merged late stars stay."""
+        counts = materialize(hourly_counts(events.where(is_on_time())))
+        batch = Batch("on time", counts.agg(F.sum("count")).first()[0] or 0)
+        self._upsert(counts, batch, "on_time", F.col("count"))
 
     def merge_late(self, events: DataFrame) -> None:
-        """Merge the feed's late stars in one batch per week of arrival, from one scan.
+        """Merge the late stars of the whole feed so far, in one batch per week of arrival.
 
-        Each batch records the last arrival that it covers. So after a stop, or once the feed has
-        grown, another call merges exactly the stars that are still missing.
+        A batch is numbered by its stars, so a week is merged again only if the feed has gained some
+        for it, whenever they claim to have arrived.
         """
-        arrival = F.unix_micros("received_at")
-        late = star_events(events).where(~is_on_time())
-        if (merged_through := self.table.manifest().batches.get("late")) is not None:
-            late = late.where(F.col("received_at") > F.timestamp_micros(F.lit(merged_through)))
-
         week = F.trunc(utc_date("received_at"), "week").alias("week")
         hour = time_bucket("created_at", "hour").alias("hour")
-        counts = materialize(
-            late.groupBy(week, hour, "repo_name").agg(
-                F.count("*").alias("count"), F.max(arrival).alias("arrival")
-            )
-        )
-        for monday, last_arrival in sorted(counts.groupBy("week").max("arrival").collect()):
-            batch = counts.where(F.col("week") == monday)
-            changes = batch.selectExpr("hour", "repo_name", "count", "count AS late_count")
-            self.table.merge(changes, _add_up, Batch("late", last_arrival))
+        late = star_events(events).where(~is_on_time())
+        counts = materialize(late.groupBy(week, hour, "repo_name").count())
+        other_weeks = F.map_filter("late", lambda monday, _: monday != F.col("week"))
+        this_week = F.create_map("week", "count")
+        merged = F.coalesce(F.map_concat(other_weeks, this_week), this_week)
+        for monday, stars in sorted(counts.groupBy("week").sum("count").collect()):
+            batch = Batch(f"late {monday}", stars)
+            self._upsert(counts.where(F.col("week") == monday), batch, "late", merged)
 
     def read(self) -> DataFrame:
         """``(hour, repo_name, count, late_count)``; ``count`` includes the late stars."""
-        return self.table.read()
+        late = "coalesce(aggregate(map_values(late), 0L, (total, stars) -> total + stars), 0)"
+        return self.table.read().selectExpr(
+            "hour", "repo_name", f"coalesce(on_time, 0) + {late} AS count", f"{late} AS late_count"
+        )
 
+    def _upsert(self, counts: DataFrame, batch: Batch, column: str, value: Column) -> None:
+        def combine(current: DataFrame, changes: DataFrame) -> DataFrame:
+            updated = F.when(F.isnotnull("count"), value).otherwise(F.col(column))
+            return current.join(changes, ["hour", "repo_name"], "full").withColumn(column, updated)
 
-def _add_up(current: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        current.unionByName(changes)
-        .groupBy("hour", "repo_name")
-        .agg(F.sum("count").alias("count"), F.sum("late_count").alias("late_count"))
-    )
+        if not self.table.manifest().includes(batch):
+            self.table.merge(counts, combine, batch)
