@@ -11,7 +11,7 @@ from starwake.defaults import BASELINE_DAYS, MIN_TODAY_STARS
 from starwake.functions.ratios import smoothed_ratio
 from starwake.functions.time import utc_date
 from starwake.operators.acceleration import preceding_mean
-from starwake.operators.totals import add_daily_stars
+from starwake.sources.scratch import broadcast_if_few, materialize
 from starwake.sources.tables import DAILY_SCHEMA
 from starwake.sources.versioned import Batch
 from starwake.streaming.job import StreamJob
@@ -21,7 +21,7 @@ class AccelerationAlerts(StreamJob):
     """Appends an alert in the first hour of a day in which a name outruns its seven-day mean.
 
     The counts must come in hour order. All that is carried between batches is a table with the
-    daily totals of the last eight days, of which a batch rewrites only its own days.
+    daily totals of the last eight days. A batch appends to it, and sorts only its own names' rows.
     """
 
     schema = (
@@ -47,17 +47,19 @@ class AccelerationAlerts(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        rows = materialize(rows)
         days = [day for (day,) in rows.select("day").distinct().collect()]
         if not days:
             return
         # Alerts are judged against the totals before the batch, so the totals are written last.
-        self.table.append(self._alerts(rows, self.daily.read()), batch)
+        names = broadcast_if_few(rows.select("repo_name"))
+        earlier = self.daily.read().join(names, "repo_name", "semi")
+        self.table.append(self._alerts(rows, earlier), batch)
 
         oldest_needed = max(days) - timedelta(days=BASELINE_DAYS)
-        touched = {day.isoformat() for day in days}
         outdated = {key for key in self.daily.keys() if key < oldest_needed.isoformat()}
-        totals = add_daily_stars(self.daily.read(touched), rows.drop("hour"))
-        self.daily.replace(totals.where(F.col("day") >= oldest_needed), touched | outdated, batch)
+        needed = rows.where(F.col("day") >= oldest_needed).groupBy("day", "repo_name")
+        self.daily.replace(needed.agg(F.sum("stars").alias("stars")), outdated, batch)
 
     def _alerts(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
         # Earlier totals have no hour, and so sort before the batch's rows of their day.

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starwake.defaults import GHOST_LOOKBACK_DAYS, GHOST_MIN_STARS
 from starwake.functions.time import utc_date
 from starwake.operators.events import star_events
-from starwake.operators.metadata import without_metadata
-from starwake.operators.totals import add_daily_stars, lookback_totals
+from starwake.operators.metadata import narrowed_to, without_metadata
+from starwake.operators.totals import lookback_totals
+from starwake.sources.scratch import broadcast_if_few, materialize
 from starwake.sources.tables import DAILY_SCHEMA
 from starwake.sources.versioned import Batch
 from starwake.streaming.job import StreamJob
@@ -22,8 +23,8 @@ class GhostWatch(StreamJob):
     """For each date, the ghosts with enough stars in the days before it.
 
     Stars count however late they come, so no watermark could ever free state. The ghosts' daily
-    totals are therefore kept in a table by day, and a batch recomputes only the windows that hold
-    a day it touched.
+    totals are therefore appended to a table by day. A batch recomputes only its own names, in the
+    windows that hold a day it touched; the metadata and the totals are filtered, not shuffled.
     """
 
     schema = "window_end date, repo_name string, stars bigint"
@@ -48,13 +49,21 @@ class GhostWatch(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         # Counting first lets a hot repository meet the metadata once per day, not once per star.
         counted = rows.groupBy("day", "repo_name").agg(F.count("*").alias("stars"))
-        days = self.daily.merge(without_metadata(counted, self.metadata), add_daily_stars, batch)
+        saved = materialize(counted)
+        ghosts = materialize(without_metadata(saved, narrowed_to(self.metadata, saved)))
+        days = [day.isoformat() for (day,) in ghosts.select("day").distinct().collect()]
+        if not days:
+            return
+        self.daily.append(ghosts, batch)
 
+        names = broadcast_if_few(ghosts.select("repo_name"))
         window_ends = _shifted(days, range(1, self.lookback_days + 1))
         covered = self.daily.read(_shifted(window_ends, range(-self.lookback_days, 0)))
-        listed = lookback_totals(covered, self.lookback_days, self.min_stars)
+        own_days = covered.join(names, "repo_name", "semi")
+        listed = lookback_totals(own_days, self.lookback_days, self.min_stars)
         revised = listed.where(F.col("window_end").cast("string").isin(window_ends))
-        self.table.replace(revised, window_ends, batch)
+        unchanged = self.table.read(window_ends).join(names, "repo_name", "anti")
+        self.table.replace(unchanged.unionByName(revised), window_ends, batch)
 
 
 def _shifted(days: Iterable[str], offsets: range) -> list[str]:

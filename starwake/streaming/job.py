@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starwake.session import configured, fixed_width
+from starwake.sources.scratch import frees_scratch
 from starwake.sources.versioned import Batch, VersionedTable
 
 # State lives on disk rather than on the heap, and each batch uploads only what it changed.
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
 
 # A running job deletes the files that it has replaced once they are this many versions old.
 KEEP_VERSIONS = 100
+# Appended folders are merged once a key of a table has more than this many.
+MAX_PARTS = 32
 
 # A query copies the session's settings as it starts, so jobs that share a session start in turn.
 _STARTING = Lock()
@@ -60,6 +63,7 @@ class StreamJob:
         """The result as of the last finished batch."""
         return self.table.read()
 
+    @frees_scratch
     def process_batch(self, rows: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function."""
         batch = Batch("stream", batch_id)
@@ -69,6 +73,7 @@ class StreamJob:
             return
         self.write(rows, batch)
         for table in self._tables:
+            table.fold_parts(MAX_PARTS)
             table.sweep(KEEP_VERSIONS)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:

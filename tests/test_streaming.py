@@ -2,16 +2,20 @@
 
 import os
 import random
+import re
 from datetime import date, timedelta
 from itertools import pairwise
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from starwake.clock import HOUR, Period, utc
 from starwake.operators.events import hourly_counts
 from starwake.operators.tenure import trailing_top_history
+from starwake.session import configured
+from starwake.sources.scratch import materialize
 from starwake.sources.store import HourlyStore
 from starwake.sources.tables import SCHEMAS
 from starwake.streaming.alerts import AccelerationAlerts
@@ -24,7 +28,7 @@ from starwake.streaming.metadata import LiveMetadata
 from starwake.streaming.streaks import StreakTracker
 from starwake.streaming.trailing_top import TrailingTop
 from tests.samples import METADATA, NOT_FOUND_BODY, found_body, star, write_hour
-from tests.support import rows_of, stopped_before_commit, table
+from tests.support import plan_of, rows_of, stopped_before_commit, table
 
 
 def at(clock, day=1):
@@ -111,7 +115,52 @@ def test_an_alert_fires_once_in_the_batch_that_causes_it(spark, root, deliver):
     alerts = [(january(10), "a/a", at("02:00", 10), 45, 14.0, 3.0)]
     assert rows_of(job.read()) == alerts
     assert deliver(job, "hourly_stars", (at("04:00", 10), "a/a", 99)) == alerts
-    assert rows_of(job.daily.read(["2024-01-10"])) == [(january(10), "a/a", 153)]
+    carried = job.daily.read(["2024-01-10"]).groupBy("day", "repo_name").sum()
+    assert rows_of(carried) == [(january(10), "a/a", 153)]
+
+
+def shuffled_scans(spark, job, rows, number):
+    """Process a batch; return the schemas of the tables that reach a shuffle without a join."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
+            job.process_batch(job.transform(rows), number)
+    unjoined = r"- Exchange .*\n(?:(?!.*(?:Join|FileScan)).*\n)*.*FileScan.*ReadSchema: (.*)"
+    assert not any("SortMergeJoin" in plan for plan in plans)
+    assert number == 0 or any("LeftSemi, BuildRight" in plan for plan in plans)
+    return re.findall(unjoined, "".join(plans))
+
+
+def test_hourly_batches_give_the_alerts_of_one_and_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starwake.streaming.job.MAX_PARTS", 8)
+    rng, hours = random.Random(3), Period.between(at("12:00"), at("12:00", 2)).hours()
+    batches = [[(h, name, rng.randint(1, 12)) for name in rng.sample("abcdef", 3)] for h in hours]
+    hourly, at_once = (AccelerationAlerts(spark, str(tmp_path / name)) for name in "ab")
+    at_once.process_batch(at_once.transform(table(spark, "hourly_stars", sum(batches, []))), 0)
+    for number, rows in enumerate(batches):
+        shuffled = shuffled_scans(spark, hourly, table(spark, "hourly_stars", rows), number)
+        assert len(shuffled) == 1, "only the batch itself is summed by day"
+    assert sorted(rows_of(hourly.read())) == sorted(rows_of(at_once.read())) != []
+    assert len(hourly.daily.part_sizes("2024-01-01")) <= 8 >= len(hourly.table.manifest().parts)
+
+
+def test_hourly_batches_give_the_ghosts_of_one_without_shuffling_the_state(spark, tmp_path):
+    rng, hours = random.Random(4), Period.between(at("12:00"), at("12:00", 2)).hours()
+    names = ["a/steady", "b/gap", "x/one", "x/two"]
+    batches = [[star(name, 1, hour) for name in rng.choices(names, k=2)] for hour in hours]
+    batches = [[*rows, star("x/always", 1, rows[0][-1])] for rows in batches]
+    metadata = materialize(table(spark, "repo_metadata", METADATA))
+    hourly, at_once = (GhostWatch(spark, str(tmp_path / name), metadata, 2, 7) for name in "ab")
+    at_once.process_batch(at_once.transform(table(spark, "repo_events", sum(batches, []))), 0)
+    for number, rows in enumerate(batches):
+        shuffled = shuffled_scans(spark, hourly, table(spark, "repo_events", rows), number)
+        assert len(shuffled) == 1, "only the batch itself is regrouped by day"
+    assert sorted(rows_of(hourly.read())) == sorted(rows_of(at_once.read())) != []
 
 
 def test_streaks_grow_and_end_only_with_complete_days(spark, root, deliver):
