@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.graph.components import connected_components
+from starwake.graph.dense import first_reachable, intersection_sizes
 from starwake.llm.arrays import (
     binary_column,
     bytes_of,
@@ -284,10 +285,7 @@ def _link_guests(settings: Settings, batches: Iterable[pa.RecordBatch]) -> Itera
         for meeting in meetings["guests"]:
             guests = meeting.values.sort(by="doc_id")
             sets = shingle_sets(guests.field("text"), settings.shingle_words)
-            sizes, shared = np.diff(sets.offsets), _intersection_sizes(sets)
-            least = _least_reachable(
-                100 * shared >= settings.min_percent * (sizes[:, None] + sizes - shared)
-            )
+            least, _ = first_reachable(_links(sets, settings.min_percent))
             doc_ids = guests.field("doc_id").to_numpy()
             follows = doc_ids != doc_ids[least]
             linked.append(doc_ids[follows])
@@ -296,27 +294,13 @@ def _link_guests(settings: Settings, batches: Iterable[pa.RecordBatch]) -> Itera
             yield pa.record_batch({"doc_id": np.concatenate(linked), "root": np.concatenate(roots)})
 
 
-def _intersection_sizes(sets: Hashes, columns: int = 1024) -> np.ndarray:
-    """How many values each two different sets share, by products of their incidence matrix."""
+def _links(sets: Hashes, min_percent: int) -> np.ndarray:
+    """For each two sets, whether they are alike enough."""
     order = np.argsort(sets.values)
     holders = np.diff(run_offsets(sets.values[order]))
-    owners = owners_of(sets.offsets)[order[np.repeat(holders > 1, holders)]]
-    offsets = offsets_of(holders[holders > 1])
-    shared = np.zeros((len(sets.offsets) - 1,) * 2, np.int64)
-    for first in range(0, len(offsets) - 1, columns):
-        part = offsets[first : first + columns + 1]
-        incidence = np.zeros((len(shared), len(part) - 1), np.float32)
-        incidence[owners[part[0] : part[-1]], owners_of(part)] = 1
-        shared += (incidence @ incidence.T).astype(np.int32)
-    return shared
-
-
-def _least_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each node of a symmetric adjacency matrix, the first node of its component."""
-    least = np.full(len(linked), -1)
-    for node in range(len(linked)):
-        frontier = [node] if least[node] < 0 else []
-        while len(frontier):
-            least[frontier] = node
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (least < 0))
-    return least
+    in_several = order[np.repeat(holders > 1, holders)]
+    memberships = owners_of(sets.offsets)[in_several], sets.values[in_several]
+    sizes = np.diff(sets.offsets)
+    shared = intersection_sizes(memberships, memberships, (len(sizes),) * 2).astype(np.int64)
+    np.fill_diagonal(shared, sizes)
+    return (100 + min_percent) * shared >= min_percent * (sizes[:, None] + sizes)
