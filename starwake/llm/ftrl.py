@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import tanh
+from math import log, tanh
 
 import numpy as np
 
@@ -13,12 +13,15 @@ class Ftrl:
     """An online learner with a rate per coordinate, ``alpha / (beta + root of squared gradients)``.
 
     A weight is exactly zero until its summed gradient exceeds ``l1``, which keeps models small.
+    An example of label 1 counts ``positive_weight`` times, which helps its rarer features past
+    ``l1``. The odds are raised as much during training, so the weights stay calibrated.
     """
 
     alpha: float = 6.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 5.0
     l2: float = 0.0
+    positive_weight: float = 4.0
     epochs: int = 8
     seed: int = 0
 
@@ -35,6 +38,7 @@ class Ftrl:
         ``prior`` is a fixed log odds that is added to every prediction.
         """
         z, n = np.zeros((2, features.max(initial=-1) + 1))
+        prior += log(self.positive_weight)
         shuffler = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for example in shuffler.permutation(len(labels)).tolist():
@@ -42,7 +46,8 @@ class Ftrl:
                 active, x = features[part], values[part]
                 old_z, old_n = z[active], n[active]
                 weights = self._weights(old_z, old_n)
-                gradient = (0.5 + 0.5 * tanh((prior + weights @ x) / 2) - labels[example]) * x
+                chance = 0.5 + 0.5 * tanh((prior + weights @ x) / 2)
+                gradient = ((chance - 1) * self.positive_weight if labels[example] else chance) * x
                 n[active] = new_n = old_n + gradient**2
                 z[active] = old_z + gradient - (new_n**0.5 - old_n**0.5) / self.alpha * weights
         return self._weights(z, n)
