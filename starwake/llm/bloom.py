@@ -1,7 +1,7 @@
 """A blocked Bloom filter made of DataFrame functions, to thin out one side of an exact join.
 
-The filter is a table of blocks, built by an aggregate and probed by a broadcast join. Its size has a
-fixed bound, however many members it has.
+The filter is a table of blocks, built by an aggregate and probed by a broadcast join. Its size has
+a fixed bound, however many members it has.
 """
 
 from __future__ import annotations

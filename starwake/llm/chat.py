@@ -55,8 +55,8 @@ def format_chats(
     words, for a loss mask. The other columns count the turns rendered and the edits made.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows count once, and
-    rows without a ``conv_id`` are left out. Roles are trimmed and lower-cased; a null or unknown one
-    is relabelled. A null text is empty.
+    rows without a ``conv_id`` are left out. Roles are trimmed and lower-cased; a null or unknown
+    one is relabelled. A null text is empty.
     """
     message = F.struct(
         F.col("turn").isNull().alias("is_unnumbered"),

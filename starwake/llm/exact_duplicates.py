@@ -45,8 +45,8 @@ class Snapshot(NamedTuple):
 
         keyed = identified_texts(docs).withColumn("key", _key_of(F.sha2("text", 256)))
         entries = materialize(keyed.select(_bucket(buckets), "key", "doc_id", "text"))
-        keys = entries.select("bucket", "key").distinct()
-        return cls(entries, materialize(keys.groupBy("bucket").applyInArrow(build_filter, _FILTERS)))
+        keys = entries.select("bucket", "key").distinct().groupBy("bucket")
+        return cls(entries, materialize(keys.applyInArrow(build_filter, _FILTERS)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Snapshot:

@@ -145,7 +145,7 @@ class _Scorer:
         self._gains = entries["gain"].to_numpy()
 
     def gains_of(self, words: pa.Array) -> np.ndarray:
-        """Per language and word, the mean gain of its features at the first level that knows any."""
+        """Per language and word, the mean gain of its features at the first level with a match."""
         gains = np.zeros((len(self.languages), len(words)))
         unseen = np.arange(len(words))
         for level in _LEVELS:
@@ -162,7 +162,8 @@ def _identify(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     for rows in text_slices(batches):
         answers, scores = np.full(len(rows), UNDETERMINED, object), np.zeros(len(rows))
         words = _words(rows["text"])
-        owners, tokens = words.value_parent_indices().to_numpy(), words.flatten().dictionary_encode()
+        owners = words.value_parent_indices().to_numpy()
+        tokens = words.flatten().dictionary_encode()
         if len(scorer.languages) and len(tokens):
             worded, starts, n_words = np.unique(owners, return_index=True, return_counts=True)
             gains, numbers = scorer.gains_of(tokens.dictionary), tokens.indices.to_numpy()

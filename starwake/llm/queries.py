@@ -1,13 +1,11 @@
 """Each corpus operator applied to its whole table, as a function of ``(spark, data_dir)``.
 
-Long outputs such as texts and token ids are reported by their SHA-256. The SQL beside a query states
-the same result for DuckDB, and the tests compare the two.
+Long outputs such as texts and token ids are reported by their SHA-256. The SQL beside a query
+states the same result for DuckDB, and the tests compare the two.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +98,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
     return ledger.scan(read_table(spark, data_dir, "documents")).select(

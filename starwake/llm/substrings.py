@@ -4,11 +4,11 @@ There is one window per word, so windows travel as packed records of about 13 by
 
 1. Each task hashes its documents' windows. Where it holds several copies of a window, only the
    earliest document's go on, so a passage in a third of all documents makes no bucket hot.
-2. Windows meet in buckets of bounded size, where every copy outside the earliest document is marked.
+2. Windows meet in buckets of bounded size, where copies outside the earliest document are marked.
 3. The marks meet by document and merge into maximal intervals.
 
-A window is known by 80 hash bits plus its bucket, which further bits choose. The key thus grows with
-the corpus, and the chance of any false match stays near 1e-5 even for 1e13 windows.
+A window is known by 80 hash bits plus its bucket, which further bits choose. The key thus grows
+with the corpus, and the chance of any false match stays near 1e-5 even for 1e13 windows.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def remove_repeats(
 def removal_intervals(
     docs: DataFrame, width: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """``(doc_id, removed)`` for each document that repeats ``width`` words of one with a smaller id.
+    """``(doc_id, removed)`` of the documents that repeat ``width`` words of one with a lower id.
 
     ``removed`` lists the maximal ranges ``[start, end)`` of word positions that such windows cover.
     Words compare exactly, and repeats within one document do not count.

@@ -1,9 +1,9 @@
 """Allow and block lists for URLs: a blocked Bloom filter in front of an exact hash join.
 
-A rule is a canonical URL, a host and a path prefix, with a verdict. Each page's URL is expanded into
-the few canonical URLs that could be listed for it. The filter, whose size has a fixed bound however
-long the list is, turns nearly all unlisted ones away where they are read. Only its possible hits
-reach the join with the list. All of it is DataFrame functions.
+A rule is a canonical URL, a host and a path prefix, with a verdict. Each page's URL is expanded
+into the few canonical URLs that could be listed for it. The filter, whose size has a fixed bound
+however long the list is, turns nearly all unlisted ones away where they are read. Only its possible
+hits reach the join with the list. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ def judge_urls(
 
     A rule ``(host, path, verdict)`` fits its host and all subdomains where the URL's path starts
     with its own. The longest fitting rule decides; at equal length ``block`` beats ``allow``, then
-    the longer host wins. Without one, ``rule`` is null and the verdict is the default. A URL that is
-    null or has no ``://`` has an empty host and path. Rules without a host or verdict are ignored,
-    and a null path is empty. Repeated rows each get the same result.
+    the longer host wins. Without one, ``rule`` is null and the verdict is the default. A URL that
+    is null or has no ``://`` has an empty host and path. Rules without a host or verdict are
+    ignored, and a null path is empty. Repeated rows each get the same result.
     """
     listed = materialize(
         rules.where("host != '' AND verdict IS NOT NULL")

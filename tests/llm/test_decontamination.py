@@ -48,6 +48,8 @@ def test_the_sample_documents_equal_brute_force(spark):
     assert found and found == brute_force(docs, items)
 
 
-@pytest.mark.parametrize("docs, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])])
+@pytest.mark.parametrize(
+    "docs, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])]
+)
 def test_nothing_is_found_without_documents_items_or_words(spark, docs, items):
     assert not search(spark, docs, items)

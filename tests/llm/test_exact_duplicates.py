@@ -46,7 +46,7 @@ def test_a_batch_is_matched_by_bytes_with_a_saved_snapshot(
     spark, tmp_path, monkeypatch, keys_collide
 ):
     if keys_collide:
-        monkeypatch.setattr(exact_duplicates, "_key_of", lambda digest: F.xxhash64(F.length(digest)))
+        monkeypatch.setattr(exact_duplicates, "_key_of", lambda sha: F.xxhash64(F.length(sha)))
     Snapshot.build(documents(spark, [(1, "old"), (2, None), (3, "gone")])).save(str(tmp_path))
     batch = documents(spark, [(10, "old"), (11, "old"), (12, "new"), (13, "new"), (14, "")])
     matched = match_batch(batch, [Snapshot.load(spark, str(tmp_path))]).drop("text_sha256")

@@ -71,8 +71,8 @@ def test_signatures_within_the_radius_always_share_a_key(index):
         for errors in index.radius, index.radius + 1:
             other = signature.copy()
             other[0, rng.permutation(positions).T.ravel()[:errors]] ^= 1
-            shares_a_key = (index.keys(signature) == index.keys(other)).any()
-            assert shares_a_key == index.are_close(signature, other)[0, 0] == (errors <= index.radius)
+            meet = (index.keys(signature) == index.keys(other)).any()
+            assert meet == index.are_close(signature, other)[0, 0] == (errors <= index.radius)
 
 
 def test_a_close_pair_is_left_to_exactly_one_of_its_buckets():

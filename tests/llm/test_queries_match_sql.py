@@ -8,4 +8,5 @@ from tests.support import assert_same_rows, data_dir, run_sql
 @pytest.mark.parametrize("name", ["exact_dedup", "substring_dedup", "url_verdicts"])
 def test_query_matches_its_sql(spark, name):
     folder, sql = data_dir("sf0.01"), getattr(queries, f"{name.upper()}_SQL")
-    assert assert_same_rows(getattr(queries, name)(spark, folder), run_sql(folder, sql, SCHEMAS)) > 0
+    result = getattr(queries, name)(spark, folder)
+    assert assert_same_rows(result, run_sql(folder, sql, SCHEMAS)) > 0

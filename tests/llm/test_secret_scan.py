@@ -47,7 +47,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     def scan(history, rules):
         ledger = SecretLedger(spark, str(tmp_path))
         found = ledger.scan(table(spark, HISTORY, history), KEYS, rules)
-        assert findings_of(found) == Counter((*row[:2], brute_force(row[2], rules)) for row in history)
+        expected = Counter((*keys, brute_force(text, rules)) for *keys, text in history)
+        assert findings_of(found) == expected
         return ledger.table.read().selectExpr("explode(versions)").count()
 
     pin, word = Rule("pin", r"\d{4}"), Rule("word", "sesame")
