@@ -103,7 +103,7 @@ def with_reach(links: DataFrame) -> DataFrame:
 
 
 def with_twins(repos: DataFrame, fingerprint: Sequence[str]) -> DataFrame:
-    """Add the least name with the same fingerprint as ``representative``, and the ``twins`` count."""
+    """Add the ``representative``, the least name of that fingerprint, and the ``twins`` count."""
     return with_group_stats(
         repos,
         fingerprint,

@@ -31,8 +31,9 @@ def scout_watchlist(
     """Write the scouts as of ``since``, and return the never hot names they starred from then on.
 
     Only an account's first star on a name counts, and a name is hot from its first day with
-    ``hot_stars`` of those. A *pick* is a star before ``since`` on a name not yet hot, and a *hit* is
-    a pick that turned hot within the horizon. ``score`` adds up the skill of a name's new scouts.
+    ``hot_stars`` of those. A *pick* is a star before ``since`` on a name not yet hot, and a *hit*
+    is a pick that turned hot within the horizon. ``score`` adds up the skill of a name's new
+    scouts.
     """
     stars = materialize(
         star_events(events)

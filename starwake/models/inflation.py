@@ -58,7 +58,7 @@ def inflation_scores(
     Stars are counted as the boards count them, so however few accounts gave them.
     """
     signs = materialize(_signs(events, metadata, min_stars))
-    # Bought repositories can be numerous, so those made mostly of bursts or spam do not set the norm.
+    # Bought repositories can be numerous, so those mostly of bursts or spam do not set the norm.
     norms = signs.where("starrers > 0 AND burst_share < 0.5 AND spam_share < 0.5").agg(
         *(F.percentile_approx(sign, [0.5, 0.9]).alias(sign) for sign in SIGN_WEIGHTS)
     )

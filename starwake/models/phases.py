@@ -5,9 +5,9 @@ threshold cannot split a phase. A *surge* is a stretch of days above the lower t
 dips allowed, that somewhere reaches the higher one. Its peak runs from the first to the last day
 near its best; it is rising before and fading after. All else is quiet.
 
-The usual level is the median of the name's own preceding days, held fixed while a surge lasts. A new
-name starts from the level that it opens with and then keeps up, so a launch that fades is a surge
-and a flat curve is not.
+The usual level is the median of the name's own preceding days, held fixed while a surge lasts. A
+new name starts from the level that it opens with and then keeps up, so a launch that fades is a
+surge and a flat curve is not.
 
 Days on which nothing at all was stored are outages, not zeros, and belong to the phase before.
 """

@@ -46,8 +46,13 @@ def look_up(names: DataFrame, service: LookupService) -> DataFrame:
 
     A name without a slash is ``invalid`` and is never sent.
     """
+    return look_up_saved(materialize(names.select("repo_name").distinct()), service)
+
+
+def look_up_saved(saved: DataFrame, service: LookupService) -> DataFrame:
+    """:func:`look_up` for a saved table in which no name repeats."""
     parts = {"owner": owner_part("repo_name"), "name": name_part("repo_name")}
-    distinct = materialize(names.select("repo_name").distinct())
+    distinct = saved.select("repo_name")
     is_valid = F.col("repo_name").contains("/")
     answered = parse_replies(service.ask(distinct.where(is_valid).withColumns(parts)))
     invalid = distinct.where(~is_valid).withColumn("lookup_status", F.lit("invalid"))

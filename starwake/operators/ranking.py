@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.session import shuffle_width
-from starwake.sources.scratch import broadcast_if_few, materialize
+from starwake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -58,7 +58,7 @@ def rank_all(rows: DataFrame, group: str, order: Order) -> DataFrame:
     )
     rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("_partition")) - sizes.size
     offsets = sizes.select(group, "_partition", (rows_before - sizes.first_place).alias("_offset"))
-    return placed.join(broadcast_if_few(materialize(offsets)), [group, "_partition"]).select(
+    return placed.join(offsets, [group, "_partition"]).select(
         group,
         F.expr("int(_offset + _place + 1) AS rank"),
         *(name for name in rows.columns if name != group),

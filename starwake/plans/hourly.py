@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwake.clock import Instant, utc
 from starwake.defaults import HOT_LIST_SIZE, KEEP_DAYS, SUMMARY_COUNT, WINDOW_HOURS
 from starwake.operators.leaderboards import newest_first, trailing_top
-from starwake.operators.metadata import look_up
+from starwake.operators.metadata import look_up_saved
 from starwake.operators.summaries import PROMPT_TEMPLATE, annotate_top
 from starwake.plans.ingest import ingest_window
 from starwake.plans.maintenance import keep_up
@@ -68,7 +68,7 @@ def run_hourly(
     leaders = materialize(trailing_top(counts, as_of, window_hours, size))
     keep_up(store, as_of, keep_days)
 
-    enriched = leaders.join(look_up(leaders, service), "repo_name").select(
+    enriched = leaders.join(look_up_saved(leaders, service), "repo_name").select(
         *leaders.columns, "created_at", "current_star_count", "lookup_status"
     )
     if models is not None:

@@ -1,8 +1,8 @@
 """Migration of stored counts from names to repository ids.
 
 A name can pass from one repository to another, and a repository can change its name. The feed's
-*sightings* of a name with an id tell who held it when. They are reduced to one row per name and hour
-first, so the windows below are bounded by the calendar however busy a repository is.
+*sightings* of a name with an id tell who held it when. They are reduced to one row per name and
+hour first, so the windows below are bounded by the calendar however busy a repository is.
 """
 
 from __future__ import annotations

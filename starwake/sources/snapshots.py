@@ -91,9 +91,10 @@ class Snapshots:
             target = Folder(self.spark, site)
             # Every field stays text, so the copy has whatever columns that date's run wrote.
             fields = self._reader().csv(self.folder / _dated(newest))
-            numbered = fields.withColumn("_line", F.monotonically_increasing_id())
-            in_order = numbered.orderBy("_metadata.file_name", "_line").drop("_line")
-            _write_in_place(in_order.write, target, _PUBLISHED)
+            if len(self.folder.glob(f"{_dated(newest)}/{_PARTS}")) > 1:
+                numbered = fields.withColumn("_line", F.monotonically_increasing_id())
+                fields = numbered.orderBy("_metadata.file_name", "_line").drop("_line")
+            _write_in_place(fields.write, target, _PUBLISHED)
             target.write_text(_DATE_FILE, newest.isoformat())
         return newest
 

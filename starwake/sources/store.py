@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.clock import Instant, Period, floor_week, from_epoch, to_epoch, utc
-from starwake.functions.time import HOUR_SECONDS, among_hours, at_hour, time_bucket, utc_date, within
+from starwake.functions.time import (
+    HOUR_SECONDS,
+    among_hours,
+    at_hour,
+    time_bucket,
+    utc_date,
+    within,
+)
 from starwake.sources.tables import COUNTS_SCHEMA
 from starwake.sources.versioned import Manifest, VersionedTable
 

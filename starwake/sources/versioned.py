@@ -148,7 +148,7 @@ class VersionedTable:
             self.commit(base, kept | self.stage(self.scan(small), self._part_key, regroup=True))
 
     def scan(self, parts: Iterable[str], key_type: str | None = None) -> DataFrame:
-        """The rows of the given folders; with a type, their key as the partition column ``part``."""
+        """The rows of these folders; with a type, their key as the partition column ``part``."""
         schema = f"{self.schema}, part {key_type}" if key_type else self.schema
         paths = [self.folder / part for part in parts]
         if not paths:

@@ -115,12 +115,12 @@ def test_a_bot_pool_leaves_one_edge_per_ghost_and_no_pairs(spark):
     linked, edges = campaigns.links_by_tiles(pool, min_shared=3)
     assert edges.count() == len(bots)
     assert dict(rows_of(linked.select("repo_name", "links"))) == {
-        name: sum(len(own & other) >= 3 for other in bots.values()) - 1 for name, own in bots.items()
+        name: sum(len(own & its) >= 3 for its in bots.values()) - 1 for name, own in bots.items()
     }
 
 
 def test_scouts_earn_skill_from_hits_within_the_horizon(spark, tmp_path):
-    # "hit" turns hot on day 8. Account 1 came eight days early, 2 seven, 3 one, and 4 to 6 too late.
+    # "hit" turns hot on day 8. Account 1 came eight days early, 2 seven, 3 one, the rest too late.
     stars = [("hit", 1, 0), ("hit", 2, 1), ("hit", 3, 7), *(("hit", n, 8) for n in range(2, 7))]
     stars += [("miss", 2, 9), ("miss", 2, 11), ("hit", 7, 12), ("unscouted", 1, 10)]
     stars += [("next", 2, 10), ("next", 3, 12), ("next", 4, 12), ("next", 5, 9)]

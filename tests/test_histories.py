@@ -90,8 +90,8 @@ def test_owners_split_at_the_first_slash_and_ties_go_to_the_least_name(spark):
 
 
 def test_weekly_curves_turn_on_monday_midnight_and_skip_empty_weeks(spark):
-    rows = [(at(1), "a", 1), (at(7, 23), "a", 2), (at(8), "a", 4), (at(22), "a", 8), (at(9), "b", 5)]
-    weekly = curves.star_curves(counts(spark, *rows))
+    rows = [(at(1), "a", 1), (at(7, 23), "a", 2), (at(8), "a", 4), (at(22), "a", 8)]
+    weekly = curves.star_curves(counts(spark, *rows, (at(9), "b", 5)))
     assert sorted(rows_of(weekly.select("repo_name", "bucket", "stars", "cum_stars"))) == [
         ("a", at(1), 3, 3),
         ("a", at(8), 4, 7),

@@ -220,7 +220,7 @@ def test_late_stars_are_counted_once_however_often_they_are_merged(spark, tmp_pa
 
     assert run(feed[:3]) == [(at(9), "a/a", 3, 2)]
     assert run(feed) == run(feed) == [(at(9), "a/a", 3, 2), (at(10), "b/b", 1, 1)]
-    # Further stars that arrive at the same instant as the last one, in an earlier week, and on time.
+    # More stars arrive: at the same instant as the last one, in an earlier week, and on time.
     grown = [*feed, feed[3], feed[1], feed[0]]
     assert run(grown) == [(at(9), "a/a", 5, 3), (at(10), "b/b", 2, 2)]
 

@@ -233,3 +233,14 @@ def test_inflation_flags_agree_with_the_lockstep_rings(spark, folder):
     assert np.mean([row.flagged for row in rows if row.repo_name in in_ring]) >= 0.95
     assert np.mean([row.flagged for row in others]) <= 0.05
     assert max(others, key=lambda row: row.stars).score <= 0.1
+
+
+def test_inflation_flags_agree_with_the_moderators_rulings(spark, folder):
+    latest = """
+        SELECT repo_name, arg_max(verdict, (reviewed_at, review_id)) = 'bought' FROM star_reviews
+        WHERE verdict IN ('bought', 'organic') GROUP BY ALL"""
+    is_bought = dict(rows_of(run_sql(folder, latest, ["star_reviews"])))
+    flags = rows_of(scores.inflated_star_scores(spark, folder).select("repo_name", "flagged"))
+    for ruling in (True, False):
+        agrees = [flag == ruling for name, flag in flags if is_bought.get(name) is ruling]
+        assert np.mean(agrees) > 0.9
