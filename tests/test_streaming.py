@@ -120,15 +120,16 @@ def test_an_alert_fires_once_in_the_batch_that_causes_it(spark, root, deliver):
 
 
 def shuffled_scans(spark, job, rows, number):
-    """Process a batch; return the schemas of the tables that reach a shuffle without a join."""
-    plans, write = [], DataFrameWriter.parquet
+    """Process a batch; return the schemas of the tables that it shuffles without a join first."""
+    plans, save, take_batch = [], DataFrameWriter.parquet, job.write
 
-    def explain_and_write(writer, *args, **options):
+    def explain_and_save(writer, *args, **options):
         plans.append(plan_of(writer._df))
-        write(writer, *args, **options)
+        save(writer, *args, **options)
 
+    watched = mock.patch.object(DataFrameWriter, "parquet", explain_and_save)(take_batch)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
+        with mock.patch.object(job, "write", watched):
             job.process_batch(job.transform(rows), number)
     unjoined = r"- Exchange .*\n(?:(?!.*(?:Join|FileScan)).*\n)*.*FileScan.*ReadSchema: (.*)"
     assert not any("SortMergeJoin" in plan for plan in plans)
