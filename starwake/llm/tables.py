@@ -14,6 +14,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,7 +28,13 @@ def text_or_empty() -> Column:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` of every row. Other columns are left behind, so none can clash."""
+    """``(doc_id, text)`` of every row. Other columns are left behind, so none can clash.
+
+    Unless the session sets a size for the batches that reach Python, this sets a small one: a task
+    holds several copies of a batch outside the heap, and Spark's default suits short rows.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, "8m"))
     return docs.select(F.col("doc_id").cast("long"), text_or_empty())
 
 
