@@ -175,7 +175,8 @@ def _literal(value: list, sql_type: str) -> Column:
 @cache
 def _java_pattern(pattern: str) -> str:
     """The pattern with Unicode white space, and with the letters and numbers newer than the JVM."""
-    points = np.r_[:0xD800, 0xE000:0x110000]
+    # Letters and numbers lie in the first four planes.
+    points = np.r_[:0xD800, 0xE000:0x40000]
     characters = pa.array(map(chr, points.tolist()), pa.string())
     for name, belongs in (r"\p{L}", pc.utf8_is_alpha), (r"\p{N}", pc.utf8_is_numeric):
         members = points[np.asarray(belongs(characters))]
