@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -59,47 +60,38 @@ class MultiIndex:
             least[position, filled] = np.minimum.reduceat(values * multiplier, starts)
         return np.ascontiguousarray(mix(least).T, self.symbol)
 
+    @cached_property
+    def _patterns(self) -> np.ndarray:
+        """For each key, the positions of the symbols that it is made of."""
+        chunks = np.arange(self.length).reshape(self.chunks, -1)
+        kept = self.chunk_length - self.chunk_errors
+        return np.array([pattern for chunk in chunks for pattern in combinations(chunk, kept)])
+
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """One row of index keys per signature."""
-        patterns = np.array(
-            [
-                kept
-                for chunk in np.arange(self.length).reshape(self.chunks, -1)
-                for kept in combinations(chunk, self.chunk_length - self.chunk_errors)
-            ]
-        )
-        keys = np.arange(1, len(patterns) + 1, dtype=np.uint64) * GOLDEN
-        for positions in patterns.T:
+        keys = np.arange(1, len(self._patterns) + 1, dtype=np.uint64) * GOLDEN
+        for positions in self._patterns.T:
             keys = mix(keys + signatures[:, positions])
         return np.ascontiguousarray(keys).view(np.int64)
 
-    def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For each left and each right signature, whether they are within the radius."""
-        left, right = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)
-        close = np.empty((left.shape[1], right.shape[1]), bool)
-        step = max(1, (1 << 21) // max(1, right.size))
-        for start in range(0, len(close), step):
-            differs = left[:, start : start + step, None] != right[:, None, :]
-            distances = differs.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(self.length))
-            close[start : start + step] = distances <= self.radius
-        return close
-
-    def close_pairs_of(
-        self, key: int, left: np.ndarray, right: np.ndarray, wanted: np.ndarray
-    ) -> np.ndarray:
-        """Which of a bucket's wanted pairs are close and share no earlier key.
+    def close_pairs(self, key: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For signatures of one bucket: which pairs are within the radius and share no earlier key.
 
         Close signatures meet in dozens of buckets, and this leaves each pair to just one of them.
         """
-        close = self.are_close(left, right) & wanted
-        if not close.any():
+        close = np.zeros((len(left), len(right)), bool)
+        if not close.size:
             return close
-        rows, columns = np.nonzero(close)
-        for of_left, of_right in zip(self.keys(left).T, self.keys(right).T):
-            if of_left[0] == key or not len(rows):
-                break
-            differs = of_left[rows] != of_right[columns]
-            rows, columns = rows[differs], columns[differs]
-        close[:] = False
-        close[rows, columns] = True
+        number = np.argmax(self.keys(left[:1]) == key)
+        chunk, place = divmod(number, len(self._patterns) // self.chunks)
+        left, right = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)
+        step = max(1, (1 << 21) // right.size)
+        for start in range(0, len(close), step):
+            differs = left[:, start : start + step, None] != right[:, None, :]
+            by_chunk = differs.view(np.uint8).reshape(self.chunks, -1, *differs.shape[1:])
+            errors = by_chunk.sum(axis=1, dtype=np.uint8)
+            is_first = (errors[:chunk] > self.chunk_errors).all(axis=0)
+            is_first &= differs[self._patterns[number - place : number]].any(axis=1).all(axis=0)
+            is_close = errors.sum(axis=0, dtype=np.uint16) <= self.radius
+            close[start : start + step] = is_first & is_close
         return close

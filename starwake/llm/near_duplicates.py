@@ -268,8 +268,10 @@ def _book_close_pairs(
         for key, (start, end) in zip(tiles["key"].to_numpy(), bounds):
             strays = start + np.flatnonzero(is_stray[start:end])
             others = start + np.flatnonzero(~is_stray[start:end])
-            apart = roots[strays, None] != roots[others]
-            close = index.close_pairs_of(key, signatures[strays], signatures[others], apart)
+            close = index.close_pairs(key, signatures[strays], signatures[others])
+            close &= roots[strays, None] != roots[others]
+            if not close.any():
+                continue
             for own, partners, pairs in (strays, others, close), (others, strays, close.T):
                 for block in set(blocks[partners[pairs.any(axis=0)]].tolist()):
                     guests = own[pairs[:, blocks[partners] == block].any(axis=1)]

@@ -62,25 +62,18 @@ def test_the_sample_documents_equal_brute_force(spark):
 
 
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(8, 6, 2, 8), MultiIndex(9, 3, 0)])
-def test_signatures_within_the_radius_always_share_a_key(index):
+def test_signatures_within_the_radius_are_paired_in_exactly_one_bucket(index):
     rng = np.random.default_rng(1)
     signature = rng.integers(256, size=(1, index.length)).astype(index.symbol)
     # Errors spread evenly over the chunks are the worst case.
     for _ in range(50):
         positions = rng.permuted(np.arange(index.length).reshape(index.chunks, -1), axis=1)
-        for errors in index.radius, index.radius + 1:
+        for errors in 0, rng.integers(index.radius), index.radius, index.radius + 1:
             other = signature.copy()
             other[0, rng.permutation(positions).T.ravel()[:errors]] ^= 1
-            meet = (index.keys(signature) == index.keys(other)).any()
-            assert meet == index.are_close(signature, other)[0, 0] == (errors <= index.radius)
-
-
-def test_a_close_pair_is_left_to_exactly_one_of_its_buckets():
-    index, words = MultiIndex(), prose(0, 100)
-    pair = index.sign(shingle_sets(pa.array([" ".join(words), " ".join(words[:85])]), 5))
-    shared, wanted = np.intersect1d(*index.keys(pair)), np.array([[True]])
-    assert len(shared) > 10
-    assert sum(index.close_pairs_of(key, pair[:1], pair[1:], wanted).sum() for key in shared) == 1
+            shared = np.intersect1d(index.keys(signature), index.keys(other))
+            found = sum(index.close_pairs(key, signature, other).sum() for key in shared)
+            assert found == (errors <= index.radius)
 
 
 def test_signature_distances_are_binomial():
