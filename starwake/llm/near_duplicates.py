@@ -9,9 +9,10 @@ Only the groups are wanted, so the pairs within one are never listed:
 3. What this leaves unconnected within a bucket is compared exhaustively, tile by tile, so every
    pair within the signature radius is either compared or known to be connected.
 
-Links are confirmed on the full sets. For that, documents with the same least close pivot are dealt
-into *blocks* of bounded size. A close pair books its two documents into the *meeting* of their two
-blocks, which gets each text once and returns only a spanning forest of its links.
+Links are confirmed on the full sets. For that, documents that reach the same document in two steps
+to the least close pivot are dealt into *blocks* of bounded size. A close pair books its two
+documents into the *meeting* of their two blocks, which gets each text once and returns only a
+spanning forest of its links.
 """
 
 from __future__ import annotations
@@ -141,7 +142,10 @@ def _spanning_links(signed: DataFrame, texts: DataFrame, settings: Settings) ->
 
 def _with_blocks(signed: DataFrame, spokes: DataFrame, block_weight: int) -> DataFrame:
     """``(doc_id, signature, block)``, so that documents that are alike fall into few blocks."""
-    homes = spokes.groupBy("doc_id").agg(F.min("pivot").alias("home"))
+    steps = materialize(spokes.groupBy("doc_id").agg(F.min("pivot").alias("pivot")))
+    homes = steps.join(steps.toDF("pivot", "onward"), "pivot", "left").selectExpr(
+        "doc_id", "coalesce(onward, pivot) AS home"
+    )
     placed = with_group_stats(
         signed.join(homes, "doc_id", "left").withColumn("home", F.coalesce("home", "doc_id")),
         ["home"],
