@@ -83,17 +83,24 @@ class SecretLedger:
         addressed = materialize(files.select(F.struct(*keys).alias("keys"), place, blob))
         versions = F.lit([rule.version for rule in rules]).cast("array<string>")
 
+        def is_due(version: Column) -> Column:
+            return ~F.coalesce(F.array_contains("versions", version), F.lit(False))
+
         unseen = materialize(
             addressed.groupBy("blob")
             .agg(F.min("place").alias("place"))
             .join(self._per_blob("versions"), "blob", "left")
-            .withColumn("versions", F.coalesce(F.array_except(versions, "versions"), versions))
-            .where("size(versions) > 0")
+            .select("place", "blob", F.transform(versions, is_due).alias("due"))
+            .where(F.array_max("due"))
         )
         if not unseen.isEmpty():
             # One place per blob supplies its text, so the copies of a blob never meet.
-            texts = files.select(place, blob, text_or_empty())
-            self.table.append(_scan(texts.join(broadcast_if_few(unseen), ["place", "blob"]), rules))
+            blobs = (
+                files.select(place, blob, text_or_empty())
+                .join(broadcast_if_few(unseen), ["place", "blob"])
+                .withColumn("versions", F.filter(versions, lambda _, rule: F.col("due")[rule]))
+            )
+            self.table.append(_scan(blobs, rules))
 
         current = F.filter("spans", lambda span: F.array_contains(versions, span.version))
         found = materialize(
