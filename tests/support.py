@@ -21,6 +21,12 @@ from starwake.clock import utc
 from starwake.sources.tables import SCHEMAS
 from starwake.sources.versioned import VersionedTable
 
+# Settings under which no table is broadcast unasked, and plans show their details in full.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "999",
+}
+
 
 def data_dir(name: str) -> str:
     """One of the folders of sample tables."""

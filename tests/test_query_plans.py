@@ -7,7 +7,7 @@ import pytest
 from starwake.queries import acceleration, archive, curves, events, ghosts, ingest, leaderboards
 from starwake.queries import metadata, streaks, summaries
 from starwake.session import configured
-from tests.support import data_dir
+from tests.support import AS_IF_LARGE, data_dir
 
 
 @pytest.fixture
@@ -15,11 +15,7 @@ def plan_of(spark, capsys):
     """The plan of a query when no table is small enough to be broadcast unasked."""
 
     def explain(query):
-        large = {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.maxMetadataStringLength": "999",
-        }
-        with configured(spark, large):
+        with configured(spark, AS_IF_LARGE):
             query(spark, data_dir("sf0.001")).explain()
         return capsys.readouterr().out
 

@@ -28,7 +28,7 @@ from starwake.streaming.metadata import LiveMetadata
 from starwake.streaming.streaks import StreakTracker
 from starwake.streaming.trailing_top import TrailingTop
 from tests.samples import METADATA, NOT_FOUND_BODY, found_body, star, write_hour
-from tests.support import plan_of, rows_of, stopped_before_commit, table
+from tests.support import AS_IF_LARGE, plan_of, rows_of, stopped_before_commit, table
 
 
 def at(clock, day=1):
@@ -120,7 +120,7 @@ def test_an_alert_fires_once_in_the_batch_that_causes_it(spark, root, deliver):
 
 
 def shuffled_scans(spark, job, rows, number):
-    """Process a batch; return the schemas of the tables that it shuffles without a join first."""
+    """Process a batch; return where the tables lie that it shuffles without a join first."""
     plans, save, take_batch = [], DataFrameWriter.parquet, job.write
 
     def explain_and_save(writer, *args, **options):
@@ -128,13 +128,12 @@ def shuffled_scans(spark, job, rows, number):
         save(writer, *args, **options)
 
     watched = mock.patch.object(DataFrameWriter, "parquet", explain_and_save)(take_batch)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        with mock.patch.object(job, "write", watched):
-            job.process_batch(job.transform(rows), number)
-    unjoined = r"- Exchange .*\n(?:(?!.*(?:Join|FileScan)).*\n)*.*FileScan.*ReadSchema: (.*)"
+    with configured(spark, AS_IF_LARGE), mock.patch.object(job, "write", watched):
+        job.process_batch(job.transform(rows), number)
+    unjoined = r"- Exchange .*\n(?:(?!.*(?:Join|FileScan)).*\n)*.*FileScan.*Location: (.*?)\]"
     assert not any("SortMergeJoin" in plan for plan in plans)
     assert number == 0 or any("LeftSemi, BuildRight" in plan for plan in plans)
-    return re.findall(unjoined, "".join(plans))
+    return " ".join(re.findall(unjoined, "".join(plans)))
 
 
 def test_hourly_batches_give_the_alerts_of_one_and_leave_few_folders(spark, tmp_path, monkeypatch):
@@ -145,7 +144,7 @@ def test_hourly_batches_give_the_alerts_of_one_and_leave_few_folders(spark, tmp_
     at_once.process_batch(at_once.transform(table(spark, "hourly_stars", sum(batches, []))), 0)
     for number, rows in enumerate(batches):
         shuffled = shuffled_scans(spark, hourly, table(spark, "hourly_stars", rows), number)
-        assert len(shuffled) == 1, "only the batch itself is summed by day"
+        assert shuffled and hourly.root not in shuffled
     assert sorted(rows_of(hourly.read())) == sorted(rows_of(at_once.read())) != []
     assert len(hourly.daily.part_sizes("2024-01-01")) <= 8 >= len(hourly.table.manifest().parts)
 
@@ -160,7 +159,8 @@ def test_hourly_batches_give_the_ghosts_of_one_without_shuffling_the_state(spark
     at_once.process_batch(at_once.transform(table(spark, "repo_events", sum(batches, []))), 0)
     for number, rows in enumerate(batches):
         shuffled = shuffled_scans(spark, hourly, table(spark, "repo_events", rows), number)
-        assert len(shuffled) == 1, "only the batch itself is regrouped by day"
+        assert shuffled and hourly.root not in shuffled
+        assert metadata.inputFiles()[0].split("/")[-2] not in shuffled
     assert sorted(rows_of(hourly.read())) == sorted(rows_of(at_once.read())) != []
 
 
