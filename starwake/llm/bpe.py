@@ -14,7 +14,7 @@ import os
 from base64 import b64decode, b64encode
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property, partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -24,14 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwake.llm.arrays import list_column, offsets_of, slices
+from starwake.llm.arrays import list_column, offsets_of, text_slices
+from starwake.llm.splitting import SPLIT_PATTERN, split_words
 from starwake.llm.tables import texts_of
 from starwake.session import fixed_width
 from starwake.sources.scratch import frees_scratch, materialize
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# The split pattern of the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # At most this many words are encoded ahead and broadcast. The ids are the same for any value.
 FREQUENT_WORDS = 500_000
 # A fold costs the square of a word's length, so longer words are merged with a heap instead.
@@ -43,7 +42,7 @@ _ID_BITS = 20
 _NO_PIECE = (1 << _ID_BITS) - 1
 _NO_MERGE = _NO_PIECE << _ID_BITS
 _SLOT_MASK = (1 << 14) - 1
-_WORDS_PER_LOOKUP = 1_000_000
+_BYTES_PER_LOOKUP = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -91,16 +90,20 @@ class Vocabulary:
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
-    """``(doc_id, token_ids)`` per row, without special tokens. A null text has no tokens."""
-    split = F.regexp_extract_all("text", F.lit(_java_pattern(vocabulary.pattern)), 0)
-    worded = texts_of(docs).select("doc_id", split.alias("words"))
-    frequent = _most_frequent(worded, frequent_words).repartition(fixed_width(docs.sparkSession))
+    """``(doc_id, token_ids)`` per row, without special tokens.
+
+    A null text has no tokens, and bytes that are not UTF-8 count as the replacement character.
+    """
+    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+    tallies = texts.mapInArrow(partial(_count_words, vocabulary.pattern), "word string, n long")
+    frequent = _most_frequent(tallies, frequent_words).repartition(fixed_width(docs.sparkSession))
     ids = merge_words(F.array("word"), vocabulary)[0]
     known = frequent.select("word", ids.alias("ids")).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((known.combine_chunks(), vocabulary.ranks))
 
-    looked_up = worded.mapInArrow(
-        partial(_look_up, shared), "doc_id long, runs array<array<int>>, rare array<string>"
+    looked_up = texts.mapInArrow(
+        partial(_look_up, shared, vocabulary.pattern),
+        "doc_id long, runs array<array<int>>, rare array<string>",
     )
     rare_ids = F.array_append(merge_words(F.col("rare"), vocabulary), F.array().cast("array<int>"))
     in_order = F.flatten(F.zip_with("runs", rare_ids, lambda run, rare: F.array(run, rare)))
@@ -172,28 +175,9 @@ def _literal(value: list, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), sql_type)
 
 
-@cache
-def _java_pattern(pattern: str) -> str:
-    """The pattern with Unicode white space, and with the letters and numbers newer than the JVM."""
-    # Letters and numbers lie in the first four planes.
-    points = np.r_[:0xD800, 0xE000:0x40000]
-    characters = pa.array(map(chr, points.tolist()), pa.string())
-    for name, belongs in (r"\p{L}", pc.utf8_is_alpha), (r"\p{N}", pc.utf8_is_numeric):
-        members = points[np.asarray(belongs(characters))]
-        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
-        listed = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
-        pattern = pattern.replace(name, rf"[{name}[\p{{Cn}}&&[{listed}]]]")
-    return f"(?U){pattern}"
-
-
-def _most_frequent(worded: DataFrame, most: int) -> DataFrame:
+def _most_frequent(tallies: DataFrame, most: int) -> DataFrame:
     """The words above the lowest count that leaves at most that many; it takes no sorting."""
-    counts = materialize(
-        worded.select(F.explode_outer("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count_if(F.octet_length("word") <= LONGEST_FOLD).alias("n"))
-        .where("n > 1")
-    )
+    counts = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
     # Counts fall into a few hundred steps of an eighth of a doubling.
     stepped = counts.withColumn("step", F.floor(8 * F.log2("n")))
     for step, words in sorted(stepped.groupBy("step").count().collect(), reverse=True):
@@ -202,29 +186,43 @@ def _most_frequent(worded: DataFrame, most: int) -> DataFrame:
     return counts.select("word")
 
 
-def _look_up(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each text's words into its rare words and the runs of known ids around them."""
+def _worded(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, words)``, split in small slices and put together again for fewer lookups."""
+    for rows in text_slices(batches, _BYTES_PER_LOOKUP):
+        words = [split_words(part["text"], pattern) for part in text_slices([rows])]
+        yield pa.record_batch({"doc_id": rows["doc_id"], "words": pa.concat_arrays(words)})
+
+
+def _count_words(pattern: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _worded(batches, pattern):
+        tally = pa.record_batch(rows["words"].flatten().value_counts().flatten(), ["word", "n"])
+        yield tally.filter(pc.less_equal(pc.binary_length(tally["word"]), LONGEST_FOLD))
+
+
+def _look_up(
+    shared: Broadcast, pattern: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn each text into its rare words and the runs of known ids around them."""
     frequent, ranks = shared.value
-    for batch in batches:
-        for rows in slices(batch, batch["words"].value_lengths().to_numpy(), _WORDS_PER_LOOKUP):
-            words = rows["words"].flatten()
-            long = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLD)).unique().tolist()
-            merged = [{"word": word, "ids": _merge_by_heap(word.encode(), ranks)} for word in long]
-            known = pa.concat_tables([frequent, pa.Table.from_pylist(merged, frequent.schema)])
-            ids = known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
-
-            rare = np.flatnonzero(ids.is_null())
-            text_starts = offsets_of(rows["words"].value_lengths().to_numpy())
-            id_starts = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-            runs = list_column(ids.flatten(), id_starts[np.sort(np.append(text_starts, rare))])
-            rare_starts = np.searchsorted(rare, text_starts)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "runs": list_column(runs, rare_starts + np.arange(len(rare_starts))),
-                    "rare": list_column(words.take(rare), rare_starts),
-                }
-            )
+    for rows in _worded(batches, pattern):
+        words = rows["words"].flatten()
+        long = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLD)).unique().tolist()
+        merged = [{"word": word, "ids": _merge_by_heap(word.encode(), ranks)} for word in long]
+        known = pa.concat_tables([frequent, pa.Table.from_pylist(merged, frequent.schema)])
+        ids = known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
+
+        rare = np.flatnonzero(ids.is_null())
+        text_starts = offsets_of(rows["words"].value_lengths().to_numpy())
+        id_starts = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        runs = list_column(ids.flatten(), id_starts[np.sort(np.append(text_starts, rare))])
+        rare_starts = np.searchsorted(rare, text_starts)
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "runs": list_column(runs, rare_starts + np.arange(len(rare_starts))),
+                "rare": list_column(words.take(rare), rare_starts),
+            }
+        )
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int], fewest: int = 1) -> list[int]:

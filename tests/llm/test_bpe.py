@@ -62,3 +62,11 @@ def test_unknown_ids_decode_to_nothing(spark):
     rows = table(spark, "ids array<int>", [([1, None, 7, -1, 0],), ([],), (None,)])
     decoded = rows.select(decode(F.col("ids"), Vocabulary([b"\xff", b"ab"])))
     assert rows_of(decoded) == [(b"ab\xff",), (b"",), (None,)]
+
+
+def test_bytes_that_are_not_utf8_encode_as_the_replacement_character(
+    spark, vocabulary, expected_ids
+):
+    # The text is corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF2062' AS STRING) AS text")
+    assert rows_of(encode(docs, vocabulary)) == [(1, expected_ids("a\ufffd b"))]
