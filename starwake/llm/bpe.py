@@ -42,6 +42,8 @@ _ID_BITS = 20
 _NO_PIECE = (1 << _ID_BITS) - 1
 _NO_MERGE = _NO_PIECE << _ID_BITS
 _SLOT_MASK = (1 << 14) - 1
+# Most pairs that are looked up have two small ids, which would crowd the first slots unshifted.
+_SLOT_SHIFT = 7
 _BYTES_PER_LOOKUP = 5_000_000
 
 
@@ -81,7 +83,7 @@ class Vocabulary:
         for piece, rank in self.ranks.items():
             match _merge_by_heap(piece, self.ranks, fewest=2):
                 case left, right:
-                    slot = slots[(left ^ right) & _SLOT_MASK]
+                    slot = slots[((left << _SLOT_SHIFT) ^ right) & _SLOT_MASK]
                     slot[(left << _ID_BITS) | right] = (rank << _ID_BITS) | left
         return _literal(slots, "array<map<string, long>>").cast("array<map<long, long>>")
 
@@ -135,7 +137,8 @@ def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
 
 def _fold_merges(word: Column, byte_ids: Column, rank_map: Column) -> Column:
     def cell(left: Column, right: Column) -> Column:
-        slot = F.get(rank_map, left.bitwiseXOR(right).bitwiseAND(_SLOT_MASK).cast("int"))
+        spread = F.shiftleft(left, _SLOT_SHIFT).bitwiseXOR(right)
+        slot = F.get(rank_map, spread.bitwiseAND(_SLOT_MASK).cast("int"))
         pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
         return F.coalesce(slot[pair], left.bitwiseOR(_NO_MERGE))
 
