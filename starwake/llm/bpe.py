@@ -100,7 +100,8 @@ def encode(
     tallies = texts.mapInArrow(partial(_count_words, vocabulary.pattern), "word string, n long")
     frequent = _most_frequent(tallies, frequent_words).repartition(fixed_width(docs.sparkSession))
     ids = merge_words(F.array("word"), vocabulary)[0]
-    known = frequent.select("word", ids.alias("ids")).toArrow()
+    # Saved first: a plan with a shuffle is printed anew after each stage, with the whole rank map.
+    known = materialize(frequent).select("word", ids.alias("ids")).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((known.combine_chunks(), vocabulary.ranks))
 
     looked_up = texts.mapInArrow(

@@ -58,6 +58,19 @@ def test_the_sample_documents_encode_as_tiktoken_does_without_a_shuffle(spark, e
     )
 
 
+def test_the_rank_map_stays_out_of_plans_that_are_replanned(spark, vocabulary, monkeypatch):
+    docs, plans = documents(spark, [(1, "so so so")]), []
+    to_arrow = type(docs).toArrow
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return to_arrow(rows)
+
+    monkeypatch.setattr(type(docs), "toArrow", recorded)
+    encode(docs, vocabulary)
+    assert ["AdaptiveSparkPlan" in plan for plan in plans] == [False]
+
+
 def test_unknown_ids_decode_to_nothing(spark):
     rows = table(spark, "ids array<int>", [([1, None, 7, -1, 0],), ([],), (None,)])
     decoded = rows.select(decode(F.col("ids"), Vocabulary([b"\xff", b"ab"])))
