@@ -16,7 +16,7 @@ KEYS = ["path", "revision"]
 
 def brute_force(text, rules=RULES):
     spans = sorted(
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -75,3 +75,20 @@ def test_the_sample_documents_equal_brute_force(spark):
     assert sorted(rows_of(queries.secret_findings(spark, data_dir("sf0.01")))) == sorted(
         (doc_id, *expected(text)) for doc_id, text in sample("documents", "doc_id", "text")
     )
+
+
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    cases = [
+        ("😀 Token = 'abcdefgh'", (1, 0, 0), "assign:2:19", ""),
+        ("password=1234567", (0, 0, 0), "", ""),
+        ("secret=token: 12345678", (0, 0, 0), "", ""),
+        ("apikey:" + "0f" * 16, (1, 0, 1), "assign:0:39,hex:7:39", ""),
+        ("AKIATESTONLYTOKEN=12345678", (1, 1, 0), "access:0:17,assign:12:26", ""),
+        ("passwd=12345678 x://u:pw@h", (1, 0, 0), "assign:0:15", ",url_password:22:24"),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(rows_of(queries.secret_findings(spark, str(tmp_path)))) == [
+        (doc_id, *counts, sha256(base.encode()).hexdigest(), base + added)
+        for doc_id, (_, counts, base, added) in enumerate(cases)
+    ]
