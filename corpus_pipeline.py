@@ -48,7 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, decoded_sha256)``; the digest must equal that of the text."""
     vocabulary = Vocabulary.load()
-    return encode(docs, vocabulary).withColumns(
+    # Saved before decoding, so that a task needs the memory of one Python worker and not of two.
+    return materialize(encode(docs, vocabulary)).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "decoded_sha256": F.sha2(decode(F.col("token_ids"), vocabulary), 256),

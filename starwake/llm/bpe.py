@@ -2,8 +2,9 @@
 
 Merging is a Spark expression: `merge_words` folds the ranked merges over each word's bytes with
 higher-order functions and a literal rank map. It runs once for each of the corpus's most frequent
-distinct words, whose ids are then broadcast, and in place for the rare rest. Only word counts are
-ever shuffled, never texts or tokens.
+distinct words, whose ids are then broadcast. The rare rest grows with the corpus, so each task takes
+the distinct ones of a batch through the same fold together, as arrays. Only word counts are ever
+shuffled, never texts or tokens.
 """
 
 from __future__ import annotations
@@ -11,20 +12,28 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from base64 import b64decode, b64encode
+from base64 import b64decode
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwake.llm.arrays import list_column, offsets_of, text_slices
+from starwake.llm.arrays import (
+    binary_column,
+    bytes_of,
+    list_column,
+    offsets_of,
+    ranges,
+    text_slices,
+)
 from starwake.llm.splitting import SPLIT_PATTERN, split_words
 from starwake.llm.tables import texts_of
 from starwake.session import fixed_width
@@ -73,18 +82,28 @@ class Vocabulary:
         return {piece: rank for rank, piece in enumerate(self.pieces) if piece}
 
     @cached_property
-    def rank_map(self) -> Column:
-        """A literal map from each pair of ids that merges to the left one's cell.
+    def merges(self) -> pd.Series:
+        """For each pair of ids that merges, the left one's cell.
 
-        Spark searches a map from end to end, so this one is cut into slots of a few entries. It has
-        one pair per piece: whatever surrounds a piece, its own bytes merge in the same order.
+        There is one pair per piece: whatever surrounds a piece, its bytes merge in the same order.
         """
-        slots = [{} for _ in range(_SLOT_MASK + 1)]
+        cells = {}
         for piece, rank in self.ranks.items():
             match _merge_by_heap(piece, self.ranks, fewest=2):
                 case left, right:
-                    slot = slots[((left << _SLOT_SHIFT) ^ right) & _SLOT_MASK]
-                    slot[(left << _ID_BITS) | right] = (rank << _ID_BITS) | left
+                    cells[(left << _ID_BITS) | right] = (rank << _ID_BITS) | left
+        return pd.Series(cells, dtype=np.int64)
+
+    @property
+    def rank_map(self) -> Column:
+        """The `merges` as a literal map.
+
+        Spark searches a map from end to end, so this one is cut into slots of a few entries.
+        """
+        slots = [{} for _ in range(_SLOT_MASK + 1)]
+        for pair, cell in self.merges.items():
+            left, right = divmod(pair, 1 << _ID_BITS)
+            slots[((left << _SLOT_SHIFT) ^ right) & _SLOT_MASK][pair] = cell
         return _literal(slots, "array<map<string, long>>").cast("array<map<long, long>>")
 
 
@@ -102,15 +121,12 @@ def encode(
     ids = merge_words(F.array("word"), vocabulary)[0]
     # Saved first: a plan with a shuffle is printed anew after each stage, with the whole rank map.
     known = materialize(frequent).select("word", ids.alias("ids")).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((known.combine_chunks(), vocabulary.ranks))
-
-    looked_up = texts.mapInArrow(
-        partial(_look_up, shared, vocabulary.pattern),
-        "doc_id long, runs array<array<int>>, rare array<string>",
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (known.combine_chunks(), vocabulary.ranks, vocabulary.merges)
+    )
+    return texts.mapInArrow(
+        partial(_encode_texts, shared, vocabulary.pattern), "doc_id long, token_ids array<int>"
     )
-    rare_ids = F.array_append(merge_words(F.col("rare"), vocabulary), F.array().cast("array<int>"))
-    in_order = F.flatten(F.zip_with("runs", rare_ids, lambda run, rare: F.array(run, rare)))
-    return looked_up.select("doc_id", F.flatten(in_order).alias("token_ids"))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -120,10 +136,15 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     """The pieces at these positions, as one binary value."""
-    table = _literal([b64encode(piece).decode() for piece in pieces], "array<binary>")
-    # Casts and array_join copy bytes without reading them, so a piece may end inside a character.
-    table = table.cast("array<string>")
-    return F.array_join(F.transform(ids, lambda at: F.get(table, at)), "").cast("binary")
+    table, unknown = pa.array([*pieces, b""], pa.binary()), len(pieces)
+
+    def concatenated(rows: pa.Array) -> pa.Array:
+        at = rows.flatten().fill_null(unknown).to_numpy()
+        raw, bounds = bytes_of(table.take(np.where((at >= 0) & (at < unknown), at, unknown)))
+        row_starts = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
+        return pc.if_else(rows.is_valid(), binary_column(raw, bounds[row_starts]), None)
+
+    return F.arrow_udf(concatenated, "binary")(ids.cast("array<int>"))
 
 
 def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
@@ -198,35 +219,81 @@ def _worded(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.Reco
 
 
 def _count_words(pattern: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the words that repeat within a batch. A lone one is cheaper to merge than to count."""
     for rows in _worded(batches, pattern):
         tally = pa.record_batch(rows["words"].flatten().value_counts().flatten(), ["word", "n"])
+        tally = tally.filter(pc.greater(tally["n"], 1))
         yield tally.filter(pc.less_equal(pc.binary_length(tally["word"]), LONGEST_FOLD))
 
 
-def _look_up(
+def _encode_texts(
     shared: Broadcast, pattern: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn each text into its rare words and the runs of known ids around them."""
-    frequent, ranks = shared.value
+    """Look up the frequent words of each batch, and merge each of its other words once."""
+    frequent, ranks, merges = shared.value
     for rows in _worded(batches, pattern):
-        words = rows["words"].flatten()
-        long = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLD)).unique().tolist()
-        merged = [{"word": word, "ids": _merge_by_heap(word.encode(), ranks)} for word in long]
-        known = pa.concat_tables([frequent, pa.Table.from_pylist(merged, frequent.schema)])
-        ids = known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
-
-        rare = np.flatnonzero(ids.is_null())
+        words = rows["words"].flatten().dictionary_encode()
+        found = pc.index_in(frequent["word"], words.dictionary).combine_chunks()
+        places = np.full(len(words.dictionary), -1, np.int32)
+        places[found.drop_null().to_numpy()] = np.arange(len(found) - found.null_count)
+        rare = np.flatnonzero(places < 0)
+        places[rare] = np.arange(len(places) - len(rare), len(places))
+
+        known = frequent["ids"].filter(found.is_valid()).chunks
+        merged = _merge_together(words.dictionary.take(rare), ranks, merges)
+        ids = pa.concat_arrays([*(chunk.cast(merged.type) for chunk in known), merged])
+        ids = ids.take(places[words.indices.to_numpy()])
         text_starts = offsets_of(rows["words"].value_lengths().to_numpy())
-        id_starts = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        runs = list_column(ids.flatten(), id_starts[np.sort(np.append(text_starts, rare))])
-        rare_starts = np.searchsorted(rare, text_starts)
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "runs": list_column(runs, rare_starts + np.arange(len(rare_starts))),
-                "rare": list_column(words.take(rare), rare_starts),
-            }
-        )
+        token_ids = list_column(ids.values, ids.offsets.to_numpy()[text_starts])
+        yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids})
+
+
+def _merge_together(words: pa.Array, ranks: dict[bytes, int], merges: pd.Series) -> pa.ListArray:
+    """The ids of each non-empty word, by the steps of `_fold_merges`.
+
+    The words with equally many pieces are the rows of one matrix. A step merges the best pair of
+    every row, which leaves them as wide as the next shorter words.
+    """
+    raw, bounds = bytes_of(words)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[raw]
+    counts = np.ones(len(words), np.int64)
+    # A pair that is not listed has the position -1, and so finds the last entry.
+    pair_ranks = np.append(merges.to_numpy() >> _ID_BITS, _NO_PIECE).astype(np.int32)
+
+    def rank_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = (left.astype(np.int64) << _ID_BITS) | right
+        return pair_ranks[merges.index.get_indexer(pairs.ravel())].reshape(pairs.shape)
+
+    for word in np.flatnonzero(lengths > LONGEST_FOLD):
+        merged = _merge_by_heap(words[word].as_py().encode(), ranks)
+        ids[starts[word] : starts[word] + len(merged)], counts[word] = merged, len(merged)
+
+    longest = lengths[lengths <= LONGEST_FOLD].max(initial=0)
+    owners = np.empty(0, np.int64)
+    pieces = offers = np.empty(0, np.int32)
+    for width in range(longest, 0, -1):
+        joining = np.flatnonzero(lengths == width)
+        # A piece that never merges ends each row, so every merge has two neighbours.
+        fresh = np.full((len(joining), width + 1), _NO_PIECE, np.int32)
+        fresh[:, :width] = ids[starts[joining, None] + np.arange(width)]
+        owners = np.append(owners, joining)
+        pieces = np.append(pieces, fresh)
+        offers = np.append(offers, rank_of(fresh, np.roll(fresh, -1)))
+
+        at = offers.reshape(-1, width + 1).argmin(axis=1) + np.arange(len(owners)) * (width + 1)
+        is_done = offers[at] == _NO_PIECE
+        done, owners, at = owners[is_done], owners[~is_done], at[~is_done]
+        ids[starts[done, None] + np.arange(width)] = pieces.reshape(-1, width + 1)[is_done, :width]
+        counts[done] = width
+
+        pieces[at] = merged = offers[at]
+        offers[at - 1] = rank_of(pieces[at - 1], merged)
+        offers[at] = rank_of(merged, pieces[at + 2])
+        stays = np.repeat(~is_done, width + 1)
+        stays[at + 1] = False
+        pieces, offers = pieces[stays], offers[stays]
+    return list_column(ids[ranges(starts, counts)], offsets_of(counts))
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int], fewest: int = 1) -> list[int]:

@@ -83,3 +83,18 @@ def test_bytes_that_are_not_utf8_encode_as_the_replacement_character(
     # The text is corrupted on purpose for the test.
     docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF2062' AS STRING) AS text")
     assert rows_of(encode(docs, vocabulary)) == [(1, expected_ids("a\ufffd b"))]
+
+
+def test_words_that_never_repeat_round_trip_in_batches(spark, vocabulary, expected_ids):
+    rng = random.Random(2)
+    texts = [
+        " ".join("".join(rng.choices(letters, k=size)) for size in range(1, LONGEST_FOLD + 3))
+        for letters in ("ab", "aeinrst", "äöüsch", "0123456789", "-=*", "日本語の")
+    ]
+    encoded = encode(documents(spark, enumerate(texts)), vocabulary)
+    result = encoded.withColumn("bytes", decode(F.col("token_ids"), vocabulary))
+    # Spark interprets a lambda anew for each element, which is too slow for every word or id.
+    assert "lambdafunction" not in plan_of(result)
+    assert sorted(rows_of(result)) == [
+        (doc_id, expected_ids(text), text.encode()) for doc_id, text in enumerate(texts)
+    ]
