@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding by a file of merge ranks, with the ids that tiktoken gives.
 
 Merging is a Spark expression: `merge_words` folds the ranked merges over each word's bytes with
-higher-order functions and a literal rank map. It runs once for each of the corpus's most frequent
-distinct words, whose ids are then broadcast. The rare rest grows with the corpus, so each task takes
-the distinct ones of a batch through the same fold together, as arrays. Only word counts are ever
+higher-order functions and a rank map. It runs once for each of the corpus's most frequent distinct
+words, whose ids are then broadcast. The rare rest grows with the corpus, so each task takes the
+distinct ones of a batch through the same fold together, as arrays. Only word counts are ever
 shuffled, never texts or tokens.
 """
 
@@ -95,16 +95,17 @@ class Vocabulary:
         return pd.Series(cells, dtype=np.int64)
 
     @property
-    def rank_map(self) -> Column:
-        """The `merges` as a literal map.
+    def rank_map(self) -> pa.Array:
+        """The `merges` as one value of the type ``array<map<long, long>>``.
 
         Spark searches a map from end to end, so this one is cut into slots of a few entries.
         """
-        slots = [{} for _ in range(_SLOT_MASK + 1)]
-        for pair, cell in self.merges.items():
-            left, right = divmod(pair, 1 << _ID_BITS)
-            slots[((left << _SLOT_SHIFT) ^ right) & _SLOT_MASK][pair] = cell
-        return _literal(slots, "array<map<string, long>>").cast("array<map<long, long>>")
+        pairs, cells = self.merges.index.to_numpy(), self.merges.to_numpy()
+        slots = (((pairs >> _ID_BITS) << _SLOT_SHIFT) ^ (pairs & _NO_PIECE)) & _SLOT_MASK
+        order = np.argsort(slots, kind="stable")
+        starts = pa.array(offsets_of(np.bincount(slots, minlength=_SLOT_MASK + 1)), pa.int32())
+        maps = pa.MapArray.from_arrays(starts, pairs[order], cells[order])
+        return list_column(maps, np.array([0, len(maps)]))
 
 
 @frees_scratch
@@ -118,12 +119,8 @@ def encode(
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     tallies = texts.mapInArrow(partial(_count_words, vocabulary.pattern), "word string, n long")
     frequent = _most_frequent(tallies, frequent_words).repartition(fixed_width(docs.sparkSession))
-    ids = merge_words(F.array("word"), vocabulary)[0]
-    # Saved first: a plan with a shuffle is printed anew after each stage, with the whole rank map.
-    known = materialize(frequent).select("word", ids.alias("ids")).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (known.combine_chunks(), vocabulary.ranks, vocabulary.merges)
-    )
+    known = _merge_frequent(materialize(frequent), vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((known, vocabulary.ranks, vocabulary.merges))
     return texts.mapInArrow(
         partial(_encode_texts, shared, vocabulary.pattern), "doc_id long, token_ids array<int>"
     )
@@ -147,14 +144,29 @@ def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.arrow_udf(concatenated, "binary")(ids.cast("array<int>"))
 
 
-def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of each non-empty word: its best-ranked neighbours merge until none has a rank."""
+def merge_words(words: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
+    """The ids of each non-empty word: its best-ranked neighbours merge until none has a rank.
+
+    The column ``rank_map`` holds that of the vocabulary. As a literal it would be copied and
+    printed with every plan, and the session would keep those texts.
+    """
     byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<long>")
-    # Bound once, since every mention of the map would be spelled out in the text of the plan.
-    return _let(
-        vocabulary.rank_map,
-        lambda rank_map: F.transform(words, lambda word: _fold_merges(word, byte_ids, rank_map)),
-    )
+    return F.transform(words, lambda word: _fold_merges(word, byte_ids, rank_map))
+
+
+def _merge_frequent(words: DataFrame, vocabulary: Vocabulary) -> pa.Table:
+    """``(word, ids)`` for a bounded number of words. Those of a batch share one rank map."""
+    rank_map = vocabulary.rank_map
+
+    def bundled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            bundle = list_column(rows["word"], np.array([0, len(rows)]))
+            yield pa.record_batch({"word": bundle, "rank_map": rank_map})
+
+    bundles = words.mapInArrow(bundled, "word array<string>, rank_map array<map<long, long>>")
+    ids = merge_words(F.col("word"), vocabulary, F.col("rank_map"))
+    merged = bundles.select("word", ids.alias("ids")).toArrow()
+    return pa.table(list(map(pc.list_flatten, merged.columns)), ["word", "ids"]).combine_chunks()
 
 
 def _fold_merges(word: Column, byte_ids: Column, rank_map: Column) -> Column:

@@ -7,7 +7,7 @@ import corpus_pipeline
 from starwake.llm.tables import SCHEMAS
 from starwake.sources.scratch import materialize
 from tests.llm.corpora import documents, prose
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 
 def write_tables(spark, folder, **tables):
@@ -44,3 +44,17 @@ def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, folder)
     assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
     assert tokens.isEmpty()
+
+
+def test_tokenization_keeps_the_vocabulary_out_of_its_plans(spark, tmp_path, monkeypatch):
+    docs, plans = documents(spark, [(1, "so so so rare")]), []
+    to_arrow = type(docs).toArrow
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return to_arrow(rows)
+
+    monkeypatch.setattr(type(docs), "toArrow", recorded)
+    tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path)).select("decoded_sha256")
+    assert rows_of(tokens) == [(sha256(b"so so so rare").hexdigest(),)]
+    assert max(map(len, plans)) < 20_000
